@@ -2,17 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelbook import schemas
 from reelbook.operators import catalog, logs
 from reelbook.operators.catalog import Catalog
 from reelbook.operators.viewings import build_watchlist
 from reelbook.schemas import Layout
+from reelbook.session import side_by_side
 from reelbook.settings import LOGS_CLOSED, Settings
 from reelbook.sources.files import fingerprint, locate_input, read_input
 from reelbook.sources.scratch import stage
@@ -55,15 +54,23 @@ class Dataset:
         return cls(spark, read, [parquet_path(data_dir, layout) for layout in schemas.JOB_INPUTS])
 
     @classmethod
-    def from_files(cls, spark: SparkSession, input_dir: str) -> "Dataset":
-        """A folder with the two sheet exports and the six dumps, all of which are checked now."""
+    def from_files(
+        cls, spark: SparkSession, input_dir: str, viewer_id: int | None = None
+    ) -> "Dataset":
+        """A folder with the two sheet exports and the six dumps, all of which are checked now.
+
+        With ``viewer_id``, the sheets are that one viewer's own and need no id columns.
+        """
         paths = {layout: locate_input(spark, input_dir, layout) for layout in schemas.JOB_INPUTS}
-        tables = {layout: read_input(spark, path, layout) for layout, path in paths.items()}
+        tables = side_by_side(
+            spark, lambda layout: read_input(spark, paths[layout], layout, viewer_id), paths
+        )
         return cls(spark, tables.__getitem__, list(paths.values()))
 
     def staged(self) -> "Dataset":
-        """The same tables, each copied to Parquet on first use so that text is parsed only once."""
-        return Dataset(self.spark, cache(lambda layout: stage(self.raw(layout))), self._paths)
+        """The logs and dumps copied to Parquet in scratch space, so that text is parsed once."""
+        tables = side_by_side(self.spark, lambda layout: stage(self.raw(layout)), schemas.JOB_INPUTS)
+        return Dataset(self.spark, tables.__getitem__, self._paths)
 
     def fingerprint(self) -> str:
         """A value that changes when the files of the logs or the dumps do.
@@ -105,6 +112,5 @@ class Dataset:
         return build_watchlist(self.films(), self.series(settings.as_of), facts, settings)
 
     def _empty_part(self, name: str) -> DataFrame:
-        layout, typed = CATALOG_PARTS[name]
-        cells = [F.lit(None).cast(field.type).alias(field.name) for field in layout.fields]
-        return typed(self.spark.range(0).select(cells).limit(0))
+        no_row = f"CAST(NULL AS struct<{schemas.CATALOG_SCHEMAS[name]}>)"
+        return self.spark.sql(f"SELECT part.* FROM (SELECT {no_row} AS part) LIMIT 0")

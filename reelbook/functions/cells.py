@@ -1,58 +1,61 @@
-"""Turn raw text cells into typed values. Junk gives null, never an error."""
+"""Turn raw text cells into typed values. Junk gives null, never an error.
+
+Each function takes the name of a string column. Nearly every plan uses dozens of them, so they are
+written as single SQL expressions, which Spark takes in one call from Python.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How the catalogue dumps spell a missing value.
-MISSING_TOKENS = ("", "NA", "\\N", " ")
+_MISSING_TOKENS = r"('', 'NA', r'\N', ' ')"
 
-_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
-_DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_WHOLE_NUMBER = r"r'\A *[+-]?[0-9]+ *\z'"
+_DECIMAL_NUMBER = r"r'\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
 
 
-def sheet_text(cell: Column) -> Column:
+def sheet_text(cell: str) -> Column:
     """A hand-typed cell without its surrounding spaces; null if nothing is left."""
-    text = F.trim(cell)
-    return F.when(text != "", text)
+    return F.expr(f"CASE WHEN trim({cell}) != '' THEN trim({cell}) END")
 
 
-def verbatim_text(cell: Column) -> Column:
+def verbatim_text(cell: str) -> Column:
     """A dump cell exactly as it stands; null if it spells a missing value."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.expr(f"CASE WHEN {cell} NOT IN {_MISSING_TOKENS} THEN {cell} END")
 
 
-def dump_text(cell: Column) -> Column:
+def dump_text(cell: str) -> Column:
     """A dump cell without its surrounding spaces; null if it then spells a missing value."""
-    return verbatim_text(F.trim(cell))
+    return verbatim_text(f"trim({cell})")
 
 
-def whole_number(cell: Column) -> Column:
+def whole_number(cell: str) -> Column:
     """An int from digits with an optional sign; null for ``22.5``, ``90 min`` or an overflow."""
-    return F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast("int"))
+    return F.expr(f"CASE WHEN {cell} RLIKE {_WHOLE_NUMBER} THEN try_cast({cell} AS int) END")
 
 
-def decimal_number(cell: Column) -> Column:
+def decimal_number(cell: str) -> Column:
     """A finite double from decimal notation; null for ``7,5``, ``NaN`` or ``1e999``."""
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({cell} AS double)"
+    is_finite = f"abs({number}) < double('inf')"
+    return F.expr(f"CASE WHEN {cell} RLIKE {_DECIMAL_NUMBER} AND {is_finite} THEN {number} END")
 
 
-def truncated_number(cell: Column) -> Column:
+def truncated_number(cell: str) -> Column:
     """A decimal number cut toward zero, so ``2.7`` gives 2; null beyond the int range."""
     return decimal_number(cell).try_cast("int")
 
 
-def yes_flag(cell: Column) -> Column:
+def yes_flag(cell: str) -> Column:
     """True for ``Yes`` and false for a blank cell. Any other text is unknown, so null."""
-    text = sheet_text(cell)
-    return F.when(text.isNull(), False).when(text == "Yes", True)
+    return F.expr(f"CASE coalesce(trim({cell}), '') WHEN 'Yes' THEN true WHEN '' THEN false END")
 
 
-def list_pieces(cell: Column) -> Column:
+def list_pieces(cell: str) -> Column:
     """The pieces of a comma list as written. A closing comma starts no further piece."""
-    return F.split(F.regexp_replace(cell, r",\z", ""), ",")
+    return F.expr(rf"split(regexp_replace({cell}, r',\z', ''), ',')")
 
 
-def filled_pieces(cell: Column) -> Column:
+def filled_pieces(cell: str) -> Column:
     """The distinct non-empty pieces of a comma list; an empty array for a null list."""
-    return F.array_distinct(F.array_remove(F.split(F.coalesce(cell, F.lit("")), ","), ""))
+    return F.expr(f"array_distinct(array_remove(split(coalesce({cell}, ''), ','), ''))")

@@ -59,14 +59,15 @@ def _tile_pairs(coded: DataFrame, tile_films: int) -> DataFrame:
         "viewer_id",
         F.least(tile, partner).alias("low"),
         F.greatest(tile, partner).alias("high"),
-        "members",
+        F.when(tile <= partner, F.col("members")).alias("rows"),
+        F.when(tile >= partner, F.col("members")).alias("columns"),
     )
     cell = ["viewer_id", "low", "high"]
     film, other = F.col("film"), F.col("other")
     return (
         spread(cells, *cell)
         .groupBy(cell)
-        .agg(F.first("members").alias("rows"), F.last("members").alias("columns"))
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("rows", "columns")))
         .withColumn("film", F.explode("rows"))
         .withColumn("other", F.explode("columns"))
         .where((F.col("low") < F.col("high")) | (film < other))

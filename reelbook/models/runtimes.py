@@ -26,7 +26,7 @@ def estimate_runtimes(titles: DataFrame) -> DataFrame:
     """
     known = F.coalesce(F.col("runtime") > 0, F.lit(False))
     held_out = known & F.right("imdb_title_id", F.lit(1)).isin(*HELD_OUT_DIGITS)
-    traits = F.array_append(filled_pieces(F.col("genres")), F.concat(F.lit("type,"), "title_type"))
+    traits = F.array_append(filled_pieces("genres"), F.concat(F.lit("type,"), "title_type"))
     films = stage(
         titles.where(~F.col("title_type").isin(*TELEVISION_TYPES)).select(
             "imdb_title_id",

@@ -26,7 +26,7 @@ GENERAL_APPEAL = 0.3
 
 def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -> DataFrame:
     """Per viewer and genre, the ``share`` of their distinct ``titles`` with a genre that have it."""
-    genres = titles.select("imdb_title_id", filled_pieces(F.col("genres")).alias("genres"))
+    genres = titles.select("imdb_title_id", filled_pieces("genres").alias("genres"))
     watched = entries.select("viewer_id", "imdb_title_id").distinct()
     counts = (
         skew_safe_join(watched, genres, "imdb_title_id")

@@ -1,13 +1,14 @@
 """Find entries whose id is in the catalogue but belongs to another title than the one watched.
 
-No entry is labelled right or wrong. Each gets four clues, and a mixture of right and wrong entries
-is fitted to how often each combination of clues occurs, as in record linkage (Fellegi and Sunter
-1969). There are at most 80 combinations, so the fit costs the same for any size of log.
+No entry is labelled right or wrong, but wrong ones are easy to imitate: a *decoy* is an entry that
+is given another entry's id. Decoys show how the clues look when an id is wrong, and how much of
+that look the real entries have tells the chance for each (target-decoy estimation, Elias and Gygi
+2007). The clues have 80 combinations, so the fit costs the same for any size of log.
 """
 
-from math import prod
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelbook.functions.text import containment, initials, match_key
@@ -19,30 +20,34 @@ from reelbook.quality.names import CLOSE_SCORE
 from reelbook.schemas import FILM
 from reelbook.sources.scratch import stage
 
-# For each value of each clue, its assumed rate among (right, wrong) entries before seeing any.
-PRIOR_RATES = {
-    "name_fit": {
-        "same": (0.70, 0.02),
-        "close": (0.24, 0.03),
-        "unchecked": (0.02, 0.02),
-        "unlike": (0.039, 0.33),
-        "other_title": (0.001, 0.60),
-    },
-    "other_viewers": {
-        "agree": (0.75, 0.02),
-        "divided": (0.05, 0.08),
-        "silent": (0.195, 0.20),
-        "disagree": (0.005, 0.70),
-    },
-    "before_release": {False: (0.995, 0.90), True: (0.005, 0.10)},
-    "wrong_kind": {False: (0.99, 0.85), True: (0.01, 0.15)},
-}
-PRIOR_WRONG_SHARE = 0.02
-# The priors weigh as much as this many entries of each kind.
-_PRIOR_WEIGHT = 50
-_FIT_STEPS = 100
-
-Rates = dict[str, dict[object, tuple[float, float]]]
+# The name clues depend on each other and are judged together; the circumstances one by one.
+NAME_CLUES = ("name_fit", "other_viewers")
+CIRCUMSTANCES = ("before_release", "wrong_kind")
+
+# A right entry hardly ever bears the exact name of another title.
+_SURELY_WRONG = "other_title"
+_DECOY_IDS = 1024
+_DECOYS_WANTED = 50_000
+_CHANCE_BOUNDS = (1e-4, 0.99)
+
+
+def _with_decoys(entries: DataFrame) -> DataFrame:
+    """All entries, and about ``_DECOYS_WANTED`` copies with ids drawn from other entries."""
+
+    def draw(seed: int, outcomes: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "type", "entry_id"), outcomes)
+
+    # At most _DECOY_IDS rows.
+    donors = entries.groupBy(draw(1, _DECOY_IDS).alias("lot")).agg(
+        F.min_by("imdb_title_id", F.xxhash64("type", "entry_id")).alias("donated_id")
+    )
+    decoys = (
+        entries.where(draw(2, entries.count() // _DECOYS_WANTED + 1) == 0)
+        .join(F.broadcast(donors), draw(3, _DECOY_IDS) == F.col("lot"))
+        .where(F.col("donated_id") != F.col("imdb_title_id"))
+        .withColumns({"imdb_title_id": F.col("donated_id"), "is_decoy": F.lit(True)})
+    )
+    return entries.withColumn("is_decoy", F.lit(False)).unionByName(decoys.drop(*donors.columns))
 
 
 def _with_title_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
@@ -62,6 +67,7 @@ def _with_title_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
     name_key, title_key = F.col("name_key"), F.col("title_key")
     is_acronym = (F.length(name_key) > 1) & (name_key == F.col("initials"))
     return skew_safe_join(keyed, titles, "imdb_title_id").select(
+        "is_decoy",
         "type",
         "entry_id",
         "viewer_id",
@@ -76,11 +82,11 @@ def _with_title_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _name_usage(entries: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per typed name and id: the viewers who pair them, and what the name usually stands for."""
+def _with_name_usage(entries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add how many viewers pair an entry's name with its id, and what the name usually stands for."""
     name = ["type", "name_key"]
-    votes = (
-        entries.dropna(subset="name_key")
+    votes = stage(
+        entries.where(~F.col("is_decoy"))
         .groupBy(*name, "imdb_title_id")
         .agg(F.count_distinct("viewer_id").alias("votes"))
     )
@@ -91,31 +97,30 @@ def _name_usage(entries: DataFrame, titles: DataFrame) -> DataFrame:
     named = titles_by_key(titles).select(
         "type", F.col("known").alias("name_key"), F.col("first_id").alias("named_id")
     )
-    return skew_safe_join(votes, polls.join(named, name, "left"), name)
+    entries = skew_safe_join(entries, votes, [*name, "imdb_title_id"], "left")
+    return skew_safe_join(entries, polls.join(named, name, "left"), name, "left")
 
 
-def gather_clues(entries: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each entry with a catalogue id, its four clues, and the title it more likely meant, if any."""
+def _gather_clues(entries: DataFrame, catalog: Catalog) -> DataFrame:
     known = stage(_with_title_facts(entries, catalog))
-    usage = _name_usage(known, catalog.titles)
     score = F.col("name_score")
     name_fit = (
         F.when(score.isNull(), "unchecked")
         .when(F.col("same_name"), "same")
-        .when((score < 1) & F.col("named_id").isNotNull(), "other_title")
+        .when((score < 1) & F.col("named_id").isNotNull(), _SURELY_WRONG)
         .when(score >= CLOSE_SCORE, "close")
         .otherwise("unlike")
     )
-    support = F.try_divide(F.col("votes") - 1, F.col("all_votes") - 1)
+    own_vote = (~F.col("is_decoy")).cast("int")
+    support = F.try_divide(F.coalesce("votes", F.lit(0)) - own_vote, F.col("all_votes") - 1)
     other_viewers = (
         F.when(support.isNull(), "silent")
         .when(support >= 0.5, "agree")
-        # A remake shares its name with a better known film, and is rightly in the minority.
-        .when((support >= 0.1) | F.col("same_name"), "divided")
+        .when(support >= 0.1, "divided")
         .otherwise("disagree")
     )
     alternatives = (F.nullif(column, "imdb_title_id") for column in ("usual_id", "named_id"))
-    return skew_safe_join(known, usage, ["type", "name_key", "imdb_title_id"], "left").select(
+    return _with_name_usage(known, catalog.titles).select(
         *known.drop("name_key", "same_name").columns,
         name_fit.alias("name_fit"),
         other_viewers.alias("other_viewers"),
@@ -123,51 +128,57 @@ def gather_clues(entries: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def fit_mixture(patterns: list[dict]) -> tuple[float, Rates]:
-    """The share of wrong entries and each clue's rates, by expectation maximisation.
-
-    Each pattern holds a value per clue and its ``count``.
-    """
-    wrong_share, rates = PRIOR_WRONG_SHARE, PRIOR_RATES
-    for _ in range(_FIT_STEPS):
-        split = []
-        for pattern in patterns:
-            right = (1 - wrong_share) * prod(rates[clue][pattern[clue]][0] for clue in rates)
-            wrong = wrong_share * prod(rates[clue][pattern[clue]][1] for clue in rates)
-            split.append([pattern["count"] * part / (right + wrong) for part in (right, wrong)])
-        sizes = [sum(parts[kind] for parts in split) for kind in (0, 1)]
-        wrong_share = (sizes[1] + _PRIOR_WEIGHT * PRIOR_WRONG_SHARE) / (sum(sizes) + _PRIOR_WEIGHT)
-        rates = {clue: {} for clue in PRIOR_RATES}
-        for clue, priors in PRIOR_RATES.items():
-            for value, prior in priors.items():
-                showing = [parts for p, parts in zip(patterns, split) if p[clue] == value]
-                rates[clue][value] = tuple(
-                    (sum(parts[kind] for parts in showing) + _PRIOR_WEIGHT * prior[kind])
-                    / (sizes[kind] + _PRIOR_WEIGHT)
-                    for kind in (0, 1)
-                )
-    return wrong_share, rates
-
-
-def _probability(wrong_share: float, rates: Rates) -> Column:
-    odds = F.lit(wrong_share / (1 - wrong_share))
-    for clue, values in rates.items():
-        ratios = (F.when(F.col(clue) == v, wrong / right) for v, (right, wrong) in values.items())
-        odds *= F.coalesce(*ratios)
-    return odds / (1 + odds)
+def _name_chances(tallies: list[Row]) -> dict[tuple[str, str], float]:
+    """For each combination of name clues among real entries, the share that has a wrong id."""
+    real, decoy = Counter(), Counter()
+    for row in tallies:
+        (decoy if row.is_decoy else real)[row.name_fit, row.other_viewers] += row["count"]
+    sure_real, sure_decoy = (
+        1 + sum(count for (fit, _), count in counts.items() if fit == _SURELY_WRONG)
+        for counts in (real, decoy)
+    )
+    lowest, highest = _CHANCE_BOUNDS
+    wrong_per_decoy = sure_real / sure_decoy
+    return {
+        clues: highest
+        if clues[0] == _SURELY_WRONG
+        else min(highest, max(lowest, wrong_per_decoy * decoy[clues] / count))
+        for clues, count in real.items()
+    }
+
+
+def _odds(tallies: list[Row]) -> Column:
+    """The odds of a wrong id from the name clues, times each circumstance's likelihood ratio."""
+    chances = _name_chances(tallies)
+    by_name = (
+        F.when((F.col("name_fit") == fit) & (F.col("other_viewers") == others), p / (1 - p))
+        for (fit, others), p in chances.items()
+    )
+    odds = F.coalesce(*by_name, F.lit(0.0))
+    for clue in CIRCUMSTANCES:
+        wrong, right = Counter({False: 1, True: 1}), Counter({False: 1, True: 1})
+        for row in (row for row in tallies if not row.is_decoy):
+            chance = chances[row.name_fit, row.other_viewers]
+            wrong[row[clue]] += row["count"] * chance
+            right[row[clue]] += row["count"] * (1 - chance)
+        ratio = {value: wrong[value] / wrong.total() * right.total() / right[value] for value in wrong}
+        odds *= F.when(F.col(clue), ratio[True]).otherwise(ratio[False])
+    return odds
 
 
 def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
     """Every entry with a catalogue id, placed from 1 by the ``probability`` that the id is wrong.
 
-    The clues are returned as the explanation. ``likely_title_id`` is given where wrong is the
-    likelier case and the name points to another title.
+    The clues are returned as the explanation: how the name fits the title, whether other viewers
+    who typed that name chose the same id, a viewing before the release, and a title of the wrong
+    kind. ``likely_title_id`` is given where the id is probably wrong and the name suggests another.
     """
-    clues = stage(gather_clues(entries, catalog))
-    patterns = clues.groupBy(*PRIOR_RATES).count().collect()
-    probability = _probability(*fit_mixture([row.asDict() for row in sorted(patterns)]))
+    clues = stage(_gather_clues(_with_decoys(entries), catalog))
+    tallies = clues.groupBy("is_decoy", *NAME_CLUES, *CIRCUMSTANCES).count().collect()
+    scored = clues.where(~F.col("is_decoy"))
+    scored = scored.withColumn("probability", 1 - 1 / (1 + _odds(sorted(tallies))))
     order = [F.desc("probability"), F.asc_nulls_last("name_score"), "type", "entry_id"]
-    return number_rows(clues.withColumn("probability", probability), order, "place").select(
+    return number_rows(scored, order, "place").select(
         "place",
         "type",
         "entry_id",
@@ -177,5 +188,6 @@ def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
         "primary_title",
         "probability",
         F.when(F.col("probability") > 0.5, F.col("likely_title_id")).alias("likely_title_id"),
-        *PRIOR_RATES,
+        *NAME_CLUES,
+        *CIRCUMSTANCES,
     )

@@ -38,12 +38,12 @@ def typed_titles(title_basics: DataFrame, *keep: str) -> DataFrame:
     return title_basics.select(
         *keep,
         F.col("tconst").alias("imdb_title_id"),
-        verbatim_text(F.col("primary_title")).alias("imdb_name"),
-        whole_number(F.col("start_year")).alias("title_start_year"),
-        whole_number(F.col("end_year")).alias("title_end_year"),
-        whole_number(F.col("runtime_minutes")).alias("runtime"),
-        verbatim_text(F.col("genres")).alias("genres"),
-        verbatim_text(F.col("title_type")).alias("title_type"),
+        verbatim_text("primary_title").alias("imdb_name"),
+        whole_number("start_year").alias("title_start_year"),
+        whole_number("end_year").alias("title_end_year"),
+        whole_number("runtime_minutes").alias("runtime"),
+        verbatim_text("genres").alias("genres"),
+        verbatim_text("title_type").alias("title_type"),
     )
 
 
@@ -51,9 +51,9 @@ def typed_episodes(title_episodes: DataFrame) -> DataFrame:
     """One row per episode, with its series, season and number."""
     return title_episodes.select(
         F.col("tconst").alias("imdb_episode_id"),
-        dump_text(F.col("parent_tconst")).alias("imdb_title_id"),
-        truncated_number(F.col("season_number")).alias("imdb_season"),
-        truncated_number(F.col("episode_number")).alias("imdb_episode_number"),
+        dump_text("parent_tconst").alias("imdb_title_id"),
+        truncated_number("season_number").alias("imdb_season"),
+        truncated_number("episode_number").alias("imdb_episode_number"),
     )
 
 
@@ -62,7 +62,7 @@ def typed_ratings(title_ratings: DataFrame, *keep: str) -> DataFrame:
     return title_ratings.select(
         *keep,
         F.col("tconst").alias("imdb_id"),
-        decimal_number(F.col("average_rating")).alias("imdb_rating"),
+        decimal_number("average_rating").alias("imdb_rating"),
     )
 
 
@@ -70,8 +70,8 @@ def typed_crew(title_crew: DataFrame) -> DataFrame:
     """One row per title, with its directors and writers still as comma lists."""
     return title_crew.select(
         F.col("tconst").alias("imdb_id"),
-        dump_text(F.col("directors")).alias("director_ids"),
-        dump_text(F.col("writers")).alias("writer_ids"),
+        dump_text("directors").alias("director_ids"),
+        dump_text("writers").alias("writer_ids"),
     )
 
 
@@ -79,14 +79,14 @@ def typed_cast(title_principals: DataFrame) -> DataFrame:
     """One row per acting credit, repeats included."""
     acting = title_principals.where(F.trim("category").isin(*ACTING_CATEGORIES))
     return acting.select(
-        F.col("tconst").alias("imdb_id"), dump_text(F.col("nconst")).alias("cast_id")
+        F.col("tconst").alias("imdb_id"), dump_text("nconst").alias("cast_id")
     )
 
 
 def typed_names(name_basics: DataFrame) -> DataFrame:
     """One row per person."""
     return name_basics.select(
-        F.col("nconst").alias("crew_id"), dump_text(F.col("primary_name")).alias("crew_name")
+        F.col("nconst").alias("crew_id"), dump_text("primary_name").alias("crew_name")
     )
 
 

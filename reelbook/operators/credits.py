@@ -19,7 +19,7 @@ def item_credits(catalog: Catalog) -> DataFrame:
     """
     roles = F.stack(F.lit(2), F.lit(DIRECTOR), "director_ids", F.lit(WRITER), "writer_ids")
     crew = catalog.crew.select("imdb_id", roles.alias("crew_type", "ids")).select(
-        "imdb_id", "crew_type", F.explode_outer(list_pieces(F.col("ids"))).alias("crew_id")
+        "imdb_id", "crew_type", F.explode_outer(list_pieces("ids")).alias("crew_id")
     )
     cast = catalog.cast.select(
         "imdb_id", F.lit(CAST).alias("crew_type"), F.col("cast_id").alias("crew_id")

@@ -15,11 +15,11 @@ def clean_films(film_log: DataFrame, *keep: str) -> DataFrame:
     return film_log.select(
         F.lit(FILM).alias("type"),
         "watch_date",
-        sheet_text(F.col("film_name")).alias("name"),
+        sheet_text("film_name").alias("name"),
         F.col("rating").alias("my_rating"),
-        yes_flag(F.col("cinema")).alias("cinema_flag"),
-        yes_flag(F.col("first_watch")).alias("first_watch_flag"),
-        sheet_text(F.col("imdb")).alias("imdb_title_id"),
+        yes_flag("cinema").alias("cinema_flag"),
+        yes_flag("first_watch").alias("first_watch_flag"),
+        sheet_text("imdb").alias("imdb_title_id"),
         "viewer_id",
         "entry_id",
         *keep,
@@ -34,10 +34,10 @@ def clean_series(series_log: DataFrame, as_of: date) -> DataFrame:
         "start_date",
         "end_date",
         F.datediff(last_day, "start_date").alias("watch_duration_days"),
-        sheet_text(F.col("show_name")).alias("name"),
+        sheet_text("show_name").alias("name"),
         "season",
         "latest_episode",
-        sheet_text(F.col("imdb")).alias("imdb_title_id"),
+        sheet_text("imdb").alias("imdb_title_id"),
         "viewer_id",
         "entry_id",
     )

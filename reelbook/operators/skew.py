@@ -24,19 +24,17 @@ def skew_safe_join(
     Nulls match each other in the ``null_safe`` columns only. The key appears once in the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    if any(left_types[key] != right_types[key] for key in keys):
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"join keys {keys} must have the same types on both sides")
 
-    twins = {name: f"_right_{name}" for name in ("_key_hash", *keys)}
-    condition = [
-        F.col(name).eqNullSafe(F.col(twin)) if name in null_safe else F.col(name) == F.col(twin)
-        for name, twin in twins.items()
-    ]
-    key_hash = F.hash(*keys)
-    left = left.withColumn("_key_hash", key_hash)
-    right = right.withColumn("_key_hash", key_hash).withColumnsRenamed(twins)
-    return left.join(right, condition, how).drop("_key_hash", *twins.values())
+    key_hash = F.expr(f"hash({', '.join(keys)})")
+    left, right = left.withColumn("_hash", key_hash), right.withColumn("_right_hash", key_hash)
+    condition = "_hash = _right_hash"
+    for key in keys:
+        right = right.withColumnRenamed(key, f"_right_{key}")
+        condition += f" AND {key} {'<=>' if key in null_safe else '='} _right_{key}"
+    joined = left.join(right, F.expr(condition), how)
+    return joined.drop("_hash", "_right_hash", *(f"_right_{key}" for key in keys))
 
 
 def top_rows(

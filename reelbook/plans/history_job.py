@@ -133,12 +133,14 @@ def run_history_job(
     exempt_ids: Sequence[str] = PER_EPISODE_MINISERIES,
     as_of: date | None = None,
     file_format: str = "parquet",
+    viewer_id: int | None = None,
 ) -> History:
     """Run or resume the job on the two sheet exports and six dumps in ``input_dir``.
 
-    Raises ``InputError``, with nothing written, if a file or a needed column is missing.
+    ``as_of`` defaults to today. Give a ``viewer_id`` for one person's own sheets, which have no id
+    columns. Raises ``InputError``, with nothing written, if a file or a needed column is missing.
     """
-    data = Dataset.from_files(spark, input_dir).staged()
+    data = Dataset.from_files(spark, input_dir, viewer_id).staged()
     HistoryRun(data, output_dir, exempt_ids, as_of, file_format).run()
     return read_history(spark, output_dir)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.dataset import CATALOG_PARTS, Dataset, parquet_path
-from reelbook.schemas import JOB_INPUTS
+from reelbook.schemas import JOB_INPUTS, Layout
+from reelbook.session import side_by_side
 from reelbook.sources.files import read_dump
 from reelbook.sources.store import StoredTable
 
@@ -14,8 +15,13 @@ def load_dump(spark: SparkSession, part: str, dump_path: str, table: StoredTable
     return table.replace(typed(read_dump(spark, dump_path, layout)))
 
 
-def import_files(spark: SparkSession, input_dir: str, data_dir: str) -> None:
-    """Copy the cells of the eight input files into a new data folder, which every query reads."""
-    files = Dataset.from_files(spark, input_dir)
-    for layout in JOB_INPUTS:
+def import_files(
+    spark: SparkSession, input_dir: str, data_dir: str, viewer_id: int | None = None
+) -> None:
+    """Copy the cells of the eight input files into a new data folder, which the queries read."""
+    files = Dataset.from_files(spark, input_dir, viewer_id)
+
+    def copy(layout: Layout) -> None:
         files.raw(layout).write.parquet(parquet_path(data_dir, layout))
+
+    side_by_side(spark, copy, JOB_INPUTS)

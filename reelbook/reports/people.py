@@ -93,7 +93,7 @@ def filmography_coverage(films: DataFrame, catalog: Catalog) -> DataFrame:
     directed = (
         catalog.crew.join(movies, F.col("imdb_id") == F.col("imdb_title_id"))
         .join(catalog.ratings, "imdb_id", "left")
-        .withColumn("director_id", F.explode(filled_pieces(F.col("director_ids"))))
+        .withColumn("director_id", F.explode(filled_pieces("director_ids")))
         .select("director_id", "imdb_title_id", "imdb_rating")
     )
     best_first = ["director_id", F.desc_nulls_last("imdb_rating"), "imdb_title_id"]

@@ -34,7 +34,7 @@ def genre_shares(watchlist: DataFrame) -> DataFrame:
     with_total = F.array_append(genres, F.lit(None).cast("string"))
     all_viewings = F.max("viewings").over(Window.partitionBy("viewer_id"))
     return (
-        per_list.withColumn("listed", filled_pieces(F.col("genres")))
+        per_list.withColumn("listed", filled_pieces("genres"))
         .withColumn("genre", F.explode(with_total))
         .groupBy("viewer_id", "genre")
         .agg(

@@ -166,6 +166,21 @@ SHEETS = (FILM_LOG, SERIES_LOG)
 DUMPS = (TITLE_BASICS, TITLE_EPISODES, TITLE_RATINGS, TITLE_CREW, TITLE_PRINCIPALS, NAME_BASICS)
 JOB_INPUTS = (*SHEETS, *DUMPS)
 
+# The dumps once they are typed and narrowed.
+CATALOG_SCHEMAS = {
+    "titles": (
+        "imdb_title_id string, imdb_name string, title_start_year int, title_end_year int, "
+        "runtime int, genres string, title_type string"
+    ),
+    "episodes": (
+        "imdb_episode_id string, imdb_title_id string, imdb_season int, imdb_episode_number int"
+    ),
+    "ratings": "imdb_id string, imdb_rating double",
+    "crew": "imdb_id string, director_ids string, writer_ids string",
+    "cast": "imdb_id string, cast_id string",
+    "names": "crew_id string, crew_name string",
+}
+
 # Values of the ``type`` and ``crew_type`` columns.
 FILM, SERIES = "Film", "Series"
 DIRECTOR, WRITER, CAST = "Director", "Writer", "Cast"

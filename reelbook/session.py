@@ -1,5 +1,9 @@
 """A Spark session configured the way the jobs run best. Any other session gives the same rows."""
 
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -9,7 +13,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Seasons fan out into episodes and those into credits, so a small partition is real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Iterative jobs and micro-batches repeat their plans; keep the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,3 +25,13 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     """Create or reuse a session; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("reelbook").config(map=SESSION_DEFAULTS | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Collection) -> dict:
+    """Submit ``job(item)`` for a few items at once, and return each item's result.
+
+    A gzip file is read by a single task, so reading the inputs in turn would leave the cluster idle.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}

@@ -7,7 +7,7 @@ one are then scanned together. A missing file or column is thus reported before
 
 import csv
 import re
-from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.cells import truncated_number
+from reelbook.operators.ordering import number_rows
 from reelbook.schemas import SHEETS, Field, Layout
 from reelbook.sources.folders import Folder
+from reelbook.sources.scratch import stage
 
 
 class InputError(ValueError):
@@ -25,9 +27,12 @@ class InputError(ValueError):
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Each distinct first line of the files under ``path``, with the paths that start with it."""
+    """Each distinct first line of the files under ``path``, with the paths that start with it.
+
+    The line keeps its carriage return if the file ends rows with CR LF.
+    """
     try:
-        lines = spark.read.text(path)
+        lines = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         raise InputError(f"cannot read {path}") from error
     first_lines = (
@@ -51,24 +56,31 @@ def _literal_path(file_uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file_uri))
 
 
-def _typed(text: Column, field: Field) -> Column:
-    return truncated_number(text) if field.type == "int" else text.try_cast(field.type)
+def _typed(cell: str, field: Field) -> Column:
+    if field.type == "int":
+        return truncated_number(cell).alias(field.name)
+    return F.expr(f"try_cast({cell} AS {field.type}) AS {field.name}")
 
 
-def _bind(
-    layout: Layout, headers: list[str], cell_at: Callable[[int], Column], path: str
-) -> list[Column]:
-    """The layout's columns, each taken from the position of its header."""
+def _bind(layout: Layout, headers: list[str], cell_at: str, path: str) -> list[Column]:
+    """The layout's columns; ``cell_at`` is filled in with the position of each one's header."""
     headers = [header.strip() for header in headers]
     missing = [f.file_header for f in layout.fields if f.needed and f.file_header not in headers]
     if missing:
         raise InputError(f"{path} lacks the needed column(s) {', '.join(missing)}")
-    columns = []
-    for field in layout.fields:
-        present = field.file_header in headers
-        text = cell_at(headers.index(field.file_header)) if present else F.lit(None).cast("string")
-        columns.append(_typed(text, field).alias(field.name))
-    return columns
+    cells = {header: cell_at.format(headers.index(header)) for header in headers}
+    return [_typed(cells.get(field.file_header, "NULL"), field) for field in layout.fields]
+
+
+def _without_row_end_returns(cells: DataFrame) -> DataFrame:
+    """Finish reading a CR LF file that was split at LF alone.
+
+    Told that rows end in CR LF, Spark would also turn every CR LF inside a cell into LF. This way
+    only a bare CR at the very end of a row's last cell is lost.
+    """
+    first, last = cells.columns[0], cells.columns[-1]
+    rows = cells.where(~F.col(first).eqNullSafe("\r") | F.col(last).isNotNull())
+    return rows.withColumn(last, F.regexp_replace(last, r"\r\z", "")).replace("", None, last)
 
 
 def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -79,20 +91,31 @@ def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     parts = []
     for header_line, paths in _files_by_header(spark, path).items():
         headers = next(csv.reader([header_line]), [])
-        columns = _bind(layout, headers, lambda index: F.col(f"cell_{index}"), paths[0])
+        columns = _bind(layout, headers, "cell_{}", paths[0])
         schema = ", ".join(f"cell_{index} string" for index in range(len(headers)))
-        cells = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"')
+        cells = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+        if header_line.endswith("\r"):
+            cells = _without_row_end_returns(cells)
         parts.append(cells.select(columns))
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_own_sheet(spark: SparkSession, path: str, layout: Layout, viewer_id: int) -> DataFrame:
+    """Read one viewer's sheet as they keep it, without ids. Entries are numbered in file order."""
+    typed_by_hand = tuple(f for f in layout.fields if f.name not in ("entry_id", "viewer_id"))
+    cells = read_sheet(spark, path, replace(layout, fields=typed_by_hand))
+    position = {"file": F.input_file_name(), "row": F.monotonically_increasing_id()}
+    numbered = number_rows(stage(cells.withColumns(position)), list(position), "entry_id")
+    return numbered.withColumn("viewer_id", F.lit(viewer_id).cast("long")).select(layout.columns)
+
+
 def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a tab-separated file or a folder of them. Quote marks and backslashes are data."""
     parts = []
     for header_line, paths in _files_by_header(spark, path).items():
-        headers = header_line.split("\t")
-        columns = _bind(layout, headers, lambda index: F.get("cells", index), paths[0])
-        lines = spark.read.text(paths).where(~F.col("value").isin("", header_line))
+        header_row = header_line.removesuffix("\r")
+        columns = _bind(layout, header_row.split("\t"), "get(cells, {})", paths[0])
+        lines = spark.read.text(paths).where(~F.col("value").isin("", header_row))
         parts.append(lines.select(F.split("value", "\t").alias("cells")).select(columns))
     return reduce(DataFrame.unionByName, parts)
 
@@ -108,9 +131,15 @@ def locate_input(spark: SparkSession, input_dir: str, layout: Layout) -> str:
     raise InputError(f"{input_dir} holds none of {', '.join(names)}")
 
 
-def read_input(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read one of the eight inputs, as a sheet export or as a dump."""
-    return (read_sheet if layout in SHEETS else read_dump)(spark, path, layout)
+def read_input(
+    spark: SparkSession, path: str, layout: Layout, viewer_id: int | None = None
+) -> DataFrame:
+    """Read one of the eight inputs. With ``viewer_id``, a sheet is that viewer's own."""
+    if layout not in SHEETS:
+        return read_dump(spark, path, layout)
+    if viewer_id is None:
+        return read_sheet(spark, path, layout)
+    return read_own_sheet(spark, path, layout, viewer_id)
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:

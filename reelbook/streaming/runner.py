@@ -41,18 +41,19 @@ class StreamOutput:
     path: str
     interval: str | None = None
 
-    def _table(self, spark: SparkSession, name: str = "result") -> StoredTable:
+    def table(self, spark: SparkSession, name: str = "result") -> StoredTable:
+        """The job's result table, or one of its helper tables."""
         return StoredTable(spark, f"{self.path}/{name}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The job's result as of its last complete micro-batch."""
-        return self._table(spark).read()
+        return self.table(spark).read()
 
     def extend_ledger(
         self, name: str, rows: DataFrame, batch_id: int
     ) -> tuple[DataFrame, DataFrame]:
         """Append a micro-batch's rows to a helper table once. Returns all rows, and the batch's."""
-        ledger = self._table(rows.sparkSession, name)
+        ledger = self.table(rows.sparkSession, name)
         if not _has_batch(ledger, batch_id):
             ledger.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id=batch_id)
         stored = ledger.read()
@@ -78,7 +79,7 @@ class StreamOutput:
         """
 
         def store_once(rows: DataFrame, batch_id: int) -> None:
-            result = self._table(rows.sparkSession)
+            result = self.table(rows.sparkSession)
             if _has_batch(result, batch_id):
                 # Spark saves its own state only if the batch is computed.
                 rows.write.save(format="noop", mode="append")

@@ -20,7 +20,14 @@ def start_watchlist(
     settings: Settings,
     output: StreamOutput,
 ) -> StreamingQuery:
-    """Append the viewings of each arriving entry. They depend on no other, so there is no state."""
+    """Append the viewings of each arriving entry. They depend on no other, so there is no state.
+
+    ``settings`` apply to a new Watchlist. A restart keeps those recorded with the stored one, so
+    that all its rows are estimated alike.
+    """
+    stored = output.table(film_log.sparkSession)
+    if stored.exists:
+        settings = Settings.from_record(stored.properties)
 
     def append(watchlist: StoredTable, entries: DataFrame, batch_id: int) -> None:
         films, series = (entries.where(F.col("type") == kind) for kind in (FILM, SERIES))

@@ -26,10 +26,6 @@ def connect(data_dir: str):
     return connection
 
 
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return connect(data_dir).sql(sql).fetchall()
-
-
 def _sort_key(row: tuple, is_float: list[bool]) -> tuple:
     """Exact columns first, so that floating-point noise cannot change the order."""
     exact = [value for value, inexact in zip(row, is_float) if not inexact]
