@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Some 150 MB as a hash table, for rows of an id and a number.
+MAX_BROADCAST_ROWS = 2_000_000
+_SALTS = 16
+
 
 def skew_safe_join(
     left: DataFrame,
@@ -37,6 +41,25 @@ def skew_safe_join(
     return joined.drop("_hash", "_right_hash", *(f"_right_{key}" for key in keys))
 
 
+def stream_lookup(
+    stream: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join a narrow table to a stateful stream, in which adaptive execution is off.
+
+    The table is counted, and broadcast if it is small enough. Otherwise it is repeated once per
+    salt, and the stream's rows are dealt over the salts by their ``row_id``.
+    """
+    if table.count() <= max_broadcast_rows:
+        return stream.join(F.broadcast(table), key, "left")
+    salted = stream.withColumn("_salt", F.pmod(F.hash(row_id), _SALTS))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def top_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

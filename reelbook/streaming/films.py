@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelbook.functions.estimates import whole_quotient
 from reelbook.functions.measures import total, valid_rating
 from reelbook.operators.logs import clean_films
-from reelbook.operators.skew import skew_safe_join, top_rows
+from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
 from reelbook.sources.scratch import Staged
 from reelbook.sources.store import StoredTable
 from reelbook.streaming.runner import StreamOutput
@@ -30,7 +30,8 @@ def start_viewer_totals(
     year = ["viewer_id", "watch_year"]
     dated = clean_films(film_log).dropna(subset="watch_date")
     dated = dated.withColumn("watch_year", F.year("watch_date"))
-    viewings = skew_safe_join(dated, titles, "imdb_title_id", "left").select(
+    runtimes = titles.select("imdb_title_id", "runtime")
+    viewings = stream_lookup(dated, runtimes, "imdb_title_id", "entry_id").select(
         *year, "entry_id", "runtime", "cinema_flag", "my_rating"
     )
     first_sightings = dated.select(*year, "imdb_title_id").dropna().dropDuplicates()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelbook.dataset import Dataset
 from reelbook.operators.fuzzy import near_matches
 from reelbook.operators.ordering import number_rows, sequence_groups
-from reelbook.operators.skew import skew_safe_join, top_rows
+from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
 from reelbook.settings import LOGS_CLOSED
 from tests.brute_force import edit_distance
 from tests.comparison import assert_rows
@@ -51,6 +51,15 @@ def test_joins(spark, how, null_safe, expected):
     assert_rows(skew_safe_join(left, right, "k", how, null_safe), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1, 2])
+def test_lookups_are_the_same_broadcast_or_salted(spark, max_broadcast_rows):
+    rows = [([1, 1, 2, 3, None][n % 5], n) for n in range(100)]
+    values = {1: "x", 2: "y"}
+    left, right = frame(spark, "k int, n int", rows), frame(spark, "k int, r string", values.items())
+    joined = stream_lookup(left, right, "k", "n", max_broadcast_rows)
+    assert_rows(joined, [(key, n, values.get(key)) for key, n in rows])
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         skew_safe_join(frame(spark, "id int", [(1,)]), spark.range(2), "id")
