@@ -90,7 +90,8 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "viewer_totals":
             stream = films.start_viewer_totals(inbox(schemas.FILM_LOG), data.part("titles"), output)
         case "trending_films":
-            stream = films.start_trending_chart(inbox(schemas.FILM_LOG), data.part("titles"), output)
+            titles = data.part("titles")
+            stream = films.start_trending_chart(inbox(schemas.FILM_LOG), titles, output)
         case "logging_sessions":
             stream = films.start_logging_sessions(inbox(schemas.FILM_LOG), output)
         case "season_progress":

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,22 @@ class Dataset:
         )
         return cls(spark, tables.__getitem__, list(paths.values()))
 
-    def staged(self) -> "Dataset":
-        """The logs and dumps copied to Parquet in scratch space, so that text is parsed once."""
-        tables = side_by_side(self.spark, lambda layout: stage(self.raw(layout)), schemas.JOB_INPUTS)
-        return Dataset(self.spark, tables.__getitem__, self._paths)
+    def staged(self, *layouts: Layout) -> "Dataset":
+        """The same data, with these tables copied to Parquet when the first of them is used."""
+
+        @cache
+        def copies() -> dict[Layout, DataFrame]:
+            return side_by_side(self.spark, lambda layout: stage(self.raw(layout)), layouts)
+
+        def read(layout: Layout) -> DataFrame:
+            return copies()[layout] if layout in layouts else self.raw(layout)
+
+        return Dataset(self.spark, read, self._paths)
 
     def fingerprint(self) -> str:
         """A value that changes when the files of the logs or the dumps do.
 
-        Tables that come from no files cannot be recognised again, so they get a new value each time.
+        Tables that come from no files cannot be recognised again, and get a new value each time.
         """
         return fingerprint(self.spark, self._paths) if self._paths else uuid4().hex
 

@@ -1,8 +1,8 @@
 """Estimates for an episode whose viewer logged only the season.
 
-Arithmetic is on 64-bit integers, so ties are recognised exactly. A missing operand, a zero divisor
-or a result that its type cannot hold gives null. Nothing is clamped: episode 0 falls before the
-start date, and a season beyond the last known one is extrapolated.
+Quotients are rounded exactly, a tie going to the even number. A missing operand, a zero divisor or
+a result that its type cannot hold gives null. Nothing is clamped: episode 0 falls before the start
+date, and a season beyond the last known one is extrapolated.
 """
 
 from collections.abc import Sequence
@@ -31,17 +31,14 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     return F.when(divisor != 0, quotient + F.when(moves_outward, outward).otherwise(0))
 
 
-def _spread(position: Column, last_position: Column, span: Column) -> Column:
-    """Where ``position`` lies if positions 1 to ``last_position`` cover 0 to ``span`` evenly."""
-    steps = position.cast("long") - 1
-    return rounded_quotient(F.try_multiply(steps, span), last_position.cast("long") - 1)
-
-
 def estimate_watch_date(
     start_date: Column, duration_days: Column, episode_number: Column, season_length: Column
 ) -> Column:
     """The day of an episode, if the season was watched at an even pace."""
-    day = F.try_add(F.unix_date(start_date), _spread(episode_number, season_length, duration_days))
+    # This runs for every episode row and must compile to little code. Doubles are precise enough
+    # to tell a tie from a near-tie for any offset that stays within the calendar.
+    days_in = F.rint(F.try_divide((episode_number - 1.0) * duration_days, season_length - 1.0))
+    day = F.unix_date(start_date) + days_in
     return F.date_from_unix_date(F.when(day.between(*_CALENDAR), day).cast("int"))
 
 
@@ -50,7 +47,9 @@ def estimate_release_year(
 ) -> Column:
     """The year of a season, if seasons came out evenly until the series' end or ``as_of``."""
     years_on_air = F.coalesce(end_year, F.lit(as_of.year)).cast("long") - start_year
-    interpolated = F.try_add(start_year, _spread(season, series_length, years_on_air))
+    stretched = F.try_multiply(season.cast("long") - 1, years_on_air)
+    years_in = rounded_quotient(stretched, series_length.cast("long") - 1)
+    interpolated = F.try_add(start_year, years_in)
     within_one_year = (start_year == end_year) | (series_length == 1)
     return F.when(within_one_year, start_year).otherwise(interpolated.try_cast("int"))
 

@@ -39,7 +39,7 @@ def pooled_rating() -> Column:
 
 
 def periods_of(day: Column) -> Column:
-    """The labels of the periods that hold a day: ``all``, then its year and month or ``undated``."""
+    """Labels of the periods that hold a day: ``all``, then its year and month or ``undated``."""
     year, month = F.date_format(day, "yyyy"), F.date_format(day, "yyyy-MM")
     dated = F.array(F.lit("all"), year, month)
     return F.when(day.isNotNull(), dated).otherwise(F.array(F.lit("all"), F.lit("undated")))

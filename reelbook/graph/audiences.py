@@ -1,10 +1,12 @@
 """Films whose audiences are most alike, exactly and without leaving out any viewer.
 
 Shared viewers are counted from each viewer's own films, so only films that share one ever meet.
-The cost of that grows with the square of a viewer's films, and two things contain it:
+That work grows with the square of a viewer's films, and three things contain it:
 
-* A viewer's films are cut into tiles of bounded size, and each pair of tiles is a row of its own,
-  so no task gets a whole history.
+* Each film counts its overlap only with more popular films. A blockbuster therefore has nothing to
+  count, and a film's counts are complete within one task, so the many pairs with a single shared
+  viewer are dropped there and never shuffled.
+* A viewer's films travel in tiles of bounded size, so no row holds a whole history.
 * The few viewers with the very most films are not expanded at all. Each film carries a bit per such
   viewer, and their part of a count is read off the two films' bits.
 """
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.estimates import whole_quotient
+from reelbook.functions.measures import total
 from reelbook.operators.catalog import in_catalog
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import skew_safe_join, spread, top_rows
@@ -22,7 +25,11 @@ MIN_SHARED_VIEWERS = 2
 TILE_FILMS = 256
 HEAVY_VIEWER_FILMS = 2048
 
-# A film's code is its rank by id, followed by this many bits for the heavy viewers.
+# Counting is fastest while a task's counters fit in the processor's cache.
+_MEETINGS_PER_TASK = 500_000
+_MAX_TASKS = 20_000
+
+# A film's code is its rank by audience, followed by this many bits for the heavy viewers.
 _HEAVY_BITS = 8
 _HEAVY_MASK = 2**_HEAVY_BITS - 1
 
@@ -32,6 +39,11 @@ def seen_films(films: DataFrame, titles: DataFrame) -> DataFrame:
     return stage(in_catalog(films, titles).select("viewer_id", "imdb_title_id").distinct())
 
 
+def _as_others(films: DataFrame) -> DataFrame:
+    names = {"film": "other", "imdb_title_id": "other_title_id", "audience": "other_audience"}
+    return films.withColumnsRenamed(names)
+
+
 def _most_similar_first() -> list[Column]:
     """Orders one film's neighbours by ``shared_viewers``² / ``other_audience``, then by id.
 
@@ -43,44 +55,26 @@ def _most_similar_first() -> list[Column]:
     for _ in range(3):
         order.append(whole_quotient(remainder, divisor).desc())
         remainder = F.shiftleft(remainder % divisor, 31)
-    return [*order, F.col("other")]
+    return [*order, F.col("other_title_id")]
 
 
-def _tile_pairs(coded: DataFrame, tile_films: int) -> DataFrame:
-    """One row (``film`` < ``other``) per viewer who saw both."""
-    tile, tiles = F.col("tile"), F.col("tiles")
-    tiled = (
-        coded.withColumn("tiles", F.ceil(F.col("films") / tile_films))
-        .groupBy("viewer_id", "tiles", F.pmod(F.xxhash64("film"), tiles).alias("tile"))
-        .agg(F.collect_list("film").alias("members"))
-    )
-    partner = F.col("partner")
-    cells = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1))).select(
-        "viewer_id",
-        F.least(tile, partner).alias("low"),
-        F.greatest(tile, partner).alias("high"),
-        F.when(tile <= partner, F.col("members")).alias("rows"),
-        F.when(tile >= partner, F.col("members")).alias("columns"),
-    )
-    cell = ["viewer_id", "low", "high"]
-    film, other = F.col("film"), F.col("other")
-    return (
-        spread(cells, *cell)
-        .groupBy(cell)
-        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("rows", "columns")))
-        .withColumn("film", F.explode("rows"))
-        .withColumn("other", F.explode("columns"))
-        .where((F.col("low") < F.col("high")) | (film < other))
-        .select(F.least(film, other).alias("film"), F.greatest(film, other).alias("other"))
+def _seen_together(coded: DataFrame, tile_films: int) -> DataFrame:
+    """Per viewer, ``film`` and tile: the more popular ``others`` that the viewer also saw."""
+    tiles = F.ceil(F.col("films") / tile_films)
+    tiled = coded.groupBy("viewer_id", F.pmod(F.xxhash64("film"), tiles).alias("tile")).agg(
+        F.collect_list("film").alias("members")
     )
+    visits = coded.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    others = F.filter("members", lambda other: other > F.col("film")).alias("others")
+    return visits.join(tiled, ["viewer_id", "tile"], "left").select("film", others)
 
 
-def _heavy_pairs(films: DataFrame, places: int) -> DataFrame:
-    """The pairs (``film`` < ``other``) that can make a list through heavy viewers alone.
+def _heavy_candidates(films: DataFrame, places: int) -> DataFrame:
+    """The pairs that can make a list through heavy viewers alone, as ``_seen_together`` gives them.
 
     Such a pair's rank depends only on the two films' bits and the other's audience. So among
-    films with equal bits only the smallest can be listed, and the best of those are the same for all
-    films with equal bits. One more than ``places`` is kept, as it may be the film itself.
+    films with equal bits only the smallest can be listed, and the best of those are the same for
+    all films with equal bits. One more than ``places`` is kept, as it may be the film itself.
     """
     films = films.withColumn("bits", F.col("film").bitwiseAND(_HEAVY_MASK))
     films = films.where(F.bit_count("bits") >= MIN_SHARED_VIEWERS)
@@ -89,20 +83,19 @@ def _heavy_pairs(films: DataFrame, places: int) -> DataFrame:
         rows = rows.withColumn("bit", F.explode(F.lit(list(range(_HEAVY_BITS)))))
         return rows.where(F.bit_get("bits", "bit") == 1)
 
-    smallest = per_heavy_viewer(top_rows(films, ["bits"], ["audience", "film"], places + 1)).select(
-        "bit", F.col("film").alias("other"), F.col("audience").alias("other_audience")
-    )
+    smallest = per_heavy_viewer(top_rows(films, ["bits"], ["film"], places + 1)).drop("bits")
     shared = (
         per_heavy_viewer(films.select("bits").distinct())
-        .join(smallest, "bit")
-        .groupBy("bits", "other", "other_audience")
+        .join(_as_others(smallest), "bit")
+        .groupBy("bits", "other", "other_title_id", "other_audience")
         .agg(F.count("*").alias("shared_viewers"))
     )
     best = top_rows(shared, ["bits"], _most_similar_first(), places + 1)
+    pair = ("film", "other")
     return (
         skew_safe_join(films, best, "bits")
         .where(F.col("film") != F.col("other"))
-        .select(F.least("film", "other").alias("film"), F.greatest("film", "other").alias("other"))
+        .select(F.least(*pair).alias("film"), F.array(F.greatest(*pair)).alias("others"))
     )
 
 
@@ -116,7 +109,7 @@ def nearest_audiences(
 
     ``seen`` comes from ``seen_films``. The two sizes change how the work is split, not the result.
     """
-    viewers = seen.groupBy("viewer_id").agg(F.count("*").alias("films"))
+    viewers = stage(seen.groupBy("viewer_id").agg(F.count("*").alias("films")))
     heaviest = viewers.where(F.col("films") >= heavy_viewer_films).orderBy(F.desc("films"))
     heavy_ids = [row.viewer_id for row in heaviest.take(_HEAVY_BITS)]
     viewer = F.col("viewer_id")
@@ -128,25 +121,29 @@ def nearest_audiences(
         .where(F.col("audience") >= MIN_SHARED_VIEWERS)
     )
     code = (F.shiftleft("rank", _HEAVY_BITS) + F.col("bits")).alias("film")
-    ranked = number_rows(audiences, ["imdb_title_id"], "rank")
+    ranked = number_rows(audiences, ["audience", "imdb_title_id"], "rank")
     films = stage(ranked.select(code, "imdb_title_id", "audience"))
 
-    light = skew_safe_join(seen.where(~viewer.isin(heavy_ids)), films, "imdb_title_id")
-    pairs = _tile_pairs(skew_safe_join(light, viewers, "viewer_id"), tile_films)
-    pairs = pairs.withColumn("light", F.lit(1))
+    light_viewers = viewers.where(~viewer.isin(heavy_ids))
+    meetings = light_viewers.agg(total(F.col("films") ** 2 / 2)).first()[0]
+    coded = skew_safe_join(seen, films, "imdb_title_id")
+    lists = _seen_together(skew_safe_join(coded, light_viewers, "viewer_id"), tile_films)
+    lists = lists.where(F.size("others") > 0).withColumn("light", F.lit(1))
     if len(heavy_ids) >= MIN_SHARED_VIEWERS:
-        pairs = pairs.unionByName(_heavy_pairs(films, places).withColumn("light", F.lit(0)))
+        lists = lists.unionByName(_heavy_candidates(films, places).withColumn("light", F.lit(0)))
 
     heavy = F.bit_count(F.col("film").bitwiseAND(F.col("other")).bitwiseAND(_HEAVY_MASK))
     both_ways = F.stack(F.lit(2), "film", "other", "other", "film").alias("film", "other")
     neighbours = (
-        pairs.groupBy("film", "other")
+        spread(lists, "film", at_least=min(int(meetings / _MEETINGS_PER_TASK), _MAX_TASKS))
+        .withColumn("other", F.explode("others"))
+        .groupBy("film", "other")
         .agg((F.sum("light") + heavy).alias("shared_viewers"))
         .where(F.col("shared_viewers") >= MIN_SHARED_VIEWERS)
         .select(both_ways, "shared_viewers")
     )
-    others = films.toDF("other", "other_title_id", "other_audience")
-    top = top_rows(skew_safe_join(neighbours, others, "other"), ["film"], _most_similar_first(), places)
+    neighbours = skew_safe_join(neighbours, _as_others(films), "other")
+    top = top_rows(neighbours, ["film"], _most_similar_first(), places)
     similarity = F.col("shared_viewers") / F.sqrt(F.col("audience") * F.col("other_audience"))
     return skew_safe_join(top, films, "film").select(
         "imdb_title_id", "place", "other_title_id", "shared_viewers", similarity.alias("similarity")

@@ -89,15 +89,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     for every score.
     """
     links = links.select(F.col("crew_id").alias("node"), F.col("work_id").alias("hub"))
-    sized = stage(skew_safe_join(links, links.groupBy("hub").count(), "hub"))
-    target = (1 - damping) * (1 + damping * F.sum(1 / F.col("count")))
+    sizes = links.groupBy("hub").agg(F.count("*").alias("hub_size"))
+    sized = stage(skew_safe_join(links, sizes, "hub", "left"))
+    target = (1 - damping) * (1 + damping * F.sum(1 / F.col("hub_size")))
     people = sized.groupBy("node").agg(
         F.count("*").alias("diagonal"),
         F.lit(0.0).alias("value"),
         target.alias("residual"),
         (tolerance * target).alias("allowance"),
     )
-    solved = solve(stage(people), sized.withColumn("weight", damping**2 / F.col("count")))
+    solved = solve(stage(people), sized.withColumn("weight", damping**2 / F.col("hub_size")))
     return solved.select(
         F.col("node").alias("crew_id"),
         F.col("diagonal").alias("works"),

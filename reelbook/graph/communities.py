@@ -47,7 +47,7 @@ def _take_turn(seen: DataFrame, placed: DataFrame, by: str, mover: str, all_link
         gain = choice.inside - F.col("links") * choice.share
         return F.struct(gain.alias("gain"), choice.community, choice.inside)
 
-    moved = options.select(mover, "links", F.array_max(F.transform("options", with_gain)).alias("best"))
+    moved = options.withColumn("best", F.array_max(F.transform("options", with_gain)))
     return Staged(moved.select(mover, "links", "best.*"), modularity=F.sum("gain") / all_links)
 
 

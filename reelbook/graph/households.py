@@ -22,7 +22,7 @@ _MANY_VIEWERS = 500_000
 
 
 def band_count(signature_films: int, miss_rate: float) -> int:
-    """The bands it takes to miss the smallest and least alike true pair at most at ``miss_rate``."""
+    """The bands needed to miss the smallest, least alike true pair at most at ``miss_rate``."""
     shared = ceil(2 * MIN_FILMS * MIN_JACCARD / (1 + MIN_JACCARD))
     agreement = comb(shared, signature_films) / comb(int(shared / MIN_JACCARD), signature_films)
     return ceil(log(miss_rate) / log(1 - agreement))
@@ -72,8 +72,8 @@ def _verified(candidates: DataFrame, members: DataFrame) -> DataFrame:
 def similar_pairs(seen: DataFrame, miss_rate: float = 0.005) -> DataFrame:
     """Pairs of viewers of ten or more films whose sets have a Jaccard similarity of at least 0.5.
 
-    ``seen`` comes from ``seen_films``. All values are exact. A pair right at the threshold is missed
-    with a probability of about ``miss_rate``, and more similar pairs far more rarely.
+    ``seen`` comes from ``seen_films``. All values are exact. A pair right at the threshold is
+    missed with a probability of about ``miss_rate``, and more similar pairs far more rarely.
     """
     # The size and 128 bits of hash identify a set of films without collecting it.
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "imdb_title_id")) for seed in (1, 2)]
@@ -83,7 +83,8 @@ def similar_pairs(seen: DataFrame, miss_rate: float = 0.005) -> DataFrame:
         .where(F.col("films") >= MIN_FILMS)
     )
     lists = sets.groupBy("films", "digest").agg(F.min("viewer_id").alias("list_id"))
-    staged = Staged(skew_safe_join(sets, lists, ["films", "digest"]).drop("digest"), size=F.count("*"))
+    listed = skew_safe_join(sets, lists, ["films", "digest"]).drop("digest")
+    staged = Staged(listed, size=F.count("*"))
     viewers = staged.rows
     first_holders = viewers.where(F.col("viewer_id") == F.col("list_id"))
     members = skew_safe_join(seen, first_holders, "viewer_id")
@@ -92,7 +93,8 @@ def similar_pairs(seen: DataFrame, miss_rate: float = 0.005) -> DataFrame:
     # Keeping a list together, in parts if it is long, lets its signatures be taken map-side.
     part = F.pmod(F.xxhash64("imdb_title_id"), F.ceil(F.col("films") / 1000))
     bands = band_count(signature_films, miss_rate)
-    alike = _verified(_candidates(spread(members, "list_id", part), signature_films, bands), members)
+    candidates = _candidates(spread(members, "list_id", part), signature_films, bands)
+    alike = _verified(candidates, members)
     identical = first_holders.select(
         "list_id",
         F.col("list_id").alias("other_list_id"),

@@ -6,65 +6,93 @@ through viewers. The system is, for every node,
     diagonal * value - sum over its hubs of (weight * sum of the hub's values) = target
 
 A pass sums values per hub and back per node, so it costs as much as the links, not as the pairs of
-nodes that share a hub. Conjugate gradients need about the square root of the number of passes that
-repeated substitution would.
+nodes that share a hub. The links are laid out by hub once; as long as Spark can broadcast the
+nodes, no pass shuffles them again. Conjugate gradients need about the square root of the number of
+passes that repeated substitution would.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.ordering import LARGE_GROUP_ROWS
+from reelbook.operators.skew import skew_safe_join, spread
 from reelbook.sources.scratch import Staged
 
 MAX_PASSES = 1000
 
 
-def _take_pass(state: DataFrame, links: DataFrame) -> Staged:
+class _Links:
+    """The links of ordinary hubs, cached hub by hub, and those of hubs too large for one task."""
+
+    def __init__(self, links: DataFrame, large_hub_size: int):
+        is_large = F.col("hub_size") >= large_hub_size
+        ordinary = links.where(~is_large).select("node", "hub", "weight")
+        self._ordinary = spread(ordinary, "hub").sortWithinPartitions("hub").persist()
+        self._large = None if links.where(is_large).isEmpty() else links.where(is_large)
+
+    def inflow(self, state: DataFrame) -> DataFrame:
+        """Per node, the weighted sum of ``direction`` over the nodes of all its hubs."""
+        directions = state.select("node", "direction")
+        hub_sum = F.expr("sum(weight * direction)")
+        sums = skew_safe_join(self._ordinary, directions, "node", "left").select(
+            "node", hub_sum.over(Window.partitionBy("hub")).alias("hub_sum")
+        )
+        if self._large is not None:
+            weighted = skew_safe_join(self._large, directions, "node", "left")
+            large_sums = weighted.groupBy("hub").agg(hub_sum.alias("hub_sum"))
+            sums = sums.union(skew_safe_join(self._large, large_sums, "hub").select(sums.columns))
+        return sums.groupBy("node").agg(F.sum("hub_sum").alias("inflow"))
+
+    def release(self) -> None:
+        self._ordinary.unpersist()
+
+
+def _take_pass(state: DataFrame, links: _Links) -> Staged:
     """Add the system's ``image`` of the search ``direction``, and measure the inner products."""
-    hub_sums = (
-        skew_safe_join(links, state.select("node", "direction"), "node")
-        .groupBy("hub")
-        .agg(F.sum(F.col("weight") * F.col("direction")).alias("hub_sum"))
-    )
-    inflow = (
-        skew_safe_join(links, hub_sums, "hub").groupBy("node").agg(F.sum("hub_sum").alias("inflow"))
-    )
-    diagonal, residual = F.col("diagonal"), F.col("residual")
-    direction, image = F.col("direction"), F.col("image")
+    image = F.expr("diagonal * direction - inflow")
     return Staged(
-        state.join(inflow, "node")
-        .withColumn("image", diagonal * direction - F.col("inflow"))
-        .drop("inflow"),
-        unsettled=F.count_if(F.abs(residual) > F.col("allowance")),
-        curvature=F.sum(direction * image),
-        residual_norm=F.sum(residual * residual / diagonal),
-        mixed=F.sum(residual * image / diagonal),
-        image_norm=F.sum(image * image / diagonal),
+        links.inflow(state).join(state, "node").withColumn("image", image).drop("inflow"),
+        unsettled=F.expr("count_if(abs(residual) > allowance)"),
+        curvature=F.expr("sum(direction * image)"),
+        residual_norm=F.expr("sum(residual * residual / diagonal)"),
+        mixed=F.expr("sum(residual * image / diagonal)"),
+        image_norm=F.expr("sum(image * image / diagonal)"),
+    )
+
+
+def _advance(current: Staged) -> DataFrame:
+    """Move as far along the search direction as is best, and turn to the next direction."""
+    sums = current.measures
+    step = sums["residual_norm"] / sums["curvature"]
+    # The next residual's norm follows from this pass's sums, which saves a pass to measure it.
+    next_norm = sums["residual_norm"] - 2 * step * sums["mixed"] + step**2 * sums["image_norm"]
+    momentum = max(next_norm, 0.0) / sums["residual_norm"]
+    direction, residual = F.col("direction"), F.col("residual") - step * F.col("image")
+    return current.rows.withColumns(
+        {
+            "value": F.col("value") + step * direction,
+            "residual": residual,
+            "direction": residual / F.col("diagonal") + momentum * direction,
+        }
     )
 
 
-def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def solve(nodes: DataFrame, links: DataFrame, large_hub_size: int = LARGE_GROUP_ROWS) -> DataFrame:
     """Improve each node's ``value`` until its equation is off by at most its ``allowance``.
 
     ``nodes`` has ``node``, ``diagonal``, ``allowance``, a starting ``value`` and its ``residual``,
     the target minus the left-hand side; other columns are carried along. ``links`` has ``node``,
-    ``hub`` and the hub's ``weight``. Both should be staged, every node needs a link, and the
-    system must be positive definite.
+    ``hub``, and the hub's ``weight`` and ``hub_size``. Both should be staged, every node needs a
+    link, and the system must be positive definite.
     """
-    residual, direction = F.col("residual"), F.col("direction")
-    current = _take_pass(nodes.withColumn("direction", residual / F.col("diagonal")), links)
-    for _ in range(MAX_PASSES):
-        sums = current.measures
-        if not sums["unsettled"]:
-            return current.rows.select(nodes.columns)
-        step = sums["residual_norm"] / sums["curvature"]
-        # The next residual's norm follows from this pass's sums, which saves a pass to measure it.
-        next_norm = sums["residual_norm"] - 2 * step * sums["mixed"] + step**2 * sums["image_norm"]
-        momentum = max(next_norm, 0.0) / sums["residual_norm"]
-        moved = current.rows.withColumns(
-            {"value": F.col("value") + step * direction, "residual": residual - step * F.col("image")}
-        )
-        turned = moved.withColumn("direction", residual / F.col("diagonal") + momentum * direction)
-        with current:
-            current = _take_pass(turned, links)
+    laid_out = _Links(links, large_hub_size)
+    try:
+        current = _take_pass(nodes.withColumn("direction", F.expr("residual / diagonal")), laid_out)
+        for _ in range(MAX_PASSES):
+            if not current.measures["unsettled"]:
+                return current.rows.select(nodes.columns)
+            with current:
+                current = _take_pass(_advance(current), laid_out)
+    finally:
+        laid_out.release()
     raise RuntimeError(f"no convergence in {MAX_PASSES} passes")

@@ -61,7 +61,7 @@ def refresh_watchlist_titles(
     watchlist = _stored_watchlist(data, output_dir, settings)
     lines = data.raw(schemas.TITLE_DUMP_LINES)
     outcomes = stage(title_dump.compare_with_dump(data.part("titles"), lines))
-    catalog = replace(data.catalog("episodes", "ratings"), titles=title_dump.merged_titles(outcomes))
+    catalog = replace(data.catalog(*WATCHLIST_PARTS), titles=title_dump.merged_titles(outcomes))
     logs = data.raw(schemas.FILM_LOG), data.raw(schemas.SERIES_LOG)
     return refresh.refresh_titles(watchlist, title_dump.changed_titles(outcomes), *logs, catalog)
 
@@ -122,7 +122,7 @@ def advance_as_of(
 
 
 def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The periods in which each public rating held: the earlier dumps, then the latest merged in."""
+    """The periods in which each public rating held; the latest dump is merged into the earlier."""
     snapshots = Dataset.from_parquet(spark, data_dir).raw(schemas.RATING_SNAPSHOTS)
     history = output_table(spark, output_dir, "rating_history")
     latest = snapshots.agg(F.max("dump_date")).first()[0]

@@ -45,7 +45,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for index, name in enumerate(TITLE_BASICS.columns)
     ]
     marked = checked.join(last_lines, "line_no", "left")
-    return typed_titles(marked.select("line_no", status.alias("status"), *cells), "line_no", "status")
+    raw_titles = marked.select("line_no", status.alias("status"), *cells)
+    return typed_titles(raw_titles, "line_no", "status")
 
 
 def sound_titles(parsed: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def _with_catalog_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
     return skew_safe_join(entries, seasons, ["imdb_title_id", "season"], "left")
 
 
-def predict_dropout(series: DataFrame, catalog: Catalog, first_day: date, last_day: date) -> DataFrame:
-    """The dropout ``probability`` of each season started between two days, learned from earlier ones.
+def predict_dropout(
+    series: DataFrame, catalog: Catalog, first_day: date, last_day: date
+) -> DataFrame:
+    """The dropout ``probability`` of seasons started between two days, learned from earlier ones.
 
     A logistic regression on the season's quality, length and place in its series is refined by the
     record of the series and of the viewer. Of a predicted entry, only what is known at its start is

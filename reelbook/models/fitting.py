@@ -43,21 +43,20 @@ def fit_score(
 ) -> Column:
     """Fit a linear or logistic regression and return its linear score as an expression.
 
-    Boolean features count 0 or 1, and null counts 0. Without training rows the score is ``untrained``.
+    Boolean features count 0 or 1, and null counts 0. Without rows, the score is ``untrained``.
     """
-    if training.isEmpty():
+    label = label.cast("double")
+    lowest, highest = training.agg(F.min(label), F.max(label)).first()
+    if lowest is None:
         return F.lit(untrained)
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    examples = training.select(
-        label.cast("double").alias("label"), array_to_vector(F.array(*inputs)).alias("features")
-    )
+    vector = array_to_vector(F.array(*inputs))
+    examples = training.select(label.alias("label"), vector.alias("features"))
     if logistic:
         model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
+    elif lowest == highest:
+        return F.lit(lowest)
     else:
-        # A constant label has nothing to explain, and the solver refuses to shrink toward it.
-        lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return F.lit(lowest)
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

@@ -28,7 +28,7 @@ def predict_film_ratings(
 
 
 def recommend_films(spark: SparkSession, data_dir: str, cutoff: date = FILM_CUTOFF) -> DataFrame:
-    """Ten unseen films for every viewer, learned from what all viewers watched before ``cutoff``."""
+    """Ten unseen films for every viewer, learned from all viewings before ``cutoff``."""
     data = Dataset.from_parquet(spark, data_dir)
     return tastes.recommendations(data.films(), data.part("titles"), cutoff)
 

@@ -38,9 +38,11 @@ def debiased_scores(
         overall = observations.measures["overall"] or 0.0
         deviation, weight = F.col("rating") - overall, F.col("weight")
         viewers = observations.rows.groupBy("hub").agg(
-            (1 / (F.count("*") + penalty)).alias("weight"), F.sum(deviation).alias("leniency")
+            F.count("*").alias("hub_size"),
+            (1 / (F.count("*") + penalty)).alias("weight"),
+            F.sum(deviation).alias("leniency"),
         )
-        links = stage(skew_safe_join(observations.rows, viewers, "hub"))
+        links = stage(skew_safe_join(observations.rows, viewers, "hub", "left"))
 
     slack = penalty * (1 + F.sum(weight))
     equations = links.groupBy("node").agg(

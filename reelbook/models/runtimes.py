@@ -39,7 +39,7 @@ def estimate_runtimes(titles: DataFrame) -> DataFrame:
     )
     training = films.where("training")
     common = frequent_values(training, F.explode("traits"), _MAX_TRAITS)
-    features = [*(F.array_contains("traits", trait) for trait in common), *with_absence(F.col("year"))]
+    features = [F.array_contains("traits", trait) for trait in common] + with_absence(F.col("year"))
     log_minutes = fit_score(training, F.log("runtime"), features, log(_FEATURE_LENGTH_MINUTES))
     estimated = films.where(~F.col("training")).withColumn("minutes", F.exp(log_minutes))
     return estimated.select(

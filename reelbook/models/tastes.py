@@ -25,7 +25,7 @@ GENERAL_APPEAL = 0.3
 
 
 def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -> DataFrame:
-    """Per viewer and genre, the ``share`` of their distinct ``titles`` with a genre that have it."""
+    """Per viewer and genre, its ``share`` of their distinct ``titles`` that have any genre."""
     genres = titles.select("imdb_title_id", filled_pieces("genres").alias("genres"))
     watched = entries.select("viewer_id", "imdb_title_id").distinct()
     counts = (
@@ -90,7 +90,10 @@ def _group_charts(seen: DataFrame, groups: int) -> DataFrame:
     """All films in ``seen``, ranked from 1 for each group by their share of its recent viewings."""
     weight = F.col("weight")
     names = [f"weight_{group}" for group in range(groups)]
-    weights = [total(F.when(F.col("cluster_id") == g, weight)).alias(n) for g, n in enumerate(names)]
+    weights = [
+        total(F.when(F.col("cluster_id") == group, weight)).alias(name)
+        for group, name in enumerate(names)
+    ]
     films = Staged(
         seen.groupBy("imdb_title_id").agg(F.sum(weight).alias("weight"), *weights),
         films=F.count("*"),

@@ -11,12 +11,12 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelbook.functions.text import containment, initials, match_key
+from reelbook.functions.text import containment, initials
 from reelbook.operators.catalog import SERIES_TYPES, TELEVISION_TYPES, Catalog
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import skew_safe_join
 from reelbook.quality.ids import titles_by_key
-from reelbook.quality.names import CLOSE_SCORE
+from reelbook.quality.names import CLOSE_SCORE, with_keyed_title
 from reelbook.schemas import FILM
 from reelbook.sources.scratch import stage
 
@@ -55,25 +55,22 @@ def _with_title_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
     last_seasons = catalog.episodes.groupBy("imdb_title_id").agg(
         F.max("imdb_season").alias("last_season")
     )
-    titles = catalog.titles.join(last_seasons, "imdb_title_id", "left").withColumns(
-        {"title_key": match_key(F.col("imdb_name")), "initials": initials(F.col("imdb_name"))}
-    )
+    titles = catalog.titles.join(last_seasons, "imdb_title_id", "left")
     title_type = F.col("title_type")
     wrong_kind = F.when(F.col("type") == FILM, title_type.isin(*TELEVISION_TYPES)).otherwise(
         ~title_type.isin(*SERIES_TYPES) | (F.col("season") > F.col("last_season"))
     )
     before_release = F.year(F.coalesce("watch_date", "start_date")) < F.col("title_start_year")
-    keyed = entries.withColumn("name_key", match_key(F.col("name")))
     name_key, title_key = F.col("name_key"), F.col("title_key")
-    is_acronym = (F.length(name_key) > 1) & (name_key == F.col("initials"))
-    return skew_safe_join(keyed, titles, "imdb_title_id").select(
+    is_acronym = F.length(name_key).between(2, 9) & (name_key == initials(F.col("primary_title")))
+    return with_keyed_title(entries, titles, "inner").select(
         "is_decoy",
         "type",
         "entry_id",
         "viewer_id",
         "imdb_title_id",
         "name",
-        F.col("imdb_name").alias("primary_title"),
+        "primary_title",
         F.nullif(name_key, F.lit("")).alias("name_key"),
         (name_key == title_key).alias("same_name"),
         F.when(is_acronym, 1.0).otherwise(containment(name_key, title_key)).alias("name_score"),
@@ -83,7 +80,7 @@ def _with_title_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _with_name_usage(entries: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add how many viewers pair an entry's name with its id, and what the name usually stands for."""
+    """Add how many viewers pair an entry's name with its id, and what the name usually means."""
     name = ["type", "name_key"]
     votes = stage(
         entries.where(~F.col("is_decoy"))
@@ -161,7 +158,7 @@ def _odds(tallies: list[Row]) -> Column:
             chance = chances[row.name_fit, row.other_viewers]
             wrong[row[clue]] += row["count"] * chance
             right[row[clue]] += row["count"] * (1 - chance)
-        ratio = {value: wrong[value] / wrong.total() * right.total() / right[value] for value in wrong}
+        ratio = {seen: wrong[seen] / wrong.total() * right.total() / right[seen] for seen in wrong}
         odds *= F.when(F.col(clue), ratio[True]).otherwise(ratio[False])
     return odds
 

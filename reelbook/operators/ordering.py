@@ -19,21 +19,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1 without gaps, by an ``order`` that has no ties.
 
     Each task numbers one sorted range. The ranges are staged, so that a retried task cannot
-    change them, and then shifted by the sizes of those before: one row per task to broadcast.
+    change them, and then shifted by the sizes of those before, which is one number per task.
     """
     ranges = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy("_range").agg(F.min(name).alias("first"), F.count("*").alias("size"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = sizes.select("_range", (rows_before + 1 - F.col("first")).alias("_shift"))
-    return (
-        ranges.join(F.broadcast(shifts), "_range")
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop("_range", "_shift")
-    )
+    extents = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, numbered = [0] * (extents[-1][0] + 1 if extents else 1), 0
+    for index, first, size in extents:
+        shifts[index] = numbered + 1 - first
+        numbered += size
+    number = F.expr(f"{name} + array({', '.join(map(str, shifts))})[_range]")
+    return ranges.withColumn(name, number).drop("_range")
 
 
 def sequence_groups(

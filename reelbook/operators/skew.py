@@ -16,6 +16,7 @@ def skew_safe_join(
     on: str | Sequence[str],
     how: str = "inner",
     null_safe: Sequence[str] = (),
+    also: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys adaptive execution can always split.
 
@@ -25,7 +26,8 @@ def skew_safe_join(
     throwaway hash of the key as well rules both out. Spark still broadcasts a side that it finds
     to be small.
 
-    Nulls match each other in the ``null_safe`` columns only. The key appears once in the result.
+    Nulls match each other in the ``null_safe`` columns only. ``also`` is a further SQL condition
+    on a match. The key appears once in the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
@@ -33,7 +35,7 @@ def skew_safe_join(
 
     key_hash = F.expr(f"hash({', '.join(keys)})")
     left, right = left.withColumn("_hash", key_hash), right.withColumn("_right_hash", key_hash)
-    condition = "_hash = _right_hash"
+    condition = f"_hash = _right_hash AND ({also or 'true'})"
     for key in keys:
         right = right.withColumnRenamed(key, f"_right_{key}")
         condition += f" AND {key} {'<=>' if key in null_safe else '='} _right_{key}"
@@ -72,9 +74,10 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Hash rows over the full number of shuffle partitions, before a step that multiplies them.
 
     Adaptive execution sizes partitions by their bytes and would merge these into too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, at_least), *keys)

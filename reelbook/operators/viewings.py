@@ -15,7 +15,7 @@ from reelbook.functions.estimates import (
 )
 from reelbook.functions.measures import strict_max
 from reelbook.operators.catalog import Catalog
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.skew import skew_safe_join, spread
 from reelbook.schemas import WATCHLIST_COLUMNS
 from reelbook.settings import Settings
 
@@ -115,7 +115,7 @@ def season_estimates(series: DataFrame, catalog: Catalog, settings: Settings) ->
 def watched_episodes(series: DataFrame, episodes: DataFrame) -> DataFrame:
     """One row per season entry and episode seen, with the highest episode number reached."""
     entries = with_progress(series, season_progress(series, episodes))
-    return pair_with_episodes(entries, episodes).select(
+    return pair_with_episodes(spread(entries, "entry_id"), episodes).select(
         "entry_id",
         "viewer_id",
         "imdb_title_id",
@@ -137,7 +137,7 @@ def expand_series(series: DataFrame, catalog: Catalog, settings: Settings) -> Da
         F.col("episode_number"),
         F.col("season_length"),
     )
-    return pair_with_episodes(entries, rated_episodes).select(
+    return pair_with_episodes(spread(entries, "entry_id"), rated_episodes).select(
         "type",
         watch_date.alias("watch_date"),
         F.col("imdb_name").alias("name"),

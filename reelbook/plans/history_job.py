@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook import schemas
 from reelbook.dataset import CREDIT_PARTS, Dataset
 from reelbook.functions.measures import total
 from reelbook.operators.credits import build_crewlist, credited_on
@@ -24,6 +25,14 @@ from reelbook.sources.store import StoredTable
 
 STEPS = ("name_audit", "watchlist", "crewlist")
 
+# These inputs are scanned more than once, so their text is parsed into Parquet first.
+_READ_REPEATEDLY = (
+    *schemas.SHEETS,
+    schemas.TITLE_BASICS,
+    schemas.TITLE_EPISODES,
+    schemas.TITLE_RATINGS,
+)
+
 
 @dataclass(frozen=True)
 class History:
@@ -44,7 +53,7 @@ def _is_finished(record: dict) -> bool:
 
 
 class HistoryRun:
-    """A run into ``output_dir``: the last one if inputs and parameters are the same, else a new one.
+    """A run into ``output_dir``: the last one if inputs and parameters are equal, else a new one.
 
     Without ``as_of``, an unfinished run keeps its own date and any other run is as of today.
     """
@@ -91,7 +100,8 @@ class HistoryRun:
         for step in steps:
             table = self._table(step)
             table.replace(self._rows(step), **self.settings.to_record())
-            self._note(self._record | {"versions": self._record["versions"] | {step: table.version}})
+            versions = self._record["versions"] | {step: table.version}
+            self._note(self._record | {"versions": versions})
 
     def _table(self, step: str) -> StoredTable:
         path, version = f"{self._output_dir}/{step}", self._record["versions"].get(step)
@@ -140,7 +150,7 @@ def run_history_job(
     ``as_of`` defaults to today. Give a ``viewer_id`` for one person's own sheets, which have no id
     columns. Raises ``InputError``, with nothing written, if a file or a needed column is missing.
     """
-    data = Dataset.from_files(spark, input_dir, viewer_id).staged()
+    data = Dataset.from_files(spark, input_dir, viewer_id).staged(*_READ_REPEATEDLY)
     HistoryRun(data, output_dir, exempt_ids, as_of, file_format).run()
     return read_history(spark, output_dir)
 

@@ -45,8 +45,8 @@ def _series_rules(as_of: date) -> dict[str, Column]:
 
 def _findings(entries: DataFrame, rules: dict[str, Column]) -> DataFrame:
     verdicts = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    findings = entries.select("type", "entry_id", "viewer_id", F.explode(verdicts).alias("rule_name"))
-    return findings.where(F.col("rule_name").isNotNull())
+    findings = entries.withColumn("rule_name", F.explode(verdicts)).dropna(subset="rule_name")
+    return findings.select("type", "entry_id", "viewer_id", "rule_name")
 
 
 def broken_rules(films: DataFrame, series: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:

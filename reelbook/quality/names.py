@@ -1,4 +1,4 @@
-"""The name audit. Ids are copied by hand, and a wrong one shows as a title unlike the logged name."""
+"""The name audit. Ids are copied by hand; a wrong one shows as a title unlike the logged name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +9,29 @@ from reelbook.sources.scratch import stage
 
 CLOSE_SCORE = 0.5
 
+_AUDIT_COLUMNS = ("type", "entry_id", "viewer_id", "imdb_title_id", "name", "primary_title")
+
+
+def with_keyed_title(entries: DataFrame, titles: DataFrame, how: str = "left") -> DataFrame:
+    """Join entries to their title, adding ``primary_title``, ``title_key`` and ``name_key``.
+
+    Most names are typed just as the catalogue has them, and take the title's key without more work.
+    """
+    titles = titles.withColumnRenamed("imdb_name", "primary_title")
+    titles = titles.withColumn("title_key", match_key(F.col("primary_title")))
+    name = F.col("name")
+    name_key = F.when(name == F.col("primary_title"), F.col("title_key")).otherwise(match_key(name))
+    return skew_safe_join(entries, titles, "imdb_title_id", how).withColumn("name_key", name_key)
+
 
 def audit_names(entries: DataFrame, titles: DataFrame) -> DataFrame:
     """Each clean entry's logged name beside the catalogue's title for its id, if there is one."""
-    return skew_safe_join(entries, titles, "imdb_title_id", "left").select(
-        "type",
-        "entry_id",
-        "viewer_id",
-        "imdb_title_id",
-        "name",
-        F.col("imdb_name").alias("primary_title"),
-    )
+    names = titles.select("imdb_title_id", F.col("imdb_name").alias("primary_title"))
+    return skew_safe_join(entries, names, "imdb_title_id", "left").select(*_AUDIT_COLUMNS)
 
 
-def score_names(audit: DataFrame) -> DataFrame:
-    """Add how much of the name the title contains (``score``), and a ``verdict`` on the pair.
+def score_names(entries: DataFrame, titles: DataFrame) -> DataFrame:
+    """The audit with how much of each name the title contains (``score``), and a ``verdict``.
 
     The verdict is ``same``, ``close``, ``suspect``, or ``unchecked`` if either side has no letter
     or number. Case, spaces and punctuation do not matter.
@@ -35,11 +43,10 @@ def score_names(audit: DataFrame) -> DataFrame:
         .when(score >= CLOSE_SCORE, "close")
         .otherwise("suspect")
     )
-    keys = {"name_key": match_key(F.col("name")), "title_key": match_key(F.col("primary_title"))}
     return (
-        audit.withColumns(keys)
+        with_keyed_title(entries, titles)
         .withColumn("score", containment(name_key, title_key))
-        .select(*audit.columns, score, verdict.alias("verdict"))
+        .select(*_AUDIT_COLUMNS, score, verdict.alias("verdict"))
     )
 
 

@@ -28,7 +28,8 @@ def audit_series_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_mismatch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name audit with a score and a verdict, so that only suspect entries need a look."""
-    return names.score_names(name_audit(spark, data_dir))
+    data = Dataset.from_parquet(spark, data_dir)
+    return names.score_names(data.entries(), data.part("titles"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

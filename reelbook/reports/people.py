@@ -63,9 +63,9 @@ def partnerships(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
     pair = ["director_id", "cast_id"]
     seen = stage(watchlist.groupBy("imdb_id", "imdb_title_id", "viewer_id").count())
     credits = stage(person_credits(credited_on(catalog, seen)).distinct())
-    together = skew_safe_join(
-        _recurring(credits, DIRECTOR, "director_id"), _recurring(credits, CAST, "cast_id"), "imdb_id"
-    ).where(F.col("director_id") != F.col("cast_id"))
+    directors = _recurring(credits, DIRECTOR, "director_id")
+    cast = _recurring(credits, CAST, "cast_id")
+    together = skew_safe_join(directors, cast, "imdb_id", also="director_id != cast_id")
     partners = together.groupBy(pair).agg(F.count("*").alias("items")).where(F.col("items") >= 2)
     shared_items = stage(skew_safe_join(together, partners, pair))
 

@@ -152,7 +152,7 @@ def approx_title_reach(
 
 
 def approx_person_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many viewers have seen each director's, writer's and cast member's work."""
+    """An estimate of how many viewers have seen the work of each credited person."""
     data = Dataset.from_parquet(spark, data_dir)
     viewings = data.watchlist(LOGS_CLOSED, "episodes")
     return reach.person_reach(viewings, data.catalog("crew", "cast"))

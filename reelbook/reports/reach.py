@@ -29,7 +29,7 @@ def monthly_audiences(watchlist: DataFrame) -> DataFrame:
 
 
 def title_reach(audiences: DataFrame) -> DataFrame:
-    """Viewings and estimated viewers per title and month, year and in all, from monthly sketches."""
+    """Viewings and estimated viewers of each title by month, year and in all."""
     return (
         audiences.withColumn("period", F.explode(periods_of(F.col("month"))))
         .groupBy("type", "imdb_title_id", "period")

@@ -131,7 +131,8 @@ def retention(series: DataFrame, titles: DataFrame) -> DataFrame:
             F.count_if("continued").alias("continuers"),
         )
     )
-    return in_catalog(seasons, titles).withColumn("retention", F.try_divide("continuers", "viewers"))
+    retained = F.try_divide("continuers", "viewers")
+    return in_catalog(seasons, titles).withColumn("retention", retained)
 
 
 def rating_trends(episodes: DataFrame, ratings: DataFrame) -> DataFrame:

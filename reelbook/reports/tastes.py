@@ -72,7 +72,7 @@ def decade_mix(watchlist: DataFrame) -> DataFrame:
 
 
 def rating_gaps(films: DataFrame, ratings: DataFrame) -> DataFrame:
-    """How each viewer's latest rating of a film, doubled to ten points, compares with the public's."""
+    """Each viewer's latest film ratings, doubled to ten points, against the public ones."""
     latest = (
         films.where(valid_rating().isNotNull())
         .groupBy("viewer_id", "imdb_title_id")

@@ -29,11 +29,13 @@ def monthly_chart(watchlist: DataFrame, titles: DataFrame, places: int = 10) ->
 
     title_month = [*chart, "imdb_title_id"]
     month_before = contenders.withColumn("chart_month", F.add_months("chart_month", 1))
-    own_standing = month_before.join(charted.select(title_month), title_month, "left_semi").select(
-        *title_month, F.col("standing").alias("own_standing")
-    )
+    # What is broadcast has at most ``places`` rows per type and calendar month.
+    own_standing = month_before.join(
+        F.broadcast(charted.select(title_month)), title_month, "left_semi"
+    ).select(*title_month, F.col("standing").alias("own_standing"))
     previous_places = (
-        skew_safe_join(month_before.select(*chart, "standing"), own_standing, chart)
+        month_before.select(*chart, "standing")
+        .join(F.broadcast(own_standing), chart)
         .where(F.col("standing") <= F.col("own_standing"))
         .groupBy(title_month)
         .agg(F.count("*").cast("int").alias("previous_place"))

@@ -86,7 +86,7 @@ def period_totals(watchlist: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(watchlist: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per month, quantiles of the viewers' minutes, each off by at most ``1 / accuracy`` in rank."""
+    """Per month, quantiles of the viewers' minutes, off by at most ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("minutes", list(WATCH_TIME_QUANTILES.values()), accuracy)
     return (
         _viewer_months(watchlist.dropna(subset="watch_date"))

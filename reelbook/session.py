@@ -30,7 +30,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
 def side_by_side(spark: SparkSession, job: Callable, items: Collection) -> dict:
     """Submit ``job(item)`` for a few items at once, and return each item's result.
 
-    A gzip file is read by a single task, so reading the inputs in turn would leave the cluster idle.
+    A gzip file is read by a single task, so taking the inputs in turn would leave the cluster idle.
     """
     with ThreadPoolExecutor(len(items)) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}

@@ -26,7 +26,7 @@ class InputError(ValueError):
     """An input file, or a column that the jobs need, is missing."""
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def _files_by_header(spark: SparkSession, path: str, layout: Layout) -> dict[str, list[str]]:
     """Each distinct first line of the files under ``path``, with the paths that start with it.
 
     The line keeps its carriage return if the file ends rows with CR LF.
@@ -35,14 +35,20 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
         lines = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         raise InputError(f"cannot read {path}") from error
+    # Lines that cannot be a header are blanked, so that they fold into one group without a sort.
+    could_be_header = F.col("value").contains(layout.fields[0].file_header)
     first_lines = (
         lines.where(F.col("_metadata.file_block_start") == 0)
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+        .groupBy("file_path", F.when(could_be_header, F.col("value")).alias("line"))
+        .agg(F.min("position").alias("position"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
+        .agg(F.min_by("line", "position"))
     )
     files: dict[str, list[str]] = {}
     for file_uri, header in first_lines.collect():
+        if header is None:
+            raise InputError(f"{file_uri} lacks the needed column {layout.fields[0].file_header}")
         files.setdefault(header, []).append(file_uri)
     if not files:
         raise InputError(f"{path} holds no file with a header row")
@@ -89,7 +95,7 @@ def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     Dates are ISO dates. A cell that does not fit its declared type is null and keeps its row.
     """
     parts = []
-    for header_line, paths in _files_by_header(spark, path).items():
+    for header_line, paths in _files_by_header(spark, path, layout).items():
         headers = next(csv.reader([header_line]), [])
         columns = _bind(layout, headers, "cell_{}", paths[0])
         schema = ", ".join(f"cell_{index} string" for index in range(len(headers)))
@@ -109,13 +115,19 @@ def read_own_sheet(spark: SparkSession, path: str, layout: Layout, viewer_id: in
     return numbered.withColumn("viewer_id", F.lit(viewer_id).cast("long")).select(layout.columns)
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """A gzip file cannot be split, so let its one task only unpack it and deal out the lines."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+
+
 def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a tab-separated file or a folder of them. Quote marks and backslashes are data."""
     parts = []
-    for header_line, paths in _files_by_header(spark, path).items():
+    for header_line, paths in _files_by_header(spark, path, layout).items():
         header_row = header_line.removesuffix("\r")
         columns = _bind(layout, header_row.split("\t"), "get(cells, {})", paths[0])
-        lines = spark.read.text(paths).where(~F.col("value").isin("", header_row))
+        lines = _on_all_cores(spark.read.text(paths)).where(~F.col("value").isin("", header_row))
         parts.append(lines.select(F.split("value", "\t").alias("cells")).select(columns))
     return reduce(DataFrame.unionByName, parts)
 

@@ -6,10 +6,13 @@ small record under ``_versions/`` that lists the folders in force. Until that re
 see the table as it was. An update writes only the changed rows and the keys that they replace.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbook.operators.skew import skew_safe_join
@@ -17,8 +20,8 @@ from reelbook.sources.folders import Folder, Journal
 
 FORMATS = ("parquet", "csv")
 
-# Each pending update costs readers a join, so the table is rewritten once there are more than this.
-MAX_PENDING_UPDATES = 8
+# Readers have to apply the pending updates, so the table is rewritten once there are more.
+MAX_PENDING_UPDATES = 16
 
 # In CSV a null is an empty cell and empty text is "". The reader tells them apart only if its own
 # null marker is something that no cell holds.
@@ -28,7 +31,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0null\0"}}
 
 
@@ -67,18 +70,17 @@ class StoredTable:
         """The rows as they are now. Later changes do not affect the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"no complete table in {self._folder.path}")
-        schema = self._schema
-        base, *updates = self._record["layers"]
-        rows = self._scan(base["rows"], schema)
-        for update in updates:
-            key = update["key"]
-            added = self._scan(update["rows"], schema)
-            if update["replaces"]:
-                replaced = self._scan([update["replaces"]], StructType([schema[k] for k in key]))
-            else:
-                replaced = self._scan(update["rows"][:1], schema).select(key)
-            rows = skew_safe_join(rows, replaced, key, "left_anti").unionByName(added)
-        return rows
+        written, replaced = [], defaultdict(list)
+        for number, layer in enumerate(self._record["layers"]):
+            written.append(self._scan(layer["rows"]).withColumn("_written", F.lit(number)))
+            if number:
+                keys = self._replaced_keys(layer).withColumn("_replaced", F.lit(number))
+                replaced[tuple(layer["key"])].append(keys)
+        rows = reduce(DataFrame.union, written)
+        for key, batches in replaced.items():
+            keys = reduce(DataFrame.union, batches)
+            rows = skew_safe_join(rows, keys, key, "left_anti", also="_replaced > _written")
+        return rows.drop("_written")
 
     def replace(self, rows: DataFrame, **properties) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -101,7 +103,7 @@ class StoredTable:
         self._update(rows, list(key), None, properties)
 
     def replace_groups(self, keys: DataFrame, rows: DataFrame, **properties) -> DataFrame:
-        """Drop the stored rows that match a row of ``keys``; add ``rows`` and return them as stored."""
+        """Drop the stored rows that match one of ``keys``, add ``rows``, and return those."""
         return self._update(rows, keys.columns, keys, properties)
 
     def compact(self) -> None:
@@ -130,32 +132,36 @@ class StoredTable:
         self._commit({"layers": [*self._record["layers"], update]}, self.properties | properties)
         if len(self._record["layers"]) - 1 > MAX_PENDING_UPDATES:
             self.compact()
-        return self._scan(update["rows"], self._schema)
+        return self._scan(update["rows"])
 
-    @property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._record["schema"])
+    def _schema(self, columns: Sequence[str] = ()) -> StructType:
+        schema = StructType.fromJson(self._record["schema"])
+        return StructType([schema[name] for name in columns]) if columns else schema
 
     def _data_path(self, name: str) -> str:
         return self._folder.child(f"data/{name}")
 
     def _write(self, rows: DataFrame, file_format: str) -> str:
         name = uuid4().hex
-        rows.write.save(self._data_path(name), file_format, **WRITE_OPTIONS[file_format])
+        rows.write.save(self._data_path(name), file_format, **_WRITE_OPTIONS[file_format])
         return name
 
     def _write_like_stored(self, rows: DataFrame, columns: Sequence[str] = ()) -> str:
-        schema = self._schema
-        expected = [(c, schema[c].dataType.simpleString()) for c in columns or schema.names]
+        expected = [(field.name, field.dataType.simpleString()) for field in self._schema(columns)]
         if sorted(rows.dtypes) != sorted(expected):
             raise ValueError(f"{self._folder.path} takes {expected}, not {rows.dtypes}")
         return self._write(rows.select([name for name, _ in expected]), self._record["format"])
 
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+    def _replaced_keys(self, update: dict) -> DataFrame:
+        if update["replaces"]:
+            return self._scan([update["replaces"]], update["key"])
+        return self._scan(update["rows"][:1]).select(update["key"])
+
+    def _scan(self, names: list[str], columns: Sequence[str] = ()) -> DataFrame:
         file_format = self._record["format"]
         paths = [self._data_path(name) for name in names]
         reader = self._folder.spark.read
-        return reader.load(paths, file_format, schema, **_READ_OPTIONS[file_format])
+        return reader.load(paths, file_format, self._schema(columns), **_READ_OPTIONS[file_format])
 
     def _commit(self, changes: dict, properties: dict) -> None:
         record = self._record | changes | {"properties": properties}

@@ -65,7 +65,7 @@ def start_stalled_seasons(edits: DataFrame, output: StreamOutput) -> StreamingQu
     """Keep the edits after which an unfinished season lay untouched for over two weeks.
 
     The clock is the latest edit seen, not the wall time. Each micro-batch redoes the entries that
-    it edits, which withdraws stalls that a late edit disproves, and those that its clock runs out on.
+    it edits, which withdraws stalls that a late edit disproves, and those whose time has run out.
     """
 
     def update(stalls: StoredTable, rows: DataFrame, batch_id: int) -> None:
@@ -76,7 +76,8 @@ def start_stalled_seasons(edits: DataFrame, output: StreamOutput) -> StreamingQu
         run_out = ledger.where(F.col("last.is_open") & deadline.between(old_clock, _instant(now)))
         affected = added.unionByName(run_out).select("entry_id").distinct()
         edit_days = _edit_days(skew_safe_join(ledger, affected, "entry_id", "left_semi"))
-        stalls.replace_groups(affected, _stalls(edit_days, _instant(now)), batch_id=batch_id, clock=now)
+        current = _stalls(edit_days, _instant(now))
+        stalls.replace_groups(affected, current, batch_id=batch_id, clock=now)
 
     is_open = (~is_deletion() & F.col("end_date").isNull()).alias("is_open")
     rows = edits.select(

@@ -25,7 +25,7 @@ def start_viewer_totals(
     """Keep each viewer's film totals per calendar year current, however late an entry comes.
 
     A stream cannot count distinct values, and a set of films per viewer would be unbounded. So the
-    first sighting of each viewer, year and film is fed in as a row of its own, and those are counted.
+    first sighting of each viewer, year and film is fed in as a row of its own, to be counted.
     """
     year = ["viewer_id", "watch_year"]
     dated = clean_films(film_log).dropna(subset="watch_date")
@@ -61,7 +61,8 @@ def start_trending_chart(
     day = F.col("day")
 
     def update(chart: StoredTable, entries: DataFrame, batch_id: int) -> None:
-        counts = skew_safe_join(entries.groupBy(day, "imdb_title_id").count(), names, "imdb_title_id")
+        counts = entries.groupBy(day, "imdb_title_id").count()
+        counts = skew_safe_join(counts, names, "imdb_title_id")
         ledger, added = output.extend_ledger("daily_counts", counts, batch_id)
         new_days = [row.day for row in added.select(day).distinct().collect()]
         weeks = {new_day - back for new_day in new_days for back in range(CHART_DAYS)}
@@ -78,7 +79,8 @@ def start_trending_chart(
         chart.upsert(rows, ["window_start"], batch_id=batch_id)
 
     logged_day = F.unix_date(F.col("logged_at").cast("date")).alias("day")
-    return output.start(clean_films(film_log, "logged_at").select(logged_day, "imdb_title_id"), update)
+    arrivals = clean_films(film_log, "logged_at").select(logged_day, "imdb_title_id")
+    return output.start(arrivals, update)
 
 
 def _session_pieces(entries: DataFrame) -> DataFrame:
@@ -129,13 +131,11 @@ def start_logging_sessions(film_log: DataFrame, output: StreamOutput) -> Streami
             sessions.replace(_join_sessions(pieces, gap), batch_id=batch_id)
             return
         reach = pieces.groupBy("viewer_id").agg(
-            (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
-        )
-        near = (
-            skew_safe_join(sessions.read(), reach, "viewer_id")
-            .where((F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until")))
-            .drop("since", "until")
+            (F.min("session_start") - gap).alias("since"),
+            (F.max("session_end") + gap).alias("until"),
         )
+        in_reach = "session_end >= since AND session_start <= until"
+        near = skew_safe_join(sessions.read(), reach, "viewer_id", "left_semi", also=in_reach)
         with Staged(near) as reopened:
             merged = _join_sessions(reopened.rows.unionByName(pieces), gap)
             keys = reopened.rows.select("viewer_id", "session_start")

@@ -55,7 +55,8 @@ class StreamOutput:
         """Append a micro-batch's rows to a helper table once. Returns all rows, and the batch's."""
         ledger = self.table(rows.sparkSession, name)
         if not _has_batch(ledger, batch_id):
-            ledger.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id=batch_id)
+            marked = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            ledger.append(marked, batch_id=batch_id)
         stored = ledger.read()
         return stored.drop("batch_id"), stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 

@@ -140,7 +140,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             "start_year": mostly(["1999", "2010", "2019", "2024"], junk_numbers),
             "end_year": mostly(["2019", "2022", "\\N"], junk_numbers),
             "runtime_minutes": mostly(["25", "45", "125"], junk_numbers),
-            "genres": mostly(["Drama", "Drama,Crime", "Comedy"], [*_MISSING, ",", "a,,a, a", "Unknown"]),
+            "genres": mostly(
+                ["Drama", "Drama,Crime", "Comedy"], [*_MISSING, ",", "a,,a, a", "Unknown"]
+            ),
         }
 
     def rating(title_id):

@@ -21,7 +21,8 @@ SERIES_HEADER = "entry_id,viewer_id,Show,Season,Start Date,End Date,IMDb,Latest
 def test_dumps_load_into_typed_tables(spark, awkward, awkward_dir, tmp_path, part):
     layout, _ = CATALOG_PARTS[part]
     write_text_file(tmp_path / "dump.tsv.gz", layout, awkward[layout.name])
-    rows = load_dump(spark, part, f"{tmp_path}/dump.tsv.gz", StoredTable(spark, f"{tmp_path}/table"))
+    table = StoredTable(spark, f"{tmp_path}/table")
+    rows = load_dump(spark, part, f"{tmp_path}/dump.tsv.gz", table)
     assert_matches_sql(rows, awkward_dir, definition(f"typed_{part}"))
 
 
@@ -77,10 +78,10 @@ def test_a_stray_quote_or_short_line_costs_a_dump_no_row(spark, tmp_path):
     text = 'nconst\tprimaryName\tbirthYear\nnm1\t"Open\t1950\nnm2\n\nnm3\t#\\"\t1970\n'
     (tmp_path / "a.tsv.gz").write_bytes(gzip.compress(text.encode()))
     (tmp_path / "b.tsv").write_text("primaryName\tnconst\nPlain\tnm4\n")
-    assert_rows(
-        read_dump(spark, str(tmp_path), schemas.NAME_BASICS).drop("death_year", "primary_profession"),
-        [("nm1", '"Open', "1950"), ("nm2", None, None), ("nm3", '#\\"', "1970"), ("nm4", "Plain", None)],
-    )
+    rows = read_dump(spark, str(tmp_path), schemas.NAME_BASICS)
+    quoted = [("nm1", '"Open', "1950"), ("nm3", '#\\"', "1970")]
+    short = [("nm2", None, None), ("nm4", "Plain", None)]
+    assert_rows(rows.select("nconst", "primary_name", "birth_year"), quoted + short)
 
 
 def test_an_uncompressed_dump_is_read_in_splits(spark, tmp_path, configure):

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from fractions import Fraction
+from math import gcd
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +77,17 @@ def test_episodes_run_in_order_from_the_start_to_the_end(spark, start, days, len
     assert (dates[0], dates[-1]) == (start, start + timedelta(days))
 
 
+def test_watch_dates_tell_ties_from_near_ties(spark):
+    start, longest = date(1, 1, 1), 2**31 - 1
+    cases = [(days, n, 5) for days in (1, 2, 6) for n in range(1, 6)]
+    for days in range(3_600_001, 3_600_400, 2):
+        if gcd(days, longest - 2) == 1:
+            nearly_half = pow(days, -1, longest - 2) * (longest // 2) % (longest - 2)
+            cases += [(days, nearly_half + 1, longest - 1), (days, 2**30, longest)]
+    expected = [start + timedelta(round(Fraction((n - 1) * d, last - 1))) for d, n, last in cases]
+    assert watch_dates(spark, [(start, *case) for case in cases]) == expected
+
+
 def test_impossible_watch_dates_are_null(spark):
     start = date(2021, 1, 20)
     rows = [(start, 4, 1, 1), (start, 4, None, 3), (start, 4, -(2**31), 2), (date.min, 4, 0, 2)]

@@ -11,6 +11,7 @@ import pytest
 
 from reelbook.graph import audiences, collaborations, communities, households, queries
 from reelbook.graph.components import label_components
+from reelbook.graph.solver import solve
 from reelbook.sources.scratch import stage
 from tests.brute_force import select, sets_by_key
 from tests.comparison import assert_rows
@@ -91,6 +92,20 @@ def test_pagerank(links, credits):
     assert_pagerank(collaborations.pagerank(links), credits)
 
 
+@pytest.mark.parametrize("large_hub_size", [1, 3])
+def test_the_solver_sums_large_hubs_across_tasks(spark, large_hub_size):
+    hubs = {0: (0.2, [0, 1, 2, 3]), 1: (0.4, [0, 1]), 2: (0.5, [3])}
+    matrix, targets = 3.0 * np.eye(4), [1.0, -2.0, 0.0, 5.0]
+    for weight, members in hubs.values():
+        matrix[np.ix_(members, members)] -= weight
+    links = [(n, hub, weight, len(ns)) for hub, (weight, ns) in hubs.items() for n in ns]
+    links = frame(spark, "node int, hub int, weight double, hub_size int", links)
+    nodes = frame(spark, "node int, residual double", enumerate(targets))
+    nodes = nodes.selectExpr("*", "3D AS diagonal", "0D AS value", "1e-9 AS allowance")
+    solved = solve(nodes, links, large_hub_size).select("node", "value")
+    assert_rows(solved, list(enumerate(np.linalg.solve(matrix, targets))))
+
+
 def test_the_network_of_an_awkward_catalogue(spark, awkward_dir):
     sql = "SELECT DISTINCT crew_id, work_id FROM work_credits"
     credits = select(awkward_dir, "work_credits", sql)

@@ -41,7 +41,8 @@ def test_sound_lines_are_stored_and_corrupt_ones_quarantined(spark, awkward_dir,
         WHERE status IN ('field_count', 'bad_id')
     """
     assert_rows(stored("newer_titles").read(), select(awkward_dir, "parse_title_dump", sound))
-    assert_rows(stored("quarantined_lines").read(), select(awkward_dir, "parse_title_dump", corrupt))
+    quarantined = stored("quarantined_lines").read()
+    assert_rows(quarantined, select(awkward_dir, "parse_title_dump", corrupt))
 
 
 def test_merging_a_dump_twice(spark, awkward_dir, tmp_path, data, stored, assert_defined):

@@ -216,7 +216,10 @@ def test_predictions_with_next_to_nothing_to_learn_from(spark, tmp_path, trainin
     days = [DROPOUT_SPAN[1], *[DROPOUT_SPAN[0].replace(year=2020)] * training_rows]
     entries = [{"entry_id": n, "viewer_id": 1, "imdb": f"tt{n}"} for n in range(len(days))]
     tables = {
-        "film_log": [e | {"watch_date": d, "rating": 1.0 + e["entry_id"]} for e, d in zip(entries, days)],
+        "film_log": [
+            entry | {"watch_date": day, "rating": 1.0 + entry["entry_id"]}
+            for entry, day in zip(entries, days)
+        ],
         "series_log": [entry | {"start_date": day} for entry, day in zip(entries, days)],
         "title_basics": [
             {"tconst": f"tt{n}", "title_type": "movie", "runtime_minutes": f"9{n}"}
@@ -235,7 +238,8 @@ def test_swapped_ids_rise_to_the_top(data):
     title_id = F.col("imdb_title_id")
     swap = (F.col("type") == "Film") & (F.col("entry_id") % 100 == 0) & (title_id != blockbuster)
     true_ids = dict(data.entries().where(swap).select("entry_id", title_id).collect())
-    entries = data.entries().withColumn("imdb_title_id", F.when(swap, blockbuster).otherwise(title_id))
+    mistaken = F.when(swap, blockbuster).otherwise(title_id)
+    entries = data.entries().withColumn("imdb_title_id", mistaken)
 
     rows = sorted(wrong_ids.rank_wrong_ids(entries, data.catalog()).collect())
     assert [row.place for row in rows] == list(range(1, len(rows) + 1))

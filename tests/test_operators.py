@@ -55,7 +55,8 @@ def test_joins(spark, how, null_safe, expected):
 def test_lookups_are_the_same_broadcast_or_salted(spark, max_broadcast_rows):
     rows = [([1, 1, 2, 3, None][n % 5], n) for n in range(100)]
     values = {1: "x", 2: "y"}
-    left, right = frame(spark, "k int, n int", rows), frame(spark, "k int, r string", values.items())
+    left = frame(spark, "k int, n int", rows)
+    right = frame(spark, "k int, r string", values.items())
     joined = stream_lookup(left, right, "k", "n", max_broadcast_rows)
     assert_rows(joined, [(key, n, values.get(key)) for key, n in rows])
 
@@ -128,5 +129,5 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(spark):
     typed = {misspelt(text) for text in sorted(known) for _ in range(12)}
     pairs = [(a, b) for a in typed for b in known if abs(len(a) - len(b)) <= 2]
     expected = [(a, b, distance) for a, b in pairs if (distance := edit_distance(a, b)) <= 2]
-    typed, known = frame(spark, "typed string", zip(typed)), frame(spark, "known string", zip(known))
-    assert_rows(near_matches(typed, known), expected)
+    known_texts = frame(spark, "known string", zip(known))
+    assert_rows(near_matches(frame(spark, "typed string", zip(typed)), known_texts), expected)

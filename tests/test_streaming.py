@@ -134,7 +134,8 @@ def test_season_progress(run_stream, edits_by_entry):
         status = "finished" if last["end_date"] else "watching"
         status = "deleted" if last["edit_kind"] == "delete" else status
         state = (last["viewer_id"], status, last["season"], last["latest_episode"])
-        expected.append((entry_id, *state, len(history), history[0]["edited_at"], last["edited_at"]))
+        span = (history[0]["edited_at"], last["edited_at"])
+        expected.append((entry_id, *state, len(history), *span))
     assert_rows(run_stream(edits.start_season_progress, SERIES_EDITS), expected)
 
 

@@ -106,7 +106,8 @@ INPUTS = {
 }
 
 FILM_VIEWINGS = _rows(
-    "watch_date name my_rating cinema_flag first_watch_flag release_year runtime imdb_rating imdb_id",
+    "watch_date name my_rating cinema_flag first_watch_flag release_year runtime imdb_rating "
+    "imdb_id",
     """
     2021-01-05 | Harbour Lights | 5.0 | true  | true  | 1999 | 120 | 7.5 | tt01
     2021-02-05 | Harbour Lights | 4.0 | false | false | 1999 | 120 | 7.5 | tt01
