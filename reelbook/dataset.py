@@ -1,9 +1,9 @@
 """The input tables of one viewing history, raw and cleaned."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from reelbook.operators.viewings import build_watchlist
 from reelbook.schemas import Layout
 from reelbook.session import side_by_side
 from reelbook.settings import LOGS_CLOSED, Settings
-from reelbook.sources.files import fingerprint, locate_input, read_input
+from reelbook.sources.files import file_digest, locate_input, read_input
 from reelbook.sources.scratch import stage
 
 # Each part of the catalogue, with the dump that it comes from and the step that types it.
@@ -35,15 +35,17 @@ def parquet_path(data_dir: str, layout: Layout) -> str:
     return f"{data_dir}/{layout.name}.parquet"
 
 
+@dataclass(frozen=True)
 class Dataset:
-    """Lazy access to the logs and the catalogue; ``raw`` gives a table's untouched cells."""
+    """Lazy access to the logs and the catalogue.
 
-    def __init__(
-        self, spark: SparkSession, raw: Callable[[Layout], DataFrame], paths: Sequence[str] = ()
-    ):
-        self.spark = spark
-        self.raw = raw
-        self._paths = list(paths)
+    ``raw`` gives a table's untouched cells. ``fingerprint`` gives a value that changes whenever the
+    logs or the dumps do, by which a restarted job recognises its inputs.
+    """
+
+    spark: SparkSession
+    raw: Callable[[Layout], DataFrame]
+    fingerprint: Callable[[], str]
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Dataset":
@@ -52,7 +54,8 @@ class Dataset:
         def read(layout: Layout) -> DataFrame:
             return spark.read.schema(layout.ddl).parquet(parquet_path(data_dir, layout))
 
-        return cls(spark, read, [parquet_path(data_dir, layout) for layout in schemas.JOB_INPUTS])
+        paths = [parquet_path(data_dir, layout) for layout in schemas.JOB_INPUTS]
+        return cls(spark, read, lambda: file_digest(spark, paths))
 
     @classmethod
     def from_files(
@@ -66,7 +69,8 @@ class Dataset:
         tables = side_by_side(
             spark, lambda layout: read_input(spark, paths[layout], layout, viewer_id), paths
         )
-        return cls(spark, tables.__getitem__, list(paths.values()))
+        files = list(paths.values())
+        return cls(spark, tables.__getitem__, lambda: f"{file_digest(spark, files)} {viewer_id}")
 
     def staged(self, *layouts: Layout) -> "Dataset":
         """The same data, with these tables copied to Parquet when the first of them is used."""
@@ -78,14 +82,7 @@ class Dataset:
         def read(layout: Layout) -> DataFrame:
             return copies()[layout] if layout in layouts else self.raw(layout)
 
-        return Dataset(self.spark, read, self._paths)
-
-    def fingerprint(self) -> str:
-        """A value that changes when the files of the logs or the dumps do.
-
-        Tables that come from no files cannot be recognised again, and get a new value each time.
-        """
-        return fingerprint(self.spark, self._paths) if self._paths else uuid4().hex
+        return replace(self, raw=read)
 
     def films(self) -> DataFrame:
         """The clean film entries."""

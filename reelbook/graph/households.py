@@ -1,9 +1,10 @@
 """Viewers who have seen largely the same films, found by locality-sensitive hashing.
 
-In each *band*, films are hashed into a few groups, and a viewer's signature is their lowest hash
-in each group. Viewers meet only if a whole signature agrees, which takes several different shared
-films: a blockbuster that everyone has seen brings nobody together. Every pair that meets is then
-measured exactly. Viewers with identical films are searched as one and always find each other.
+Viewers with identical films share one *list*, are searched as one, and always find each other. In
+each *band*, films are hashed into a few groups, and a list's signature is its lowest hash in each
+group. Lists meet only if a whole signature agrees, which takes several different shared films. A
+signature made of blockbusters can still be crowded; there, lists must also share one of their rarer
+films, as every true pair does. Every pair that meets is then measured exactly.
 """
 
 from math import ceil, comb, log
@@ -11,14 +12,17 @@ from math import ceil, comb, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.operators.ordering import sequence_groups
 from reelbook.operators.skew import skew_safe_join, spread
 from reelbook.sources.scratch import Staged, stage
 
 MIN_FILMS = 10
 MIN_JACCARD = 0.5
+CROWD_SIZE = 100
 
 # From this many viewers on, chance meetings cost more than the extra bands of longer signatures.
 _MANY_VIEWERS = 500_000
+_FILMS_PER_PART = 1000
 
 
 def band_count(signature_films: int, miss_rate: float) -> int:
@@ -28,26 +32,69 @@ def band_count(signature_films: int, miss_rate: float) -> int:
     return ceil(log(miss_rate) / log(1 - agreement))
 
 
-def _candidates(members: DataFrame, signature_films: int, bands: int) -> DataFrame:
-    """The pairs of lists that agree on a signature and are near enough in size."""
+def _viewer_lists(seen: DataFrame) -> DataFrame:
+    """Each viewer with enough ``films``, and as ``list_id`` the first viewer with just the same."""
+    # The size and 128 bits of hash identify a set of films without collecting it.
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "imdb_title_id")) for seed in (1, 2)]
+    sets = (
+        seen.groupBy("viewer_id")
+        .agg(F.count("*").alias("films"), F.array(*digest).alias("digest"))
+        .where(F.col("films") >= MIN_FILMS)
+    )
+    lists = sets.groupBy("films", "digest").agg(F.min("viewer_id").alias("list_id"))
+    return skew_safe_join(sets, lists, ["films", "digest"]).drop("digest")
+
+
+def _signatures(members: DataFrame, signature_films: int, bands: int) -> DataFrame:
     film_hash = F.col("film_hash")
     lowest = [
         F.min(F.when(F.pmod(film_hash, signature_films) == group, film_hash))
         for group in range(signature_films)
     ]
-    signatures = stage(
-        members.withColumn("film", F.xxhash64("imdb_title_id"))
+    # Keeping a list together, in parts if it is long, lets its minima be taken before the shuffle.
+    part = F.pmod("film", F.ceil(F.col("films") / _FILMS_PER_PART))
+    return (
+        spread(members.withColumn("film", F.xxhash64("imdb_title_id")), "list_id", part)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("film_hash", F.xxhash64("film", "band"))
         .groupBy("list_id", "films", "band")
         .agg(F.xxhash64("band", *lowest).alias("signature"))
         .drop("band")
     )
-    others = signatures.toDF("other_list_id", "other_films", "signature")
+
+
+def _rarer_films(members: DataFrame) -> DataFrame:
+    """Just over the less popular half of each list. A true pair's rarest shared film is in both."""
+    audiences = members.groupBy("imdb_title_id").agg(F.count("*").alias("audience"))
+    by_rarity = sequence_groups(
+        stage(skew_safe_join(members, audiences, "imdb_title_id", "left")),
+        ["list_id"],
+        ["audience", "imdb_title_id"],
+    )
+    rarer = by_rarity.where(F.col("position") <= (1 - MIN_JACCARD) * F.col("films") + 1)
+    return rarer.select("list_id", "imdb_title_id")
+
+
+def _split_crowds(signatures: DataFrame, members: DataFrame, crowd_size: int) -> DataFrame:
+    """The signatures that lists share, each crowded one split up by the lists' rarer films."""
+    sizes = Staged(signatures.groupBy("signature").count().where("count > 1"), most=F.max("count"))
+    shared = skew_safe_join(signatures, sizes.rows, "signature")
+    if (sizes.measures["most"] or 0) <= crowd_size:
+        return shared.select(signatures.columns)
+    crowded = shared.where(F.col("count") > crowd_size)
+    in_crowds = skew_safe_join(members, crowded.select("list_id").distinct(), "list_id")
+    split = skew_safe_join(_rarer_films(in_crowds), crowded, "list_id")
+    split = split.withColumn("signature", F.xxhash64("signature", "imdb_title_id"))
+    quiet = shared.where(F.col("count") <= crowd_size)
+    return quiet.select(signatures.columns).union(split.select(signatures.columns))
+
+
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """The pairs of lists that agree on a signature and are near enough in size."""
+    others = signatures.withColumnsRenamed({"list_id": "other_list_id", "films": "other_films"})
     sizes = ("films", "other_films")
     return (
-        skew_safe_join(signatures, others, "signature")
-        .where(F.col("list_id") < F.col("other_list_id"))
+        skew_safe_join(signatures, others, "signature", also="list_id < other_list_id")
         .where(F.least(*sizes) >= MIN_JACCARD * F.greatest(*sizes))
         .drop("signature")
         .distinct()
@@ -69,47 +116,43 @@ def _verified(candidates: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(seen: DataFrame, miss_rate: float = 0.005) -> DataFrame:
+def _viewer_pairs(list_pairs: DataFrame, viewers: DataFrame) -> DataFrame:
+    holders = viewers.select("list_id", "viewer_id")
+    pairs = skew_safe_join(
+        skew_safe_join(list_pairs, holders, "list_id"),
+        holders.toDF("other_list_id", "other_id"),
+        "other_list_id",
+        also="list_id != other_list_id OR viewer_id < other_id",
+    )
+    return pairs.select(
+        F.least("viewer_id", "other_id").alias("viewer_id"),
+        F.greatest("viewer_id", "other_id").alias("other_viewer_id"),
+        "shared_films",
+        "jaccard",
+    )
+
+
+def similar_pairs(
+    seen: DataFrame, miss_rate: float = 0.005, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Pairs of viewers of ten or more films whose sets have a Jaccard similarity of at least 0.5.
 
     ``seen`` comes from ``seen_films``. All values are exact. A pair right at the threshold is
     missed with a probability of about ``miss_rate``, and more similar pairs far more rarely.
+    ``crowd_size`` changes how the work is split, not the result.
     """
-    # The size and 128 bits of hash identify a set of films without collecting it.
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "imdb_title_id")) for seed in (1, 2)]
-    sets = (
-        seen.groupBy("viewer_id")
-        .agg(F.count("*").alias("films"), F.array(*digest).alias("digest"))
-        .where(F.col("films") >= MIN_FILMS)
-    )
-    lists = sets.groupBy("films", "digest").agg(F.min("viewer_id").alias("list_id"))
-    listed = skew_safe_join(sets, lists, ["films", "digest"]).drop("digest")
-    staged = Staged(listed, size=F.count("*"))
-    viewers = staged.rows
-    first_holders = viewers.where(F.col("viewer_id") == F.col("list_id"))
-    members = skew_safe_join(seen, first_holders, "viewer_id")
-
-    signature_films = 3 if staged.measures["size"] < _MANY_VIEWERS else 4
-    # Keeping a list together, in parts if it is long, lets its signatures be taken map-side.
-    part = F.pmod(F.xxhash64("imdb_title_id"), F.ceil(F.col("films") / 1000))
+    viewers = Staged(_viewer_lists(seen), size=F.count("*"))
+    lists = viewers.rows.where(F.col("viewer_id") == F.col("list_id"))
+    members = skew_safe_join(seen, lists, "viewer_id")
+
+    signature_films = 3 if viewers.measures["size"] < _MANY_VIEWERS else 4
     bands = band_count(signature_films, miss_rate)
-    candidates = _candidates(spread(members, "list_id", part), signature_films, bands)
-    alike = _verified(candidates, members)
-    identical = first_holders.select(
+    signatures = stage(_signatures(members, signature_films, bands))
+    alike = _verified(_candidates(_split_crowds(signatures, members, crowd_size)), members)
+    identical = lists.select(
         "list_id",
         F.col("list_id").alias("other_list_id"),
         F.col("films").alias("shared_films"),
         F.lit(1.0).alias("jaccard"),
     )
-
-    holders = viewers.select("list_id", "viewer_id")
-    pairs = skew_safe_join(alike.unionByName(identical), holders, "list_id")
-    pairs = skew_safe_join(pairs, holders.toDF("other_list_id", "other_id"), "other_list_id")
-    ids = ("viewer_id", "other_id")
-    once = (F.col("list_id") != F.col("other_list_id")) | (F.col("viewer_id") < F.col("other_id"))
-    return pairs.where(once).select(
-        F.least(*ids).alias("viewer_id"),
-        F.greatest(*ids).alias("other_viewer_id"),
-        "shared_films",
-        "jaccard",
-    )
+    return _viewer_pairs(alike.unionByName(identical), viewers.rows)

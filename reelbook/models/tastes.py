@@ -22,6 +22,8 @@ MAX_GENRES = 256
 HALF_LIFE_DAYS = 150
 # How much a film's popularity with everyone counts, beside 1 for the viewer's own group.
 GENERAL_APPEAL = 0.3
+# With fewer viewings per group, a group's chart is mostly chance.
+MIN_GROUP_VIEWINGS = 1000
 
 
 def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -> DataFrame:
@@ -42,8 +44,8 @@ def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -
 def assign_groups(profiles: DataFrame, groups: int, attempts: int = 1) -> DataFrame:
     """Each profiled viewer's ``cluster_id`` under the best of several seeded k-means runs."""
     genres = frequent_values(profiles, F.col("genre"), MAX_GENRES)
-    if not genres:
-        return profiles.select("viewer_id", F.lit(0).alias("cluster_id"))
+    if groups == 1 or not genres:
+        return profiles.select("viewer_id", F.lit(0).alias("cluster_id")).distinct()
     shares = [total(F.when(F.col("genre") == genre, F.col("share"))) for genre in genres]
     # k-means draws its first centres by position, so the rows are put in an order of their own.
     points = (
@@ -111,7 +113,7 @@ def _group_charts(seen: DataFrame, groups: int) -> DataFrame:
 
 
 def recommendations(
-    films: DataFrame, titles: DataFrame, cutoff: date, places: int = 10, groups: int = 12
+    films: DataFrame, titles: DataFrame, cutoff: date, places: int = 10, max_groups: int = 12
 ) -> DataFrame:
     """For every viewer, the unseen films that their taste group watched most before ``cutoff``.
 
@@ -122,8 +124,11 @@ def recommendations(
     # Whole-number weights add up the same in any order, so ties are stable between runs.
     weight = F.ceil(2**16 * F.pow(0.5, age / HALF_LIFE_DAYS)).alias("weight")
     training = in_catalog(films.where(F.col("watch_date") < cutoff), titles)
-    seen = stage(training.groupBy("viewer_id", "imdb_title_id").agg(weight))
+    pairs = training.groupBy("viewer_id", "imdb_title_id").agg(weight)
+    staged = Staged(pairs, pairs=F.count("*"))
+    seen = staged.rows
 
+    groups = max(1, min(max_groups, staged.measures["pairs"] // MIN_GROUP_VIEWINGS))
     members = assign_groups(stage(genre_profiles(seen, titles)), groups)
     # Viewers of nothing but films without a genre form one more group.
     viewers = seen.groupBy("viewer_id").count().join(members, "viewer_id", "left")

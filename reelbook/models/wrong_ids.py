@@ -1,14 +1,15 @@
 """Find entries whose id is in the catalogue but belongs to another title than the one watched.
 
-No entry is labelled right or wrong, but wrong ones are easy to imitate: a *decoy* is an entry that
-is given another entry's id. Decoys show how the clues look when an id is wrong, and how much of
-that look the real entries have tells the chance for each (target-decoy estimation, Elias and Gygi
-2007). The clues have 80 combinations, so the fit costs the same for any size of log.
+No entry is labelled right or wrong, but wrong ones are easy to imitate: a *decoy* pairs a logged
+name with the id of some other entry. Decoys show how the clues look when an id is wrong, and how
+much of that look the real entries have tells the chance for each (target-decoy estimation, Elias
+and Gygi 2007). Names are compared once per distinct *claim* of a name and an id, and the clues
+have 80 combinations, so the fit costs the same for any size of log.
 """
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.text import containment, initials
@@ -24,68 +25,58 @@ from reelbook.sources.scratch import stage
 NAME_CLUES = ("name_fit", "other_viewers")
 CIRCUMSTANCES = ("before_release", "wrong_kind")
 
+_CLAIM = ("type", "name", "imdb_title_id")
 # A right entry hardly ever bears the exact name of another title.
 _SURELY_WRONG = "other_title"
-_DECOY_IDS = 1024
-_DECOYS_WANTED = 50_000
 _CHANCE_BOUNDS = (1e-4, 0.99)
+_DECOY_IDS = 1024
+_ENTRIES_PER_DECOY = 100
 
 
-def _with_decoys(entries: DataFrame) -> DataFrame:
-    """All entries, and about ``_DECOYS_WANTED`` copies with ids drawn from other entries."""
-
-    def draw(seed: int, outcomes: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), "type", "entry_id"), outcomes)
-
-    # At most _DECOY_IDS rows.
-    donors = entries.groupBy(draw(1, _DECOY_IDS).alias("lot")).agg(
-        F.min_by("imdb_title_id", F.xxhash64("type", "entry_id")).alias("donated_id")
+def _claims_and_decoys(entries: DataFrame) -> DataFrame:
+    """The distinct claims, and decoys that together stand for as many ``entries`` as they do."""
+    claims = stage(
+        entries.groupBy(*_CLAIM).agg(
+            F.count("*").alias("entries"), F.count_distinct("viewer_id").alias("viewers")
+        )
     )
+    draw = F.xxhash64("type", "entry_id")
+    # The ids of _DECOY_IDS random entries.
+    donors = entries.groupBy(F.pmod(draw, _DECOY_IDS).alias("lot")).agg(
+        F.min_by("imdb_title_id", draw).alias("donated_id")
+    )
+    copies = F.least(F.ceil(F.col("entries") / _ENTRIES_PER_DECOY), F.lit(_DECOY_IDS))
     decoys = (
-        entries.where(draw(2, entries.count() // _DECOYS_WANTED + 1) == 0)
-        .join(F.broadcast(donors), draw(3, _DECOY_IDS) == F.col("lot"))
+        claims.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .withColumn("lot", F.pmod(F.xxhash64(*_CLAIM, "copy"), _DECOY_IDS))
+        .join(F.broadcast(donors), "lot")
         .where(F.col("donated_id") != F.col("imdb_title_id"))
-        .withColumns({"imdb_title_id": F.col("donated_id"), "is_decoy": F.lit(True)})
+        .select(
+            "type",
+            "name",
+            F.col("donated_id").alias("imdb_title_id"),
+            (F.col("entries") / copies).alias("entries"),
+            F.lit(0).alias("viewers"),
+        )
     )
-    return entries.withColumn("is_decoy", F.lit(False)).unionByName(decoys.drop(*donors.columns))
+    return claims.unionByName(decoys).withColumn("is_decoy", F.col("viewers") == 0)
 
 
-def _with_title_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
-    """Entries with a catalogue id, and what that title alone says about them."""
-    last_seasons = catalog.episodes.groupBy("imdb_title_id").agg(
-        F.max("imdb_season").alias("last_season")
-    )
-    titles = catalog.titles.join(last_seasons, "imdb_title_id", "left")
-    title_type = F.col("title_type")
-    wrong_kind = F.when(F.col("type") == FILM, title_type.isin(*TELEVISION_TYPES)).otherwise(
-        ~title_type.isin(*SERIES_TYPES) | (F.col("season") > F.col("last_season"))
-    )
-    before_release = F.year(F.coalesce("watch_date", "start_date")) < F.col("title_start_year")
-    name_key, title_key = F.col("name_key"), F.col("title_key")
+def _compare_with_titles(claims: DataFrame, titles: DataFrame) -> DataFrame:
+    """The claims of a catalogue id, with that title and how well the name fits it."""
+    name_key = F.col("name_key")
     is_acronym = F.length(name_key).between(2, 9) & (name_key == initials(F.col("primary_title")))
-    return with_keyed_title(entries, titles, "inner").select(
-        "is_decoy",
-        "type",
-        "entry_id",
-        "viewer_id",
-        "imdb_title_id",
-        "name",
-        "primary_title",
-        F.nullif(name_key, F.lit("")).alias("name_key"),
-        (name_key == title_key).alias("same_name"),
-        F.when(is_acronym, 1.0).otherwise(containment(name_key, title_key)).alias("name_score"),
-        before_release.eqNullSafe(True).alias("before_release"),
-        wrong_kind.eqNullSafe(True).alias("wrong_kind"),
-    )
+    score = F.when(is_acronym, 1.0).otherwise(containment(name_key, F.col("title_key")))
+    return with_keyed_title(claims, titles, "inner").withColumn("name_score", score)
 
 
-def _with_name_usage(entries: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add how many viewers pair an entry's name with its id, and what the name usually means."""
+def _with_name_usage(claims: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add how many viewers pair a claim's name with its id, and what the name usually means."""
     name = ["type", "name_key"]
-    votes = stage(
-        entries.where(~F.col("is_decoy"))
+    votes = (
+        claims.where(~F.col("is_decoy") & (F.col("name_key") != ""))
         .groupBy(*name, "imdb_title_id")
-        .agg(F.count_distinct("viewer_id").alias("votes"))
+        .agg(F.sum("viewers").alias("votes"))
     )
     polls = votes.groupBy(name).agg(
         F.sum("votes").alias("all_votes"),
@@ -94,16 +85,16 @@ def _with_name_usage(entries: DataFrame, titles: DataFrame) -> DataFrame:
     named = titles_by_key(titles).select(
         "type", F.col("known").alias("name_key"), F.col("first_id").alias("named_id")
     )
-    entries = skew_safe_join(entries, votes, [*name, "imdb_title_id"], "left")
-    return skew_safe_join(entries, polls.join(named, name, "left"), name, "left")
+    claims = skew_safe_join(claims, votes, [*name, "imdb_title_id"], "left")
+    return skew_safe_join(claims, polls.join(named, name, "left"), name, "left")
 
 
-def _gather_clues(entries: DataFrame, catalog: Catalog) -> DataFrame:
-    known = stage(_with_title_facts(entries, catalog))
+def _name_clues(entries: DataFrame, titles: DataFrame) -> DataFrame:
+    claims = stage(_compare_with_titles(_claims_and_decoys(entries), titles))
     score = F.col("name_score")
     name_fit = (
         F.when(score.isNull(), "unchecked")
-        .when(F.col("same_name"), "same")
+        .when(F.col("name_key") == F.col("title_key"), "same")
         .when((score < 1) & F.col("named_id").isNotNull(), _SURELY_WRONG)
         .when(score >= CLOSE_SCORE, "close")
         .otherwise("unlike")
@@ -116,51 +107,62 @@ def _gather_clues(entries: DataFrame, catalog: Catalog) -> DataFrame:
         .when(support >= 0.1, "divided")
         .otherwise("disagree")
     )
-    alternatives = (F.nullif(column, "imdb_title_id") for column in ("usual_id", "named_id"))
-    return _with_name_usage(known, catalog.titles).select(
-        *known.drop("name_key", "same_name").columns,
-        name_fit.alias("name_fit"),
-        other_viewers.alias("other_viewers"),
-        F.coalesce(*alternatives).alias("likely_title_id"),
+    likely = F.coalesce(*(F.nullif(other, "imdb_title_id") for other in ("usual_id", "named_id")))
+    return _with_name_usage(claims, titles).withColumns(
+        {"name_fit": name_fit, "other_viewers": other_viewers, "likely_title_id": likely}
     )
 
 
-def _name_chances(tallies: list[Row]) -> dict[tuple[str, str], float]:
-    """For each combination of name clues among real entries, the share that has a wrong id."""
+def _chance_by_name(claims: DataFrame) -> Column:
+    """For a combination of name clues, the share of the entries with it that have a wrong id."""
     real, decoy = Counter(), Counter()
-    for row in tallies:
-        (decoy if row.is_decoy else real)[row.name_fit, row.other_viewers] += row["count"]
+    tallies = claims.groupBy("is_decoy", *NAME_CLUES).sum("entries").collect()
+    for is_decoy, fit, others, entries in sorted(tallies):
+        (decoy if is_decoy else real)[fit, others] = entries
     sure_real, sure_decoy = (
-        1 + sum(count for (fit, _), count in counts.items() if fit == _SURELY_WRONG)
+        1 + sum(entries for (fit, _), entries in counts.items() if fit == _SURELY_WRONG)
         for counts in (real, decoy)
     )
     lowest, highest = _CHANCE_BOUNDS
-    wrong_per_decoy = sure_real / sure_decoy
-    return {
-        clues: highest
-        if clues[0] == _SURELY_WRONG
-        else min(highest, max(lowest, wrong_per_decoy * decoy[clues] / count))
-        for clues, count in real.items()
-    }
-
-
-def _odds(tallies: list[Row]) -> Column:
-    """The odds of a wrong id from the name clues, times each circumstance's likelihood ratio."""
-    chances = _name_chances(tallies)
-    by_name = (
-        F.when((F.col("name_fit") == fit) & (F.col("other_viewers") == others), p / (1 - p))
-        for (fit, others), p in chances.items()
+    chance = F.when(F.col("name_fit") == _SURELY_WRONG, highest)
+    for (fit, others), entries in real.items():
+        wrong_entries = decoy[fit, others] * sure_real / sure_decoy
+        applies = (F.col("name_fit") == fit) & (F.col("other_viewers") == others)
+        chance = chance.when(applies, min(highest, max(lowest, wrong_entries / entries)))
+    return chance
+
+
+def _with_circumstances(entries: DataFrame, claims: DataFrame, episodes: DataFrame) -> DataFrame:
+    last_seasons = episodes.groupBy("imdb_title_id").agg(F.max("imdb_season").alias("last_season"))
+    claims = skew_safe_join(claims, last_seasons, "imdb_title_id", "left")
+    title_type = F.col("title_type")
+    wrong_kind = F.when(F.col("type") == FILM, title_type.isin(*TELEVISION_TYPES)).otherwise(
+        ~title_type.isin(*SERIES_TYPES) | (F.col("season") > F.col("last_season"))
     )
-    odds = F.coalesce(*by_name, F.lit(0.0))
+    before_release = F.year(F.coalesce("watch_date", "start_date")) < F.col("title_start_year")
+    return (
+        skew_safe_join(entries, claims, _CLAIM, null_safe=["name"])
+        .withColumns({"before_release": before_release, "wrong_kind": wrong_kind})
+        .fillna(False, CIRCUMSTANCES)
+    )
+
+
+def _probability(entries: DataFrame) -> Column:
+    """The ``chance`` by name, weighed by how much commoner each circumstance is with a wrong id."""
+    chance = F.col("chance")
+    tallies = entries.groupBy(*CIRCUMSTANCES).agg(
+        F.sum(chance).alias("wrong"), F.sum(1 - chance).alias("right")
+    )
+    tallies = sorted(tallies.collect())
+    odds = chance / (1 - chance)
     for clue in CIRCUMSTANCES:
         wrong, right = Counter({False: 1, True: 1}), Counter({False: 1, True: 1})
-        for row in (row for row in tallies if not row.is_decoy):
-            chance = chances[row.name_fit, row.other_viewers]
-            wrong[row[clue]] += row["count"] * chance
-            right[row[clue]] += row["count"] * (1 - chance)
+        for row in tallies:
+            wrong[row[clue]] += row.wrong
+            right[row[clue]] += row.right
         ratio = {seen: wrong[seen] / wrong.total() * right.total() / right[seen] for seen in wrong}
         odds *= F.when(F.col(clue), ratio[True]).otherwise(ratio[False])
-    return odds
+    return 1 - 1 / (1 + odds)
 
 
 def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
@@ -170,13 +172,10 @@ def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
     who typed that name chose the same id, a viewing before the release, and a title of the wrong
     kind. ``likely_title_id`` is given where the id is probably wrong and the name suggests another.
     """
-    clues = stage(_gather_clues(_with_decoys(entries), catalog))
-    tallies = clues.groupBy("is_decoy", *NAME_CLUES, *CIRCUMSTANCES).count().collect()
-    scored = clues.where(~F.col("is_decoy"))
-    scored = scored.withColumn("probability", 1 - 1 / (1 + _odds(sorted(tallies))))
-    order = [F.desc("probability"), F.asc_nulls_last("name_score"), "type", "entry_id"]
-    return number_rows(scored, order, "place").select(
-        "place",
+    claims = stage(_name_clues(entries, catalog.titles.drop("genres", "runtime")))
+    real = claims.where(~F.col("is_decoy")).withColumn("chance", _chance_by_name(claims))
+    judged = _with_circumstances(entries, real, catalog.episodes)
+    scored = judged.withColumn("probability", _probability(judged)).select(
         "type",
         "entry_id",
         "viewer_id",
@@ -185,6 +184,9 @@ def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
         "primary_title",
         "probability",
         F.when(F.col("probability") > 0.5, F.col("likely_title_id")).alias("likely_title_id"),
+        "name_score",
         *NAME_CLUES,
         *CIRCUMSTANCES,
     )
+    order = [F.desc("probability"), F.asc_nulls_last("name_score"), "type", "entry_id"]
+    return number_rows(scored, order, "place").select("place", *scored.columns)

@@ -58,7 +58,8 @@ def build_crewlist(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
     named on the catalogue's side, so the viewings go through a single join.
     """
     credits = with_names(item_credits(catalog), catalog.names)
-    return skew_safe_join(watchlist, credits, "imdb_id").select(*CREWLIST_COLUMNS)
+    # A stored Watchlist compresses so well that Spark would broadcast one of a million rows.
+    return skew_safe_join(watchlist.hint("merge"), credits, "imdb_id").select(*CREWLIST_COLUMNS)
 
 
 def credits_by_work(catalog: Catalog) -> DataFrame:

@@ -1,8 +1,8 @@
 """From clean log entries to the Watchlist: one row per film or episode watched.
 
 All that the catalogue says about a season entry depends only on its *progress*: the series, the
-season and the latest episode seen. It is worked out once per distinct progress and attached before
-entries are expanded, so the episode rows, which are by far the most numerous, are never shuffled.
+season and the latest episode seen. The episode rows are therefore prepared once per distinct
+progress. Each log then goes through a single join, and the viewings are never shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from reelbook.functions.estimates import (
 )
 from reelbook.functions.measures import strict_max
 from reelbook.operators.catalog import Catalog
-from reelbook.operators.skew import skew_safe_join, spread
+from reelbook.operators.skew import skew_safe_join
 from reelbook.schemas import WATCHLIST_COLUMNS
 from reelbook.settings import Settings
 
@@ -84,8 +84,12 @@ def season_progress(series: DataFrame, episodes: DataFrame) -> DataFrame:
 
 
 def with_progress(entries: DataFrame, progress: DataFrame) -> DataFrame:
-    """Attach a table with one row per progress, dropping the entries that it lacks."""
-    return skew_safe_join(entries, progress, PROGRESS, null_safe=PROGRESS)
+    """Join entries to the rows prepared for their progress, dropping those that have none.
+
+    The join is always shuffled. Spark would otherwise broadcast a small log, and leave its
+    expansion to the few tasks that hold the prepared rows.
+    """
+    return skew_safe_join(entries.hint("merge"), progress, PROGRESS, null_safe=PROGRESS)
 
 
 def season_estimates(series: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
@@ -114,8 +118,8 @@ def season_estimates(series: DataFrame, catalog: Catalog, settings: Settings) ->
 
 def watched_episodes(series: DataFrame, episodes: DataFrame) -> DataFrame:
     """One row per season entry and episode seen, with the highest episode number reached."""
-    entries = with_progress(series, season_progress(series, episodes))
-    return pair_with_episodes(spread(entries, "entry_id"), episodes).select(
+    prepared = pair_with_episodes(season_progress(series, episodes), episodes)
+    return with_progress(series, prepared).select(
         "entry_id",
         "viewer_id",
         "imdb_title_id",
@@ -130,14 +134,14 @@ def expand_series(series: DataFrame, catalog: Catalog, settings: Settings) -> Da
     """One row per episode seen, with its own rating and an estimated date, year and runtime."""
     ratings = catalog.ratings.withColumnRenamed("imdb_id", "imdb_episode_id")
     rated_episodes = catalog.episodes.join(ratings, "imdb_episode_id", "left")
-    entries = with_progress(series, season_estimates(series, catalog, settings))
+    prepared = pair_with_episodes(season_estimates(series, catalog, settings), rated_episodes)
     watch_date = estimate_watch_date(
         F.col("start_date"),
         F.col("watch_duration_days"),
         F.col("episode_number"),
         F.col("season_length"),
     )
-    return pair_with_episodes(spread(entries, "entry_id"), rated_episodes).select(
+    return with_progress(series, prepared).select(
         "type",
         watch_date.alias("watch_date"),
         F.col("imdb_name").alias("name"),

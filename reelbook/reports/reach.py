@@ -43,14 +43,11 @@ def person_reach(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
     Each item's audience is sketched once and the sketches are combined per person, so the viewings
     are never multiplied by their credits.
     """
-    credits = (
-        person_credits(catalog)
-        .withColumn("crew_type", F.explode(F.array("crew_type", F.lit("All"))))
-        .groupBy("imdb_id", "crew_id", "crew_type")
-        .count()
-    )
     return (
-        skew_safe_join(credits, _audiences(watchlist, "imdb_id"), "imdb_id")
+        skew_safe_join(person_credits(catalog), _audiences(watchlist, "imdb_id"), "imdb_id")
+        .groupBy("crew_id", "crew_type")
+        .agg(F.sum("viewings").alias("viewings"), F.hll_union_agg("audience").alias("audience"))
+        .withColumn("crew_type", F.explode(F.array("crew_type", F.lit("All"))))
         .groupBy("crew_id", "crew_type")
-        .agg(F.sum(F.col("count") * F.col("viewings")).alias("credit_rows"), _combined_viewers())
+        .agg(F.sum("viewings").alias("credit_rows"), _combined_viewers())
     )

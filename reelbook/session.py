@@ -11,7 +11,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Seasons fan out into episodes and those into credits, so a small partition is real work.
+    # Seasons fan out into episodes and those into credits, so a small partition is real work, and
+    # a large one is worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs and micro-batches repeat their plans; keep the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -154,7 +154,7 @@ def read_input(
     return read_own_sheet(spark, path, layout, viewer_id)
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+def file_digest(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and change times of files. Their content is not read."""
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

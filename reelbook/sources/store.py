@@ -22,6 +22,9 @@ FORMATS = ("parquet", "csv")
 
 # Readers have to apply the pending updates, so the table is rewritten once there are more.
 MAX_PENDING_UPDATES = 16
+# This many appended folders are merged into one, this many of those again, and so on. A stream thus
+# leaves few folders however long it runs, and rewrites each row only a few times.
+APPENDS_PER_MERGE = 32
 
 # In CSV a null is an empty cell and empty text is "". The reader tells them apart only if its own
 # null marker is something that no cell holds.
@@ -95,7 +98,13 @@ class StoredTable:
             self.replace(rows, **properties)
             return
         *earlier, last = self._record["layers"]
-        last = last | {"rows": [*last["rows"], self._write_like_stored(rows)]}
+        names, appends = [*last["rows"], self._write_like_stored(rows)], last.get("appends", 0) + 1
+        carry = appends
+        while carry % APPENDS_PER_MERGE == 0:
+            merged = self._write_like_stored(self._scan(names[-APPENDS_PER_MERGE:]))
+            names[-APPENDS_PER_MERGE:] = [merged]
+            carry //= APPENDS_PER_MERGE
+        last = last | {"rows": names, "appends": appends}
         self._commit({"layers": [*earlier, last]}, self.properties | properties)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **properties) -> None:

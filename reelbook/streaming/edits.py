@@ -72,8 +72,8 @@ def start_stalled_seasons(edits: DataFrame, output: StreamOutput) -> StreamingQu
         ledger, added = output.extend_ledger("edit_days", _edit_days(rows), batch_id)
         old_clock = _instant(stalls.properties.get("clock"))
         now = added.agg(F.greatest(F.max("last.edited_at"), old_clock).cast("string")).first()[0]
-        deadline = F.col("last.edited_at") + STALL_AFTER
-        run_out = ledger.where(F.col("last.is_open") & deadline.between(old_clock, _instant(now)))
+        due_days = ((clock - STALL_AFTER).cast("date") for clock in (old_clock, _instant(now)))
+        run_out = ledger.where(F.col("last.is_open") & F.col("day").between(*due_days))
         affected = added.unionByName(run_out).select("entry_id").distinct()
         edit_days = _edit_days(skew_safe_join(ledger, affected, "entry_id", "left_semi"))
         current = _stalls(edit_days, _instant(now))

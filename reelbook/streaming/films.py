@@ -58,19 +58,20 @@ def start_trending_chart(
     that counts per week would have. Only the weeks that hold one of its days are charted anew.
     """
     names = titles.select("imdb_title_id", F.col("imdb_name").alias("name"))
-    day = F.col("day")
+    day, reach = F.col("day"), CHART_DAYS - 1
+    week = F.explode(F.sequence(day - reach, day)).alias("week")
 
     def update(chart: StoredTable, entries: DataFrame, batch_id: int) -> None:
         counts = entries.groupBy(day, "imdb_title_id").count()
         counts = skew_safe_join(counts, names, "imdb_title_id")
         ledger, added = output.extend_ledger("daily_counts", counts, batch_id)
-        new_days = [row.day for row in added.select(day).distinct().collect()]
-        weeks = {new_day - back for new_day in new_days for back in range(CHART_DAYS)}
-        days = {week + ahead for week in weeks for ahead in range(CHART_DAYS)}
+        first_day, last_day = added.agg(F.min(day) - reach, F.max(day) + reach).first()
+        # At most one row per day of the calendar.
+        touched_weeks = F.broadcast(added.select(day).distinct().select(week).distinct())
         weekly = (
-            ledger.where(day.isin(days))
-            .withColumn("week", F.explode(F.sequence(day - (CHART_DAYS - 1), day)))
-            .where(F.col("week").isin(weeks))
+            ledger.where(day.between(first_day, last_day))
+            .select("*", week)
+            .join(touched_weeks, "week")
             .groupBy(F.date_from_unix_date("week").alias("window_start"), "imdb_title_id", "name")
             .agg(F.sum("count").alias("entries"))
         )

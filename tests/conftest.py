@@ -18,6 +18,10 @@ TEST_CONFIG = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--awkward-seed", type=int, default=1, help="draws other awkward tables")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", TEST_CONFIG)
@@ -51,8 +55,8 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward() -> dict[str, list[dict]]:
-    return awkward_rows(seed=1)
+def awkward(request) -> dict[str, list[dict]]:
+    return awkward_rows(request.config.getoption("--awkward-seed"))
 
 
 @pytest.fixture(scope="session")

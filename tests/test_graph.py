@@ -163,6 +163,16 @@ def test_similar_viewers_right_at_the_threshold(spark):
     assert_similar_pairs(households.similar_pairs(seen_table(spark, seen)), seen)
 
 
+def test_splitting_crowded_signatures_loses_no_pair(spark):
+    rng = random.Random(9)
+    seen = {(viewer, f"tt{int(rng.expovariate(0.1))}") for viewer in range(150) for _ in range(20)}
+    whole, split = (
+        households.similar_pairs(seen_table(spark, seen), crowd_size=size) for size in (1000, 3)
+    )
+    assert_similar_pairs(split, seen)
+    assert_rows(split, whole.collect())
+
+
 def test_similar_viewers_in_the_logs(spark, medium_dir):
     seen = select(medium_dir, "seen_films", "SELECT * FROM seen_films")
     assert_similar_pairs(queries.similar_viewers(spark, medium_dir), seen)

@@ -56,6 +56,17 @@ def test_many_updates_are_compacted_and_nothing_is_deleted(spark, tmp_path, pair
     assert table.properties == {"last": changes[-1][1]}
 
 
+def test_appended_folders_are_merged_in_tiers(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("reelbook.sources.store.APPENDS_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(pairs((0, "old"), (1, "kept")))
+    table.upsert(pairs((0, "new")), ["key"])
+    for n in range(5):
+        table.append(pairs((n, "added")))
+    assert_rows(table.read(), [(0, "new"), (1, "kept"), *((n, "added") for n in range(5))])
+    assert len(table.folders()) == 4
+
+
 def test_a_failed_change_leaves_the_old_rows(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
     table.replace(pairs((1, "a")))
