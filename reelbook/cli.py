@@ -77,7 +77,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     data = Dataset.from_parquet(spark, args.data_dir)
-    output = StreamOutput(args.output_dir, args.interval)
+    output = StreamOutput(args.output_dir, args.interval, args.state_partitions)
 
     def inbox(layout: schemas.Layout) -> DataFrame:
         return read_arrivals(spark, f"{args.inbox_dir}/{layout.name}", layout, args.files_per_batch)
@@ -144,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
     stream.set_defaults(run=_run_stream)
     return parser
 

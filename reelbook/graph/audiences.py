@@ -25,10 +25,6 @@ MIN_SHARED_VIEWERS = 2
 TILE_FILMS = 256
 HEAVY_VIEWER_FILMS = 2048
 
-# Counting is fastest while a task's counters fit in the processor's cache.
-_MEETINGS_PER_TASK = 500_000
-_MAX_TASKS = 20_000
-
 # A film's code is its rank by audience, followed by this many bits for the heavy viewers.
 _HEAVY_BITS = 8
 _HEAVY_MASK = 2**_HEAVY_BITS - 1
@@ -135,7 +131,7 @@ def nearest_audiences(
     heavy = F.bit_count(F.col("film").bitwiseAND(F.col("other")).bitwiseAND(_HEAVY_MASK))
     both_ways = F.stack(F.lit(2), "film", "other", "other", "film").alias("film", "other")
     neighbours = (
-        spread(lists, "film", at_least=min(int(meetings / _MEETINGS_PER_TASK), _MAX_TASKS))
+        spread(lists, "film", work=meetings)
         .withColumn("other", F.explode("others"))
         .groupBy("film", "other")
         .agg((F.sum("light") + heavy).alias("shared_viewers"))

@@ -12,6 +12,7 @@ from math import ceil, comb, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.measures import total
 from reelbook.operators.ordering import sequence_groups
 from reelbook.operators.skew import skew_safe_join, spread
 from reelbook.sources.scratch import Staged, stage
@@ -45,7 +46,7 @@ def _viewer_lists(seen: DataFrame) -> DataFrame:
     return skew_safe_join(sets, lists, ["films", "digest"]).drop("digest")
 
 
-def _signatures(members: DataFrame, signature_films: int, bands: int) -> DataFrame:
+def _signatures(members: DataFrame, rows: int, signature_films: int, bands: int) -> DataFrame:
     film_hash = F.col("film_hash")
     lowest = [
         F.min(F.when(F.pmod(film_hash, signature_films) == group, film_hash))
@@ -53,8 +54,9 @@ def _signatures(members: DataFrame, signature_films: int, bands: int) -> DataFra
     ]
     # Keeping a list together, in parts if it is long, lets its minima be taken before the shuffle.
     part = F.pmod("film", F.ceil(F.col("films") / _FILMS_PER_PART))
+    hashed = members.withColumn("film", F.xxhash64("imdb_title_id"))
     return (
-        spread(members.withColumn("film", F.xxhash64("imdb_title_id")), "list_id", part)
+        spread(hashed, "list_id", part, work=rows * bands)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("film_hash", F.xxhash64("film", "band"))
         .groupBy("list_id", "films", "band")
@@ -141,13 +143,13 @@ def similar_pairs(
     missed with a probability of about ``miss_rate``, and more similar pairs far more rarely.
     ``crowd_size`` changes how the work is split, not the result.
     """
-    viewers = Staged(_viewer_lists(seen), size=F.count("*"))
+    viewers = Staged(_viewer_lists(seen), size=F.count("*"), films=total("films"))
     lists = viewers.rows.where(F.col("viewer_id") == F.col("list_id"))
     members = skew_safe_join(seen, lists, "viewer_id")
 
     signature_films = 3 if viewers.measures["size"] < _MANY_VIEWERS else 4
     bands = band_count(signature_films, miss_rate)
-    signatures = stage(_signatures(members, signature_films, bands))
+    signatures = stage(_signatures(members, viewers.measures["films"], signature_films, bands))
     alike = _verified(_candidates(_split_crowds(signatures, members, crowd_size)), members)
     identical = lists.select(
         "list_id",

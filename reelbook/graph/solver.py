@@ -27,8 +27,10 @@ class _Links:
     def __init__(self, links: DataFrame, large_hub_size: int):
         is_large = F.col("hub_size") >= large_hub_size
         ordinary = links.where(~is_large).select("node", "hub", "weight")
-        self._ordinary = spread(ordinary, "hub").sortWithinPartitions("hub").persist()
-        self._large = None if links.where(is_large).isEmpty() else links.where(is_large)
+        in_ordinary, in_large = links.agg(F.count_if(~is_large), F.count_if(is_large)).first()
+        ordinary = spread(ordinary, "hub", work=in_ordinary)
+        self._ordinary = ordinary.sortWithinPartitions("hub").persist()
+        self._large = links.where(is_large) if in_large else None
 
     def inflow(self, state: DataFrame) -> DataFrame:
         """Per node, the weighted sum of ``direction`` over the nodes of all its hubs."""

@@ -49,7 +49,7 @@ def assign_groups(profiles: DataFrame, groups: int, attempts: int = 1) -> DataFr
     shares = [total(F.when(F.col("genre") == genre, F.col("share"))) for genre in genres]
     # k-means draws its first centres by position, so the rows are put in an order of their own.
     points = (
-        spread(profiles, "viewer_id")
+        spread(profiles, "viewer_id", work=profiles.count())
         .groupBy("viewer_id")
         .agg(array_to_vector(F.array(*shares)).alias("features"))
         .sortWithinPartitions("viewer_id")

@@ -1,6 +1,7 @@
-"""Joins and top lists that stay parallel when one key holds a large share of the rows."""
+"""Joins, top lists and partitioning that stay parallel when one key holds many of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 _SALTS = 16
 
+# Fewer rows are not worth a task; with more, its hash tables outgrow the processor's cache.
+_ROWS_PER_TASK = (20_000, 1_000_000)
+_MAX_TASKS = 100_000
+
 
 def skew_safe_join(
     left: DataFrame,
@@ -74,10 +79,13 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
-    """Hash rows over the full number of shuffle partitions, before a step that multiplies them.
+def spread(rows: DataFrame, *keys: Column | str, work: float) -> DataFrame:
+    """Hash rows over enough tasks for the ``work``, in rows, that the next step makes of them.
 
-    Adaptive execution sizes partitions by their bytes and would merge these into too few.
+    Adaptive execution sizes partitions by the bytes that go in, which gives too few where rows are
+    multiplied or passed over many times.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, at_least), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fewest_rows, most_rows = _ROWS_PER_TASK
+    tasks = max(1, min(cores, work / fewest_rows), work / most_rows)
+    return rows.repartition(min(ceil(tasks), _MAX_TASKS), *keys)

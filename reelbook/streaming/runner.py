@@ -35,11 +35,13 @@ class StreamOutput:
     """The folder of one streaming job: its result, helper tables and checkpoint stay together.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it takes what has
-    arrived and stops, and the next start goes on from there.
+    arrived and stops, and the next start goes on from there. Spark fixes the number of
+    ``state_partitions`` for good at the first start; it defaults to the shuffle partitions.
     """
 
     path: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, spark: SparkSession, name: str = "result") -> StoredTable:
         """The job's result table, or one of its helper tables."""
@@ -66,7 +68,14 @@ class StreamOutput:
         def upsert(result: StoredTable, changed: DataFrame, batch_id: int) -> None:
             result.upsert(changed, key, batch_id=batch_id)
 
-        return self.start(aggregate, upsert, "update")
+        # A stream copies the session's settings when it starts.
+        conf, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+        shuffle_partitions = conf.get(setting)
+        conf.set(setting, self.state_partitions or shuffle_partitions)
+        try:
+            return self.start(aggregate, upsert, "update")
+        finally:
+            conf.set(setting, shuffle_partitions)
 
     def start(
         self,
