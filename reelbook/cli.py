@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import posixpath
 import sys
 from collections.abc import Callable
 from datetime import date
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook import schemas
@@ -30,6 +32,7 @@ _STREAMS = (
     "season_progress",
     "stalled_seasons",
 )
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -50,7 +53,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     summarise_outputs(history).orderBy("output_name", "type", "crew_type").show()
     for step in STEPS:
-        print(f"{step}:", *StoredTable(spark, f"{args.output_dir}/{step}").folders())
+        print(f"{step}:", *StoredTable(spark, posixpath.join(args.output_dir, step)).folders())
 
 
 def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,7 +72,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.output_dir:
         result.show()
         return
-    table = StoredTable(spark, f"{args.output_dir}/results/{args.name}", args.format)
+    table = StoredTable(spark, posixpath.join(args.output_dir, "results", args.name), args.format)
     table.replace(result)
     print(*table.folders())
 
@@ -158,7 +161,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_ERRORS:
+            raise
         print(f"reelbook: {error}", file=sys.stderr)
         return 1
     return 0

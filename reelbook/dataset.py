@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbook import schemas
 from reelbook.operators import catalog, logs
 from reelbook.operators.catalog import Catalog
+from reelbook.operators.credits import build_crewlist
 from reelbook.operators.viewings import build_watchlist
 from reelbook.schemas import Layout
 from reelbook.session import side_by_side
@@ -116,6 +117,11 @@ class Dataset:
         facts = self.catalog(*(parts or WATCHLIST_PARTS))
         return build_watchlist(self.films(), self.series(settings.as_of), facts, settings)
 
+    def crewlist(self, settings: Settings, *parts: str) -> DataFrame:
+        """The Crewlist. If catalogue ``parts`` are named, only they supply credits and names."""
+        viewings = self.watchlist(settings, "titles", "episodes")
+        return build_crewlist(viewings, self.catalog(*(parts or CREDIT_PARTS)))
+
     def _empty_part(self, name: str) -> DataFrame:
         no_row = f"CAST(NULL AS struct<{schemas.CATALOG_SCHEMAS[name]}>)"
         return self.spark.sql(f"SELECT part.* FROM (SELECT {no_row} AS part) LIMIT 0")

@@ -22,7 +22,7 @@ MIN_JACCARD = 0.5
 CROWD_SIZE = 100
 
 # From this many viewers on, chance meetings cost more than the extra bands of longer signatures.
-_MANY_VIEWERS = 500_000
+MANY_VIEWERS = 500_000
 _FILMS_PER_PART = 1000
 
 
@@ -147,7 +147,7 @@ def similar_pairs(
     lists = viewers.rows.where(F.col("viewer_id") == F.col("list_id"))
     members = skew_safe_join(seen, lists, "viewer_id")
 
-    signature_films = 3 if viewers.measures["size"] < _MANY_VIEWERS else 4
+    signature_films = 3 if viewers.measures["size"] < MANY_VIEWERS else 4
     bands = band_count(signature_films, miss_rate)
     signatures = stage(_signatures(members, viewers.measures["films"], signature_films, bands))
     alike = _verified(_candidates(_split_crowds(signatures, members, crowd_size)), members)

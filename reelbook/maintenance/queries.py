@@ -1,7 +1,7 @@
 """The maintenance jobs, each as a query over a folder of Parquet tables.
 
-Each stores the table as it stood, under ``output_dir`` or else in scratch space, and then brings
-it up to date.
+Each brings a table under ``output_dir`` (or in scratch space) up to date. If the table is not there
+yet, it is first stored as it stood before the change, with the given ``settings``.
 """
 
 from dataclasses import replace
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelbook import schemas
 from reelbook.dataset import CREDIT_PARTS, WATCHLIST_PARTS, Dataset
 from reelbook.maintenance import ratings, refresh, season_log, title_dump
-from reelbook.operators.credits import build_crewlist
 from reelbook.settings import EDITS_CLOSED, LOGS_CLOSED, Settings
 from reelbook.sources.scratch import output_table, stage
 from reelbook.sources.store import StoredTable
@@ -21,13 +20,15 @@ from reelbook.sources.store import StoredTable
 
 def _stored_titles(data: Dataset, output_dir: str | None) -> StoredTable:
     titles = output_table(data.spark, output_dir, "titles")
-    titles.replace(data.part("titles"))
+    if not titles.exists:
+        titles.replace(data.part("titles"))
     return titles
 
 
 def _stored_watchlist(data: Dataset, output_dir: str | None, settings: Settings) -> StoredTable:
     watchlist = output_table(data.spark, output_dir, "watchlist")
-    watchlist.replace(data.watchlist(settings), **settings.to_record())
+    if not watchlist.exists:
+        watchlist.replace(data.watchlist(settings), **settings.to_record())
     return watchlist
 
 
@@ -72,7 +73,8 @@ def apply_series_edits(
     """The stored season log after all edits were merged into it, batch by batch."""
     data = Dataset.from_parquet(spark, data_dir)
     log = output_table(spark, output_dir, "season_log")
-    season_log.store_log(log, data.raw(schemas.SERIES_LOG))
+    if not log.exists:
+        season_log.store_log(log, data.raw(schemas.SERIES_LOG))
     season_log.catch_up(log, data.raw(schemas.SERIES_EDITS))
     return season_log.surviving_entries(log.read())
 
@@ -101,8 +103,8 @@ def refresh_crewlist_edits(
     data = Dataset.from_parquet(spark, data_dir)
     catalog = data.catalog("titles", "episodes", *CREDIT_PARTS)
     crewlist = output_table(spark, output_dir, "crewlist")
-    viewings = data.watchlist(settings, "titles", "episodes")
-    crewlist.replace(build_crewlist(viewings, catalog), **settings.to_record())
+    if not crewlist.exists:
+        crewlist.replace(data.crewlist(settings), **settings.to_record())
     edited = stage(season_log.winning_edits(data.raw(schemas.SERIES_EDITS)))
     return refresh.refresh_edited_credits(crewlist, edited, catalog)
 

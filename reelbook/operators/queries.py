@@ -43,9 +43,7 @@ def work_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _role_credits(spark: SparkSession, data_dir: str, crew_type: str, part: str) -> DataFrame:
-    data = Dataset.from_parquet(spark, data_dir)
-    watchlist = data.watchlist(LOGS_CLOSED, "titles", "episodes")
-    crewlist = credits.build_crewlist(watchlist, data.catalog(part, "names"))
+    crewlist = Dataset.from_parquet(spark, data_dir).crewlist(LOGS_CLOSED, part, "names")
     return crewlist.where(F.col("crew_type") == crew_type)
 
 

@@ -23,13 +23,13 @@ def skew_safe_join(
     null_safe: Sequence[str] = (),
     also: str | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join whose hot keys adaptive execution can always split.
+    """An inner, left, semi or anti equi-join whose hot keys adaptive execution can split.
 
     Spark splits an oversized join partition only if both sides come straight from the join's own
     shuffle and no later step relies on that partitioning. An aggregate or another join on the same
     key, before or after, silently puts a blockbuster's rows back into one task. Joining on a
     throwaway hash of the key as well rules both out. Spark still broadcasts a side that it finds
-    to be small.
+    to be small. Only an inner join can also be split on the right, so put the larger side left.
 
     Nulls match each other in the ``null_safe`` columns only. ``also`` is a further SQL condition
     on a match. The key appears once in the result.

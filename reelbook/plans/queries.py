@@ -6,8 +6,7 @@ what it reads back from them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.dataset import CREDIT_PARTS, Dataset
-from reelbook.operators.credits import build_crewlist
+from reelbook.dataset import Dataset
 from reelbook.plans.history_job import HistoryRun, read_history, rows_per_viewer
 from reelbook.settings import LOGS_CLOSED, Settings
 from reelbook.sources.scratch import output_or_scratch, output_table
@@ -34,9 +33,7 @@ def crewlist(
     file_format: str = "parquet",
 ) -> DataFrame:
     """The directors, writers and cast behind every viewing."""
-    data = Dataset.from_parquet(spark, data_dir)
-    viewings = data.watchlist(settings, "titles", "episodes")
-    rows = build_crewlist(viewings, data.catalog(*CREDIT_PARTS))
+    rows = Dataset.from_parquet(spark, data_dir).crewlist(settings)
     table = output_table(spark, output_dir, "crewlist", file_format)
     return table.replace(rows, **settings.to_record())
 

@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelbook.functions.cells import truncated_number
 from reelbook.operators.ordering import number_rows
@@ -78,6 +79,16 @@ def _bind(layout: Layout, headers: list[str], cell_at: str, path: str) -> list[C
     return [_typed(cells.get(field.file_header, "NULL"), field) for field in layout.fields]
 
 
+def _sheet_cells(spark: SparkSession, paths: list[str], headers: list[str]) -> DataFrame:
+    """The text of CSV files with these headers, in columns named by position."""
+    positions = [f"cell_{index}" for index in range(len(headers))]
+    # Spark logs a warning for each file whose header is not the schema's, but refuses repeats.
+    names = headers if len({header.lower() for header in headers}) == len(headers) else positions
+    schema = StructType([StructField(name, StringType()) for name in names])
+    cells = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    return cells.toDF(*positions)
+
+
 def _without_row_end_returns(cells: DataFrame) -> DataFrame:
     """Finish reading a CR LF file that was split at LF alone.
 
@@ -98,20 +109,28 @@ def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     for header_line, paths in _files_by_header(spark, path, layout).items():
         headers = next(csv.reader([header_line]), [])
         columns = _bind(layout, headers, "cell_{}", paths[0])
-        schema = ", ".join(f"cell_{index} string" for index in range(len(headers)))
-        cells = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+        cells = _sheet_cells(spark, paths, headers)
         if header_line.endswith("\r"):
             cells = _without_row_end_returns(cells)
         parts.append(cells.select(columns))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that come straight from a scan from 1, file after file."""
+    position = {
+        "_file": F.input_file_name(),
+        "_split": F.input_file_block_start(),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(stage(rows.withColumns(position)), list(position), name).drop(*position)
+
+
 def read_own_sheet(spark: SparkSession, path: str, layout: Layout, viewer_id: int) -> DataFrame:
     """Read one viewer's sheet as they keep it, without ids. Entries are numbered in file order."""
     typed_by_hand = tuple(f for f in layout.fields if f.name not in ("entry_id", "viewer_id"))
     cells = read_sheet(spark, path, replace(layout, fields=typed_by_hand))
-    position = {"file": F.input_file_name(), "row": F.monotonically_increasing_id()}
-    numbered = number_rows(stage(cells.withColumns(position)), list(position), "entry_id")
+    numbered = _number_in_file_order(cells, "entry_id")
     return numbered.withColumn("viewer_id", F.lit(viewer_id).cast("long")).select(layout.columns)
 
 
@@ -132,6 +151,12 @@ def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """An untrusted dump, as ``line_no`` and ``raw_line``, to be parsed line by line."""
+    lines = _number_in_file_order(spark.read.text(path), "line_no")
+    return lines.select("line_no", F.col("value").alias("raw_line"))
+
+
 def locate_input(spark: SparkSession, input_dir: str, layout: Layout) -> str:
     """The path of one input: a folder or file named after the table, or the file as downloaded."""
     extension = "csv" if layout in SHEETS else "tsv.gz"

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelbook.functions.estimates import whole_quotient
 from reelbook.functions.measures import total, valid_rating
+from reelbook.operators.catalog import in_catalog
 from reelbook.operators.logs import clean_films
 from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
 from reelbook.sources.scratch import Staged
@@ -62,8 +63,7 @@ def start_trending_chart(
     week = F.explode(F.sequence(day - reach, day)).alias("week")
 
     def update(chart: StoredTable, entries: DataFrame, batch_id: int) -> None:
-        counts = entries.groupBy(day, "imdb_title_id").count()
-        counts = skew_safe_join(counts, names, "imdb_title_id")
+        counts = in_catalog(entries.groupBy(day, "imdb_title_id").count(), titles)
         ledger, added = output.extend_ledger("daily_counts", counts, batch_id)
         first_day, last_day = added.agg(F.min(day) - reach, F.max(day) + reach).first()
         # At most one row per day of the calendar.
@@ -72,11 +72,12 @@ def start_trending_chart(
             ledger.where(day.between(first_day, last_day))
             .select("*", week)
             .join(touched_weeks, "week")
-            .groupBy(F.date_from_unix_date("week").alias("window_start"), "imdb_title_id", "name")
+            .groupBy(F.date_from_unix_date("week").alias("window_start"), "imdb_title_id")
             .agg(F.sum("count").alias("entries"))
         )
         top = top_rows(weekly, ["window_start"], [F.desc("entries"), "imdb_title_id"], CHART_PLACES)
-        rows = top.select("window_start", "place", "imdb_title_id", "name", "entries")
+        named = skew_safe_join(top, names, "imdb_title_id", "left")
+        rows = named.select("window_start", "place", "imdb_title_id", "name", "entries")
         chart.upsert(rows, ["window_start"], batch_id=batch_id)
 
     logged_day = F.unix_date(F.col("logged_at").cast("date")).alias("day")

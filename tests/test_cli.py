@@ -35,6 +35,11 @@ def test_job_reports_a_missing_file(spark, tmp_path, capsys):
     assert "Films.csv" in capsys.readouterr().err
 
 
+def test_query_reports_a_missing_table(spark, tmp_path, capsys):
+    assert main(["query", "binge_pace", str(tmp_path)]) == 1
+    assert "series_log.parquet" in capsys.readouterr().err
+
+
 def test_imported_files_can_be_queried_with_other_settings(spark, tmp_path, capsys):
     inputs = write_input_files(tmp_path / "in", worked_example.INPUTS)
     assert main(["import", inputs, f"{tmp_path}/data"]) == 0

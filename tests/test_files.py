@@ -9,7 +9,7 @@ from reelbook import schemas
 from reelbook.dataset import CATALOG_PARTS
 from reelbook.definitions import definition
 from reelbook.plans.ingest import load_dump
-from reelbook.sources.files import InputError, read_dump, read_sheet
+from reelbook.sources.files import InputError, read_dump, read_lines, read_sheet
 from reelbook.sources.store import StoredTable
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.tables import write_text_file
@@ -92,3 +92,11 @@ def test_an_uncompressed_dump_is_read_in_splits(spark, tmp_path, configure):
     rows = read_dump(spark, str(tmp_path), schemas.NAME_BASICS).select("nconst", "primary_name")
     assert rows.rdd.getNumPartitions() > 1
     assert_rows(rows, people)
+    assert_rows(read_lines(spark, str(tmp_path)), list(enumerate(lines, 1)))
+
+
+@pytest.mark.parametrize("extra_headers", ["a.b,`c`", "Notes,notes", ","])
+def test_odd_extra_headers_do_not_matter(spark, tmp_path, extra_headers):
+    (tmp_path / "log.csv").write_text(f"{extra_headers},{SERIES_HEADER}\nx,y,1,7,Show,,,,,3\n")
+    rows = read_sheet(spark, str(tmp_path), schemas.SERIES_LOG)
+    assert_rows(rows.select("entry_id", "show_name", "latest_episode"), [(1, "Show", 3)])

@@ -153,7 +153,9 @@ def assert_similar_pairs(result, seen) -> None:
     assert all(jaccard < 1 for *_, jaccard in missed)
 
 
-def test_similar_viewers_right_at_the_threshold(spark):
+@pytest.mark.parametrize("many_viewers", [1, households.MANY_VIEWERS])
+def test_similar_viewers_right_at_the_threshold(spark, monkeypatch, many_viewers):
+    monkeypatch.setattr(households, "MANY_VIEWERS", many_viewers)
     seen = {(viewer, "tt-blockbuster") for viewer in range(600)}
     for couple in range(300):
         seen |= {(2 * couple, f"tt{couple}-{n}") for n in range(9)}

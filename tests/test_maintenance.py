@@ -55,11 +55,13 @@ def test_merging_a_dump_twice(spark, awkward_dir, tmp_path, data, stored, assert
 
 def test_a_newer_dump_reaches_the_watchlist(spark, awkward_dir, tmp_path, stored, assert_defined):
     assert queries.refresh_watchlist_titles(spark, awkward_dir, str(tmp_path)).count() > 0
+    assert queries.refresh_watchlist_titles(spark, awkward_dir, str(tmp_path)).count() == 0
     assert_defined(stored("watchlist").read(), "retitled_watchlist")
 
 
 def test_the_run_date_moves_with_the_rows(spark, awkward_dir, tmp_path, stored, assert_defined):
-    assert queries.advance_as_of(spark, awkward_dir, str(tmp_path)).count() > 0
+    for day in (date(2025, 1, 20), date(2025, 3, 1)):
+        assert queries.advance_as_of(spark, awkward_dir, str(tmp_path), later_as_of=day).count() > 0
     assert_defined(stored("watchlist").read(), "later_watchlist")
     assert stored("watchlist").properties["as_of"] == "2025-03-01"
 
