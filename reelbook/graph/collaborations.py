@@ -4,12 +4,13 @@ Everything runs on the links from a person to a work. People are never paired wi
 daily show with thousands of guests costs no more than its credits.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.graph.components import label_components
+from reelbook.graph.components import label_components, priority
 from reelbook.graph.solver import solve
 from reelbook.operators.catalog import Catalog
 from reelbook.operators.credits import credits_by_work
@@ -25,9 +26,9 @@ def credit_links(catalog: Catalog) -> DataFrame:
 def networks(links: DataFrame) -> DataFrame:
     """Each person's connected network: its smallest id, and its number of people and works."""
     anchors = stage(
-        links.groupBy("work_id").agg(F.min_by("crew_id", F.xxhash64("crew_id")).alias("anchor"))
+        links.groupBy("work_id").agg(F.min_by("crew_id", priority("crew_id")).alias("anchor"))
     )
-    ties = skew_safe_join(links, anchors, "work_id")
+    ties = skew_safe_join(links, anchors, "work_id", "left")
     stars = ties.select(F.col("crew_id").alias("a"), F.col("anchor").alias("b"))
     # A work is counted for its anchor alone, and so once in its network.
     anchored = F.count_if(F.col("crew_id") == F.col("anchor")).alias("anchored")
@@ -37,7 +38,11 @@ def networks(links: DataFrame) -> DataFrame:
         F.count("*").alias("people"),
         F.sum("anchored").alias("works"),
     )
-    return skew_safe_join(people, sizes, "component").drop("component", "anchored")
+    return skew_safe_join(people, sizes, "component", "left").drop("component", "anchored")
+
+
+def _stack(levels: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels)
 
 
 def _next_level(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
@@ -54,29 +59,42 @@ def _next_level(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> Da
     )
 
 
-def separation(links: DataFrame) -> DataFrame:
-    """Each person's ``hops`` from the one with most works, and the smallest id one hop nearer.
+def _levels(links: DataFrame, source: DataFrame, people: int) -> list[DataFrame]:
+    """The people at each distance from the source, until a level finds nobody new.
 
-    The search widens level by level until it finds nobody new. People out of reach get nulls.
+    Most people are reached within a few levels, and a long tail of small ones follows. Whenever
+    half of the people in ``links`` are done with, their links are dropped, so the tail is cheap.
     """
-    people = links.groupBy("crew_id").count()
-    most_prolific = people.orderBy(F.desc("count"), "crew_id").first()
-    source_id = F.lit(most_prolific and most_prolific.crew_id).cast("string")
-    source = links.sparkSession.range(0, 1, numPartitions=1).select(
-        source_id.alias("crew_id"), F.lit(None).cast("string").alias("via_id")
-    )
-
-    levels = [source]
+    levels, sizes, dropped = [source], [1], 0
     while True:
         # Links go both ways, so whoever is found again was on one of the last two levels.
-        recent = reduce(DataFrame.unionByName, levels[-2:])
-        level = Staged(_next_level(links, levels[-1], recent), people=F.count("*"))
-        if not level.measures["people"]:
-            break
+        level = Staged(_next_level(links, levels[-1], _stack(levels[-2:])), size=F.count("*"))
+        if not level.measures["size"]:
+            return levels
+        if 2 * sum(sizes[dropped:]) >= people - sum(sizes[:dropped]):
+            links = stage(skew_safe_join(links, _stack(levels[dropped:]), "crew_id", "left_anti"))
+            dropped = len(levels)
         levels.append(level.rows)
+        sizes.append(level.measures["size"])
+
 
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return people.join(reduce(DataFrame.unionByName, numbered), "crew_id", "left").select(
+def separation(links: DataFrame) -> DataFrame:
+    """Each person's ``hops`` from the one with most works, and the smallest id one hop nearer.
+
+    There is no limit on depth. People out of reach get nulls.
+    """
+    people = Staged(
+        links.groupBy("crew_id").count(),
+        size=F.count("*"),
+        most_prolific=F.min_by("crew_id", F.struct(-F.col("count"), "crew_id")),
+    )
+    source_id = F.lit(people.measures["most_prolific"]).cast("string")
+    source = people.rows.where(F.col("crew_id") == source_id).select(
+        "crew_id", F.lit(None).cast("string").alias("via_id")
+    )
+    levels = _levels(links, source, people.measures["size"])
+    reached = _stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    return people.rows.join(reached, "crew_id", "left").select(
         "crew_id", source_id.alias("source_id"), "hops", "via_id"
     )
 

@@ -5,28 +5,36 @@ removes a constant share of the nodes whatever the graph's shape, so even a long
 logarithmic number of steps, each on a smaller graph than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.scratch import Staged, stage
 
+# A large cluster takes on the lowest hash around it, and while the hashes stay the same it then
+# absorbs nearly all its neighbours at once. They are drawn anew after this many steps.
+_STEPS_PER_DRAW = 4
 # Merges are traced back through this many joins before the lineage is cut.
 _JOINS_PER_PLAN = 6
 
 
+def priority(node: str, step: int = 0) -> Column:
+    """The hash by which nodes are preferred as leaders, lowest first."""
+    return F.xxhash64(node, F.lit(step // _STEPS_PER_DRAW))
+
+
 def _proper_edges(edges: DataFrame) -> Staged:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return Staged(ordered.where(F.col("a") != F.col("b")).distinct(), edges=F.count("*"))
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    a_is_lower = F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step))
+    a_is_lower = priority("a", step) < priority("b", step)
     lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("lower_end")
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
-        .agg(F.min_by("lower_end", F.xxhash64("lower_end", F.lit(step))).alias("leader"))
+        .agg(F.min_by("lower_end", priority("lower_end", step)).alias("leader"))
     )
 
 

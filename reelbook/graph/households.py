@@ -149,8 +149,9 @@ def similar_pairs(
 
     signature_films = 3 if viewers.measures["size"] < MANY_VIEWERS else 4
     bands = band_count(signature_films, miss_rate)
-    signatures = stage(_signatures(members, viewers.measures["films"], signature_films, bands))
-    alike = _verified(_candidates(_split_crowds(signatures, members, crowd_size)), members)
+    with Staged(_signatures(members, viewers.measures["films"], signature_films, bands)) as signed:
+        shared_signatures = stage(_split_crowds(signed.rows, members, crowd_size))
+    alike = _verified(_candidates(shared_signatures), members)
     identical = lists.select(
         "list_id",
         F.col("list_id").alias("other_list_id"),

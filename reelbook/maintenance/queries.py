@@ -113,14 +113,17 @@ def advance_as_of(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = LOGS_CLOSED,
-    later_as_of: date = EDITS_CLOSED.as_of,
+    settings: Settings = EDITS_CLOSED,
+    first_as_of: date = LOGS_CLOSED.as_of,
 ) -> DataFrame:
-    """Move the stored Watchlist to a later run date, and report the dates and years that moved."""
+    """Move the stored Watchlist to a later run date, and report the dates and years that moved.
+
+    The later date is that of ``settings``. A new Watchlist is first stored as of ``first_as_of``.
+    """
     data = Dataset.from_parquet(spark, data_dir)
-    watchlist = _stored_watchlist(data, output_dir, settings)
+    watchlist = _stored_watchlist(data, output_dir, replace(settings, as_of=first_as_of))
     catalog = data.catalog(*WATCHLIST_PARTS)
-    return refresh.move_as_of(watchlist, later_as_of, data.raw(schemas.SERIES_LOG), catalog)
+    return refresh.move_as_of(watchlist, settings.as_of, data.raw(schemas.SERIES_LOG), catalog)
 
 
 def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ and Gygi 2007). Names are compared once per distinct *claim* of a name and an id
 have 80 combinations, so the fit costs the same for any size of log.
 """
 
+import json
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.text import containment, initials
 from reelbook.operators.catalog import SERIES_TYPES, TELEVISION_TYPES, Catalog
-from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import skew_safe_join
 from reelbook.quality.ids import titles_by_key
 from reelbook.quality.names import CLOSE_SCORE, with_keyed_title
@@ -25,6 +25,7 @@ from reelbook.sources.scratch import stage
 NAME_CLUES = ("name_fit", "other_viewers")
 CIRCUMSTANCES = ("before_release", "wrong_kind")
 
+_CLUES = (*NAME_CLUES, *CIRCUMSTANCES)
 _CLAIM = ("type", "name", "imdb_title_id")
 # A right entry hardly ever bears the exact name of another title.
 _SURELY_WRONG = "other_title"
@@ -108,8 +109,11 @@ def _name_clues(entries: DataFrame, titles: DataFrame) -> DataFrame:
         .otherwise("disagree")
     )
     likely = F.coalesce(*(F.nullif(other, "imdb_title_id") for other in ("usual_id", "named_id")))
-    return _with_name_usage(claims, titles).withColumns(
-        {"name_fit": name_fit, "other_viewers": other_viewers, "likely_title_id": likely}
+    return _with_name_usage(claims, titles).select(
+        *claims.drop("name_key", "title_key").columns,
+        name_fit.alias("name_fit"),
+        other_viewers.alias("other_viewers"),
+        likely.alias("likely_title_id"),
     )
 
 
@@ -147,27 +151,35 @@ def _with_circumstances(entries: DataFrame, claims: DataFrame, episodes: DataFra
     )
 
 
-def _probability(entries: DataFrame) -> Column:
-    """The ``chance`` by name, weighed by how much commoner each circumstance is with a wrong id."""
-    chance = F.col("chance")
-    tallies = entries.groupBy(*CIRCUMSTANCES).agg(
-        F.sum(chance).alias("wrong"), F.sum(1 - chance).alias("right")
-    )
-    tallies = sorted(tallies.collect())
-    odds = chance / (1 - chance)
+def _verdict(entries: DataFrame) -> Column:
+    """An entry's ``probability`` and ``place``, looked up by its four clues.
+
+    The ``chance`` by name is weighed by how much commoner each circumstance is with a wrong id.
+    """
+    tallies = sorted(entries.groupBy(*_CLUES, "chance").agg(F.count("*").alias("size")).collect())
+    odds = {row: row.chance / (1 - row.chance) for row in tallies}
     for clue in CIRCUMSTANCES:
         wrong, right = Counter({False: 1, True: 1}), Counter({False: 1, True: 1})
         for row in tallies:
-            wrong[row[clue]] += row.wrong
-            right[row[clue]] += row.right
-        ratio = {seen: wrong[seen] / wrong.total() * right.total() / right[seen] for seen in wrong}
-        odds *= F.when(F.col(clue), ratio[True]).otherwise(ratio[False])
-    return 1 - 1 / (1 + odds)
+            wrong[row[clue]] += row.size * row.chance
+            right[row[clue]] += row.size * (1 - row.chance)
+        for row in tallies:
+            odds[row] *= (wrong[row[clue]] / wrong.total()) / (right[row[clue]] / right.total())
+    verdicts = {
+        " ".join(str(row[clue]).lower() for clue in _CLUES): {
+            "probability": odds[row] / (1 + odds[row]),
+            "place": 1 + sum(other.size for other in tallies if odds[other] > odds[row]),
+        }
+        for row in tallies
+    }
+    by_clues = "map<string, struct<probability: double, place: bigint>>"
+    return F.from_json(F.lit(json.dumps(verdicts)), by_clues)[F.concat_ws(" ", *_CLUES)]
 
 
 def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every entry with a catalogue id, placed from 1 by the ``probability`` that the id is wrong.
+    """Every entry with a catalogue id, and the ``probability`` that the id is wrong.
 
+    ``place`` is 1 plus the number of more suspect entries, so equal probabilities share a place.
     The clues are returned as the explanation: how the name fits the title, whether other viewers
     who typed that name chose the same id, a viewing before the release, and a title of the wrong
     kind. ``likely_title_id`` is given where the id is probably wrong and the name suggests another.
@@ -175,18 +187,17 @@ def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
     claims = stage(_name_clues(entries, catalog.titles.drop("genres", "runtime")))
     real = claims.where(~F.col("is_decoy")).withColumn("chance", _chance_by_name(claims))
     judged = _with_circumstances(entries, real, catalog.episodes)
-    scored = judged.withColumn("probability", _probability(judged)).select(
+    probability = F.col("verdict.probability")
+    return judged.withColumn("verdict", _verdict(judged)).select(
+        "verdict.place",
         "type",
         "entry_id",
         "viewer_id",
         "imdb_title_id",
         "name",
         "primary_title",
-        "probability",
-        F.when(F.col("probability") > 0.5, F.col("likely_title_id")).alias("likely_title_id"),
+        probability,
+        F.when(probability > 0.5, F.col("likely_title_id")).alias("likely_title_id"),
         "name_score",
-        *NAME_CLUES,
-        *CIRCUMSTANCES,
+        *_CLUES,
     )
-    order = [F.desc("probability"), F.asc_nulls_last("name_score"), "type", "entry_id"]
-    return number_rows(scored, order, "place").select("place", *scored.columns)

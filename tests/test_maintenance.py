@@ -11,7 +11,7 @@ from reelbook.dataset import Dataset
 from reelbook.definitions import definition
 from reelbook.maintenance import queries, ratings, refresh, season_log, title_dump
 from reelbook.plans.queries import watchlist
-from reelbook.settings import EDITS_CLOSED
+from reelbook.settings import EDITS_CLOSED, Settings
 from reelbook.sources.store import StoredTable
 from tests.brute_force import select
 from tests.comparison import assert_matches_sql, assert_rows
@@ -61,7 +61,7 @@ def test_a_newer_dump_reaches_the_watchlist(spark, awkward_dir, tmp_path, stored
 
 def test_the_run_date_moves_with_the_rows(spark, awkward_dir, tmp_path, stored, assert_defined):
     for day in (date(2025, 1, 20), date(2025, 3, 1)):
-        assert queries.advance_as_of(spark, awkward_dir, str(tmp_path), later_as_of=day).count() > 0
+        assert queries.advance_as_of(spark, awkward_dir, str(tmp_path), Settings(day)).count() > 0
     assert_defined(stored("watchlist").read(), "later_watchlist")
     assert stored("watchlist").properties["as_of"] == "2025-03-01"
 

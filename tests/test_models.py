@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, no leaks from those rows, and sense on odd input."""
 
+from bisect import bisect_left
 from collections import Counter
 from statistics import mean, median
 
@@ -242,7 +243,8 @@ def test_swapped_ids_rise_to_the_top(data):
     entries = data.entries().withColumn("imdb_title_id", mistaken)
 
     rows = sorted(wrong_ids.rank_wrong_ids(entries, data.catalog()).collect())
-    assert [row.place for row in rows] == list(range(1, len(rows) + 1))
+    descending = [-row.probability for row in rows]
+    assert all(row.place == 1 + bisect_left(descending, -row.probability) for row in rows)
     assert all(a.probability >= b.probability for a, b in zip(rows, rows[1:]))
     swapped = [row for row in rows if row.type == "Film" and row.entry_id in true_ids]
     assert mean(row.probability > 0.5 for row in swapped) > 0.9

@@ -1,6 +1,7 @@
 """The general operators against plain Python, and their behaviour under a hot key."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -93,6 +94,17 @@ def test_catalog_parts_that_are_left_out_are_not_read(spark, small_dir):
     assert tables == {"film_log.parquet", "series_log.parquet", "title_episodes.parquet"}
 
 
+def test_the_watchlist_shuffles_each_log_once_and_no_viewing(spark, small_dir, configure, capsys):
+    configure(AS_IF_HUGE)
+    Dataset.from_parquet(spark, small_dir).watchlist(LOGS_CLOSED).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    entries = [columns for columns in shuffled if "entry_id" in columns]
+    assert len(entries) == 2
+    assert not any("episode_number" in columns or "genres" in columns for columns in entries)
+    assert not any(unused in plan for unused in ("film_name", "watched_with", "original_title"))
+
+
 def test_rows_are_numbered_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = random.Random(1).sample(range(-(2**61), 2**61), 500)
