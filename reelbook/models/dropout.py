@@ -13,7 +13,7 @@ from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.scratch import stage
 
 # The groups whose record refines the log-odds, in turn, and the prior precision of their offsets.
-_DROPOUT_HABITS = ((["imdb_title_id"], 10.0), (["viewer_id"], 2.5))
+_DROPOUT_HABITS = {("imdb_title_id",): 10.0, ("viewer_id",): 2.5}
 _MAX_LOG_ODDS = 10.0
 
 
@@ -62,8 +62,7 @@ def predict_dropout(
 
     probability = 1 / (1 + F.exp(-F.col("score")))
     error, evidence = unfinished.cast("double") - probability, probability * (1 - probability)
-    for group, doubt in _DROPOUT_HABITS:
-        rows = stage(add_group_offsets(rows, group, error, evidence, doubt))
+    rows = add_group_offsets(rows, _DROPOUT_HABITS, error, evidence)
     return rows.where(~F.col("training")).select(
         "entry_id", "viewer_id", "unfinished", probability.alias("probability")
     )

@@ -4,7 +4,7 @@ Only coefficients and short vocabularies leave the cluster. Anything with a valu
 title stays a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.skew import skew_safe_join
+from reelbook.sources.scratch import stage
 
 # Just enough shrinkage to settle features that always occur together.
 _RIDGE = 1e-4
@@ -63,17 +64,22 @@ def fit_score(
 
 
 def add_group_offsets(
-    rows: DataFrame, group: Sequence[str], error: Column, evidence: Column, doubt: float
+    rows: DataFrame, doubts: Mapping[tuple[str, ...], float], error: Column, evidence: Column
 ) -> DataFrame:
-    """Shift each row's ``score`` by what the ``training`` rows of its group were off by.
+    """Shift each row's ``score`` by what the ``training`` rows of its groups were off by.
 
-    The shift is the summed ``error`` over the summed ``evidence`` plus ``doubt``, so a group with
-    few rows moves little and one without training rows not at all.
+    ``doubts`` names the groupings, which are taken in turn. A group's shift is its summed ``error``
+    over its summed ``evidence`` plus the grouping's doubt, so a group with few rows moves little
+    and one without training rows not at all. ``rows`` is read twice and should be staged.
     """
-    offsets = (
-        rows.where("training")
-        .groupBy(*group)
-        .agg((F.sum(error) / (F.sum(evidence) + doubt)).alias("offset"))
-    )
-    shifted = F.col("score") + F.coalesce("offset", F.lit(0.0))
-    return skew_safe_join(rows, offsets, group, "left").withColumn("score", shifted).drop("offset")
+    for turn, (group, doubt) in enumerate(doubts.items()):
+        if turn:
+            rows = stage(rows)
+        offset = (F.sum(error) / (F.sum(evidence) + doubt)).alias("offset")
+        offsets = rows.where("training").groupBy(*group).agg(offset)
+        rows = (
+            skew_safe_join(rows, offsets, group, "left")
+            .withColumn("score", F.col("score") + F.coalesce("offset", F.lit(0.0)))
+            .drop("offset")
+        )
+    return rows

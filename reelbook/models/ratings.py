@@ -15,7 +15,7 @@ from reelbook.sources.scratch import Staged, stage
 
 # The groups whose habits refine a predicted rating, in turn, and the number of ratings at which a
 # group's own evidence counts half.
-_RATING_HABITS = ((["viewer_id"], 4), (["imdb_title_id"], 8), (["viewer_id", "first_genre"], 8))
+_RATING_HABITS = {("viewer_id",): 4, ("imdb_title_id",): 8, ("viewer_id", "first_genre"): 8}
 
 
 def debiased_scores(
@@ -86,8 +86,7 @@ def predict_ratings(films: DataFrame, catalog: Catalog, cutoff: date) -> DataFra
     features = [*with_absence(F.col("public")), F.col("cinema_flag"), ~F.col("first_watch_flag")]
     score = fit_score(rows.where("training"), rating, features, float(mean(OWN_RATING_SCALE)))
     rows = rows.withColumn("score", score)
-    for group, doubt in _RATING_HABITS:
-        rows = stage(add_group_offsets(rows, group, rating - F.col("score"), F.lit(1), doubt))
+    rows = add_group_offsets(rows, _RATING_HABITS, rating - F.col("score"), F.lit(1))
     predicted = clamp(F.col("score"), *OWN_RATING_SCALE).alias("predicted_rating")
     return rows.where(~F.col("training")).select(
         "entry_id", "viewer_id", "imdb_title_id", "my_rating", predicted

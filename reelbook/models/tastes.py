@@ -41,7 +41,9 @@ def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -
     return counts.where(F.col("titles") >= min_titles).select("viewer_id", "titles", "genre", share)
 
 
-def assign_groups(profiles: DataFrame, groups: int, attempts: int = 1) -> DataFrame:
+def assign_groups(
+    profiles: DataFrame, groups: int, attempts: int = 1, max_steps: int = 20
+) -> DataFrame:
     """Each profiled viewer's ``cluster_id`` under the best of several seeded k-means runs."""
     genres = frequent_values(profiles, F.col("genre"), MAX_GENRES)
     if groups == 1 or not genres:
@@ -56,7 +58,7 @@ def assign_groups(profiles: DataFrame, groups: int, attempts: int = 1) -> DataFr
         .persist()
     )
     try:
-        k_means = KMeans(k=groups, maxIter=200, predictionCol="cluster_id")
+        k_means = KMeans(k=groups, maxIter=max_steps, predictionCol="cluster_id")
         models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         return stage(best.transform(points).select("viewer_id", "cluster_id"))
@@ -69,7 +71,7 @@ def taste_clusters(
 ) -> DataFrame:
     """Each viewer's taste group, and the distance of their genre profile from the group's mean."""
     profiles = stage(genre_profiles(entries, titles, min_titles))
-    members = assign_groups(profiles, groups, attempts=3)
+    members = assign_groups(profiles, groups, attempts=3, max_steps=200)
     placed = profiles.join(members, "viewer_id")
     share, centre = F.col("share"), F.col("centre")
     centres = (

@@ -61,22 +61,22 @@ def partnerships(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
     Partners are found in the catalogue, and only those that recur are then joined to viewers.
     """
     pair = ["director_id", "cast_id"]
-    seen = stage(watchlist.groupBy("imdb_id", "imdb_title_id", "viewer_id").count())
-    credits = stage(person_credits(credited_on(catalog, seen)).distinct())
+    item_viewings = stage(watchlist.groupBy("imdb_id", "imdb_title_id").count())
+    credits = person_credits(credited_on(catalog, item_viewings))
+    credits = stage(credits.where(F.col("crew_type").isin(DIRECTOR, CAST)).distinct())
     directors = _recurring(credits, DIRECTOR, "director_id")
     cast = _recurring(credits, CAST, "cast_id")
     together = skew_safe_join(directors, cast, "imdb_id", also="director_id != cast_id")
     partners = together.groupBy(pair).agg(F.count("*").alias("items")).where(F.col("items") >= 2)
     shared_items = stage(skew_safe_join(together, partners, pair))
 
-    item_viewings = seen.groupBy("imdb_id", "imdb_title_id").agg(F.sum("count").alias("count"))
     volumes = (
         skew_safe_join(shared_items, item_viewings, "imdb_id")
         .groupBy(*pair, "items")
         .agg(F.count_distinct("imdb_title_id").alias("titles"), F.sum("count").alias("viewings"))
     )
     audiences = (
-        skew_safe_join(seen, shared_items, "imdb_id")
+        skew_safe_join(watchlist, shared_items, "imdb_id")
         .groupBy(pair)
         .agg(F.count_distinct("viewer_id").alias("viewers"))
     )

@@ -70,18 +70,27 @@ def _viewer_months(watchlist: DataFrame, *also_by: str) -> DataFrame:
 
 
 def period_totals(watchlist: DataFrame) -> DataFrame:
-    """Viewings, exact viewers and minutes per month, year and in all, by type and for ``All``."""
+    """Viewings, exact viewers and minutes per month, year and in all, by type and for ``All``.
+
+    A viewer is counted in the first of their active months within a period, which is the one whose
+    predecessor lies outside it. That makes viewers add up like the other measures.
+    """
+    month = F.col("watch_month")
+    by_month = Window.partitionBy("viewer_id", "type").orderBy(month)
+    viewings, minutes, untimed = (F.sum(n).alias(n) for n in ("viewings", "minutes", "untimed"))
+    counted_before = F.col("previous").isNotNull() & F.array_contains(
+        periods_of(F.col("previous.watch_month")), F.col("period")
+    )
     return (
         _viewer_months(watchlist, "type")
-        .withColumn("period", F.explode(periods_of(F.col("watch_month"))))
         .withColumn("type", F.explode(F.array("type", F.lit("All"))))
+        .withColumn("previous", F.lag(F.struct(month)).over(by_month))
+        .groupBy("type", month, "previous")
+        .agg(F.count("*").alias("active"), viewings, minutes, untimed)
+        .withColumn("period", F.explode(periods_of(month)))
+        .withColumn("newcomers", F.when(~counted_before, F.col("active")))
         .groupBy("period", "type")
-        .agg(
-            F.sum("viewings").alias("viewings"),
-            F.count_distinct("viewer_id").alias("viewers"),
-            F.sum("minutes").alias("minutes"),
-            F.sum("untimed").alias("untimed"),
-        )
+        .agg(viewings, total("newcomers").alias("viewers"), minutes, untimed)
     )
 
 
