@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.maintenance.season_log import surviving_entries
-from reelbook.operators.catalog import Catalog, in_catalog
+from reelbook.operators.catalog import Catalog, in_catalog, narrowed_to
 from reelbook.operators.credits import build_crewlist, credited_on
 from reelbook.operators.logs import clean_films, clean_series
 from reelbook.operators.skew import skew_safe_join
@@ -33,7 +33,7 @@ def _season_keys(edited: DataFrame) -> DataFrame:
 def _edited_viewings(table: StoredTable, edited: DataFrame, catalog: Catalog) -> DataFrame:
     settings = Settings.from_record(table.properties)
     series = clean_series(surviving_entries(edited), settings.as_of)
-    return episode_viewings(series, catalog, settings)
+    return episode_viewings(series, narrowed_to(catalog, series), settings)
 
 
 def refresh_edited_viewings(watchlist: StoredTable, edited: DataFrame, catalog: Catalog) -> None:
@@ -91,9 +91,11 @@ def refresh_titles(
     Returns the viewings whose name, release year, runtime or genres moved.
     """
     settings = Settings.from_record(watchlist.properties)
+    # Once Spark knows how few the ids are, it filters the large tables without shuffling them.
+    changed = stage(changed)
     films = in_catalog(clean_films(film_log), changed)
     series = in_catalog(clean_series(series_log, settings.as_of), changed)
-    new = build_watchlist(films, series, catalog, settings)
+    new = build_watchlist(films, series, narrowed_to(catalog, changed), settings)
     old = in_catalog(watchlist.read(), changed)
     return _store_changes(watchlist, old, new, ["name", "release_year", "runtime", "genres"])
 

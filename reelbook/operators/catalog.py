@@ -1,6 +1,6 @@
 """Type and narrow the six catalogue dumps. No row is lost to a bad cell."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from reelbook.functions.cells import (
     whole_number,
 )
 from reelbook.functions.estimates import MINISERIES
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.skew import MAX_BROADCAST_ROWS, skew_safe_join
 
 # Catalogue vocabulary: the credit categories that count as acting, and the television title types.
 ACTING_CATEGORIES = ("actor", "actress")
@@ -90,6 +90,24 @@ def typed_names(name_basics: DataFrame) -> DataFrame:
     )
 
 
+def narrowed_to(
+    catalog: Catalog, entries: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> Catalog:
+    """The catalogue with only the titles that ``entries`` name, and the episodes of those.
+
+    A few entries then cost a scan of a large catalogue instead of a shuffle. Both are counted
+    first: if the catalogue is small, or the ids are too many to broadcast, it is left as it is.
+    """
+    ids = entries.select("imdb_title_id").distinct()
+    if catalog.titles.count() <= max_broadcast_rows or ids.count() > max_broadcast_rows:
+        return catalog
+    return replace(
+        catalog,
+        titles=catalog.titles.join(F.broadcast(ids), "imdb_title_id", "left_semi"),
+        episodes=catalog.episodes.join(F.broadcast(ids), "imdb_title_id", "left_semi"),
+    )
+
+
 def in_catalog(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """The rows whose ``imdb_title_id`` is one of ``titles``."""
     return skew_safe_join(rows, titles.select("imdb_title_id"), "imdb_title_id", "left_semi")

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook import schemas
-from reelbook.dataset import CREDIT_PARTS, Dataset
+from reelbook.dataset import CREDIT_PARTS, WATCHLIST_PARTS, Dataset
 from reelbook.functions.measures import total
+from reelbook.operators.catalog import narrowed_to
 from reelbook.operators.credits import build_crewlist, credited_on
+from reelbook.operators.logs import all_entries
+from reelbook.operators.viewings import build_watchlist
 from reelbook.quality.names import audit_names
 from reelbook.schemas import CAST, DIRECTOR, FILM, SERIES, WRITER
 from reelbook.settings import PER_EPISODE_MINISERIES, Settings
@@ -112,7 +115,9 @@ class HistoryRun:
         if step == "name_audit":
             return audit_names(data.entries(), data.part("titles"))
         if step == "watchlist":
-            return data.watchlist(self.settings)
+            logs = data.films(), data.series(self.settings.as_of)
+            catalog = narrowed_to(data.catalog(*WATCHLIST_PARTS), all_entries(*logs))
+            return build_watchlist(*logs, catalog, self.settings)
         watchlist = self._table("watchlist").read()
         catalog = credited_on(data.catalog(*CREDIT_PARTS), watchlist)
         return build_crewlist(watchlist, catalog)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelbook.maintenance.season_log import edit_order, is_deletion
 from reelbook.operators.skew import skew_safe_join
+from reelbook.sources.scratch import Staged
 from reelbook.sources.store import StoredTable
 from reelbook.streaming.runner import StreamOutput
 
@@ -74,10 +75,10 @@ def start_stalled_seasons(edits: DataFrame, output: StreamOutput) -> StreamingQu
         now = added.agg(F.greatest(F.max("last.edited_at"), old_clock).cast("string")).first()[0]
         due_days = ((clock - STALL_AFTER).cast("date") for clock in (old_clock, _instant(now)))
         run_out = ledger.where(F.col("last.is_open") & F.col("day").between(*due_days))
-        affected = added.unionByName(run_out).select("entry_id").distinct()
-        edit_days = _edit_days(skew_safe_join(ledger, affected, "entry_id", "left_semi"))
-        current = _stalls(edit_days, _instant(now))
-        stalls.replace_groups(affected, current, batch_id=batch_id, clock=now)
+        with Staged(added.unionByName(run_out).select("entry_id").distinct()) as affected:
+            edit_days = _edit_days(skew_safe_join(ledger, affected.rows, "entry_id", "left_semi"))
+            current = _stalls(edit_days, _instant(now))
+            stalls.replace_groups(affected.rows, current, batch_id=batch_id, clock=now)
 
     is_open = (~is_deletion() & F.col("end_date").isNull()).alias("is_open")
     rows = edits.select(

@@ -136,8 +136,10 @@ def start_logging_sessions(film_log: DataFrame, output: StreamOutput) -> Streami
             (F.min("session_start") - gap).alias("since"),
             (F.max("session_end") + gap).alias("until"),
         )
+        earliest = entries.select(F.min("logged_at") - gap).scalar()
+        recent = sessions.read().where(F.col("session_end") >= earliest)
         in_reach = "session_end >= since AND session_start <= until"
-        near = skew_safe_join(sessions.read(), reach, "viewer_id", "left_semi", also=in_reach)
+        near = skew_safe_join(recent, reach, "viewer_id", "left_semi", also=in_reach)
         with Staged(near) as reopened:
             merged = _join_sessions(reopened.rows.unionByName(pieces), gap)
             keys = reopened.rows.select("viewer_id", "session_start")

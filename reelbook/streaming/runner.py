@@ -27,7 +27,10 @@ def read_arrivals(
 
 def _has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a table already reflects a micro-batch, which Spark replays after a failure."""
-    return table.properties.get("batch_id", -1) >= batch_id
+    stored = table.properties.get("batch_id", -1)
+    if stored > batch_id:
+        raise RuntimeError(f"batch {batch_id} comes after stored batch {stored}: checkpoint lost?")
+    return stored == batch_id
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelbook.operators.catalog import Catalog
+from reelbook.operators.catalog import Catalog, narrowed_to
 from reelbook.operators.logs import all_entries, clean_films, clean_series
 from reelbook.operators.viewings import build_watchlist
 from reelbook.schemas import FILM, SERIES
@@ -31,7 +31,7 @@ def start_watchlist(
 
     def append(watchlist: StoredTable, entries: DataFrame, batch_id: int) -> None:
         films, series = (entries.where(F.col("type") == kind) for kind in (FILM, SERIES))
-        viewings = build_watchlist(films, series, catalog, settings)
+        viewings = build_watchlist(films, series, narrowed_to(catalog, entries), settings)
         watchlist.append(viewings, batch_id=batch_id, **settings.to_record())
 
     arrivals = all_entries(clean_films(film_log), clean_series(series_log, settings.as_of))

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbook.dataset import Dataset
+from reelbook.operators.catalog import narrowed_to
 from reelbook.operators.fuzzy import near_matches
+from reelbook.operators.logs import all_entries
 from reelbook.operators.ordering import number_rows, sequence_groups
 from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
+from reelbook.operators.viewings import build_watchlist
 from reelbook.settings import LOGS_CLOSED
 from tests.brute_force import edit_distance
 from tests.comparison import assert_rows
@@ -94,6 +97,17 @@ def test_catalog_parts_that_are_left_out_are_not_read(spark, small_dir):
     assert tables == {"film_log.parquet", "series_log.parquet", "title_episodes.parquet"}
 
 
+def test_a_narrowed_catalog_gives_the_same_viewings(spark, awkward_dir):
+    data = Dataset.from_parquet(spark, awkward_dir)
+    logs = [log.where("entry_id % 20 = 0") for log in (data.films(), data.series())]
+    whole = data.catalog()
+    narrowed = narrowed_to(whole, all_entries(*logs), max_broadcast_rows=100)
+    assert narrowed.titles.count() < 30 < whole.titles.count()
+    expected = build_watchlist(*logs, whole, LOGS_CLOSED).collect()
+    assert_rows(build_watchlist(*logs, narrowed, LOGS_CLOSED), expected)
+    assert narrowed_to(whole, all_entries(*logs), max_broadcast_rows=1) is whole
+
+
 def test_the_watchlist_shuffles_each_log_once_and_no_viewing(spark, small_dir, configure, capsys):
     configure(AS_IF_HUGE)
     Dataset.from_parquet(spark, small_dir).watchlist(LOGS_CLOSED).explain("formatted")

@@ -79,6 +79,15 @@ def test_watchlist(run_stream, data, awkward_dir):
     assert_matches_sql(result, awkward_dir, definition("watchlist"))
 
 
+def test_a_result_that_is_ahead_of_the_checkpoint_stops_the_job(spark, awkward, tmp_path):
+    output = StreamOutput(f"{tmp_path}/job")
+    output.table(spark).replace(spark.range(1), batch_id=5)
+    write_parquet(tmp_path / "inbox/1.parquet", FILM_LOG, awkward["film_log"])
+    entries = read_arrivals(spark, f"{tmp_path}/inbox", FILM_LOG)
+    with pytest.raises(StreamingQueryException, match="checkpoint lost"):
+        films.start_logging_sessions(entries, output).awaitTermination()
+
+
 def test_viewer_totals(run_stream, data, awkward_dir):
     sql = """
         SELECT viewer_id, year(watch_date), imdb_title_id, runtime, cinema_flag, my_rating
