@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 2 << 20
+SPANS = "array<struct<start: long, end: long>>"
 
 
 def by_size(
@@ -59,6 +60,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least value of every ``width`` in a row."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one (the SplitMix64 generator's constants)."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -115,3 +125,38 @@ def split_words(texts: pa.Array) -> Words:
     blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
     bounds = bounds_of(pc.list_value_length(pieces).to_numpy())
     return Words(encoded.dictionary, np.delete(codes, blanks), bounds - blanks.searchsorted(bounds))
+
+
+def word_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's start and end in code points of its text, and the line breaks just before it."""
+    data, bounds = bytes_of(pc.binary_join_element_wise(texts, "", " "))
+    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts, ends = np.flatnonzero(np.diff(blank, prepend=True)).reshape(-1, 2).T
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+
+    def code_points(offsets: np.ndarray) -> np.ndarray:
+        return offsets - continuations.searchsorted(offsets)
+
+    origins = np.repeat(code_points(bounds[:-1]), np.diff(starts.searchsorted(bounds)))
+    breaks = np.diff(np.flatnonzero(data == 0x0A).searchsorted(starts), prepend=0)
+    return code_points(starts) - origins, code_points(ends) - origins, breaks
+
+
+def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of marked places, which are also cut at the ``bounds``."""
+    cuts = np.append(run_starts(marked), True)
+    cuts[bounds] = True
+    edges = np.flatnonzero(cuts)
+    chosen = marked[edges[:-1]]
+    return edges[:-1][chosen], edges[1:][chosen]
+
+
+def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column of type ``SPANS``, whose row ``i`` has the spans from ``bounds[i]`` on."""
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
+
+
+def span_column(rows: Sequence[Sequence[tuple[int, int]]]) -> pa.Array:
+    """A column of type ``SPANS``, from each row's starts and ends."""
+    return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))

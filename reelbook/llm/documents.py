@@ -58,3 +58,9 @@ def staged(frame: DataFrame, **measures: Column) -> Staged:
         return Staged(frame, **measures)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def binary_labels(labels: DataFrame) -> DataFrame:
+    """One boolean ``label`` per ``doc_id``: nulls are left out, and a tied vote counts as 1."""
+    votes = labels.select(doc_id(), (F.col("label").cast("double") > 0).cast("int").alias("vote"))
+    return votes.dropna().groupBy("doc_id").agg((F.avg("vote") >= 0.5).alias("label"))

@@ -61,7 +61,11 @@ RULES = (
         against="n_finished_lines = 0",
         in_favour="n_finished_lines >= 0.6 * n_lines AND n_symbols + n_stutters < 0.1 * n_words",
     ),
-    Rule("plain_prose", in_favour="n_symbols + n_stutters + n_repeat_words < 0.2 * n_words"),
+    Rule(
+        "plain_prose",
+        against="n_symbols + n_stutters + n_repeat_words > 0.4 * n_words",
+        in_favour="n_symbols + n_stutters + n_repeat_words < 0.2 * n_words",
+    ),
     Rule(
         "varied_prose",
         in_favour="n_distinct_words >= pow(n_words, 0.85) "

@@ -1,21 +1,50 @@
 """Each corpus operator applied to a whole table, with digests in place of bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.llm import recipe
 from reelbook.llm.exact_dedup import mark_copies
+from reelbook.llm.line_dedup import remove_repeated_units
 from reelbook.llm.minhash import Similarity
 from reelbook.llm.mixing import cyclic_weights, plan_mix
 from reelbook.llm.near_dedup import mark_near_copies
 from reelbook.llm.packing import pack_documents
+from reelbook.llm.quality_classifier import score_quality
 from reelbook.llm.quality_rules import judge_quality
+from reelbook.llm.suffix_dedup import remove_repeated_windows
+from reelbook.llm.toxicity import score_toxicity
+
+PREDICTION_THRESHOLD = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _removal_counts() -> list[Column]:
+    total = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return [total.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
+
+
+def _cross_validated(
+    spark: SparkSession, data_dir: str, scorer: Callable, label: str, folds: int, held_fold: int
+) -> DataFrame:
+    """Score all documents with a model that has not seen the labels of one fold."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_fold
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scored = scorer(_table(spark, data_dir), labels.select("doc_id", F.col(label).alias("label")))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= PREDICTION_THRESHOLD).cast("int").alias("predicted"),
+        *scored.drop("doc_id", "score").columns,
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix of sources takes of each document."""
     docs = _table(spark, data_dir)
@@ -33,6 +62,29 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that came earlier, and where they stood."""
+    cleaned = remove_repeated_units(_table(spark, data_dir))
+    return cleaned.select("doc_id", "text", *_removal_counts(), "removed")
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier ones, and the rest's digest."""
+    cleaned = remove_repeated_windows(_table(spark, data_dir), window=50)
+    kept_sha256 = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", *_removal_counts(), kept_sha256)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, with a quarter of the labels held out."""
+    return _cross_validated(spark, data_dir, score_quality, "quality", folds=4, held_fold=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, with a third of the labels held out."""
+    return _cross_validated(spark, data_dir, score_toxicity, "toxic", folds=3, held_fold=1)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the weighed votes of the rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
