@@ -4,8 +4,6 @@ A written table cuts lineage, outlives lost executors and tells the optimiser it
 an estimate made above a join does not. Scratch folders last until the application ends.
 """
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelbook.sources.folders import TemporaryFolder
@@ -13,14 +11,12 @@ from reelbook.sources.store import StoredTable
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. A local session that names none uses its SQL warehouse instead."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.split("[")[0] != "local":
+    if not root and context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelbook-"))
-    return context.getCheckpointDir()
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -15,6 +16,18 @@ _SPARK_TYPES = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
+CROSS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+PYTHON_NODES = ("EvalPython", "InPandas", "InArrow")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage makes."""
+    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def connect(data_dir: str):

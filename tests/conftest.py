@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelbook.session import build_session
+from tests.comparison import CROSS_JOINS, PYTHON_NODES, plan_of
 from tests.tables import awkward_rows, write_tables
 
 # The tests run many plans on few rows, where compiling and reserving memory outweigh the work.
@@ -23,12 +25,32 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_CONFIG)
+def spark(tmp_path_factory):
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session("local[*]", TEST_CONFIG | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def slow_nodes() -> tuple[str, ...]:
+    return CROSS_JOINS + PYTHON_NODES
+
+
+@pytest.fixture(autouse=True)
+def written_plans(monkeypatch, slow_nodes) -> list[str]:
+    """The plan of every table that a test stores or stages, none of which may hold a slow node."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows) -> None:
+        plans.append(plan := plan_of(rows))
+        assert not [node for node in slow_nodes if node in plan], plan
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

@@ -6,7 +6,8 @@ from reelbook.cli import available_queries
 from reelbook.dataset import CATALOG_PARTS, Dataset
 from reelbook.definitions import definition
 from reelbook.operators.logs import number_seasons
-from tests.comparison import assert_matches_sql
+from reelbook.sources.scratch import stage
+from tests.comparison import assert_matches_sql, plan_of
 from tests.tables import write_tables
 
 QUERIES = available_queries()
@@ -37,7 +38,6 @@ WITHOUT_SQL = {
 }
 # The exact queries whose steps depend on a value measured from the data.
 MEASURING = ["apply_series_edits", "rating_history", "rewatch_history", "co_watched_films"]
-SLOW_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 @pytest.fixture(params=["awkward_dir", "small_dir"])
@@ -46,12 +46,10 @@ def data_dir(request) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_definition(spark, data_dir, name, capsys):
+def test_query_matches_its_definition(spark, data_dir, name, slow_nodes):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, definition(DEFINED_AS.get(name, name)))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in SLOW_PLAN_NODES if node in plan]
+    assert not [node for node in slow_nodes if node in plan_of(result)]
 
 
 @pytest.mark.parametrize("part", CATALOG_PARTS)
@@ -71,3 +69,8 @@ def test_clean_logs_match_their_definitions(spark, data_dir):
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL) + MEASURING)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path, {})).collect() == []
+
+
+def test_the_plan_check_sees_work_behind_a_staged_table(spark):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other")))
