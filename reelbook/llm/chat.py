@@ -39,7 +39,7 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("content"),
     )
-    messages = turns.select(F.col("conv_id").cast("long").alias("conv_id"), message.alias("message"))
+    messages = turns.select(F.col("conv_id").cast("long"), message.alias("message"))
     return (
         _in_parts(messages, part_turns)
         .groupBy("conv_id", "part", "total")

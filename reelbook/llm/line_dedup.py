@@ -62,7 +62,8 @@ def remove_repeated_units(
     are one document, and get the same result. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    texts = docs.select(identity(), text_or_empty(), F.lit(0 if rank is None else rank).alias("rank"))
+    rank = F.lit(0) if rank is None else rank
+    texts = docs.select(identity(), text_or_empty(), rank.alias("rank"))
     schema = f"{texts.drop('text').schema.toNullable().toDDL()}, start int, end int, digest long"
     with staged(texts.mapInArrow(partial(_hash_units, units=units), schema)) as occurrences:
         repeats = staged(_later_occurrences(occurrences.rows)).rows
@@ -110,7 +111,8 @@ def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.
         firsts, counts = firsts[long_enough], counts[long_enough]
 
         places = ranges(np.zeros_like(counts), counts).astype(np.uint64)
-        digests = np.add.reduceat(mix(hashes[ranges(firsts, counts)] + places), bounds_of(counts)[:-1])
+        placed_words = mix(hashes[ranges(firsts, counts)] + places)
+        digests = np.add.reduceat(placed_words, bounds_of(counts)[:-1])
         yield pa.record_batch(
             {
                 "identity": batch["identity"].take(owners[firsts]),

@@ -134,4 +134,5 @@ def _assign_sequences(
     for batch in batches:
         ranks = batch["rank"].to_numpy()
         first_rank, first_sequence, each = places[places[:, 0].searchsorted(ranks, "right") - 1].T
-        yield batch.append_column("sequence_id", pa.array(first_sequence + (ranks - first_rank) // each))
+        sequences = first_sequence + (ranks - first_rank) // each
+        yield batch.append_column("sequence_id", pa.array(sequences))

@@ -81,7 +81,8 @@ class QualityModel:
         cls, features: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()
     ) -> "QualityModel":
         """Fit to the ``document_features`` that have a ``label`` under their ``doc_id``."""
-        counts, means, scatters = _moments(skew_safe_join(features, binary_labels(labels), "doc_id"))
+        labelled = skew_safe_join(features, binary_labels(labels), "doc_id")
+        counts, means, scatters = _moments(labelled)
         if not counts.all():
             means, scatters = np.zeros_like(means), np.zeros_like(scatters)
         priors = (counts + 1) / (counts.sum() + 2)
@@ -89,10 +90,12 @@ class QualityModel:
         overall = pooled.diagonal() + priors.prod() * (means[1] - means[0]) ** 2
         blended = (1 - shrinkage.to_pooled) * scatters + shrinkage.to_pooled * pooled
         diagonal = np.diag(shrinkage.to_diagonal * overall + _LEAST_VARIANCE)
-        return cls(*map(Gaussian.of, means, (1 - shrinkage.to_diagonal) * blended + diagonal, priors))
+        covariances = (1 - shrinkage.to_diagonal) * blended + diagonal
+        return cls(*map(Gaussian.of, means, covariances, priors))
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return (1 + np.tanh((self.high.log_density(features) - self.low.log_density(features)) / 2)) / 2
+        log_odds = self.high.log_density(features) - self.low.log_density(features)
+        return np.exp(-np.logaddexp(0, -log_odds))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its ``score``, the probability of label 1."""
@@ -100,7 +103,8 @@ class QualityModel:
         def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 matrix = np.column_stack([batch[name].to_numpy() for name in FEATURES])
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": self.probabilities(matrix)})
+                score = self.probabilities(matrix)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
 
         return features.mapInArrow(scores, "doc_id long, score double")
 
@@ -141,10 +145,12 @@ def _moments(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    members = np.array([[chr(byte) in own for own in _BYTE_CLASSES.values()] for byte in range(256)])
+    classes = _BYTE_CLASSES.values()
+    members = np.array([[chr(byte) in own for own in classes] for byte in range(256)])
     for batch in by_size(batches):
         data, bounds = bytes_of(batch["text"])
-        tallies = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
+        texts = np.split(data, bounds[1:-1])
+        tallies = np.array([np.bincount(text, minlength=256) for text in texts])
         byte_shares = (tallies @ members).T / (np.diff(bounds) + _EXTRA_BYTES)
 
         words = split_words(batch["text"])

@@ -105,7 +105,8 @@ def judge_quality(
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules")
-    measured = docs.select(carried(docs, carry), F.inline(F.array(text_statistics(text_or_empty()))))
+    statistics = F.inline(F.array(text_statistics(text_or_empty())))
+    measured = docs.select(carried(docs, carry), statistics)
     voted = staged(measured).rows.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     model = fit_label_model(voted.groupBy("votes").count().collect(), len(rules))
 

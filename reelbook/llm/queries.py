@@ -92,7 +92,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("row.doc_id", *counts, "base_failed", "kept", "probability")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     vocabulary = recipe.vocabulary(tokenizer_dir)
     pieces = pack_documents(_table(spark, data_dir), vocabulary, recipe.SEQUENCE_TOKENS)

@@ -92,7 +92,9 @@ def remove_repeated_windows(
             "block long, bucket long, fragments binary, text binary, settled binary",
         )
         .groupBy("bucket")
-        .applyInArrow(lambda parcels: sort.judge(parcels), "block long, runs binary, settled binary")
+        .applyInArrow(
+            lambda parcels: sort.judge(parcels), "block long, runs binary, settled binary"
+        )
     )
     return (
         stored.rows.groupBy("block")
@@ -184,14 +186,15 @@ class _SuffixSort:
         order = np.argsort(routes[heads], kind="stable")
         heads, counts = heads[order], np.diff(heads, append=len(suffixes))[order]
         by_bucket, lengths = run_bounds(routes[heads]), counts + self.window - 1
-        filled = len(by_bucket) - 1
+        text, filled = data[ranges(suffixes[heads], lengths)], len(by_bucket) - 1
+        # What was settled here rides with the first parcel, and comes back with its answer.
         riders = [zstandard.compress(settled, 1), *[None] * filled][:filled]
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], filled),
                 "bucket": routes[heads[by_bucket[:-1]]],
                 "fragments": _wrap(_FRAGMENT, by_bucket, owners[heads], suffixes[heads], counts),
-                "text": strings_of(data[ranges(suffixes[heads], lengths)], bounds_of(lengths)[by_bucket]),
+                "text": strings_of(text, bounds_of(lengths)[by_bucket]),
                 "settled": pa.array(riders, pa.binary()),
             }
         )

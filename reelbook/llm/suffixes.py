@@ -63,7 +63,8 @@ def anchor_runs(
     anchors = np.zeros(len(data) + 1, np.uint64)
     for start in range(0, len(data) - window + 1, _CHUNK):
         chunk = data[start : start + _CHUNK + window - 1]
-        least = sliding_min(window_hashes(chunk, slice(len(chunk) - gram + 1), gram), window - gram + 1)
+        hashes = window_hashes(chunk, slice(len(chunk) - gram + 1), gram)
+        least = sliding_min(hashes, window - gram + 1)
         anchors[start : start + len(least)] = least
 
     stops = np.maximum(bounds[1:] - window + 1, bounds[:-1])

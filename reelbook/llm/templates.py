@@ -159,7 +159,8 @@ class _Parser:
             case ast.BoolOp(sign, [first, *rest]):
                 head = self._allowed(first)
                 tail = self._allowed(ast.BoolOp(sign, rest) if rest[1:] else rest[0])
-                return Choice(head, head, tail) if type(sign) is ast.Or else Choice(head, tail, head)
+                branches = (head, tail) if isinstance(sign, ast.Or) else (tail, head)
+                return Choice(head, *branches)
             case ast.IfExp(test, then, otherwise):
                 return Choice(*map(self._allowed, (test, then, otherwise)))
         raise TemplateError(f"{ast.unparse(node)!r} is not allowed here")
@@ -258,8 +259,8 @@ class Template:
         if skipped == 0:
             self._before({}, out)
         for index, message in enumerate(messages, skipped + 1):
-            loop = {"index": index, "index0": index - 1, "first": index == 1, "last": index == total}
-            self._turn({**message, **loop}, out)
+            ends = {"first": index == 1, "last": index == total}
+            self._turn({**message, "index": index, "index0": index - 1, **ends}, out)
         if skipped + len(messages) == total:
             self._after({}, out)
         return "".join(out.pieces), out.loss_spans

@@ -1,4 +1,4 @@
-"""Turning texts into token ids inside tasks, with a tokenizer file of the ``tokenizers`` library."""
+"""Turning texts into token ids inside tasks, with the ``tokenizers`` library."""
 
 import json
 from dataclasses import dataclass
@@ -45,8 +45,9 @@ class Vocabulary:
         parts = json.loads(self.definition)
         normalizer, splitter = parts["normalizer"] or {"normalizers": []}, parts["pre_tokenizer"]
         added = [token["content"] for token in parts["added_tokens"]]
+        steps = normalizer.get("normalizers", [normalizer])
         wordwise = (
-            all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+            all(step in _WORDWISE_NORMALIZERS for step in steps)
             and splitter is not None
             and splitter.get("pretokenizers", [splitter])[:1] == [_WORDWISE_SPLIT]
             and all(token.split() == [token] for token in added)
@@ -95,7 +96,8 @@ class Encoder:
             calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
             ids, lengths = zip(*map(self._encode_words, calls))
             ends = len(self._ids) + np.cumsum(np.concatenate(lengths))
-            self._ids, self._bounds = np.concatenate([self._ids, *ids]), np.append(self._bounds, ends)
+            self._ids = np.concatenate([self._ids, *ids])
+            self._bounds = np.append(self._bounds, ends)
         return entries
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

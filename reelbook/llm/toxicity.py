@@ -36,8 +36,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Learn from document ``labels`` (``doc_id``, ``label``), and score every row of ``docs``.
 
-    Returns ``doc_id``, a ``score`` from 0 to 1, and the offending ``spans`` in code points. Only the
-    training is bounded. The score depends on the whole text and nothing else, so repeated rows
+    Returns ``doc_id``, a ``score`` from 0 to 1, and the offending ``spans`` in code points. Only
+    the training is bounded. The score depends on the whole text and nothing else, so repeated rows
     agree, and a null or empty text scores like any other without a toxic word. Null labels and ids
     teach nothing; if no toxic word is learnt, all scores are equal. No documents give no rows.
     """
@@ -54,8 +54,8 @@ def train_tagger(stretches: DataFrame, bounds: TrainingBounds = TrainingBounds()
     with staged(stretches) as stored:
         tagged = stored.rows.where(has_tag).orderBy(draw).take(bounds.tagged_stretches)
         rows = tagged + stored.rows.where(~has_tag).orderBy(draw).take(bounds.plain_stretches)
-    encoded = pa.array([word for row in rows for word in row.words], pa.string()).dictionary_encode()
-    lengths = [len(row.words) for row in rows]
+    all_words = pa.array([word for row in rows for word in row.words], pa.string())
+    encoded, lengths = all_words.dictionary_encode(), [len(row.words) for row in rows]
     words = Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(lengths))
     return fit_tagger(words, np.array([tag for row in rows for tag in row.tags], bool))
 
@@ -63,11 +63,10 @@ def train_tagger(stretches: DataFrame, bounds: TrainingBounds = TrainingBounds()
 def tag_documents(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``toxic_words`` and offending ``spans``.
 
-    ``toxic_words`` sums the squared marginals, so that a long text's faint suspicions do not add up.
+    ``toxic_words`` sums the squared marginals, so a long text's faint suspicions do not add up.
     """
-    return docs.select(doc_id(), text_or_empty()).mapInArrow(
-        partial(_tag, tagger=tagger), f"doc_id long, n_words long, toxic_words double, spans {SPANS}"
-    )
+    schema = f"doc_id long, n_words long, toxic_words double, spans {SPANS}"
+    return docs.select(doc_id(), text_or_empty()).mapInArrow(partial(_tag, tagger=tagger), schema)
 
 
 def _fit_score(sample: DataFrame) -> Column:
@@ -82,7 +81,8 @@ def _fit_score(sample: DataFrame) -> Column:
         return value, (np.exp(log_odds - log_sums) - labels) @ inputs + _SCORE_PENALTY * weights
 
     weights = minimise(loss, np.zeros(len(_SCORE_INPUTS))).tolist()
-    return 1 / (1 + F.exp(-sum(F.expr(term) * weight for term, weight in zip(_SCORE_INPUTS, weights))))
+    log_odds = sum(F.expr(term) * weight for term, weight in zip(_SCORE_INPUTS, weights))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _tag(batches: Iterable[pa.RecordBatch], tagger: SpanTagger) -> Iterator[pa.RecordBatch]:
@@ -91,11 +91,12 @@ def _tag(batches: Iterable[pa.RecordBatch], tagger: SpanTagger) -> Iterator[pa.R
         marginals = tagger.marginals(words)
         firsts, stops = marked_runs(marginals >= _OFFENDING, words.bounds)
         starts, ends, _ = word_offsets(batch["text"])
+        spans = span_lists(starts[firsts], ends[stops - 1], firsts.searchsorted(words.bounds))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": np.diff(words.bounds),
                 "toxic_words": words.totals(marginals**2),
-                "spans": span_lists(starts[firsts], ends[stops - 1], firsts.searchsorted(words.bounds)),
+                "spans": spans,
             }
         )

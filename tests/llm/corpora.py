@@ -16,7 +16,9 @@ def words_of(text: str | None) -> list[str]:
 
 
 def some_words(draw: random.Random, count: int) -> list[str]:
-    return ["".join(draw.choices("abcdefghilmnoprstué", k=draw.randint(2, 8))) for _ in range(count)]
+    return [
+        "".join(draw.choices("abcdefghilmnoprstué", k=draw.randint(2, 8))) for _ in range(count)
+    ]
 
 
 def prose(draw: random.Random, count: int) -> str:

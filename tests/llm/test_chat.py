@@ -78,14 +78,20 @@ def test_odd_and_long_conversations_survive_the_round_trip(spark, part_turns):
     draw = random.Random(8)
     roles, texts = ["system", "user", "assistant", "tool", None], [*ODD_TEXTS, *SCRAPS]
     ids = draw.choices([None, *range(30)], k=120) + [99] * 70
-    rows = [(at, draw.choice([None, *range(9)]), draw.choice(roles), draw.choice(texts)) for at in ids]
+    rows = [
+        (at, draw.choice([None, *range(9)]), draw.choice(roles), draw.choice(texts)) for at in ids
+    ]
     rows += [rows[0], *[rows[-1]] * 20, (3, 4, "assistant", "long </s> " * 50_000)]
 
     formatted = format_conversations(table(spark, rows, SCHEMA), part_turns=part_turns)
 
     expected = []
     for conv_id in set(ids):
-        own = [(row[1] is None, row[1], row[2] or "", row[3] or "") for row in rows if row[0] == conv_id]
+        own = [
+            (turn is None, turn, role or "", text or "")
+            for owner, turn, role, text in rows
+            if owner == conv_id
+        ]
         turns = [{"role": role, "content": text} for *_, role, text in sorted(own)]
         said = "".join(f"{turn['role']}\n{turn['content']}\n" for turn in turns)
         trained = "".join(turn["content"] for turn in turns if turn["role"] == "assistant")

@@ -40,7 +40,9 @@ def test_one_row_of_every_text_stays_even_in_a_hot_group(spark):
         group = [other for other, same in rows if (same or "") == (text or "")]
         keep_id = max(set(group) - {None}, default=None)
         digest = sha256((text or "").encode()).digest()
-        expected.append((doc_id, keep_id, len(group), doc_id == keep_id and digest not in seen, digest))
+        expected.append(
+            (doc_id, keep_id, len(group), doc_id == keep_id and digest not in seen, digest)
+        )
         seen |= {digest} if doc_id == keep_id else set()
     assert_rows(marked.drop("identity"), expected)
 

@@ -16,7 +16,9 @@ def without(text: str, spans: list) -> str:
 def test_lines_go_as_in_a_sequential_pass(spark):
     draw = random.Random(5)
     pool = [" ".join(some_words(draw, draw.randint(1, 12))) for _ in range(40)]
-    pool += [pool[0].upper(), f"  {pool[1]}\r", pool[2].replace(" ", "\t "), "", "ﬁ" * 30, "fi" * 30]
+    pool += [
+        pool[0].upper(), f"  {pool[1]}\r", pool[2].replace(" ", "\t "), "", "ﬁ" * 30, "fi" * 30
+    ]
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 8))) for _ in range(80)]
     texts += [*ODD_TEXTS, "\n".join(draw.choices(pool, k=5000))]
 
@@ -50,7 +52,7 @@ def test_a_passage_inside_lines_is_cut_from_all_but_its_first_document(spark):
 
 
 def test_paragraphs_follow_the_rank_with_nulls_last_and_repeated_rows_alike(spark):
-    first, second = "a first line that is long enough to count", "and a second line, also long enough"
+    first, second = "a first line that is long enough to count", "and a second, also long enough"
     shared = f"{first}\n{second}"
     rows = [(1, f"{shared}\n\nown", None), (None, shared, 1), (3, f"own\n\n{first} {second}", 2)]
     rows += [(4, shared, 1), (4, shared, 1), (5, f"{first}\nbut another ending", 9)]

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -39,7 +38,9 @@ def test_only_a_tokenizer_that_drops_white_space_is_applied_word_by_word():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 30) | st.integers(1, 10**11), max_size=12))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 30) | st.integers(1, 10**11), max_size=12)
+)
 def test_patterns_fit_and_give_every_item_one_place(demand):
     bins, placed = cut_stock(demand, 40), Counter()
     for pattern, count in bins.items():
@@ -56,17 +57,21 @@ def test_column_generation_finds_the_optimum_that_first_fit_misses():
 def test_every_token_lies_in_one_place_with_little_padding(spark):
     draw = random.Random(16)
     texts = [prose(draw, draw.randint(1, 70)) for _ in range(300)] + [prose(draw, 9)] * 150
-    rows = [*enumerate([*texts, *ODD_TEXTS, "a " * 255, prose(draw, 9000)]), (None, "no id"), (0, texts[0])]
+    texts += [*ODD_TEXTS, "a " * 255, prose(draw, 9000)]
+    rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
 
     packed = pack_documents(table(spark, rows), VOCABULARY, capacity=256, length_classes=100)
 
     pieces, expected, sequences = packed.collect(), Counter(), defaultdict(bytes)
     for doc_id, text in rows:
         ids = np.array([*ids_of(text), recipe.END_ID], "<u4")
-        expected.update((doc_id, at, ids[at : at + 256].tobytes(), len(ids)) for at in range(0, len(ids), 256))
+        expected.update(
+            (doc_id, at, ids[at : at + 256].tobytes(), len(ids)) for at in range(0, len(ids), 256)
+        )
     assert Counter((row.doc_id, row.start, row.ids, row.doc_tokens) for row in pieces) == expected
     for piece in sorted(pieces, key=lambda row: row.offset):
-        assert (4 * piece.offset, 4 * piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids))
+        assert 4 * piece.offset == len(sequences[piece.sequence_id])
+        assert 4 * piece.length == len(piece.ids)
         sequences[piece.sequence_id] += piece.ids
     assert sorted(sequences) == list(range(len(sequences)))
     assert sum(piece.length for piece in pieces) > 0.97 * 256 * len(sequences)

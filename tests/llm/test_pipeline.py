@@ -22,7 +22,9 @@ def test_every_stages_decisions_reach_the_packed_sequences(run_on):
     draw = random.Random(17)
     clean = [prose(draw, 150) for _ in range(40)]
     rows = [(at, text, None) for at, text in enumerate(clean)]
-    rows += [rows[5], (100, clean[0], None), (None, clean[0], None), (101, f"{clean[1]} More.", None)]
+    rows += [
+        rows[5], (100, clean[0], None), (None, clean[0], None), (101, f"{clean[1]} More.", None)
+    ]
     # Made-up junk, which the quality rules must reject.
     rows += [(200 + at, text, "junk") for at, text in enumerate([*ODD_TEXTS, "$$$ | " * 40])]
 

@@ -15,7 +15,7 @@ from reelbook.llm.quality_classifier import (
 )
 from reelbook.llm.quality_rules import drop_low_quality, fit_label_model, judge_quality
 from reelbook.llm.queries import quality_scores
-from tests.comparison import assert_rows
+from tests.comparison import PYTHON_NODES, assert_rows, plan_of
 from tests.llm.corpora import ODD_TEXTS, prose, table, words_of
 
 
@@ -30,10 +30,13 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicate_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicate_lines, len(repeated), failed
 
 
 def test_statistics_equal_brute_force(spark):
@@ -51,7 +54,7 @@ def test_statistics_equal_brute_force(spark):
     assert judged.where("base_failed AND kept").count() == 0
 
 
-def test_junk_goes_but_one_objection_does_not_remove_prose(spark):
+def test_junk_goes_but_one_objection_does_not_remove_prose(spark, written_plans):
     draw = random.Random(10)
     good = [prose(draw, draw.randint(15, 300)) for _ in range(100)]
     good.append(prose(draw, 80).replace(".", ""))
@@ -61,6 +64,9 @@ def test_junk_goes_but_one_objection_does_not_remove_prose(spark):
 
     assert remaining.columns == docs.columns
     assert sorted(row.text for row in remaining.collect()) == sorted(good)
+    assert not [
+        node for node in PYTHON_NODES if node in "".join(written_plans) + plan_of(remaining)
+    ]
 
 
 def test_the_label_model_recovers_accuracies_without_labels():
@@ -75,7 +81,9 @@ def test_the_label_model_recovers_accuracies_without_labels():
 
 def test_the_discriminant_equals_the_textbook_formula(spark):
     draw = np.random.default_rng(12)
-    classes = [draw.normal(size=(size, len(FEATURES))) * spread for size, spread in ((60, 1.3), (140, 1))]
+    classes = [
+        draw.normal(size=(size, len(FEATURES))) * spread for size, spread in ((60, 1.3), (140, 1))
+    ]
     points = np.vstack(classes)
     rows = [(at, *point) for at, point in enumerate(points.tolist())]
     features = spark.createDataFrame(rows, ["doc_id", *FEATURES])
@@ -98,7 +106,9 @@ def test_odd_texts_and_labels_get_scores(spark, labelled):
     rows = [*enumerate(texts + ODD_TEXTS + [prose(draw, 40_000)]), (None, texts[0]), (0, texts[0])]
     labels = [(at, int(at < 40)) for at in range(labelled)] * 2 + [(None, 1), (61, None), (999, 0)]
 
-    scored = score_quality(table(spark, rows), spark.createDataFrame(labels, "doc_id long, label int"))
+    scored = score_quality(
+        table(spark, rows), spark.createDataFrame(labels, "doc_id long, label int")
+    )
 
     scores = scored.collect()
     by_id = dict(scores)

@@ -50,7 +50,9 @@ def test_removed_bytes_equal_brute_force(spark, window, block_bytes):
     texts = [f"{prose(draw, draw.randint(0, 30))}{passage}{prose(draw, 9)}" for _ in range(60)]
     texts += [" ".join(edited(draw, base, draw.randint(0, 9))) for _ in range(25)]
     texts += [digits[:49], digits[:49], digits[50:100], digits[50:100], digits[:25], digits[25:50]]
-    texts += ["=" * 30_000, "x" + "=" * 9000, "ab" * 700, f"{digits[100:]} {digits[100:]}", *ODD_TEXTS]
+    texts += [
+        "=" * 30_000, "x" + "=" * 9000, "ab" * 700, f"{digits[100:]} {digits[100:]}", *ODD_TEXTS
+    ]
     texts += [prose(draw, 15_000) + passage, "é" + digits[110:], "ũ" + digits[110:]]
     rows = list(zip(draw.sample(range(-50, 500), len(texts)), texts))
     rows += [(None, texts[0]), (None, "z" * 70), (900, "y" * 70), (900, "y" * 70), (900, "y" * 80)]
@@ -59,7 +61,9 @@ def test_removed_bytes_equal_brute_force(spark, window, block_bytes):
     assert deduplicated(spark, rows, window, block_bytes) == brute_force(rows, window)
 
 
-@pytest.mark.parametrize("texts", [[], ODD_TEXTS + ["a text with no repeat, that is longer than a window"]])
+@pytest.mark.parametrize(
+    "texts", [[], ODD_TEXTS + ["a text with no repeat, that is longer than a window"]]
+)
 def test_nothing_is_removed_where_nothing_repeats(spark, texts):
     rows = list(enumerate(texts))
     assert deduplicated(spark, rows, 50, 1 << 20) == brute_force(rows, 50)

@@ -57,9 +57,13 @@ def test_document_labels_teach_spans_that_carry_over_to_new_inflections(spark):
     toxic = [text(*draw.sample(insults, 2)) for _ in range(30)]
     toxic += [" ".join([*edited(draw, family, 1), "quaxx"]) for _ in range(15)]
     known = toxic + [text() for _ in range(200)]
-    unseen = [f"🙂 Zorkwitless {text()} zorkwitty.", " ".join(family), prose(draw, 40_000), *ODD_TEXTS]
+    unseen = [
+        f"🙂 Zorkwitless {text()} zorkwitty.", " ".join(family), prose(draw, 40_000), *ODD_TEXTS
+    ]
     rows = [*enumerate(known + unseen), (None, "no id"), (0, known[0])]
-    labels = [(at, int(at < len(toxic))) for at in range(len(known))] + [(None, 1), (1, None), (2, 1)]
+    labels = [(at, int(at < len(toxic))) for at in range(len(known))] + [
+        (None, 1), (1, None), (2, 1)
+    ]
 
     scored = score_toxicity(table(spark, rows), spark.createDataFrame(labels, LABELS)).collect()
 
