@@ -93,7 +93,7 @@ def typed_names(name_basics: DataFrame) -> DataFrame:
 def narrowed_to(
     catalog: Catalog, entries: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> Catalog:
-    """The catalogue with only the titles that ``entries`` name, and the episodes of those.
+    """The catalogue with only the titles that ``entries`` name, their episodes and their ratings.
 
     A few entries then cost a scan of a large catalogue instead of a shuffle. Both are counted
     first: if the catalogue is small, or the ids are too many to broadcast, it is left as it is.
@@ -101,11 +101,14 @@ def narrowed_to(
     ids = entries.select("imdb_title_id").distinct()
     if catalog.titles.count() <= max_broadcast_rows or ids.count() > max_broadcast_rows:
         return catalog
-    return replace(
-        catalog,
-        titles=catalog.titles.join(F.broadcast(ids), "imdb_title_id", "left_semi"),
-        episodes=catalog.episodes.join(F.broadcast(ids), "imdb_title_id", "left_semi"),
+    titles, episodes = (
+        table.join(F.broadcast(ids), "imdb_title_id", "left_semi")
+        for table in (catalog.titles, catalog.episodes)
     )
+    ratings, rated = catalog.ratings, ids.toDF("imdb_id").union(episodes.select("imdb_episode_id"))
+    if rated.count() <= max_broadcast_rows:
+        ratings = ratings.join(F.broadcast(rated), "imdb_id", "left_semi")
+    return replace(catalog, titles=titles, episodes=episodes, ratings=ratings)
 
 
 def in_catalog(rows: DataFrame, titles: DataFrame) -> DataFrame:

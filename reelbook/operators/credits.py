@@ -1,5 +1,6 @@
 """Directors, writers and cast: per catalogue item, per viewing and per film or series."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,13 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.cells import list_pieces
 from reelbook.operators.catalog import Catalog
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.skew import fan_out_join, skew_safe_join
 from reelbook.schemas import CAST, CREWLIST_COLUMNS, DIRECTOR, WRITER
+from reelbook.sources.scratch import Staged
+
+ROLES = (DIRECTOR, WRITER, CAST)
+# Named credits take some 100 MB as a hash table at this many.
+MAX_BROADCAST_CREDITS = 500_000
 
 
 def item_credits(catalog: Catalog) -> DataFrame:
@@ -40,8 +46,8 @@ def with_names(rows: DataFrame, names: DataFrame) -> DataFrame:
 def credited_on(catalog: Catalog, watchlist: DataFrame) -> Catalog:
     """The catalogue with only the credits of watched items.
 
-    This costs a pass over one column of the Watchlist, which should therefore be stored, and
-    saves splitting and naming the credits of everything that nobody watched.
+    This costs a pass over the ``imdb_id`` of a stored Watchlist, or of ``watched_items``, and saves
+    splitting and naming the credits of everything that nobody watched.
     """
     items = watchlist.select("imdb_id").distinct()
     return replace(
@@ -51,15 +57,31 @@ def credited_on(catalog: Catalog, watchlist: DataFrame) -> Catalog:
     )
 
 
-def build_crewlist(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
+def with_credits(
+    watchlist: DataFrame, credits: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_CREDITS
+) -> DataFrame:
+    """Pair viewings with the credits of their ``imdb_id``.
+
+    The credits are counted. Few are broadcast, which leaves the viewings where they are; otherwise
+    the join is shuffled, with blockbusters salted.
+    """
+    counted = Staged(credits, rows=F.count("*"))
+    if counted.measures["rows"] <= max_broadcast_rows:
+        return watchlist.join(F.broadcast(counted.rows), "imdb_id")
+    return fan_out_join(watchlist, counted.rows, ["imdb_id"], "entry_id")
+
+
+def build_crewlist(
+    watchlist: DataFrame, catalog: Catalog, roles: Sequence[str] = ROLES
+) -> DataFrame:
     """One row per viewing and credit of the watched item; repeats of either stay.
 
     Episodes have their own credits and do not inherit the series'. The three roles are stacked and
-    named on the catalogue's side, so the viewings go through a single join.
+    named on the catalogue's side, so the viewings go through a single join. Narrow the catalogue
+    with ``credited_on`` first.
     """
-    credits = with_names(item_credits(catalog), catalog.names)
-    # A stored Watchlist compresses so well that Spark would broadcast one of a million rows.
-    return skew_safe_join(watchlist.hint("merge"), credits, "imdb_id").select(*CREWLIST_COLUMNS)
+    credits = item_credits(catalog).where(F.col("crew_type").isin(*roles))
+    return with_credits(watchlist, with_names(credits, catalog.names)).select(*CREWLIST_COLUMNS)
 
 
 def credits_by_work(catalog: Catalog) -> DataFrame:

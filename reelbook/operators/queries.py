@@ -1,10 +1,10 @@
 """The steps toward the two outputs, each as a query over a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelbook.dataset import Dataset
 from reelbook.operators import credits, viewings
+from reelbook.operators.catalog import narrowed_to
 from reelbook.schemas import CAST, DIRECTOR, WRITER
 from reelbook.settings import LOGS_CLOSED, Settings
 
@@ -12,7 +12,8 @@ from reelbook.settings import LOGS_CLOSED, Settings
 def enrich_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film viewing with the catalogue's name, year, runtime, genres and public rating."""
     data = Dataset.from_parquet(spark, data_dir)
-    return viewings.enrich_films(data.films(), data.catalog("titles", "ratings"))
+    catalog = narrowed_to(data.catalog("titles", "ratings"), data.films())
+    return viewings.enrich_films(data.films(), catalog)
 
 
 def series_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +43,22 @@ def work_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.work_credits(data.catalog("episodes", "crew", "cast", "names"))
 
 
-def _role_credits(spark: SparkSession, data_dir: str, crew_type: str, part: str) -> DataFrame:
-    crewlist = Dataset.from_parquet(spark, data_dir).crewlist(LOGS_CLOSED, part, "names")
-    return crewlist.where(F.col("crew_type") == crew_type)
-
-
-def director_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def director_credits(
+    spark: SparkSession, data_dir: str, settings: Settings = LOGS_CLOSED
+) -> DataFrame:
     """One row per viewing and director."""
-    return _role_credits(spark, data_dir, DIRECTOR, "crew")
+    return Dataset.from_parquet(spark, data_dir).crewlist(settings, [DIRECTOR])
 
 
-def writer_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def writer_credits(
+    spark: SparkSession, data_dir: str, settings: Settings = LOGS_CLOSED
+) -> DataFrame:
     """One row per viewing and writer."""
-    return _role_credits(spark, data_dir, WRITER, "crew")
+    return Dataset.from_parquet(spark, data_dir).crewlist(settings, [WRITER])
 
 
-def cast_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_credits(
+    spark: SparkSession, data_dir: str, settings: Settings = LOGS_CLOSED
+) -> DataFrame:
     """One row per viewing and acting credit."""
-    return _role_credits(spark, data_dir, CAST, "cast")
+    return Dataset.from_parquet(spark, data_dir).crewlist(settings, [CAST])

@@ -1,5 +1,6 @@
 """Joins, top lists and partitioning that stay parallel when one key holds many of the rows."""
 
+import json
 from collections.abc import Sequence
 from math import ceil
 
@@ -13,6 +14,7 @@ _SALTS = 16
 # Fewer rows are not worth a task; with more, its hash tables outgrow the processor's cache.
 _ROWS_PER_TASK = (20_000, 1_000_000)
 _MAX_TASKS = 100_000
+_COPIES_PER_ARRAY = 10_000
 
 
 def skew_safe_join(
@@ -49,6 +51,53 @@ def skew_safe_join(
     return joined.drop("_hash", "_right_hash", *(f"_right_{key}" for key in keys))
 
 
+def fan_out_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    row_id: str,
+    null_safe: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join that multiplies rows, with its hot keys counted first and salted.
+
+    Adaptive execution judges a partition by the bytes that go in, and overlooks a key whose few
+    bytes fan out. Here a key with more than half a task's share of the work is dealt, by the left
+    rows' ``row_id``, over as many salts as bring it under that, and its right rows are repeated for
+    each. The work is a key's left rows, unless ``sizes`` gives the keys with their ``work``.
+    """
+    shares = 2 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*on)
+    sizes = left.withColumn("work", F.lit(1)) if sizes is None else sizes
+    totals = sizes.rollup(key_hash.alias("key")).agg(F.sum("work").alias("work"))
+    # The grand total comes first, and fewer than ``shares`` keys can each exceed one share of it.
+    largest = totals.orderBy(F.desc("work"), "key").take(shares)
+    needed = {row.key: ceil(shares * row.work / (largest[0].work or 1)) for row in largest[1:]}
+    hot = {key: salts for key, salts in needed.items() if salts > 1}
+    # The left side is shuffled even if small, or its expansion would be left to a few tasks.
+    if not hot:
+        return skew_safe_join(left.hint("merge"), right, on, null_safe=null_safe)
+
+    by_key = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
+    salts = F.coalesce(by_key[key_hash.cast("string")], F.lit(1))
+    left = left.withColumn("_salt", F.pmod(F.hash(row_id), salts)).hint("merge")
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_safe_join(left, right, [*on, "_salt"], null_safe=null_safe).drop("_salt")
+
+
+def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row a positive ``count`` of times, numbered from 1, without a huge array."""
+    firsts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_ARRAY))
+    numbers = F.sequence(name, F.least(F.col(name) + _COPIES_PER_ARRAY - 1, count))
+    return rows.withColumn(name, F.explode(firsts)).withColumn(name, F.explode(numbers))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has far fewer splits than the cluster has cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream_lookup(
     stream: DataFrame,
     table: DataFrame,

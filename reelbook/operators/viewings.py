@@ -15,7 +15,7 @@ from reelbook.functions.estimates import (
 )
 from reelbook.functions.measures import strict_max
 from reelbook.operators.catalog import Catalog
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.skew import fan_out_join, skew_safe_join
 from reelbook.schemas import WATCHLIST_COLUMNS
 from reelbook.settings import Settings
 
@@ -84,12 +84,20 @@ def season_progress(series: DataFrame, episodes: DataFrame) -> DataFrame:
 
 
 def with_progress(entries: DataFrame, progress: DataFrame) -> DataFrame:
-    """Join entries to the rows prepared for their progress, dropping those that have none.
+    """Join entries to the one row prepared for their progress, dropping those that have none."""
+    return skew_safe_join(entries, progress, PROGRESS, null_safe=PROGRESS)
 
-    The join is always shuffled. Spark would otherwise broadcast a small log, and leave its
-    expansion to the few tasks that hold the prepared rows.
-    """
-    return skew_safe_join(entries.hint("merge"), progress, PROGRESS, null_safe=PROGRESS)
+
+def _expanded(series: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Each entry with all the episode rows prepared for its progress; a hot season is salted."""
+    return fan_out_join(series, prepared, PROGRESS, "entry_id", null_safe=PROGRESS)
+
+
+def watched_items(films: DataFrame, series: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Every ``imdb_id`` of the Watchlist, at least once, without expanding any entry."""
+    seen = pair_with_episodes(series.select(*PROGRESS).distinct(), episodes)
+    items = seen.select(F.coalesce("imdb_episode_id", "imdb_title_id").alias("imdb_id"))
+    return items.union(films.select("imdb_title_id"))
 
 
 def season_estimates(series: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
@@ -119,7 +127,7 @@ def season_estimates(series: DataFrame, catalog: Catalog, settings: Settings) ->
 def watched_episodes(series: DataFrame, episodes: DataFrame) -> DataFrame:
     """One row per season entry and episode seen, with the highest episode number reached."""
     prepared = pair_with_episodes(season_progress(series, episodes), episodes)
-    return with_progress(series, prepared).select(
+    return _expanded(series, prepared).select(
         "entry_id",
         "viewer_id",
         "imdb_title_id",
@@ -141,7 +149,7 @@ def expand_series(series: DataFrame, catalog: Catalog, settings: Settings) -> Da
         F.col("episode_number"),
         F.col("season_length"),
     )
-    return with_progress(series, prepared).select(
+    return _expanded(series, prepared).select(
         "type",
         watch_date.alias("watch_date"),
         F.col("imdb_name").alias("name"),

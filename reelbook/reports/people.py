@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from reelbook.functions.cells import filled_pieces
 from reelbook.functions.measures import pooled_rating, rating_subtotals, total
 from reelbook.operators.catalog import Catalog
-from reelbook.operators.credits import credited_on, person_credits, with_names
+from reelbook.operators.credits import credited_on, person_credits, with_credits, with_names
 from reelbook.operators.ordering import number_rows
-from reelbook.operators.skew import skew_safe_join, top_rows
+from reelbook.operators.skew import fan_out_join, skew_safe_join, top_rows
 from reelbook.schemas import CAST, DIRECTOR
-from reelbook.sources.scratch import stage
+from reelbook.sources.scratch import Staged, stage
+
+_PAIR = ("director_id", "cast_id")
 
 
 def most_watched_people(watchlist: DataFrame, catalog: Catalog, places: int = 10) -> DataFrame:
     """Each viewer's top directors, writers and cast members by minutes, then by viewings."""
     person = ["viewer_id", "crew_type", "crew_id"]
     totals = (
-        skew_safe_join(watchlist, person_credits(catalog).distinct(), "imdb_id")
+        with_credits(watchlist, person_credits(catalog).distinct())
         .groupBy(*person, "imdb_title_id")
         .agg(F.count("*").alias("viewings"), total("runtime").alias("minutes"), *rating_subtotals())
         .groupBy(person)
@@ -55,32 +57,45 @@ def _recurring(credits: DataFrame, crew_type: str, name: str) -> DataFrame:
     return skew_safe_join(in_role, recurring, name, "left_semi")
 
 
+def _shared_items(credits: DataFrame) -> DataFrame:
+    """Each item of the directors and cast members who share at least two ``items``."""
+    directors = _recurring(credits, DIRECTOR, "director_id")
+    cast = _recurring(credits, CAST, "cast_id")
+    directs = F.col("crew_type") == DIRECTOR
+    work = F.count_if(directs) * F.count_if(~directs)
+    sizes = credits.groupBy("imdb_id").agg(work.alias("work"))
+    met = fan_out_join(cast, directors, ["imdb_id"], "cast_id", sizes=sizes)
+    with Staged(met.where(F.col("director_id") != F.col("cast_id"))) as together:
+        partners = together.rows.groupBy(*_PAIR).agg(F.count("*").alias("items"))
+        return stage(skew_safe_join(together.rows, partners.where(F.col("items") >= 2), _PAIR))
+
+
 def partnerships(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
     """Directors and cast members who share at least two watched films or episodes.
 
-    Partners are found in the catalogue, and only those that recur are then joined to viewers.
+    The Watchlist is read once, into a row per item and viewer. Partners are found in the catalogue,
+    and only those that recur are then joined to viewers.
     """
-    pair = ["director_id", "cast_id"]
-    item_viewings = stage(watchlist.groupBy("imdb_id", "imdb_title_id").count())
-    credits = person_credits(credited_on(catalog, item_viewings))
-    credits = stage(credits.where(F.col("crew_type").isin(DIRECTOR, CAST)).distinct())
-    directors = _recurring(credits, DIRECTOR, "director_id")
-    cast = _recurring(credits, CAST, "cast_id")
-    together = skew_safe_join(directors, cast, "imdb_id", also="director_id != cast_id")
-    partners = together.groupBy(pair).agg(F.count("*").alias("items")).where(F.col("items") >= 2)
-    shared_items = stage(skew_safe_join(together, partners, pair))
-
-    volumes = (
-        skew_safe_join(shared_items, item_viewings, "imdb_id")
-        .groupBy(*pair, "items")
-        .agg(F.count_distinct("imdb_title_id").alias("titles"), F.sum("count").alias("viewings"))
+    watched = stage(watchlist.groupBy("imdb_id", "imdb_title_id", "viewer_id").count())
+    items = stage(
+        watched.groupBy("imdb_id", "imdb_title_id").agg(
+            F.sum("count").alias("viewings"), F.count("*").alias("work")
+        )
+    )
+    credits = person_credits(credited_on(catalog, items))
+    with Staged(credits.where(F.col("crew_type").isin(DIRECTOR, CAST)).distinct()) as in_roles:
+        shared_items = _shared_items(in_roles.rows)
+
+    sized = skew_safe_join(shared_items, items, "imdb_id")
+    volumes = sized.groupBy(*_PAIR, "items").agg(
+        F.count_distinct("imdb_title_id").alias("titles"), F.sum("viewings").alias("viewings")
     )
     audiences = (
-        skew_safe_join(watchlist, shared_items, "imdb_id")
-        .groupBy(pair)
+        fan_out_join(watched, shared_items, ["imdb_id"], "viewer_id", sizes=sized)
+        .groupBy(*_PAIR)
         .agg(F.count_distinct("viewer_id").alias("viewers"))
     )
-    return volumes.join(audiences, pair)
+    return volumes.join(audiences, list(_PAIR))
 
 
 def filmography_coverage(films: DataFrame, catalog: Catalog) -> DataFrame:

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from reelbook.dataset import Dataset
 from reelbook.operators.catalog import narrowed_to
+from reelbook.operators.credits import with_credits
 from reelbook.operators.fuzzy import near_matches
 from reelbook.operators.logs import all_entries
 from reelbook.operators.ordering import number_rows, sequence_groups
-from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
-from reelbook.operators.viewings import build_watchlist
+from reelbook.operators.skew import (
+    fan_out_join,
+    numbered_copies,
+    skew_safe_join,
+    stream_lookup,
+    top_rows,
+)
+from reelbook.operators.viewings import build_watchlist, watched_episodes
+from reelbook.reports.queries import director_cast_pairs
 from reelbook.settings import LOGS_CLOSED
 from tests.brute_force import edit_distance
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, largest_task_share, plan_of
 from tests.tables import frame
 
 # Scales Spark's thresholds down, so that a few megabytes are planned as terabytes would be.
@@ -27,6 +35,10 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SPARK_SKEW_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+}
 
 
 @pytest.fixture
@@ -84,6 +96,52 @@ def test_a_hot_key_is_split_where_a_plain_join_keeps_it_whole(spark, configure,
     assert "skew=true" in plan(skew_safe_join(rows, sizes, "title"))
 
 
+def test_a_hot_season_and_a_hot_film_are_spread_at_default_skew_settings(spark, configure):
+    configure(AS_IF_HUGE | SPARK_SKEW_DEFAULTS)
+    entries = spark.range(3000).selectExpr(
+        "id AS entry_id",
+        "id AS viewer_id",
+        "string(if(id % 3 = 0, 0, id % 500)) AS imdb_title_id",
+        "1 AS season",
+        "int(NULL) AS latest_episode",
+    )
+    episodes = spark.range(5000).selectExpr(
+        "string(id) AS imdb_episode_id",
+        "string(id % 500) AS imdb_title_id",
+        "1 AS imdb_season",
+        "int(id / 500) AS imdb_episode_number",
+    )
+    films, credits = (
+        rows.withColumnRenamed("imdb_title_id", "imdb_id") for rows in (entries, episodes)
+    )
+    for joined in (watched_episodes(entries, episodes), with_credits(films, credits, 100)):
+        assert joined.count() == 30_000 and largest_task_share(joined) < 0.12
+
+
+def test_an_item_with_a_thousand_on_each_side_is_spread_by_its_counted_work(spark, configure):
+    configure(AS_IF_HUGE | SPARK_SKEW_DEFAULTS)
+    cast = spark.range(200_000).selectExpr("greatest(id, 999) AS item", "id AS person")
+    sizes = cast.groupBy("item").agg((F.count("*") ** 2).alias("work"))
+    pairs = fan_out_join(cast, cast.toDF("item", "other"), ["item"], "person", sizes=sizes)
+    assert pairs.count() == 1_199_000 and largest_task_share(pairs) < 0.12
+
+
+def test_partners_are_found_from_one_pass_over_the_watchlist(spark, small_dir, written_plans):
+    final = plan_of(director_cast_pairs(spark, small_dir))
+    assert sum("watch_date#" in plan or "imdb#" in plan for plan in [*written_plans, final]) == 1
+
+
+def test_only_watched_items_have_their_credits_split(spark, small_dir, written_plans):
+    Dataset.from_parquet(spark, small_dir).crewlist(LOGS_CLOSED, ["Director"])
+    [credits] = written_plans
+    assert "LeftSemi" in credits.rpartition("Generate")[2]
+
+
+def test_copies_are_numbered_across_arrays(spark):
+    copies = numbered_copies(spark.range(1), F.lit(25_000), "copy")
+    assert sorted(row.copy for row in copies.collect()) == list(range(1, 25_001))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, executed_plan):
     rows = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS side", "id")
     top = top_rows(rows, ["side"], [F.desc("id")], 2)
@@ -103,6 +161,7 @@ def test_a_narrowed_catalog_gives_the_same_viewings(spark, awkward_dir):
     whole = data.catalog()
     narrowed = narrowed_to(whole, all_entries(*logs), max_broadcast_rows=100)
     assert narrowed.titles.count() < 30 < whole.titles.count()
+    assert narrowed_to(whole, logs[0], 100).ratings.count() < whole.ratings.count()
     expected = build_watchlist(*logs, whole, LOGS_CLOSED).collect()
     assert_rows(build_watchlist(*logs, narrowed, LOGS_CLOSED), expected)
     assert narrowed_to(whole, all_entries(*logs), max_broadcast_rows=1) is whole
