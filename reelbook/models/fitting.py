@@ -1,17 +1,19 @@
 """The parts that the models share: a regression on a few facts, and offsets per viewer or title.
 
-Only coefficients and short vocabularies leave the cluster. Anything with a value per viewer or per
-title stays a table.
+Only coefficients leave the cluster. Anything with a value per viewer or per title stays a table.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.scratch import stage
 
@@ -19,10 +21,32 @@ from reelbook.sources.scratch import stage
 _RIDGE = 1e-4
 
 
-def frequent_values(rows: DataFrame, values: Column, limit: int) -> list:
-    """The most frequent non-null values, at most ``limit`` of them, in sorted order."""
-    counts = rows.select(values.alias("value")).dropna().groupBy("value").count()
-    return sorted(row.value for row in counts.orderBy(F.desc("count"), "value").take(limit))
+def sparse_vectors(values: DataFrame, *keys: str) -> DataFrame:
+    """One row of ``features`` per key, from rows that each name a ``feature`` and its ``value``.
+
+    The features are numbered in a table, so there may be any number of them.
+    """
+    numbered = number_rows(values.select("feature").distinct(), ["feature"], "number")
+    entry = F.struct((F.col("number") - 1).alias("index"), "value")
+    entries = F.sort_array(F.collect_list(entry))
+    # Reading a vector's own layout from JSON is the one way to make a sparse one without a UDF.
+    layout = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(numbered.count()).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    vector = F.from_json(F.to_json(F.struct(layout.alias("v"))), StructType().add("v", VectorUDT()))
+    indexed = skew_safe_join(values, numbered, "feature")
+    return indexed.groupBy(*keys).agg(vector["v"].alias("features"))
+
+
+def add_linear_estimate(rows: DataFrame, training: DataFrame, untrained: float) -> DataFrame:
+    """Add the ``estimate`` of a regression of the training rows' ``label`` on ``features``."""
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return rows.withColumn("estimate", F.lit(untrained if lowest is None else lowest))
+    return LinearRegression(regParam=_RIDGE, predictionCol="estimate").fit(training).transform(rows)
 
 
 def with_absence(value: Column) -> list[Column]:

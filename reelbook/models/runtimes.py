@@ -2,18 +2,17 @@
 
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.cells import filled_pieces
-from reelbook.models.fitting import clamp, fit_score, frequent_values, with_absence
+from reelbook.models.fitting import add_linear_estimate, clamp, sparse_vectors
 from reelbook.operators.catalog import TELEVISION_TYPES
 from reelbook.sources.scratch import stage
 
 # Films whose id ends in one of these are kept out of training, so that the error can be measured.
 HELD_OUT_DIGITS = ("0", "5")
 
-_MAX_TRAITS = 64
 _FILM_YEARS = (1890, 2100)
 _FEATURE_LENGTH_MINUTES = 90
 _PLAUSIBLE_MINUTES = (1, 100_000)
@@ -26,25 +25,29 @@ def estimate_runtimes(titles: DataFrame) -> DataFrame:
     """
     known = F.coalesce(F.col("runtime") > 0, F.lit(False))
     held_out = known & F.right("imdb_title_id", F.lit(1)).isin(*HELD_OUT_DIGITS)
-    traits = F.array_append(filled_pieces("genres"), F.concat(F.lit("type,"), "title_type"))
-    films = stage(
-        titles.where(~F.col("title_type").isin(*TELEVISION_TYPES)).select(
-            "imdb_title_id",
-            "runtime",
-            traits.alias("traits"),
-            clamp(F.col("title_start_year"), *_FILM_YEARS).alias("year"),
-            held_out.alias("held_out"),
-            (known & ~held_out).alias("training"),
-        )
+    year = clamp(F.col("title_start_year"), *_FILM_YEARS).cast("double")
+
+    def feature(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("feature"), value.alias("value"))
+
+    # No genre holds a comma, so the other features' names do.
+    features = F.concat(
+        F.transform(filled_pieces("genres"), lambda genre: feature(genre, F.lit(1.0))),
+        F.array(
+            feature(F.concat(F.lit("type,"), "title_type"), F.lit(1.0)),
+            feature(F.nvl2(year, F.lit("year,"), F.lit("year,none")), F.coalesce(year, F.lit(1.0))),
+        ),
     )
-    training = films.where("training")
-    common = frequent_values(training, F.explode("traits"), _MAX_TRAITS)
-    features = [F.array_contains("traits", trait) for trait in common] + with_absence(F.col("year"))
-    log_minutes = fit_score(training, F.log("runtime"), features, log(_FEATURE_LENGTH_MINUTES))
-    estimated = films.where(~F.col("training")).withColumn("minutes", F.exp(log_minutes))
+    values = titles.where(~F.col("title_type").isin(*TELEVISION_TYPES)).select(
+        "imdb_title_id", "runtime", F.inline(features)
+    )
+    films = stage(sparse_vectors(values, "imdb_title_id", "runtime"))
+    training = films.where(known & ~held_out).withColumn("label", F.log("runtime"))
+    wanted = films.where(~known | held_out).withColumn("held_out", held_out)
+    estimated = add_linear_estimate(wanted, training, log(_FEATURE_LENGTH_MINUTES))
     return estimated.select(
         "imdb_title_id",
         "held_out",
         "runtime",
-        clamp(F.col("minutes"), *_PLAUSIBLE_MINUTES).alias("estimated_runtime"),
+        clamp(F.exp("estimate"), *_PLAUSIBLE_MINUTES).alias("estimated_runtime"),
     )

@@ -3,27 +3,23 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.cells import filled_pieces
 from reelbook.functions.measures import total
-from reelbook.models.fitting import frequent_values
+from reelbook.models.fitting import sparse_vectors
 from reelbook.operators.catalog import in_catalog
 from reelbook.operators.ordering import number_rows
-from reelbook.operators.skew import skew_safe_join, spread, top_rows
+from reelbook.operators.skew import numbered_copies, skew_safe_join, spread, top_rows
 from reelbook.sources.scratch import Staged, stage
 
-# Groups are formed on the commonest genres; real catalogues have about thirty in all.
-MAX_GENRES = 256
-
 # A viewing counts half as much toward a recommendation after this many days.
 HALF_LIFE_DAYS = 150
 # How much a film's popularity with everyone counts, beside 1 for the viewer's own group.
 GENERAL_APPEAL = 0.3
-# With fewer viewings per group, a group's chart is mostly chance.
-MIN_GROUP_VIEWINGS = 1000
+# k-means always converges, and Spark insists on a number of steps.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -> DataFrame:
@@ -42,23 +38,26 @@ def genre_profiles(entries: DataFrame, titles: DataFrame, min_titles: int = 1) -
 
 
 def assign_groups(
-    profiles: DataFrame, groups: int, attempts: int = 1, max_steps: int = 20
+    profiles: DataFrame, groups: int, attempts: int = 1, tolerance: float = 5e-3
 ) -> DataFrame:
-    """Each profiled viewer's ``cluster_id`` under the best of several seeded k-means runs."""
-    genres = frequent_values(profiles, F.col("genre"), MAX_GENRES)
-    if groups == 1 or not genres:
+    """Each profiled viewer's ``cluster_id`` under the best of several seeded k-means runs.
+
+    A run takes all genres into account, and ends when no centre moves by more than ``tolerance``.
+    """
+    shares = profiles.count()
+    if groups == 1 or not shares:
         return profiles.select("viewer_id", F.lit(0).alias("cluster_id")).distinct()
-    shares = [total(F.when(F.col("genre") == genre, F.col("share"))) for genre in genres]
+    values = profiles.withColumnsRenamed({"genre": "feature", "share": "value"})
     # k-means draws its first centres by position, so the rows are put in an order of their own.
     points = (
-        spread(profiles, "viewer_id", work=profiles.count())
-        .groupBy("viewer_id")
-        .agg(array_to_vector(F.array(*shares)).alias("features"))
+        spread(sparse_vectors(values, "viewer_id"), "viewer_id", work=shares)
         .sortWithinPartitions("viewer_id")
         .persist()
     )
     try:
-        k_means = KMeans(k=groups, maxIter=max_steps, predictionCol="cluster_id")
+        k_means = KMeans(
+            k=groups, maxIter=_UNTIL_CONVERGED, tol=tolerance, predictionCol="cluster_id"
+        )
         models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         return stage(best.transform(points).select("viewer_id", "cluster_id"))
@@ -71,7 +70,7 @@ def taste_clusters(
 ) -> DataFrame:
     """Each viewer's taste group, and the distance of their genre profile from the group's mean."""
     profiles = stage(genre_profiles(entries, titles, min_titles))
-    members = assign_groups(profiles, groups, attempts=3, max_steps=200)
+    members = assign_groups(profiles, groups, attempts=3, tolerance=1e-4)
     placed = profiles.join(members, "viewer_id")
     share, centre = F.col("share"), F.col("centre")
     centres = (
@@ -115,7 +114,7 @@ def _group_charts(seen: DataFrame, groups: int) -> DataFrame:
 
 
 def recommendations(
-    films: DataFrame, titles: DataFrame, cutoff: date, places: int = 10, max_groups: int = 12
+    films: DataFrame, titles: DataFrame, cutoff: date, places: int = 10, groups: int = 12
 ) -> DataFrame:
     """For every viewer, the unseen films that their taste group watched most before ``cutoff``.
 
@@ -126,18 +125,15 @@ def recommendations(
     # Whole-number weights add up the same in any order, so ties are stable between runs.
     weight = F.ceil(2**16 * F.pow(0.5, age / HALF_LIFE_DAYS)).alias("weight")
     training = in_catalog(films.where(F.col("watch_date") < cutoff), titles)
-    pairs = training.groupBy("viewer_id", "imdb_title_id").agg(weight)
-    staged = Staged(pairs, pairs=F.count("*"))
-    seen = staged.rows
+    seen = stage(training.groupBy("viewer_id", "imdb_title_id").agg(weight))
 
-    groups = max(1, min(max_groups, staged.measures["pairs"] // MIN_GROUP_VIEWINGS))
     members = assign_groups(stage(genre_profiles(seen, titles)), groups)
     # Viewers of nothing but films without a genre form one more group.
     viewers = seen.groupBy("viewer_id").count().join(members, "viewer_id", "left")
     viewers = stage(viewers.fillna({"cluster_id": groups}))
     charts = _group_charts(skew_safe_join(seen, viewers, "viewer_id"), groups + 1)
 
-    ranks = viewers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
+    ranks = numbered_copies(viewers, F.col("count") + places, "rank")
     offered = skew_safe_join(ranks, charts, ["cluster_id", "rank"])
     unseen = offered.join(seen, ["viewer_id", "imdb_title_id"], "left_anti")
     return top_rows(unseen, ["viewer_id"], ["rank"], places).select(

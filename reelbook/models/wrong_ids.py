@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.text import containment, initials
 from reelbook.operators.catalog import SERIES_TYPES, TELEVISION_TYPES, Catalog
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.ordering import number_rows
+from reelbook.operators.skew import numbered_copies, skew_safe_join
 from reelbook.quality.ids import titles_by_key
 from reelbook.quality.names import CLOSE_SCORE, with_keyed_title
 from reelbook.schemas import FILM
@@ -30,27 +31,22 @@ _CLAIM = ("type", "name", "imdb_title_id")
 # A right entry hardly ever bears the exact name of another title.
 _SURELY_WRONG = "other_title"
 _CHANCE_BOUNDS = (1e-4, 0.99)
-_DECOY_IDS = 1024
-_ENTRIES_PER_DECOY = 100
 
 
-def _claims_and_decoys(entries: DataFrame) -> DataFrame:
+def _claims_and_decoys(entries: DataFrame, entries_per_decoy: int) -> DataFrame:
     """The distinct claims, and decoys that together stand for as many ``entries`` as they do."""
     claims = stage(
         entries.groupBy(*_CLAIM).agg(
             F.count("*").alias("entries"), F.count_distinct("viewer_id").alias("viewers")
         )
     )
-    draw = F.xxhash64("type", "entry_id")
-    # The ids of _DECOY_IDS random entries.
-    donors = entries.groupBy(F.pmod(draw, _DECOY_IDS).alias("lot")).agg(
-        F.min_by("imdb_title_id", draw).alias("donated_id")
-    )
-    copies = F.least(F.ceil(F.col("entries") / _ENTRIES_PER_DECOY), F.lit(_DECOY_IDS))
+    ids = entries.select("type", "entry_id", F.col("imdb_title_id").alias("donated_id"))
+    donors = number_rows(ids, ids.columns, "lot").select("lot", "donated_id")
+    copies = F.ceil(F.col("entries") / entries_per_decoy)
     decoys = (
-        claims.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .withColumn("lot", F.pmod(F.xxhash64(*_CLAIM, "copy"), _DECOY_IDS))
-        .join(F.broadcast(donors), "lot")
+        numbered_copies(claims, copies, "copy")
+        .withColumn("lot", 1 + F.pmod(F.xxhash64(*_CLAIM, "copy"), max(1, donors.count())))
+        .join(donors, "lot")
         .where(F.col("donated_id") != F.col("imdb_title_id"))
         .select(
             "type",
@@ -90,8 +86,8 @@ def _with_name_usage(claims: DataFrame, titles: DataFrame) -> DataFrame:
     return skew_safe_join(claims, polls.join(named, name, "left"), name, "left")
 
 
-def _name_clues(entries: DataFrame, titles: DataFrame) -> DataFrame:
-    claims = stage(_compare_with_titles(_claims_and_decoys(entries), titles))
+def _name_clues(claims: DataFrame, titles: DataFrame) -> DataFrame:
+    claims = stage(_compare_with_titles(claims, titles))
     score = F.col("name_score")
     name_fit = (
         F.when(score.isNull(), "unchecked")
@@ -176,15 +172,19 @@ def _verdict(entries: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(verdicts)), by_clues)[F.concat_ws(" ", *_CLUES)]
 
 
-def rank_wrong_ids(entries: DataFrame, catalog: Catalog) -> DataFrame:
+def rank_wrong_ids(entries: DataFrame, catalog: Catalog, entries_per_decoy: int = 100) -> DataFrame:
     """Every entry with a catalogue id, and the ``probability`` that the id is wrong.
 
     ``place`` is 1 plus the number of more suspect entries, so equal probabilities share a place.
     The clues are returned as the explanation: how the name fits the title, whether other viewers
     who typed that name chose the same id, a viewing before the release, and a title of the wrong
     kind. ``likely_title_id`` is given where the id is probably wrong and the name suggests another.
+
+    Every claim gets a decoy, and one more for each ``entries_per_decoy`` entries that make it. A
+    decoy's id is drawn from the whole log.
     """
-    claims = stage(_name_clues(entries, catalog.titles.drop("genres", "runtime")))
+    claims = _claims_and_decoys(entries, entries_per_decoy)
+    claims = stage(_name_clues(claims, catalog.titles.drop("genres", "runtime")))
     real = claims.where(~F.col("is_decoy")).withColumn("chance", _chance_by_name(claims))
     judged = _with_circumstances(entries, real, catalog.episodes)
     probability = F.col("verdict.probability")

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, no leaks from those rows, and sense on odd input."""
 
+import random
 from bisect import bisect_left
 from collections import Counter
 from statistics import mean, median
@@ -172,6 +173,36 @@ def test_outputs_keep_their_shape_on_awkward_tables(spark, awkward_dir, measure)
     assert np.isfinite(measure(spark, awkward_dir))
 
 
+def test_taste_groups_see_all_of_three_hundred_genres(spark, tmp_path):
+    rng = random.Random(10)
+    # Everyone shares the 292 commonest genres, and only the eight rarest tell viewers apart.
+    titles = [{"tconst": "tt0", "genres": ",".join(f"Common {n}" for n in range(292))}]
+    titles += [{"tconst": f"tt{n}", "genres": f"Rare {n % 8}"} for n in range(8, 168)]
+    watched = [
+        (viewer, film)
+        for viewer in range(160)
+        for film in [0, *rng.sample(range(8 + viewer % 8, 168, 8), rng.randint(10, 20))]
+    ]
+    log = [{"entry_id": n, "viewer_id": v, "imdb": f"tt{f}"} for n, (v, f) in enumerate(watched)]
+    data_dir = write_tables(tmp_path, {"title_basics": titles, "film_log": log})
+    assert unexplained_taste(spark, data_dir) < 0.3
+
+
+def test_a_rare_title_type_among_a_hundred_genres_shapes_its_estimate(spark, tmp_path):
+    films = [("movie", 100)] * 1000 + [("short", 10)] * 5
+    titles = [
+        {"tconst": f"tt{n}", "title_type": kind, "runtime_minutes": f"{minutes}"}
+        | {"genres": f"Genre {n % 101}"}
+        for n, (kind, minutes) in enumerate(films)
+    ]
+    estimates = queries.impute_film_runtimes(
+        spark, write_tables(tmp_path, {"title_basics": titles})
+    )
+    rows = estimates.collect()
+    assert {row.runtime for row in rows} == {10, 100}
+    assert all(row.estimated_runtime == pytest.approx(row.runtime, rel=0.05) for row in rows)
+
+
 def test_later_ratings_do_not_reach_predictions(data):
     rating, later = F.col("my_rating"), F.col("watch_date") >= FILM_CUTOFF
     flipped = data.films().withColumn("my_rating", F.when(later, 6 - rating).otherwise(rating))
