@@ -7,10 +7,13 @@ That work grows with the square of a viewer's films, and three things contain it
   count, and a film's counts are complete within one task, so the many pairs with a single shared
   viewer are dropped there and never shuffled.
 * A viewer's films travel in tiles of bounded size, so no row holds a whole history.
-* The few viewers with the very most films are not expanded at all. Each film carries a bit per such
-  viewer, and their part of a count is read off the two films' bits.
+* Heavy viewers, however many, are not expanded into pairs to count. Each film has a bit set of
+  them, and their part of a count is read off two films' bits. A pair that only they connect is
+  searched for just where an exact bound says that it could beat the last on the film's list.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +21,18 @@ from reelbook.functions.estimates import whole_quotient
 from reelbook.functions.measures import total
 from reelbook.operators.catalog import in_catalog
 from reelbook.operators.ordering import number_rows
-from reelbook.operators.skew import skew_safe_join, spread, top_rows
+from reelbook.operators.skew import fan_out_join, skew_safe_join, spread, top_rows
 from reelbook.sources.scratch import stage
 
 MIN_SHARED_VIEWERS = 2
 TILE_FILMS = 256
 HEAVY_VIEWER_FILMS = 2048
 
-# A film's code is its rank by audience, followed by this many bits for the heavy viewers.
-_HEAVY_BITS = 8
-_HEAVY_MASK = 2**_HEAVY_BITS - 1
+# A first search among one film in this many raises the bar for the search among all others.
+_SCOUTING_STRIDE = 16
+# Up to this many words of a bit set are compared in generated code, and more in a loop.
+_UNROLLED_WORDS = 16
+_PAIR = ("film", "other", "other_title_id", "other_audience")
 
 
 def seen_films(films: DataFrame, titles: DataFrame) -> DataFrame:
@@ -36,8 +41,8 @@ def seen_films(films: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def _as_others(films: DataFrame) -> DataFrame:
-    names = {"film": "other", "imdb_title_id": "other_title_id", "audience": "other_audience"}
-    return films.withColumnsRenamed(names)
+    names = {"film": "other", "imdb_title_id": "other_title_id"}
+    return films.toDF(*(names.get(name, f"other_{name}") for name in films.columns))
 
 
 def _most_similar_first() -> list[Column]:
@@ -65,34 +70,91 @@ def _seen_together(coded: DataFrame, tile_films: int) -> DataFrame:
     return visits.join(tiled, ["viewer_id", "tile"], "left").select("film", others)
 
 
-def _heavy_candidates(films: DataFrame, places: int) -> DataFrame:
-    """The pairs that can make a list through heavy viewers alone, as ``_seen_together`` gives them.
+def _coded_films(seen: DataFrame, heavy_viewers: DataFrame, words: int) -> DataFrame:
+    """Films with their ``audience``, how many of it are ``heavy``, and the ``bits`` of those.
 
-    Such a pair's rank depends only on the two films' bits and the other's audience. So among
-    films with equal bits only the smallest can be listed, and the best of those are the same for
-    all films with equal bits. One more than ``places`` is kept, as it may be the film itself.
+    A film's code, ``film``, is its rank by audience followed by a bit for having heavy viewers.
     """
-    films = films.withColumn("bits", F.col("film").bitwiseAND(_HEAVY_MASK))
-    films = films.where(F.bit_count("bits") >= MIN_SHARED_VIEWERS)
-
-    def per_heavy_viewer(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("bit", F.explode(F.lit(list(range(_HEAVY_BITS)))))
-        return rows.where(F.bit_get("bits", "bit") == 1)
-
-    smallest = per_heavy_viewer(top_rows(films, ["bits"], ["film"], places + 1)).drop("bits")
-    shared = (
-        per_heavy_viewer(films.select("bits").distinct())
-        .join(_as_others(smallest), "bit")
-        .groupBy("bits", "other", "other_title_id", "other_audience")
-        .agg(F.count("*").alias("shared_viewers"))
+    bit = F.expr("shiftleft(1L, int((number - 1) % 64))")
+    filled_words = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "bits")))
+    audiences = (
+        skew_safe_join(seen, heavy_viewers.select("viewer_id", "number"), "viewer_id", "left")
+        .groupBy("imdb_title_id", F.expr("(number - 1) div 64").alias("word"))
+        .agg(F.count("*").alias("audience"), F.bit_or(bit).alias("bits"))
+        .groupBy("imdb_title_id")
+        .agg(
+            F.sum("audience").alias("audience"),
+            total(F.bit_count("bits")).alias("heavy"),
+            F.map_from_entries(filled_words).alias("bits"),
+        )
+        .where(F.col("audience") >= MIN_SHARED_VIEWERS)
     )
-    best = top_rows(shared, ["bits"], _most_similar_first(), places + 1)
-    pair = ("film", "other")
+    code = (2 * F.col("rank") + (F.col("heavy") > 0).cast("long")).alias("film")
+    bits = F.expr(f"transform(array_repeat(0L, {words}), (none, word) -> nvl(bits[word], none))")
+    ranked = number_rows(audiences, ["audience", "imdb_title_id"], "rank")
+    return stage(ranked.select(code, "imdb_title_id", "audience", "heavy", bits.alias("bits")))
+
+
+def _shared_heavy(words: int) -> Column:
+    if words > _UNROLLED_WORDS:
+        counts = "zip_with(bits, other_bits, (own, others) -> bit_count(own & others))"
+        return F.expr(f"aggregate({counts}, 0L, (so_far, more) -> so_far + more)")
+    counts = [f"bit_count(bits[{word}] & other_bits[{word}])" for word in range(words)]
+    return F.expr(" + ".join(["0L", *counts]))
+
+
+def _light_pairs(
+    seen: DataFrame, films: DataFrame, viewers: DataFrame, tile_films: int
+) -> DataFrame:
+    """Both ways round, the pairs that these viewers share, as ``light``, if they can qualify."""
+    meetings = viewers.agg(total(F.col("films") ** 2 / 2)).first()[0]
+    coded = skew_safe_join(seen, films.select("imdb_title_id", "film"), "imdb_title_id")
+    lists = _seen_together(skew_safe_join(coded, viewers, "viewer_id"), tile_films)
+    both_ways = F.stack(F.lit(2), "film", "other", "other", "film").alias("film", "other")
     return (
-        skew_safe_join(films, best, "bits")
+        spread(lists.where(F.size("others") > 0), "film", work=meetings)
+        .withColumn("other", F.explode("others"))
+        .groupBy("film", "other")
+        .agg(F.count("*").alias("light"))
+        .where((F.col("light") >= MIN_SHARED_VIEWERS) | F.expr("film & other & 1 = 1"))
+        .select(both_ways, "light")
+    )
+
+
+def _add_heavy_pairs(
+    best: DataFrame, films: DataFrame, others: DataFrame, words: int, places: int
+) -> DataFrame:
+    """The lists in ``best``, improved by those ``others`` that get in on heavy viewers alone.
+
+    A full list sets a ``bar`` for shared viewers² / audience, and so for the shared viewers too. A
+    film that needs n of them can leave its n - 1 largest viewers unsearched, and misses nothing.
+    """
+    score = F.col("shared_viewers") * F.col("shared_viewers") / F.col("other_audience")
+    bars = best.where(F.col("place") == places).select("film", (score * (1 - 1e-9)).alias("bar"))
+    needed = F.greatest(F.ceil("bar"), F.lit(MIN_SHARED_VIEWERS))
+    smallest_first = F.expr(
+        f"filter(sequence(0, {64 * words - 1}), n -> bit_get(bits[int(n div 64)], n % 64) = 1)"
+    )
+    searched = F.slice(smallest_first, 1, (F.col("heavy") - needed + 1).cast("int"))
+    seekers = films.join(bars, "film", "left").fillna({"bar": 0.0}).where(F.col("heavy") >= needed)
+    seekers = seekers.select("film", "bits", "bar", F.explode(searched).alias("viewer"))
+    offered = _as_others(others.withColumn("viewer", F.explode(smallest_first)))
+    offered = offered.withColumnRenamed("other_viewer", "viewer")
+    found = (
+        fan_out_join(seekers, offered, ["viewer"], "film")
+        .withColumn("shared_viewers", _shared_heavy(words))
+        .where((score >= F.col("bar")) & (F.col("shared_viewers") >= MIN_SHARED_VIEWERS))
         .where(F.col("film") != F.col("other"))
-        .select(F.least(*pair).alias("film"), F.array(F.greatest(*pair)).alias("others"))
     )
+    # A pair that is listed already has its light viewers counted in as well.
+    merged = found.unionByName(best, allowMissingColumns=True).groupBy(*_PAIR)
+    return _best(merged.agg(F.max("shared_viewers").alias("shared_viewers")), places)
+
+
+def _best(pairs: DataFrame, places: int) -> DataFrame:
+    shared = F.col("shared_viewers")
+    neighbours = pairs.select(*_PAIR, shared).where(shared >= MIN_SHARED_VIEWERS)
+    return top_rows(neighbours, ["film"], _most_similar_first(), places)
 
 
 def nearest_audiences(
@@ -106,40 +168,22 @@ def nearest_audiences(
     ``seen`` comes from ``seen_films``. The two sizes change how the work is split, not the result.
     """
     viewers = stage(seen.groupBy("viewer_id").agg(F.count("*").alias("films")))
-    heaviest = viewers.where(F.col("films") >= heavy_viewer_films).orderBy(F.desc("films"))
-    heavy_ids = [row.viewer_id for row in heaviest.take(_HEAVY_BITS)]
-    viewer = F.col("viewer_id")
-    bit = F.coalesce(*(F.when(viewer == id_, 2**n) for n, id_ in enumerate(heavy_ids)), F.lit(0))
+    is_heavy = F.col("films") >= heavy_viewer_films
+    heavy_viewers = number_rows(viewers.where(is_heavy), ["films", "viewer_id"], "number")
+    words = ceil(heavy_viewers.count() / 64)
+    films = _coded_films(seen, heavy_viewers, words)
+
+    pairs = _light_pairs(seen, films, viewers.where(~is_heavy), tile_films)
+    pairs = skew_safe_join(skew_safe_join(pairs, _as_others(films), "other"), films, "film")
+    top = _best(pairs.withColumn("shared_viewers", F.col("light") + _shared_heavy(words)), places)
+    if words:
+        # Of films with equal bits only the smallest can be listed, and one may be the film itself.
+        reachable = films.where(F.col("heavy") >= MIN_SHARED_VIEWERS)
+        others = stage(top_rows(reachable, ["bits"], ["film"], places + 1).drop("place"))
+        scouted = F.hash("film") % _SCOUTING_STRIDE == 0
+        for chosen in (scouted, ~scouted):
+            top = _add_heavy_pairs(stage(top), films, others.where(chosen), words, places)
 
-    audiences = (
-        seen.groupBy("imdb_title_id")
-        .agg(F.count("*").alias("audience"), F.sum(bit).alias("bits"))
-        .where(F.col("audience") >= MIN_SHARED_VIEWERS)
-    )
-    code = (F.shiftleft("rank", _HEAVY_BITS) + F.col("bits")).alias("film")
-    ranked = number_rows(audiences, ["audience", "imdb_title_id"], "rank")
-    films = stage(ranked.select(code, "imdb_title_id", "audience"))
-
-    light_viewers = viewers.where(~viewer.isin(heavy_ids))
-    meetings = light_viewers.agg(total(F.col("films") ** 2 / 2)).first()[0]
-    coded = skew_safe_join(seen, films, "imdb_title_id")
-    lists = _seen_together(skew_safe_join(coded, light_viewers, "viewer_id"), tile_films)
-    lists = lists.where(F.size("others") > 0).withColumn("light", F.lit(1))
-    if len(heavy_ids) >= MIN_SHARED_VIEWERS:
-        lists = lists.unionByName(_heavy_candidates(films, places).withColumn("light", F.lit(0)))
-
-    heavy = F.bit_count(F.col("film").bitwiseAND(F.col("other")).bitwiseAND(_HEAVY_MASK))
-    both_ways = F.stack(F.lit(2), "film", "other", "other", "film").alias("film", "other")
-    neighbours = (
-        spread(lists, "film", work=meetings)
-        .withColumn("other", F.explode("others"))
-        .groupBy("film", "other")
-        .agg((F.sum("light") + heavy).alias("shared_viewers"))
-        .where(F.col("shared_viewers") >= MIN_SHARED_VIEWERS)
-        .select(both_ways, "shared_viewers")
-    )
-    neighbours = skew_safe_join(neighbours, _as_others(films), "other")
-    top = top_rows(neighbours, ["film"], _most_similar_first(), places)
     similarity = F.col("shared_viewers") / F.sqrt(F.col("audience") * F.col("other_audience"))
     return skew_safe_join(top, films, "film").select(
         "imdb_title_id", "place", "other_title_id", "shared_viewers", similarity.alias("similarity")

@@ -4,10 +4,9 @@ Everything runs on the links from a person to a work. People are never paired wi
 daily show with thousands of guests costs no more than its credits.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelbook.graph.components import label_components, priority
@@ -15,7 +14,11 @@ from reelbook.graph.solver import solve
 from reelbook.operators.catalog import Catalog
 from reelbook.operators.credits import credits_by_work
 from reelbook.operators.skew import skew_safe_join
-from reelbook.sources.scratch import Staged, stage
+from reelbook.sources.scratch import Staged, scratch_folder, stage
+
+# The links of one person or work are dealt over lanes of about this many.
+LANE_LINKS = 100_000
+_SIDES = ("crew_id", "work_id")
 
 
 def credit_links(catalog: Catalog) -> DataFrame:
@@ -41,60 +44,64 @@ def networks(links: DataFrame) -> DataFrame:
     return skew_safe_join(people, sizes, "component", "left").drop("component", "anchored")
 
 
-def _stack(levels: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, levels)
+def _laid_out(links: DataFrame, side: str) -> DataFrame:
+    """The links, kept partitioned by one side and its lane, so that no level shuffles them."""
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = F.pmod(F.xxhash64(*_SIDES), F.col(f"{side}_lanes"))
+    return links.withColumn("lane", lane).repartition(partitions, side, "lane").persist()
 
 
-def _next_level(links: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
-    works = (
-        skew_safe_join(links, frontier, "crew_id", "left_semi")
-        .groupBy("work_id")
-        .agg(F.min("crew_id").alias("via_id"))
-    )
+def _cross(links: DataFrame, frontier: DataFrame, side: str, far_side: str) -> DataFrame:
+    """Whatever is linked to the frontier, with the smallest ``via_id`` that reaches it."""
+    lanes = F.explode(F.sequence(F.lit(0), F.col(f"{side}_lanes") - 1)).alias("lane")
     return (
-        skew_safe_join(links, works, "work_id")
-        .groupBy("crew_id")
+        links.join(frontier.select(side, lanes, "via_id").hint("shuffle_hash"), [side, "lane"])
+        .groupBy(far_side, f"{far_side}_lanes")
         .agg(F.min("via_id").alias("via_id"))
-        .join(reached.select("crew_id"), "crew_id", "left_anti")
     )
 
 
-def _levels(links: DataFrame, source: DataFrame, people: int) -> list[DataFrame]:
-    """The people at each distance from the source, until a level finds nobody new.
-
-    Most people are reached within a few levels, and a long tail of small ones follows. Whenever
-    half of the people in ``links`` are done with, their links are dropped, so the tail is cheap.
-    """
-    levels, sizes, dropped = [source], [1], 0
-    while True:
-        # Links go both ways, so whoever is found again was on one of the last two levels.
-        level = Staged(_next_level(links, levels[-1], _stack(levels[-2:])), size=F.count("*"))
-        if not level.measures["size"]:
-            return levels
-        if 2 * sum(sizes[dropped:]) >= people - sum(sizes[:dropped]):
-            links = stage(skew_safe_join(links, _stack(levels[dropped:]), "crew_id", "left_anti"))
-            dropped = len(levels)
-        levels.append(level.rows)
-        sizes.append(level.measures["size"])
-
-
-def separation(links: DataFrame) -> DataFrame:
+def _search(links: DataFrame, source: DataFrame) -> DataFrame:
+    """Everyone whom the source can reach. Each level is a partition of one table."""
+    spark, level = links.sparkSession, source
+    folder = scratch_folder(spark, "levels")
+    by_person, by_work = (_laid_out(links, side) for side in _SIDES)
+
+    def stored(*levels: int) -> DataFrame:
+        paths = [folder.child(f"hops={hops}") for hops in levels if hops >= 0]
+        return spark.read.schema(source.schema).parquet(*paths)
+
+    try:
+        for hops in count():
+            found, path = Observation(), folder.child(f"hops={hops}")
+            level.observe(found, F.count("*").alias("people")).write.parquet(path)
+            if not found.get["people"]:
+                return spark.read.parquet(folder.path)
+            frontier = stored(hops).withColumn("via_id", F.col("crew_id"))
+            met = _cross(by_work, _cross(by_person, frontier, *_SIDES), *reversed(_SIDES))
+            # Links go both ways, so whoever is found again was on one of the last two levels.
+            level = met.join(stored(hops - 1, hops), "crew_id", "left_anti")
+    finally:
+        by_person.unpersist()
+        by_work.unpersist()
+
+
+def separation(links: DataFrame, lane_links: int = LANE_LINKS) -> DataFrame:
     """Each person's ``hops`` from the one with most works, and the smallest id one hop nearer.
 
     There is no limit on depth. People out of reach get nulls.
     """
-    people = Staged(
-        links.groupBy("crew_id").count(),
-        size=F.count("*"),
-        most_prolific=F.min_by("crew_id", F.struct(-F.col("count"), "crew_id")),
-    )
-    source_id = F.lit(people.measures["most_prolific"]).cast("string")
-    source = people.rows.where(F.col("crew_id") == source_id).select(
-        "crew_id", F.lit(None).cast("string").alias("via_id")
+    people, works = (
+        links.groupBy(side).count().withColumn(f"{side}_lanes", F.ceil(F.col("count") / lane_links))
+        for side in _SIDES
     )
-    levels = _levels(links, source, people.measures["size"])
-    reached = _stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return people.rows.join(reached, "crew_id", "left").select(
+    people = Staged(people, source=F.min_by("crew_id", F.struct(-F.col("count"), "crew_id")))
+    everyone, source_id = people.rows.drop("count"), F.lit(people.measures["source"]).cast("string")
+    source = everyone.where(F.col("crew_id") == source_id)
+    laned = skew_safe_join(links, everyone, "crew_id")
+    with Staged(skew_safe_join(laned, works.drop("count"), "work_id")) as staged:
+        reached = _search(staged.rows, source.withColumn("via_id", F.lit(None).cast("string")))
+    return everyone.join(reached, "crew_id", "left").select(
         "crew_id", source_id.alias("source_id"), "hops", "via_id"
     )
 

@@ -1,8 +1,10 @@
 """Communities of films that draw the same viewers, by maximising bipartite modularity.
 
-Viewers and films take turns to move to the community in which they have most viewings beyond what
-its size would give by chance (Barber 2007). No turn lowers the modularity, and discounting size
-keeps a blockbuster from drawing everything to itself. Films are never paired with each other.
+Every film starts as a community of its own. Viewers and films then take turns to move to the
+community in which they have most viewings beyond what its size would give by chance (Barber 2007),
+and between turns, whole communities merge where that raises the modularity (Liu and Murata 2010).
+Labels spread only along viewings, so the data alone decides how many communities there are.
+Discounting size keeps a blockbuster from drawing everything to itself. Films are never paired.
 """
 
 from pyspark.sql import DataFrame
@@ -11,66 +13,95 @@ from pyspark.sql import functions as F
 from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.scratch import Staged
 
-MIN_SEED_GROUPS = 16
-MAX_COMMUNITIES = 4096
-
-
-def _seed_films(seen: DataFrame, titles: DataFrame) -> tuple[DataFrame, int]:
-    """Films grouped by their first genre, split at random if genres are few; and the viewings."""
-    genres = titles.select("imdb_title_id", F.substring_index("genres", ",", 1).alias("genre"))
-    audiences = seen.groupBy("imdb_title_id").agg(F.count("*").alias("links"))
-    films = Staged(
-        audiences.join(genres, "imdb_title_id", "left"),
-        genres=F.approx_count_distinct("genre"),
-        links=F.sum("links"),
-    )
-    splits = max(1, MIN_SEED_GROUPS // max(1, films.measures["genres"]))
-    seed = F.pmod(F.hash("genre", F.pmod(F.hash("imdb_title_id"), splits)), MAX_COMMUNITIES)
-    return films.rows.withColumn("community", seed), films.measures["links"] or 1
-
 
 def _take_turn(seen: DataFrame, placed: DataFrame, by: str, mover: str, all_links: int) -> Staged:
     """Place every ``mover`` given the communities of the other side, ``placed`` under ``by``."""
-    # At most MAX_COMMUNITIES rows.
     shares = placed.groupBy("community").agg((F.sum("links") / all_links).alias("share"))
-    option = F.struct("community", "share", F.col("count").alias("inside"))
-    options = (
-        skew_safe_join(seen, placed.select(by, "community"), by)
-        .groupBy(mover, "community")
-        .count()
-        .join(F.broadcast(shares), "community")
-        .groupBy(mover)
-        .agg(F.sum("count").alias("links"), F.collect_list(option).alias("options"))
+    offers = skew_safe_join(placed.select(by, "community"), shares, "community")
+    gain = (F.col("inside") - F.col("links") * F.col("share")).alias("gain")
+    moved = (
+        skew_safe_join(seen, offers, by)
+        .groupBy(mover, F.col(f"{mover}_links").alias("links"), "community", "share")
+        .agg(F.count("*").alias("inside"))
+        .groupBy(mover, "links")
+        .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
     )
+    return Staged(moved.select(mover, "links", "best.*"), modularity=F.sum("gain") / all_links)
 
-    def with_gain(choice):
-        gain = choice.inside - F.col("links") * choice.share
-        return F.struct(gain.alias("gain"), choice.community, choice.inside)
 
-    moved = options.withColumn("best", F.array_max(F.transform("options", with_gain)))
-    return Staged(moved.select(mover, "links", "best.*"), modularity=F.sum("gain") / all_links)
+def _mergers(seen: DataFrame, viewers: DataFrame, films: DataFrame, all_links: int) -> Staged:
+    """Each community whose best ``partner`` for a merger is larger than itself."""
+    links = skew_safe_join(seen, viewers.select("viewer_id", "community"), "viewer_id")
+    film_sides = films.select("imdb_title_id", F.col("community").alias("partner"))
+    ends = F.expr("stack(2, community, partner, 1, partner, community, 0)")
+    ties = (
+        skew_safe_join(links, film_sides, "imdb_title_id")
+        .select(ends.alias("community", "partner", "as_viewer"))
+        .groupBy("community", "partner")
+        .agg(F.count("*").alias("ties"), F.sum("as_viewer").alias("as_viewer"))
+    )
+    with Staged(ties) as stored:
+        sizes = stored.rows.groupBy("community").agg(
+            F.expr("struct(double(sum(ties)) AS ends, double(sum(as_viewer)) AS viewers) AS own")
+        )
+        pairs = skew_safe_join(stored.rows.where("community != partner"), sizes, "community")
+        by_chance = F.expr(
+            "own.viewers * (other.ends - other.viewers) + other.viewers * (own.ends - own.viewers)"
+        )
+        # Relative to the two sizes, or the largest community would be everyone's best partner.
+        gain = (F.col("ties") - by_chance / all_links) / F.expr("sqrt(own.ends * other.ends)")
+        mergers = (
+            skew_safe_join(pairs, sizes.toDF("partner", "other"), "partner")
+            .where(gain > 0)
+            .groupBy("community", "own")
+            .agg(F.max(F.struct(gain, "other.ends", "partner")).alias("best"))
+            .where("best.ends > own.ends OR best.ends = own.ends AND best.partner > community")
+        )
+        return Staged(mergers.select("community", "best.partner"), count=F.count("*"))
+
+
+def _merged(films: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Films follow their community to its partner, and on to that one's if it merges too."""
+    for _ in range(2):
+        films = skew_safe_join(films, mergers, "community", "left")
+        films = films.withColumn("community", F.coalesce("partner", "community")).drop("partner")
+    return films
+
+
+def _place_films(seen: DataFrame, all_links: int, min_gain: float) -> DataFrame:
+    placed = seen.groupBy("imdb_title_id").agg(F.count("*").alias("links"))
+    placed, modularity, spent = placed.withColumn("community", F.xxhash64("imdb_title_id")), 0.0, []
+    while True:
+        with _take_turn(seen, placed, "imdb_title_id", "viewer_id", all_links) as viewers:
+            films = _take_turn(seen, viewers.rows, "viewer_id", "imdb_title_id", all_links)
+            mergers = _mergers(seen, viewers.rows, films.rows, all_links)
+        for table in spent:
+            table.discard()
+        previous, modularity = modularity, films.measures["modularity"] or 0.0
+        if not mergers.measures["count"] and modularity - previous < min_gain:
+            return films.rows
+        placed, spent = _merged(films.rows, mergers.rows), [films, mergers]
 
 
 def audience_communities(seen: DataFrame, titles: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """One row per watched film with its community, which is named by its most watched film.
 
     ``loyalty`` is the share of the film's ``viewers`` who belong to that community themselves.
-    Turns go on until a pair of them raises the modularity by less than ``min_gain``.
+    Turns go on until no merger is left and they raise the modularity by less than ``min_gain``.
     """
-    films, all_links = _seed_films(seen, titles)
-    previous, modularity = -1.0, 0.0
-    while modularity - previous >= min_gain:
-        with _take_turn(seen, films, "imdb_title_id", "viewer_id", all_links) as viewers:
-            turn = _take_turn(seen, viewers.rows, "viewer_id", "imdb_title_id", all_links)
-        films = turn.rows
-        previous, modularity = modularity, turn.measures["modularity"] or 0.0
+    linked = seen
+    for side in ("viewer_id", "imdb_title_id"):
+        counts = seen.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
+        linked = skew_safe_join(linked, counts, side)
+    with Staged(linked, count=F.count("*")) as links:
+        films = _place_films(links.rows, links.measures["count"] or 1, min_gain)
 
     communities = films.groupBy("community").agg(
         F.min_by("imdb_title_id", F.struct(-F.col("links"), "imdb_title_id")).alias("community_id"),
         F.count("*").alias("community_films"),
     )
     return (
-        films.join(F.broadcast(communities), "community")
+        skew_safe_join(films, communities, "community")
         .join(titles, "imdb_title_id")
         .select(
             "imdb_title_id",

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.measures import total
 from reelbook.operators.ordering import sequence_groups
-from reelbook.operators.skew import skew_safe_join, spread
+from reelbook.operators.skew import fan_out_join, skew_safe_join, spread
 from reelbook.sources.scratch import Staged, stage
 
 MIN_FILMS = 10
 MIN_JACCARD = 0.5
 CROWD_SIZE = 100
 
-# From this many viewers on, chance meetings cost more than the extra bands of longer signatures.
-MANY_VIEWERS = 500_000
 _FILMS_PER_PART = 1000
 
 
@@ -95,8 +93,10 @@ def _candidates(signatures: DataFrame) -> DataFrame:
     """The pairs of lists that agree on a signature and are near enough in size."""
     others = signatures.withColumnsRenamed({"list_id": "other_list_id", "films": "other_films"})
     sizes = ("films", "other_films")
+    meetings = signatures.groupBy("signature").agg((F.count("*") ** 2).alias("work"))
     return (
-        skew_safe_join(signatures, others, "signature", also="list_id < other_list_id")
+        fan_out_join(signatures, others, ["signature"], "list_id", sizes=meetings)
+        .where(F.col("list_id") < F.col("other_list_id"))
         .where(F.least(*sizes) >= MIN_JACCARD * F.greatest(*sizes))
         .drop("signature")
         .distinct()
@@ -135,19 +135,22 @@ def _viewer_pairs(list_pairs: DataFrame, viewers: DataFrame) -> DataFrame:
 
 
 def similar_pairs(
-    seen: DataFrame, miss_rate: float = 0.005, crowd_size: int = CROWD_SIZE
+    seen: DataFrame,
+    miss_rate: float = 0.005,
+    crowd_size: int = CROWD_SIZE,
+    signature_films: int = 3,
 ) -> DataFrame:
     """Pairs of viewers of ten or more films whose sets have a Jaccard similarity of at least 0.5.
 
     ``seen`` comes from ``seen_films``. All values are exact. A pair right at the threshold is
     missed with a probability of about ``miss_rate``, and more similar pairs far more rarely.
-    ``crowd_size`` changes how the work is split, not the result.
+    ``crowd_size`` changes how the work is split, not the result. More ``signature_films`` give
+    fewer chance meetings, at the price of more bands for the same miss rate.
     """
-    viewers = Staged(_viewer_lists(seen), size=F.count("*"), films=total("films"))
+    viewers = Staged(_viewer_lists(seen), films=total("films"))
     lists = viewers.rows.where(F.col("viewer_id") == F.col("list_id"))
     members = skew_safe_join(seen, lists, "viewer_id")
 
-    signature_films = 3 if viewers.measures["size"] < MANY_VIEWERS else 4
     bands = band_count(signature_films, miss_rate)
     with Staged(_signatures(members, viewers.measures["films"], signature_films, bands)) as signed:
         shared_signatures = stage(_split_crowds(signed.rows, members, crowd_size))

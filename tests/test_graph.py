@@ -14,7 +14,7 @@ from reelbook.graph.components import label_components
 from reelbook.graph.solver import solve
 from reelbook.sources.scratch import stage
 from tests.brute_force import select, sets_by_key
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.tables import frame
 
 
@@ -84,8 +84,10 @@ def test_networks(links, credits):
     assert_rows(collaborations.networks(links), expected_networks(credits))
 
 
-def test_separation(links, credits):
-    assert_rows(collaborations.separation(links), expected_separation(credits))
+def test_separation_with_hubs_in_several_lanes_ends_in_one_scan_of_the_levels(links, credits):
+    result = collaborations.separation(links, lane_links=5)
+    assert_rows(result, expected_separation(credits))
+    assert plan_of(result).count("FileScan") == 2
 
 
 def test_pagerank(links, credits):
@@ -121,11 +123,17 @@ def test_long_chains_stay_whole_and_apart(spark):
     assert sorted(sets_by_key(labelled).values(), key=min) == [{*range(400)}, {*range(400, 600)}]
 
 
-@pytest.mark.parametrize(("tile_films", "heavy_viewer_films"), [(256, 2048), (3, 30), (4, 1)])
-def test_nearest_audiences_however_the_work_is_split(spark, tile_films, heavy_viewer_films):
+@pytest.mark.parametrize(
+    ("tile_films", "heavy_viewer_films", "keen_viewers"),
+    [(256, 2048, 4), (3, 30, 4), (4, 1, 4), (256, 30, 64), (256, 30, 1100)],
+)
+def test_nearest_audiences_however_the_work_is_split(
+    spark, tile_films, heavy_viewer_films, keen_viewers
+):
     rng = random.Random(7)
     seen = {(rng.randrange(40), f"tt{int(rng.expovariate(0.06))}") for _ in range(260)}
-    seen |= {(100 + n, f"tt{film}") for n in range(4) for film in rng.sample(range(70), 50)}
+    for keen in range(keen_viewers):
+        seen |= {(100 + keen, f"tt{film}") for film in rng.sample(range(70), 50)}
     viewers = sets_by_key((film, viewer) for viewer, film in seen)
     expected = []
     for film, audience in viewers.items():
@@ -153,16 +161,16 @@ def assert_similar_pairs(result, seen) -> None:
     assert all(jaccard < 1 for *_, jaccard in missed)
 
 
-@pytest.mark.parametrize("many_viewers", [1, households.MANY_VIEWERS])
-def test_similar_viewers_right_at_the_threshold(spark, monkeypatch, many_viewers):
-    monkeypatch.setattr(households, "MANY_VIEWERS", many_viewers)
+@pytest.mark.parametrize("signature_films", [3, 4])
+def test_similar_viewers_right_at_the_threshold(spark, signature_films):
     seen = {(viewer, "tt-blockbuster") for viewer in range(600)}
     for couple in range(300):
         seen |= {(2 * couple, f"tt{couple}-{n}") for n in range(9)}
         seen |= {(2 * couple + 1, f"tt{couple}-{n}") for n in range(3, 13)}
     seen |= {(twin, film) for viewer, film in seen if viewer == 1 for twin in (-1, 700, 701)}
     seen |= {(viewer, f"tt-few-{n}") for viewer in (800, 801) for n in range(9)}
-    assert_similar_pairs(households.similar_pairs(seen_table(spark, seen)), seen)
+    found = households.similar_pairs(seen_table(spark, seen), signature_films=signature_films)
+    assert_similar_pairs(found, seen)
 
 
 def test_splitting_crowded_signatures_loses_no_pair(spark):
@@ -180,14 +188,16 @@ def test_similar_viewers_in_the_logs(spark, medium_dir):
     assert_similar_pairs(queries.similar_viewers(spark, medium_dir), seen)
 
 
-def test_communities_follow_audiences_where_genres_say_nothing(spark):
+@pytest.mark.parametrize("groups", [3, 60])
+def test_communities_follow_audiences_whatever_the_genres(spark, groups):
     rng = random.Random(8)
-    seen = {(v, f"tt{v % 3}-{film}") for v in range(240) for film in rng.sample(range(15), 9)}
-    titles = [(film, "Name", "Drama") for film in {film for _, film in seen}]
+    viewers = range(40 * groups)
+    seen = {(v, f"tt{v % groups:02}-{film}") for v in viewers for film in rng.sample(range(15), 9)}
+    titles = [(film, "Name", f"Genre {film[-1]}") for film in {film for _, film in seen}]
     titles = frame(spark, "imdb_title_id string, imdb_name string, genres string", titles)
     rows = communities.audience_communities(seen_table(spark, seen), titles).collect()
     found = sets_by_key((row.community_id, row.imdb_title_id) for row in rows)
-    planted = sets_by_key((film[:3], film) for _, film in seen)
+    planted = sets_by_key((film[:4], film) for _, film in seen)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, planted.values()))
 
 
