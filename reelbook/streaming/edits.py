@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelbook.maintenance.season_log import edit_order, is_deletion
 from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.scratch import Staged
-from reelbook.sources.store import StoredTable
 from reelbook.streaming.runner import StreamOutput
+from reelbook.streaming.state import PartitionedTable, parts_of
 
 STALL_AFTER = timedelta(days=14)
 
@@ -67,18 +67,30 @@ def start_stalled_seasons(edits: DataFrame, output: StreamOutput) -> StreamingQu
 
     The clock is the latest edit seen, not the wall time. Each micro-batch redoes the entries that
     it edits, which withdraws stalls that a late edit disproves, and those whose time has run out.
+    The edits are kept by bucket of entry for the first, and the open ones by day for the second.
     """
+    bucket, day = output.bucket("entry_id"), F.col("day")
 
-    def update(stalls: StoredTable, rows: DataFrame, batch_id: int) -> None:
-        ledger, added = output.extend_ledger("edit_days", _edit_days(rows), batch_id)
+    def run_out(added: DataFrame, batch_id: int, clocks: list[Column]) -> DataFrame:
+        opened = added.where("last.is_open").select("entry_id", day)
+        calendar = output.extend_ledger("open_days", opened, output.period(day), batch_id)
+        due_days = [(clock - STALL_AFTER).cast("date") for clock in clocks]
+        due_parts = parts_of(added.sparkSession.range(1), output.periods(*due_days))
+        return calendar.read(due_parts).where(day.between(*due_days)).select("entry_id")
+
+    def update(stalls: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
         old_clock = _instant(stalls.properties.get("clock"))
-        now = added.agg(F.greatest(F.max("last.edited_at"), old_clock).cast("string")).first()[0]
-        due_days = ((clock - STALL_AFTER).cast("date") for clock in (old_clock, _instant(now)))
-        run_out = ledger.where(F.col("last.is_open") & F.col("day").between(*due_days))
-        with Staged(added.unionByName(run_out).select("entry_id").distinct()) as affected:
-            edit_days = _edit_days(skew_safe_join(ledger, affected.rows, "entry_id", "left_semi"))
-            current = _stalls(edit_days, _instant(now))
-            stalls.replace_groups(affected.rows, current, batch_id=batch_id, clock=now)
+        new_clock = F.greatest(F.max("last.edited_at"), old_clock).cast("string")
+        with Staged(_edit_days(rows), clock=new_clock) as added:
+            ledger = output.extend_ledger("edit_days", added.rows, bucket, batch_id)
+            now = _instant(added.measures["clock"])
+            due = run_out(added.rows, batch_id, [old_clock, now])
+            with Staged(due.union(added.rows.select("entry_id")).distinct()) as affected:
+                history = ledger.read(parts_of(affected.rows, bucket))
+                history = skew_safe_join(history, affected.rows, "entry_id", "left_semi")
+                current = _stalls(_edit_days(history), now)
+                marks = {"batch_id": batch_id, **added.measures}
+                stalls.replace_groups(affected.rows, current, ["entry_id"], bucket, **marks)
 
     is_open = (~is_deletion() & F.col("end_date").isNull()).alias("is_open")
     rows = edits.select(
@@ -87,4 +99,4 @@ def start_stalled_seasons(edits: DataFrame, output: StreamOutput) -> StreamingQu
         F.col("edited_at").alias("first_at"),
         F.struct("edited_at", "edit_id", "viewer_id", "latest_episode", is_open).alias("last"),
     )
-    return output.start(rows, update)
+    return output.start(rows, output.partitioned, update)

@@ -12,8 +12,8 @@ from reelbook.operators.catalog import in_catalog
 from reelbook.operators.logs import clean_films
 from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
 from reelbook.sources.scratch import Staged
-from reelbook.sources.store import StoredTable
 from reelbook.streaming.runner import StreamOutput
+from reelbook.streaming.state import PartitionedTable, parts_of
 
 CHART_DAYS = 7
 CHART_PLACES = 5
@@ -60,29 +60,32 @@ def start_trending_chart(
     """
     names = titles.select("imdb_title_id", F.col("imdb_name").alias("name"))
     day, reach = F.col("day"), CHART_DAYS - 1
-    week = F.explode(F.sequence(day - reach, day)).alias("week")
+    week = F.explode(F.sequence(day - reach, day)).alias("window_start")
 
-    def update(chart: StoredTable, entries: DataFrame, batch_id: int) -> None:
-        counts = in_catalog(entries.groupBy(day, "imdb_title_id").count(), titles)
-        ledger, added = output.extend_ledger("daily_counts", counts, batch_id)
-        first_day, last_day = added.agg(F.min(day) - reach, F.max(day) + reach).first()
+    def charts(ledger: PartitionedTable, added: DataFrame) -> DataFrame:
+        days = added.select(day).distinct()
         # At most one row per day of the calendar.
-        touched_weeks = F.broadcast(added.select(day).distinct().select(week).distinct())
+        touched_weeks = F.broadcast(days.select(week).distinct())
         weekly = (
-            ledger.where(day.between(first_day, last_day))
+            ledger.read(parts_of(days, output.periods(day - reach, day + reach)))
             .select("*", week)
-            .join(touched_weeks, "week")
-            .groupBy(F.date_from_unix_date("week").alias("window_start"), "imdb_title_id")
+            .join(touched_weeks, "window_start")
+            .groupBy("window_start", "imdb_title_id")
             .agg(F.sum("count").alias("entries"))
         )
         top = top_rows(weekly, ["window_start"], [F.desc("entries"), "imdb_title_id"], CHART_PLACES)
         named = skew_safe_join(top, names, "imdb_title_id", "left")
-        rows = named.select("window_start", "place", "imdb_title_id", "name", "entries")
-        chart.upsert(rows, ["window_start"], batch_id=batch_id)
+        return named.select("window_start", "place", "imdb_title_id", "name", "entries")
 
-    logged_day = F.unix_date(F.col("logged_at").cast("date")).alias("day")
+    def update(chart: PartitionedTable, entries: DataFrame, batch_id: int) -> None:
+        with Staged(in_catalog(entries.groupBy(day, "imdb_title_id").count(), titles)) as added:
+            ledger = output.extend_ledger("daily_counts", added.rows, output.period(day), batch_id)
+            by_week = output.period(F.col("window_start"))
+            chart.upsert(charts(ledger, added.rows), ["window_start"], by_week, batch_id=batch_id)
+
+    logged_day = F.col("logged_at").cast("date").alias("day")
     arrivals = clean_films(film_log, "logged_at").select(logged_day, "imdb_title_id")
-    return output.start(arrivals, update)
+    return output.start(arrivals, output.partitioned, update)
 
 
 def _session_pieces(entries: DataFrame) -> DataFrame:
@@ -124,25 +127,34 @@ def start_logging_sessions(film_log: DataFrame, output: StreamOutput) -> Streami
 
     The stored sessions are the state. Those near a viewer's new entries are merged with them and
     replaced, so a late entry can bridge two.
+    They are kept by the day on which they end, which is no further from a new entry in them than
+    the longest session so far has lasted.
     """
     gap = timedelta(minutes=SESSION_GAP_MINUTES)
+    start, end = F.col("session_start"), F.col("session_end")
 
-    def update(sessions: StoredTable, entries: DataFrame, batch_id: int) -> None:
-        pieces = _session_pieces(entries)
+    def near(sessions: PartitionedTable, pieces: DataFrame, longest_days: int) -> DataFrame:
         if not sessions.exists:
-            sessions.replace(_join_sessions(pieces, gap), batch_id=batch_id)
-            return
+            return pieces.limit(0)
+        ends = output.periods(start - gap, end + gap + timedelta(longest_days))
         reach = pieces.groupBy("viewer_id").agg(
-            (F.min("session_start") - gap).alias("since"),
-            (F.max("session_end") + gap).alias("until"),
+            (F.min(start) - gap).alias("since"), (F.max(end) + gap).alias("until")
         )
-        earliest = entries.select(F.min("logged_at") - gap).scalar()
-        recent = sessions.read().where(F.col("session_end") >= earliest)
         in_reach = "session_end >= since AND session_start <= until"
-        near = skew_safe_join(recent, reach, "viewer_id", "left_semi", also=in_reach)
-        with Staged(near) as reopened:
-            merged = _join_sessions(reopened.rows.unionByName(pieces), gap)
-            keys = reopened.rows.select("viewer_id", "session_start")
-            sessions.replace_groups(keys, merged, batch_id=batch_id)
-
-    return output.start(film_log.select("viewer_id", "logged_at", "watch_date"), update)
+        stored = sessions.read(parts_of(pieces, ends))
+        return skew_safe_join(stored, reach, "viewer_id", "left_semi", also=in_reach)
+
+    def update(sessions: PartitionedTable, entries: DataFrame, batch_id: int) -> None:
+        longest_days = sessions.properties.get("longest_days", 0)
+        longest = F.greatest(F.max(F.datediff(end, start)), F.lit(longest_days))
+        with (
+            Staged(_session_pieces(entries)) as pieces,
+            Staged(near(sessions, pieces.rows, longest_days)) as old,
+        ):
+            merged = _join_sessions(old.rows.unionByName(pieces.rows), gap)
+            with Staged(merged, longest_days=longest) as new:
+                key, marks = ["viewer_id", "session_start"], {"batch_id": batch_id, **new.measures}
+                sessions.replace_groups(old.rows, new.rows, key, output.period(end), **marks)
+
+    arrivals = film_log.select("viewer_id", "logged_at", "watch_date")
+    return output.start(arrivals, output.partitioned, update)

@@ -7,12 +7,16 @@ dropped. State therefore grows with the number of keys; use the RocksDB state st
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelbook.schemas import Layout
+from reelbook.sources.folders import Journal
 from reelbook.sources.store import StoredTable
+from reelbook.streaming.state import PartitionedTable
+
+Table = StoredTable | PartitionedTable
 
 
 def read_arrivals(
@@ -25,7 +29,7 @@ def read_arrivals(
     return reader.parquet(inbox_dir)
 
 
-def _has_batch(table: StoredTable, batch_id: int) -> bool:
+def _has_batch(table: Table, batch_id: int) -> bool:
     """Whether a table already reflects a micro-batch, which Spark replays after a failure."""
     stored = table.properties.get("batch_id", -1)
     if stored > batch_id:
@@ -40,59 +44,82 @@ class StreamOutput:
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it takes what has
     arrived and stops, and the next start goes on from there. Spark fixes the number of
     ``state_partitions`` for good at the first start; it defaults to the shuffle partitions.
+
+    Tables kept by time have a partition for every ``days_per_partition`` days, and those kept by id
+    have ``buckets``. A micro-batch reads and rewrites only the partitions that it touches, so
+    choose finer ones for more data. These two are also fixed at the first start.
     """
 
     path: str
     interval: str | None = None
     state_partitions: int | None = None
+    days_per_partition: int = 32
+    buckets: int = 16
 
-    def table(self, spark: SparkSession, name: str = "result") -> StoredTable:
-        """The job's result table, or one of its helper tables."""
-        return StoredTable(spark, f"{self.path}/{name}")
+    def table(self, spark: SparkSession) -> StoredTable:
+        """The result table of a job that only appends."""
+        return StoredTable(spark, f"{self.path}/result")
+
+    def partitioned(self, spark: SparkSession, name: str = "result") -> PartitionedTable:
+        """The result table of a job that changes rows, or one of its helper tables."""
+        return PartitionedTable(spark, f"{self.path}/{name}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The job's result as of its last complete micro-batch."""
-        return self.table(spark).read()
+        result = self.partitioned(spark)
+        return (result if result.exists else self.table(spark)).read()
+
+    def period(self, time: Column) -> Column:
+        """The partition of a date or timestamp."""
+        return F.floor(F.unix_date(time.cast("date")) / self.days_per_partition)
+
+    def periods(self, first: Column, last: Column) -> Column:
+        """A row for each partition from that of one time to that of a later one."""
+        return F.explode(F.sequence(self.period(first), self.period(last)))
+
+    def bucket(self, *key: str) -> Column:
+        """The partition of a key."""
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets))
 
     def extend_ledger(
-        self, name: str, rows: DataFrame, batch_id: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """Append a micro-batch's rows to a helper table once. Returns all rows, and the batch's."""
-        ledger = self.table(rows.sparkSession, name)
+        self, name: str, rows: DataFrame, part: Column, batch_id: int
+    ) -> PartitionedTable:
+        """Append a micro-batch's rows to a helper table once, and return the table."""
+        ledger = self.partitioned(rows.sparkSession, name)
         if not _has_batch(ledger, batch_id):
-            marked = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            ledger.append(marked, batch_id=batch_id)
-        stored = ledger.read()
-        return stored.drop("batch_id"), stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+            ledger.append(rows, part, batch_id=batch_id)
+        return ledger
 
     def start_upserts(self, aggregate: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Keep the result equal to a streaming aggregate, writing only the rows that change."""
 
-        def upsert(result: StoredTable, changed: DataFrame, batch_id: int) -> None:
-            result.upsert(changed, key, batch_id=batch_id)
+        def upsert(result: PartitionedTable, changed: DataFrame, batch_id: int) -> None:
+            result.upsert(changed, key, self.bucket(*key), batch_id=batch_id)
 
         # A stream copies the session's settings when it starts.
         conf, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
         shuffle_partitions = conf.get(setting)
         conf.set(setting, self.state_partitions or shuffle_partitions)
         try:
-            return self.start(aggregate, upsert, "update")
+            return self.start(aggregate, self.partitioned, upsert, "update")
         finally:
             conf.set(setting, shuffle_partitions)
 
     def start(
         self,
         stream: DataFrame,
-        store: Callable[[StoredTable, DataFrame, int], None],
+        open_result: Callable[[SparkSession], Table],
+        store: Callable[[Table, DataFrame, int], None],
         mode: str = "append",
     ) -> StreamingQuery:
         """Call ``store(result, rows, batch_id)`` for each micro-batch that the result lacks.
 
         ``store`` must commit ``batch_id`` as a property in the same change as the rows.
         """
+        self._fix_layout(stream.sparkSession)
 
         def store_once(rows: DataFrame, batch_id: int) -> None:
-            result = self.table(rows.sparkSession)
+            result = open_result(rows.sparkSession)
             if _has_batch(result, batch_id):
                 # Spark saves its own state only if the batch is computed.
                 rows.write.save(format="noop", mode="append")
@@ -107,3 +134,11 @@ class StreamOutput:
             .trigger(**trigger)
             .start()
         )
+
+    def _fix_layout(self, spark: SparkSession) -> None:
+        journal = Journal(spark, f"{self.path}/_layout")
+        layout = {"days_per_partition": self.days_per_partition, "buckets": self.buckets}
+        if not journal.last_number():
+            journal.write(1, layout)
+        elif journal.read(1) != layout:
+            raise ValueError(f"{self.path} was started with {journal.read(1)}, not {layout}")

@@ -35,4 +35,4 @@ def start_watchlist(
         watchlist.append(viewings, batch_id=batch_id, **settings.to_record())
 
     arrivals = all_entries(clean_films(film_log), clean_series(series_log, settings.as_of))
-    return output.start(arrivals, append)
+    return output.start(arrivals, output.table, append)

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from statistics import mean
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelbook.dataset import Dataset
 from reelbook.definitions import definition
@@ -16,10 +17,11 @@ from reelbook.settings import LOGS_CLOSED
 from reelbook.sources.folders import Journal
 from reelbook.streaming import edits, films
 from reelbook.streaming.runner import StreamOutput, read_arrivals
+from reelbook.streaming.state import PartitionedTable
 from reelbook.streaming.watchlist import start_watchlist
 from tests.brute_force import select
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import write_parquet
+from tests.tables import frame, write_parquet
 
 
 @pytest.fixture
@@ -160,3 +162,47 @@ def test_stalled_seasons(run_stream, edits_by_entry):
     ]
     assert {row[-1] is None for row in expected} == {True, False}
     assert_rows(run_stream(edits.start_stalled_seasons, SERIES_EDITS), expected)
+
+
+@pytest.mark.parametrize("job", ["sessions", "chart", "stalls"])
+def test_one_more_row_touches_few_partitions_of_a_long_history(spark, tmp_path, monkeypatch, job):
+    titles = frame(spark, "imdb_title_id string, imdb_name string", [("tt1", "Film")])
+    layout, start = {
+        "sessions": (FILM_LOG, films.start_logging_sessions),
+        "chart": (FILM_LOG, partial(films.start_trending_chart, titles=titles)),
+        "stalls": (SERIES_EDITS, edits.start_stalled_seasons),
+    }[job]
+    times = [datetime(2022, 1, 1) + timedelta(5 * n) for n in range(151)]
+    rows = [
+        dict.fromkeys(("entry_id", "edit_id", "viewer_id"), n)
+        | {"logged_at": time, "edited_at": time, "imdb": "tt1", "edit_kind": "insert"}
+        for n, time in enumerate(times)
+    ]
+
+    def deliver(name: str, arrivals: list[dict]) -> set:
+        write_parquet(tmp_path / "inbox" / name, layout, arrivals)
+        stream = read_arrivals(spark, f"{tmp_path}/inbox", layout)
+        start(stream, output=StreamOutput(f"{tmp_path}/job")).awaitTermination()
+        return set(tmp_path.rglob("part=*"))
+
+    history, read, folders = deliver("1.parquet", rows[:-1]), [], PartitionedTable.folders
+    monkeypatch.setattr(
+        PartitionedTable, "folders", lambda *args: read.extend(own := folders(*args)) or own
+    )
+    written = deliver("2.parquet", rows[-1:]) - history
+    assert 0 < len(read) < len(history) / 6 and 0 < len(written) < len(history) / 6
+
+
+def test_only_a_crowded_partition_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelbook.streaming.state.MAX_FOLDERS", 2)
+    table, part = PartitionedTable(spark, str(tmp_path)), F.col("key") % 2
+    pairs = partial(frame, spark, "key int, value string")
+    table.upsert(pairs([(0, "a"), (1, "b"), (2, "c"), (4, "d")]), ["key"], part)
+    untouched = table.folders([1])
+    table.upsert(pairs([(0, "new")]), ["key"], part, mark=1)
+    table.replace_groups(pairs([(2, None)]), pairs([]), ["key"], part)
+
+    reopened = PartitionedTable(spark, str(tmp_path))
+    assert_rows(reopened.read(), [(0, "new"), (1, "b"), (4, "d")])
+    assert (len(reopened.folders([0])), reopened.folders([1])) == (1, untouched)
+    assert reopened.properties == {"mark": 1} and reopened.read([9]).count() == 0
