@@ -1,4 +1,4 @@
-"""The command line: ``python -m reelbook {job,import,query,stream,list}``."""
+"""The command line: ``python -m reelbook {job,import,query,stream,export,unused,list}``."""
 
 import argparse
 import inspect
@@ -13,12 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbook import schemas
 from reelbook.dataset import WATCHLIST_PARTS, Dataset
-from reelbook.plans.history_job import STEPS, run_history_job, summarise_outputs
+from reelbook.plans.history_job import (
+    STEPS,
+    finished_tables,
+    read_history,
+    run_history_job,
+    summarise_outputs,
+)
 from reelbook.plans.ingest import import_files
 from reelbook.session import build_session
-from reelbook.settings import PER_EPISODE_MINISERIES, Settings
-from reelbook.sources.files import InputError
-from reelbook.sources.store import FORMATS, StoredTable
+from reelbook.settings import LOGS_CLOSED, Settings
+from reelbook.sources.files import SheetStyle, locate_input, unreadable_cells
+from reelbook.sources.headers import InputError
+from reelbook.sources.store import FORMATS, StoredTable, export
 from reelbook.streaming import edits, films
 from reelbook.streaming.runner import StreamOutput, read_arrivals
 from reelbook.streaming.watchlist import start_watchlist
@@ -47,9 +54,24 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _settings(args: argparse.Namespace, default: Settings) -> Settings:
+    exempt_ids = default.exempt_ids if args.exempt is None else tuple(args.exempt)
+    return Settings(args.as_of or default.as_of, exempt_ids)
+
+
+def _report_unreadable_cells(spark: SparkSession, input_dir: str, style: SheetStyle) -> None:
+    for layout in schemas.SHEETS:
+        path = locate_input(spark, input_dir, layout)
+        for header, count in unreadable_cells(spark, path, layout, style).items():
+            print(f"reelbook: {path}: {count} cell(s) under {header} read as null", file=sys.stderr)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    style = SheetStyle(args.viewer_id, args.date_format)
+    _report_unreadable_cells(spark, args.input_dir, style)
+    exempt_ids = _settings(args, Settings()).exempt_ids
     history = run_history_job(
-        spark, args.input_dir, args.output_dir, args.exempt, args.as_of, args.format, args.viewer_id
+        spark, args.input_dir, args.output_dir, exempt_ids, args.as_of, args.format, style
     )
     summarise_outputs(history).orderBy("output_name", "type", "crew_type").show()
     for step in STEPS:
@@ -57,15 +79,31 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_files(spark, args.input_dir, args.data_dir, args.viewer_id)
+    style = SheetStyle(args.viewer_id, args.date_format)
+    _report_unreadable_cells(spark, args.input_dir, style)
+    import_files(spark, args.input_dir, args.data_dir, style)
+
+
+def _run_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    history = read_history(spark, args.output_dir)
+    for step in STEPS:
+        export(getattr(history, step), posixpath.join(args.export_dir, step), args.format)
+
+
+def _run_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for step, table in finished_tables(spark, args.output_dir).items():
+        newest = StoredTable(spark, posixpath.join(args.output_dir, step))
+        for folder in sorted(set(table.unused_folders()) - set(newest.folders())):
+            print(folder)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = available_queries()[args.name]
     parameters, options = inspect.signature(query).parameters, {}
-    if "settings" in parameters:
-        as_of = args.as_of or parameters["settings"].default.as_of
-        options["settings"] = Settings(as_of, tuple(args.exempt))
+    if args.as_of or args.exempt is not None:
+        if "settings" not in parameters:
+            raise InputError(f"{args.name} depends on neither --as-of nor --exempt")
+        options["settings"] = _settings(args, parameters["settings"].default or LOGS_CLOSED)
     if "output_dir" in parameters:
         options["output_dir"] = args.output_dir
     result = query(spark, args.data_dir, **options)
@@ -80,7 +118,9 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     data = Dataset.from_parquet(spark, args.data_dir)
-    output = StreamOutput(args.output_dir, args.interval, args.state_partitions)
+    output = StreamOutput(
+        args.output_dir, args.interval, args.state_partitions, args.days_per_partition, args.buckets
+    )
 
     def inbox(layout: schemas.Layout) -> DataFrame:
         return read_arrivals(spark, f"{args.inbox_dir}/{layout.name}", layout, args.files_per_batch)
@@ -88,7 +128,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     match args.name:
         case "watchlist":
             logs = inbox(schemas.FILM_LOG), inbox(schemas.SERIES_LOG)
-            settings = Settings(args.as_of or date.today(), tuple(args.exempt))
+            settings = _settings(args, Settings())
             stream = start_watchlist(*logs, data.catalog(*WATCHLIST_PARTS), settings, output)
         case "viewer_totals":
             stream = films.start_viewer_totals(inbox(schemas.FILM_LOG), data.part("titles"), output)
@@ -110,7 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     estimates.add_argument(
         "--exempt",
         nargs="*",
-        default=PER_EPISODE_MINISERIES,
         metavar="ID",
         help="miniseries whose listed runtime is already per episode",
     )
@@ -119,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     sheets = argparse.ArgumentParser(add_help=False)
     sheets.add_argument("input_dir", help="folder with the two sheet exports and the six dumps")
     sheets.add_argument("--viewer-id", type=int, help="owner of sheets that have no id columns")
+    sheets.add_argument("--date-format", help="such as dd/MM/yyyy; ISO dates are always read")
 
     parser = argparse.ArgumentParser(prog="reelbook", description="Viewing histories on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -148,7 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
+    stream.add_argument("--days-per-partition", type=int, default=StreamOutput.days_per_partition)
+    stream.add_argument("--buckets", type=int, default=StreamOutput.buckets)
     stream.set_defaults(run=_run_stream)
+
+    plain = commands.add_parser("export", parents=[storage], help="copy the outputs to fixed paths")
+    plain.add_argument("output_dir", help="where the job stored them")
+    plain.add_argument("export_dir", help="gets a new, plain folder for each")
+    plain.set_defaults(run=_run_export)
+
+    unused = commands.add_parser("unused", help="list the outputs' folders that are out of date")
+    unused.add_argument("output_dir", help="where the job stored them")
+    unused.set_defaults(run=_run_unused)
     return parser
 
 
@@ -161,7 +212,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (InputError, AnalysisException) as error:
+    except (InputError, FileNotFoundError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_ERRORS:
             raise
         print(f"reelbook: {error}", file=sys.stderr)

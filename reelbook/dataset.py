@@ -1,6 +1,6 @@
 """The input tables of one viewing history, raw and cleaned."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbook import schemas
 from reelbook.operators import catalog, logs
-from reelbook.operators.catalog import Catalog
-from reelbook.operators.credits import build_crewlist
-from reelbook.operators.viewings import build_watchlist
+from reelbook.operators.catalog import Catalog, narrowed_to
+from reelbook.operators.credits import ROLES, build_crewlist, credited_on
+from reelbook.operators.skew import on_all_cores
+from reelbook.operators.viewings import build_watchlist, watched_items
 from reelbook.schemas import Layout
 from reelbook.session import side_by_side
 from reelbook.settings import LOGS_CLOSED, Settings
-from reelbook.sources.files import file_digest, locate_input, read_input
+from reelbook.sources.files import SheetStyle, file_digest, locate_input, read_input
 from reelbook.sources.scratch import stage
 
 # Each part of the catalogue, with the dump that it comes from and the step that types it.
@@ -60,18 +61,15 @@ class Dataset:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, input_dir: str, viewer_id: int | None = None
+        cls, spark: SparkSession, input_dir: str, style: SheetStyle = SheetStyle()
     ) -> "Dataset":
-        """A folder with the two sheet exports and the six dumps, all of which are checked now.
-
-        With ``viewer_id``, the sheets are that one viewer's own and need no id columns.
-        """
+        """A folder with the two sheet exports and the six dumps, all of which are checked now."""
         paths = {layout: locate_input(spark, input_dir, layout) for layout in schemas.JOB_INPUTS}
         tables = side_by_side(
-            spark, lambda layout: read_input(spark, paths[layout], layout, viewer_id), paths
+            spark, lambda layout: read_input(spark, paths[layout], layout, style), paths
         )
         files = list(paths.values())
-        return cls(spark, tables.__getitem__, lambda: f"{file_digest(spark, files)} {viewer_id}")
+        return cls(spark, tables.__getitem__, lambda: f"{file_digest(spark, files)} {style}")
 
     def staged(self, *layouts: Layout) -> "Dataset":
         """The same data, with these tables copied to Parquet when the first of them is used."""
@@ -114,13 +112,18 @@ class Dataset:
 
     def watchlist(self, settings: Settings, *parts: str) -> DataFrame:
         """The Watchlist. If catalogue ``parts`` are named, facts from the others are null."""
-        facts = self.catalog(*(parts or WATCHLIST_PARTS))
-        return build_watchlist(self.films(), self.series(settings.as_of), facts, settings)
-
-    def crewlist(self, settings: Settings, *parts: str) -> DataFrame:
-        """The Crewlist. If catalogue ``parts`` are named, only they supply credits and names."""
-        viewings = self.watchlist(settings, "titles", "episodes")
-        return build_crewlist(viewings, self.catalog(*(parts or CREDIT_PARTS)))
+        return self._viewings(self.films(), settings, parts or WATCHLIST_PARTS)
+
+    def crewlist(self, settings: Settings, roles: Sequence[str] = ROLES) -> DataFrame:
+        """The Crewlist, or some ``roles`` of it. Only the dumps that hold those are read."""
+        parts = {"cast" if role == schemas.CAST else "crew" for role in roles}
+        items = watched_items(self.films(), self.series(), self.part("episodes"))
+        viewings = self._viewings(on_all_cores(self.films()), settings, ("titles", "episodes"))
+        return build_crewlist(viewings, credited_on(self.catalog("names", *parts), items), roles)
+
+    def _viewings(self, films: DataFrame, settings: Settings, parts: Sequence[str]) -> DataFrame:
+        facts = narrowed_to(self.catalog(*parts), self.entries())
+        return build_watchlist(films, self.series(settings.as_of), facts, settings)
 
     def _empty_part(self, name: str) -> DataFrame:
         no_row = f"CAST(NULL AS struct<{schemas.CATALOG_SCHEMAS[name]}>)"

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook import schemas
-from reelbook.dataset import CREDIT_PARTS, WATCHLIST_PARTS, Dataset
+from reelbook.dataset import CREDIT_PARTS, Dataset
 from reelbook.functions.measures import total
-from reelbook.operators.catalog import narrowed_to
 from reelbook.operators.credits import build_crewlist, credited_on
-from reelbook.operators.logs import all_entries
-from reelbook.operators.viewings import build_watchlist
 from reelbook.quality.names import audit_names
 from reelbook.schemas import CAST, DIRECTOR, FILM, SERIES, WRITER
 from reelbook.settings import PER_EPISODE_MINISERIES, Settings
+from reelbook.sources.files import SheetStyle
 from reelbook.sources.folders import Journal
 from reelbook.sources.store import StoredTable
 
@@ -115,9 +113,7 @@ class HistoryRun:
         if step == "name_audit":
             return audit_names(data.entries(), data.part("titles"))
         if step == "watchlist":
-            logs = data.films(), data.series(self.settings.as_of)
-            catalog = narrowed_to(data.catalog(*WATCHLIST_PARTS), all_entries(*logs))
-            return build_watchlist(*logs, catalog, self.settings)
+            return data.watchlist(self.settings)
         watchlist = self._table("watchlist").read()
         catalog = credited_on(data.catalog(*CREDIT_PARTS), watchlist)
         return build_crewlist(watchlist, catalog)
@@ -127,20 +123,26 @@ class HistoryRun:
         self._number, self._record = self._number + 1, record
 
 
-def read_history(spark: SparkSession, output_dir: str) -> History:
-    """The outputs of the last finished run. A run that is under way or was stopped is not seen."""
+def finished_tables(spark: SparkSession, output_dir: str) -> dict[str, StoredTable]:
+    """The tables of the last finished run, with every refresh that was made to them since."""
     journal = _journal(spark, output_dir)
     for number in range(journal.last_number(), 0, -1):
         record = journal.read(number)
         if _is_finished(record):
-            tables = {
-                step: StoredTable(spark, f"{output_dir}/{step}", version=version).read()
+            return {
+                step: StoredTable(spark, f"{output_dir}/{step}", version=version).as_updated()
                 for step, version in record["versions"].items()
             }
-            return History(**tables, settings=Settings.from_record(record))
     raise FileNotFoundError(f"no finished run in {output_dir}")
 
 
+def read_history(spark: SparkSession, output_dir: str) -> History:
+    """The rows of the ``finished_tables``. A run that is under way or was stopped is not seen."""
+    tables = finished_tables(spark, output_dir)
+    settings = Settings.from_record(tables["watchlist"].properties)
+    return History(**{step: table.read() for step, table in tables.items()}, settings=settings)
+
+
 def run_history_job(
     spark: SparkSession,
     input_dir: str,
@@ -148,14 +150,14 @@ def run_history_job(
     exempt_ids: Sequence[str] = PER_EPISODE_MINISERIES,
     as_of: date | None = None,
     file_format: str = "parquet",
-    viewer_id: int | None = None,
+    style: SheetStyle = SheetStyle(),
 ) -> History:
     """Run or resume the job on the two sheet exports and six dumps in ``input_dir``.
 
-    ``as_of`` defaults to today. Give a ``viewer_id`` for one person's own sheets, which have no id
-    columns. Raises ``InputError``, with nothing written, if a file or a needed column is missing.
+    ``as_of`` defaults to today. Raises ``InputError``, with nothing written, if a file or a needed
+    column is missing.
     """
-    data = Dataset.from_files(spark, input_dir, viewer_id).staged(*_READ_REPEATEDLY)
+    data = Dataset.from_files(spark, input_dir, style).staged(*_READ_REPEATEDLY)
     HistoryRun(data, output_dir, exempt_ids, as_of, file_format).run()
     return read_history(spark, output_dir)
 

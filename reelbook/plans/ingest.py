@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbook.dataset import CATALOG_PARTS, Dataset, parquet_path
 from reelbook.schemas import JOB_INPUTS, Layout
 from reelbook.session import side_by_side
-from reelbook.sources.files import read_dump
+from reelbook.sources.files import SheetStyle, read_dump
 from reelbook.sources.store import StoredTable
 
 
@@ -16,10 +16,10 @@ def load_dump(spark: SparkSession, part: str, dump_path: str, table: StoredTable
 
 
 def import_files(
-    spark: SparkSession, input_dir: str, data_dir: str, viewer_id: int | None = None
+    spark: SparkSession, input_dir: str, data_dir: str, style: SheetStyle = SheetStyle()
 ) -> None:
     """Copy the cells of the eight input files into a new data folder, which the queries read."""
-    files = Dataset.from_files(spark, input_dir, viewer_id)
+    files = Dataset.from_files(spark, input_dir, style)
 
     def copy(layout: Layout) -> None:
         files.raw(layout).write.parquet(parquet_path(data_dir, layout))

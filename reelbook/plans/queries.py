@@ -38,14 +38,24 @@ def crewlist(
     return table.replace(rows, **settings.to_record())
 
 
-def watchlist_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def watchlist_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = LOGS_CLOSED,
+) -> DataFrame:
     """The Watchlist stored as CSV with a header, for a spreadsheet."""
-    return watchlist(spark, data_dir, output_dir, file_format="csv")
+    return watchlist(spark, data_dir, output_dir, settings, "csv")
 
 
-def crewlist_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crewlist_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = LOGS_CLOSED,
+) -> DataFrame:
     """The Crewlist stored as CSV with a header, for a spreadsheet."""
-    return crewlist(spark, data_dir, output_dir, file_format="csv")
+    return crewlist(spark, data_dir, output_dir, settings, "csv")
 
 
 def resume_viewing_history(

@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 # Miniseries whose listed runtime is that of one episode, not the usual total of all episodes.
-PER_EPISODE_MINISERIES = ("tt0397150", "tt300000011")
+PER_EPISODE_MINISERIES = ("tt0397150",)
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,7 @@ class Settings:
 
 
 # The ready-made queries report as of fixed days, so that their results can be reproduced: the day
-# on which the logs were closed, and the day after the last edit to them.
-LOGS_CLOSED = Settings(date(2024, 12, 31))
-EDITS_CLOSED = Settings(date(2025, 3, 1))
+# on which the logs were closed, and the day after the last edit to them. The sample catalogue has
+# one more miniseries with a runtime per episode.
+LOGS_CLOSED = Settings(date(2024, 12, 31), (*PER_EPISODE_MINISERIES, "tt300000011"))
+EDITS_CLOSED = Settings(date(2025, 3, 1), LOGS_CLOSED.exempt_ids)

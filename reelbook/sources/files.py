@@ -1,159 +1,175 @@
 """Read sheet exports (CSV) and catalogue dumps (tab-separated, usually gzip) by header name.
 
 Spark binds a declared schema by position and trusts all files to look like the first. Exports made
-by different people do not, so the executors first fetch every file's header, and files that share
+by different people do not, so every file's header is fetched first, and files that share
 one are then scanned together. A missing file or column is thus reported before any other work.
 """
 
 import csv
-import re
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelbook.functions.cells import truncated_number
+from reelbook.functions.cells import sheet_text, truncated_number
 from reelbook.operators.ordering import number_rows
+from reelbook.operators.skew import on_all_cores
 from reelbook.schemas import SHEETS, Field, Layout
 from reelbook.sources.folders import Folder
-from reelbook.sources.scratch import stage
+from reelbook.sources.headers import Header, InputError, files_by_header
+from reelbook.sources.scratch import Staged, stage
 
+# A cast would make a date of "2024", and a number of "4d" or "0x1p2".
+_WHOLE_ISO_DATE = r"\A\s*[+-]?\d{4,}-\d\d?-\d"
+_JAVA_NUMBER = r"[\d.][dDfF]|[xX]"
+_POSITION = ("_file", "_split", "_row")
 
-class InputError(ValueError):
-    """An input file, or a column that the jobs need, is missing."""
 
+@dataclass(frozen=True)
+class SheetStyle:
+    """How the two sheets were exported.
 
-def _files_by_header(spark: SparkSession, path: str, layout: Layout) -> dict[str, list[str]]:
-    """Each distinct first line of the files under ``path``, with the paths that start with it.
-
-    The line keeps its carriage return if the file ends rows with CR LF.
+    With a ``viewer_id`` they are that one viewer's own and need no id columns. ``date_format`` is a
+    Spark datetime pattern such as ``dd/MM/yyyy``; ISO dates are read with or without one.
     """
-    try:
-        lines = spark.read.text(path, lineSep="\n")
-    except AnalysisException as error:
-        raise InputError(f"cannot read {path}") from error
-    # Lines that cannot be a header are blanked, so that they fold into one group without a sort.
-    could_be_header = F.col("value").contains(layout.fields[0].file_header)
-    first_lines = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path", F.when(could_be_header, F.col("value")).alias("line"))
-        .agg(F.min("position").alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "position"))
-    )
-    files: dict[str, list[str]] = {}
-    for file_uri, header in first_lines.collect():
-        if header is None:
-            raise InputError(f"{file_uri} lacks the needed column {layout.fields[0].file_header}")
-        files.setdefault(header, []).append(file_uri)
-    if not files:
-        raise InputError(f"{path} holds no file with a header row")
-    if len(files) == 1:
-        return {header: [path] for header in files}
-    return {header: [_literal_path(uri) for uri in uris] for header, uris in files.items()}
-
-
-def _literal_path(file_uri: str) -> str:
-    """A path under which Spark finds exactly that file, even if its name looks like a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file_uri))
-
-
-def _typed(cell: str, field: Field) -> Column:
-    if field.type == "int":
-        return truncated_number(cell).alias(field.name)
-    return F.expr(f"try_cast({cell} AS {field.type}) AS {field.name}")
-
-
-def _bind(layout: Layout, headers: list[str], cell_at: str, path: str) -> list[Column]:
-    """The layout's columns; ``cell_at`` is filled in with the position of each one's header."""
-    headers = [header.strip() for header in headers]
-    missing = [f.file_header for f in layout.fields if f.needed and f.file_header not in headers]
+
+    viewer_id: int | None = None
+    date_format: str | None = None
+
+
+def _typed(field: Field, date_format: str | None) -> Column:
+    cell = F.col(field.name)
+    match field.type:
+        case "int":
+            return truncated_number(field.name)
+        case "double":
+            return F.when(~cell.rlike(_JAVA_NUMBER), cell.try_cast("double"))
+        case "date" if date_format:
+            return F.coalesce(F.try_to_date(F.trim(cell), date_format), _typed(field, None))
+        case "date" | "timestamp_ntz":
+            return F.when(cell.rlike(_WHOLE_ISO_DATE), cell.try_cast(field.type))
+    return cell.try_cast(field.type)
+
+
+def _bind(layout: Layout, header: Header, cell_at: str, path: str) -> list[str]:
+    """The layout's columns as text; ``cell_at`` is filled in with each one's position."""
+    names = [name.strip() for name in header.names]
+    missing = [f.file_header for f in layout.fields if f.needed and f.file_header not in names]
     if missing:
         raise InputError(f"{path} lacks the needed column(s) {', '.join(missing)}")
-    cells = {header: cell_at.format(headers.index(header)) for header in headers}
-    return [_typed(cells.get(field.file_header, "NULL"), field) for field in layout.fields]
+    cells = {name: cell_at.format(names.index(name)) for name in names}
+    return [f"{cells.get(f.file_header, 'string(NULL)')} AS {f.name}" for f in layout.fields]
 
 
-def _sheet_cells(spark: SparkSession, paths: list[str], headers: list[str]) -> DataFrame:
-    """The text of CSV files with these headers, in columns named by position."""
-    positions = [f"cell_{index}" for index in range(len(headers))]
+def _with_position(scan: DataFrame) -> DataFrame:
+    position = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return scan.withColumns(dict(zip(_POSITION, position)))
+
+
+def _sheet_cells(spark: SparkSession, paths: list[str], header: Header) -> DataFrame:
+    """The text of CSV files with this header, in columns named by position."""
+    positions = [f"cell_{index}" for index in range(len(header.names))]
     # Spark logs a warning for each file whose header is not the schema's, but refuses repeats.
-    names = headers if len({header.lower() for header in headers}) == len(headers) else positions
+    distinct = len({name.lower() for name in header.names}) == len(positions)
+    names = header.names if distinct else positions
     schema = StructType([StructField(name, StringType()) for name in names])
-    cells = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"', lineSep="\n")
-    return cells.toDF(*positions)
 
+    def scan(**options) -> DataFrame:
+        options |= {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+        return _with_position(spark.read.csv(paths, schema, **options).toDF(*positions))
 
-def _without_row_end_returns(cells: DataFrame) -> DataFrame:
-    """Finish reading a CR LF file that was split at LF alone.
-
-    Told that rows end in CR LF, Spark would also turn every CR LF inside a cell into LF. This way
-    only a bare CR at the very end of a row's last cell is lost.
-    """
-    first, last = cells.columns[0], cells.columns[-1]
-    rows = cells.where(~F.col(first).eqNullSafe("\r") | F.col(last).isNotNull())
-    return rows.withColumn(last, F.regexp_replace(last, r"\r\z", "")).replace("", None, last)
+    if not header.returns:
+        return scan()
+    trimmed = scan(ignoreTrailingWhiteSpace=True)
+    return _without_row_end_returns(scan(), trimmed, positions[0], positions[-1])
 
 
-def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a CSV file or a folder of them. Cells may hold doubled quotes and line breaks.
+def _without_row_end_returns(
+    cells: DataFrame, trimmed: DataFrame, first: str, last: str
+) -> DataFrame:
+    """Finish reading a CR LF file that was split at LF alone.
 
-    Dates are ISO dates. A cell that does not fit its declared type is null and keeps its row.
+    Told that rows end in CR LF, Spark would also turn every CR LF inside a cell into LF. This way,
+    a last cell without quotes ends in the row's CR. A quoted one that ends in a CR of its own is
+    told apart by keeping it when the file is read again with the cells ``trimmed``.
     """
+    quoted = trimmed.where(F.col(last).endswith("\r")).select(_row_digest(trimmed).alias("_quoted"))
+    rows = cells.where(~F.col(first).eqNullSafe("\r") | F.col(last).isNotNull())
+    without_return = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    found = Staged(quoted.distinct(), rows=F.count("*"))
+    if not found.measures["rows"]:
+        found.discard()
+        return rows.withColumn(last, without_return)
+    marked = rows.join(found.rows, _row_digest(rows) == F.col("_quoted"), "left")
+    return marked.withColumn(last, F.nvl2("_quoted", last, without_return))
+
+
+def _row_digest(cells: DataFrame) -> Column:
+    """Identifies a row by its text, whether or not its cells were trimmed."""
+    joined = F.concat_ws(",", *cells.drop(*_POSITION).columns)
+    return F.xxhash64("_file", F.regexp_replace(joined, r"[\x00-\x20,]", ""))
+
+
+def _sheet_text(spark: SparkSession, path: str, layout: Layout, style: SheetStyle) -> DataFrame:
+    """The cells that a sheet must have, as text under the layout's names, and their position."""
+    if style.viewer_id is not None:
+        typed_by_hand = (f for f in layout.fields if f.name not in ("entry_id", "viewer_id"))
+        layout = replace(layout, fields=tuple(typed_by_hand))
     parts = []
-    for header_line, paths in _files_by_header(spark, path, layout).items():
-        headers = next(csv.reader([header_line]), [])
-        columns = _bind(layout, headers, "cell_{}", paths[0])
-        cells = _sheet_cells(spark, paths, headers)
-        if header_line.endswith("\r"):
-            cells = _without_row_end_returns(cells)
-        parts.append(cells.select(columns))
+    for header, paths in files_by_header(spark, path).items():
+        columns = _bind(layout, header, "cell_{}", paths[0])
+        parts.append(_sheet_cells(spark, paths, header).selectExpr(*columns, *_POSITION))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows that come straight from a scan from 1, file after file."""
-    position = {
-        "_file": F.input_file_name(),
-        "_split": F.input_file_block_start(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(stage(rows.withColumns(position)), list(position), name).drop(*position)
+    """Number rows from 1 by their position, file after file."""
+    return number_rows(stage(rows), _POSITION, name).drop(*_POSITION)
 
 
-def read_own_sheet(spark: SparkSession, path: str, layout: Layout, viewer_id: int) -> DataFrame:
-    """Read one viewer's sheet as they keep it, without ids. Entries are numbered in file order."""
-    typed_by_hand = tuple(f for f in layout.fields if f.name not in ("entry_id", "viewer_id"))
-    cells = read_sheet(spark, path, replace(layout, fields=typed_by_hand))
-    numbered = _number_in_file_order(cells, "entry_id")
-    return numbered.withColumn("viewer_id", F.lit(viewer_id).cast("long")).select(layout.columns)
+def read_sheet(
+    spark: SparkSession, path: str, layout: Layout, style: SheetStyle = SheetStyle()
+) -> DataFrame:
+    """Read a CSV file or a folder of them. Cells may hold doubled quotes and line breaks.
+
+    A cell that does not fit its declared type is null and keeps its row. The entries of a viewer's
+    own sheet are numbered in file order.
+    """
+    cells = _sheet_text(spark, path, layout, style)
+    if style.viewer_id is not None:
+        cells = _number_in_file_order(cells, "entry_id")
+        cells = cells.withColumn("viewer_id", F.lit(style.viewer_id))
+    return cells.select([_typed(f, style.date_format).alias(f.name) for f in layout.fields])
 
 
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """A gzip file cannot be split, so let its one task only unpack it and deal out the lines."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+def unreadable_cells(
+    spark: SparkSession, path: str, layout: Layout, style: SheetStyle = SheetStyle()
+) -> dict[str, int]:
+    """By header, how many filled cells of a sheet ``read_sheet`` turns into null."""
+    cells = _sheet_text(spark, path, layout, style)
+    fields = [f for f in layout.fields if f.type != "string" and f.name in cells.columns]
+    lost = [sheet_text(f.name).isNotNull() & _typed(f, style.date_format).isNull() for f in fields]
+    counts = cells.agg(*map(F.count_if, lost)).first()
+    return {field.file_header: count for field, count in zip(fields, counts) if count}
 
 
 def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a tab-separated file or a folder of them. Quote marks and backslashes are data."""
-    parts = []
-    for header_line, paths in _files_by_header(spark, path, layout).items():
-        header_row = header_line.removesuffix("\r")
-        columns = _bind(layout, header_row.split("\t"), "get(cells, {})", paths[0])
-        lines = _on_all_cores(spark.read.text(paths)).where(~F.col("value").isin("", header_row))
-        parts.append(lines.select(F.split("value", "\t").alias("cells")).select(columns))
+    parts, files = [], files_by_header(spark, path, delimiter="\t", quoting=csv.QUOTE_NONE)
+    for header, paths in files.items():
+        columns = _bind(layout, header, "get(cells, {})", paths[0])
+        # A gzip file cannot be split, so its one task only unpacks it and deals out the lines.
+        lines = on_all_cores(spark.read.text(paths))
+        lines = lines.where(~F.col("value").isin("", "\t".join(header.names)))
+        parts.append(lines.select(F.split("value", "\t").alias("cells")).selectExpr(*columns))
     return reduce(DataFrame.unionByName, parts)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """An untrusted dump, as ``line_no`` and ``raw_line``, to be parsed line by line."""
-    lines = _number_in_file_order(spark.read.text(path), "line_no")
+    lines = _number_in_file_order(_with_position(spark.read.text(path)), "line_no")
     return lines.select("line_no", F.col("value").alias("raw_line"))
 
 
@@ -168,15 +184,11 @@ def locate_input(spark: SparkSession, input_dir: str, layout: Layout) -> str:
     raise InputError(f"{input_dir} holds none of {', '.join(names)}")
 
 
-def read_input(
-    spark: SparkSession, path: str, layout: Layout, viewer_id: int | None = None
-) -> DataFrame:
-    """Read one of the eight inputs. With ``viewer_id``, a sheet is that viewer's own."""
-    if layout not in SHEETS:
-        return read_dump(spark, path, layout)
-    if viewer_id is None:
-        return read_sheet(spark, path, layout)
-    return read_own_sheet(spark, path, layout, viewer_id)
+def read_input(spark: SparkSession, path: str, layout: Layout, style: SheetStyle) -> DataFrame:
+    """Read one of the eight inputs."""
+    if layout in SHEETS:
+        return read_sheet(spark, path, layout, style)
+    return read_dump(spark, path, layout)
 
 
 def file_digest(spark: SparkSession, paths: list[str]) -> str:

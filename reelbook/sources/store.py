@@ -6,6 +6,7 @@ small record under ``_versions/`` that lists the folders in force. Until that re
 see the table as it was. An update writes only the changed rows and the keys that they replace.
 """
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -38,6 +39,11 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0null\0"}}
 
 
+def export(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write rows in parallel to a plain folder, which must not exist yet."""
+    rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
+
+
 class StoredTable:
     """A table in a folder, with properties that change together with its rows.
 
@@ -87,9 +93,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **properties) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        layers = [{"rows": [self._write(rows, self._file_format)]}]
-        layout = {"format": self._file_format, "schema": rows.schema.jsonValue(), "layers": layers}
-        self._commit(layout, properties)
+        self._rewrite(rows, self.version + 1, properties)
         return self.read()
 
     def append(self, rows: DataFrame, **properties) -> None:
@@ -117,7 +121,13 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one plain folder of files."""
-        self.replace(self.read(), **self.properties)
+        self._rewrite(self.read(), self._record.get("origin", 0), self.properties)
+
+    def as_updated(self) -> "StoredTable":
+        """The table after all updates of this version, up to its next full replacement."""
+        later = range(self.version + 1, self._journal.last_number() + 1)
+        updates = bisect(later, self.version, key=lambda n: self._journal.read(n).get("origin", n))
+        return StoredTable(self._folder.spark, self._folder.path, version=self.version + updates)
 
     def folders(self) -> list[str]:
         """The data folders in force. After ``replace`` or ``compact`` there is just one."""
@@ -130,6 +140,12 @@ class StoredTable:
         names = Folder(self._folder.spark, self._data_path("")).names()
         return sorted({self._data_path(name) for name in names} - set(self.folders()))
 
+    def _rewrite(self, rows: DataFrame, origin: int, properties: dict) -> None:
+        """``origin`` is the version of the full replacement from which the rows descend."""
+        layers = [{"rows": [self._write(rows, self._file_format)]}]
+        layout = {"format": self._file_format, "schema": rows.schema.jsonValue(), "layers": layers}
+        self._commit(layout | {"origin": origin}, properties)
+
     def _update(
         self, rows: DataFrame, key: list[str], replaced: DataFrame | None, properties: dict
     ) -> DataFrame:
@@ -152,7 +168,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, file_format: str) -> str:
         name = uuid4().hex
-        rows.write.save(self._data_path(name), file_format, **_WRITE_OPTIONS[file_format])
+        export(rows, self._data_path(name), file_format)
         return name
 
     def _write_like_stored(self, rows: DataFrame, columns: Sequence[str] = ()) -> str:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from reelbook.cli import available_queries, main
 from reelbook.schemas import SERIES_EDITS
+from reelbook.sources.store import StoredTable
 from reelbook.streaming.runner import StreamOutput
 from tests import worked_example
 from tests.tables import write_input_files, write_parquet
@@ -22,13 +23,21 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_job_names_folders_of_plain_csv(spark, tmp_path, capsys):
+def test_job_outputs_are_named_exported_and_listed_when_out_of_date(spark, tmp_path, capsys):
     inputs = write_input_files(tmp_path / "in", worked_example.INPUTS)
     assert main(["job", inputs, f"{tmp_path}/out", "--as-of", "2021-03-01", "--format", "csv"]) == 0
     folders = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[-3:])
     sizes = {name: len(csv_rows(folder)) for name, folder in folders.items()}
     assert sizes == {"name_audit": 14, "watchlist": 22, "crewlist": 19}
 
+    export = ["export", f"{tmp_path}/out", f"{tmp_path}/fixed", "--format", "csv"]
+    assert (main(export), main(export)) == (0, 1)
+    assert {name: len(csv_rows(f"{tmp_path}/fixed/{name}")) for name in sizes} == sizes
+
+    StoredTable(spark, f"{tmp_path}/out/watchlist").compact()
+    assert main(["unused", f"{tmp_path}/out"]) == 0
+    assert capsys.readouterr().out.split() == [folders["watchlist"]]
+
 
 def test_job_reports_a_missing_file(spark, tmp_path, capsys):
     assert main(["job", str(tmp_path), f"{tmp_path}/out"]) == 1
@@ -43,10 +52,16 @@ def test_query_reports_a_missing_table(spark, tmp_path, capsys):
 def test_imported_files_can_be_queried_with_other_settings(spark, tmp_path, capsys):
     inputs = write_input_files(tmp_path / "in", worked_example.INPUTS)
     assert main(["import", inputs, f"{tmp_path}/data"]) == 0
-    query = ["query", "expand_series", f"{tmp_path}/data", f"{tmp_path}/out", "--format", "csv"]
-    assert main([*query, "--as-of", "2021-04-01", "--exempt", "tt11"]) == 0
-    rows = {row["imdb_episode_id"]: row for row in csv_rows(capsys.readouterr().out.strip())}
-    assert (rows["tt1112"]["watch_date"], rows["tt1112"]["runtime"]) == ("2021-04-01", "125")
+    for name in ("expand_series", "watchlist_sheet"):
+        query = ["query", name, f"{tmp_path}/data", f"{tmp_path}/out", "--format", "csv"]
+        assert main([*query, "--as-of", "2021-04-01", "--exempt", "tt11"]) == 0
+        rows = {row["imdb_episode_id"]: row for row in csv_rows(capsys.readouterr().out.strip())}
+        assert (rows["tt1112"]["watch_date"], rows["tt1112"]["runtime"]) == ("2021-04-01", "125")
+
+
+def test_a_setting_that_a_query_does_not_take_is_refused(spark, tmp_path, capsys):
+    assert main(["query", "series_lengths", str(tmp_path), "--as-of", "2021-04-01"]) == 1
+    assert "--as-of" in capsys.readouterr().err
 
 
 def test_stream_catches_up_and_stops(spark, awkward, awkward_dir, tmp_path, configure):

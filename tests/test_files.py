@@ -9,7 +9,8 @@ from reelbook import schemas
 from reelbook.dataset import CATALOG_PARTS
 from reelbook.definitions import definition
 from reelbook.plans.ingest import load_dump
-from reelbook.sources.files import InputError, read_dump, read_lines, read_sheet
+from reelbook.sources.files import SheetStyle, read_dump, read_lines, read_sheet, unreadable_cells
+from reelbook.sources.headers import Header, InputError, files_by_header
 from reelbook.sources.store import StoredTable
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.tables import write_text_file
@@ -44,13 +45,7 @@ def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
-TAKEN_FOR_ROW_END = pytest.mark.xfail(strict=True, reason="a row's final CR is taken for its end")
-
-
-@pytest.mark.parametrize(
-    ("row_end", "cell_end"),
-    [("\n", "\r"), ("\r\n", "\n"), pytest.param("\r\n", "\r", marks=TAKEN_FOR_ROW_END)],
-)
+@pytest.mark.parametrize(("row_end", "cell_end"), [("\n", "\r"), ("\r\n", "\n"), ("\r\n", "\r")])
 def test_line_breaks_in_cells_stay_as_typed(spark, tmp_path, row_end, cell_end):
     names = ["a\nb", "a\r\nb", "a\rb", f"a{cell_end}", None]
     header = "entry_id,viewer_id,Season,Start Date,End Date,IMDb,Latest Episode,Show"
@@ -95,8 +90,38 @@ def test_an_uncompressed_dump_is_read_in_splits(spark, tmp_path, configure):
     assert_rows(read_lines(spark, str(tmp_path)), list(enumerate(lines, 1)))
 
 
-@pytest.mark.parametrize("extra_headers", ["a.b,`c`", "Notes,notes", ","])
+@pytest.mark.parametrize("extra_headers", ["a.b,`c`", "Notes,notes", ",", '"Two\nlines",b'])
 def test_odd_extra_headers_do_not_matter(spark, tmp_path, extra_headers):
     (tmp_path / "log.csv").write_text(f"{extra_headers},{SERIES_HEADER}\nx,y,1,7,Show,,,,,3\n")
     rows = read_sheet(spark, str(tmp_path), schemas.SERIES_LOG)
     assert_rows(rows.select("entry_id", "show_name", "latest_episode"), [(1, "Show", 3)])
+
+
+def test_headers_are_found_without_unpacking_the_files(spark, tmp_path):
+    rows = f"1,{'x' * 1000}\n" * 10_000
+    # Cut off on purpose: reading any of these files to its end would fail.
+    cut_off = gzip.compress(f'a,"b\nc"\r\n{rows}'.encode(), 1)[:-1000]
+    for name in ("1.csv.gz", "2.csv.gz"):
+        (tmp_path / name).write_bytes(cut_off)
+    (tmp_path / "empty.csv").touch()
+    common = Header(("a", "b\nc"), True)
+    assert files_by_header(spark, str(tmp_path)) == {common: [str(tmp_path)]}
+
+    (tmp_path / "3.csv").write_text("z")
+    found = files_by_header(spark, str(tmp_path))
+    assert {header: len(own) for header, own in found.items()} == {common: 2, (("z",), False): 1}
+
+
+@pytest.mark.parametrize("date_format", [None, "dd/MM/yyyy"])
+def test_partial_dates_and_suffixed_numbers_are_null_and_counted(spark, tmp_path, date_format):
+    cells = ["2024,4d", "2024-03,2f", "31/12/2024,0x1p2", "2024-12-30, 4.5", "30/02/2024,", " ,1e0"]
+    lines = ["Date,Rating,Name,Cinema,First Watch,IMDb", *(f"{pair},,,," for pair in cells)]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    sheet = (spark, str(tmp_path), schemas.FILM_LOG, SheetStyle(7, date_format))
+
+    rows = read_sheet(*sheet).orderBy("entry_id").collect()
+
+    days = [None, None, date_format and date(2024, 12, 31), date(2024, 12, 30), None, None]
+    assert [row.watch_date for row in rows] == days
+    assert [row.rating for row in rows] == [None, None, None, 4.5, None, 1.0]
+    assert unreadable_cells(*sheet) == {"Date": 3 if date_format else 4, "Rating": 3}

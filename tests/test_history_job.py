@@ -11,7 +11,8 @@ from reelbook.plans import history_job
 from reelbook.plans.history_job import HistoryRun, read_history, run_history_job, summarise_outputs
 from reelbook.schemas import FILM_LOG
 from reelbook.settings import LOGS_CLOSED
-from reelbook.sources.files import InputError
+from reelbook.sources.files import SheetStyle
+from reelbook.sources.headers import InputError
 from reelbook.sources.store import StoredTable
 from tests import worked_example
 from tests.comparison import assert_matches_sql, assert_rows
@@ -36,8 +37,9 @@ def files_under(folder) -> dict:
 
 def test_one_viewers_own_sheets_give_the_worked_example(spark, tmp_path):
     inputs = write_input_files(tmp_path / "in", worked_example.INPUTS, ("entry_id", "viewer_id"))
+    own = SheetStyle(viewer_id=7)
     history = run_history_job(
-        spark, inputs, f"{tmp_path}/out", as_of=worked_example.AS_OF, file_format="csv", viewer_id=7
+        spark, inputs, f"{tmp_path}/out", as_of=worked_example.AS_OF, file_format="csv", style=own
     )
     assert_worked_example(history)
     audit = {row.name: row.primary_title for row in history.name_audit.collect()}
@@ -48,13 +50,13 @@ def test_one_viewers_own_sheets_give_the_worked_example(spark, tmp_path):
 
 def test_awkward_files_give_the_defined_outputs(spark, awkward, awkward_dir, tmp_path):
     inputs = write_input_files(tmp_path / "in", awkward)
-    history = run_history_job(spark, inputs, f"{tmp_path}/out", as_of=LOGS_CLOSED.as_of)
+    history = run_history_job(spark, inputs, f"{tmp_path}/out", **vars(LOGS_CLOSED))
     for name in history_job.STEPS:
         assert_matches_sql(getattr(history, name), awkward_dir, definition(name))
     assert_matches_sql(summarise_outputs(history), awkward_dir, definition("output_summary"))
 
     written = files_under(tmp_path / "out")
-    run_history_job(spark, inputs, f"{tmp_path}/out", as_of=LOGS_CLOSED.as_of)
+    run_history_job(spark, inputs, f"{tmp_path}/out", **vars(LOGS_CLOSED))
     assert files_under(tmp_path / "out") == written
 
 
