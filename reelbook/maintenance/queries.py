@@ -1,7 +1,8 @@
 """The maintenance jobs, each as a query over a folder of Parquet tables.
 
 Each brings a table under ``output_dir`` (or in scratch space) up to date. If the table is not there
-yet, it is first stored as it stood before the change, with the given ``settings``.
+yet, it is first stored as it stood before the change, with the given ``settings``. A table that is
+there keeps its own, and only ``advance_as_of`` moves its date. The jobs may run in any order.
 """
 
 from dataclasses import replace
@@ -13,23 +14,29 @@ from pyspark.sql import functions as F
 from reelbook import schemas
 from reelbook.dataset import CREDIT_PARTS, WATCHLIST_PARTS, Dataset
 from reelbook.maintenance import ratings, refresh, season_log, title_dump
+from reelbook.maintenance.inputs import LOG_VERSION, TITLES_VERSION, KeptInputs
 from reelbook.settings import EDITS_CLOSED, LOGS_CLOSED, Settings
-from reelbook.sources.scratch import output_table, stage
+from reelbook.sources.headers import InputError
+from reelbook.sources.scratch import Staged, output_or_scratch, output_table, stage
 from reelbook.sources.store import StoredTable
 
 
-def _stored_titles(data: Dataset, output_dir: str | None) -> StoredTable:
-    titles = output_table(data.spark, output_dir, "titles")
-    if not titles.exists:
-        titles.replace(data.part("titles"))
-    return titles
+def _inputs(spark: SparkSession, data_dir: str, output_dir: str | None) -> KeptInputs:
+    return KeptInputs(Dataset.from_parquet(spark, data_dir), output_or_scratch(spark, output_dir))
 
 
-def _stored_watchlist(data: Dataset, output_dir: str | None, settings: Settings) -> StoredTable:
-    watchlist = output_table(data.spark, output_dir, "watchlist")
-    if not watchlist.exists:
-        watchlist.replace(data.watchlist(settings), **settings.to_record())
-    return watchlist
+def _stored(
+    inputs: KeptInputs, name: str, required: Settings | None, default: Settings
+) -> StoredTable:
+    """The Watchlist or Crewlist, which must have the ``required`` settings if any are given."""
+    table, settings = inputs.table(name), required or default
+    if not table.exists:
+        build = inputs.data.watchlist if name == "watchlist" else inputs.data.crewlist
+        table.replace(build(settings), **settings.to_record())
+    own = Settings.from_record(table.properties).to_record()
+    if required and required.to_record() != own:
+        raise InputError(f"the stored {name} has the settings {own}, not {required.to_record()}")
+    return table
 
 
 def parse_title_dump(
@@ -46,36 +53,32 @@ def merge_title_dump(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a newer dump into the stored titles, and report what became of each title."""
-    data = Dataset.from_parquet(spark, data_dir)
-    titles = _stored_titles(data, output_dir)
-    return title_dump.merge_dump(titles, data.raw(schemas.TITLE_DUMP_LINES))
+    return _inputs(spark, data_dir, output_dir).merge_dump()
 
 
 def refresh_watchlist_titles(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = LOGS_CLOSED,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Carry a newer titles dump into the stored Watchlist, and report the viewings it changed."""
-    data = Dataset.from_parquet(spark, data_dir)
-    watchlist = _stored_watchlist(data, output_dir, settings)
-    lines = data.raw(schemas.TITLE_DUMP_LINES)
-    outcomes = stage(title_dump.compare_with_dump(data.part("titles"), lines))
-    catalog = replace(data.catalog(*WATCHLIST_PARTS), titles=title_dump.merged_titles(outcomes))
-    logs = data.raw(schemas.FILM_LOG), data.raw(schemas.SERIES_LOG)
-    return refresh.refresh_titles(watchlist, title_dump.changed_titles(outcomes), *logs, catalog)
+    inputs = _inputs(spark, data_dir, output_dir)
+    watchlist = _stored(inputs, "watchlist", settings, LOGS_CLOSED)
+    inputs.merge_dump()
+    titles = inputs.table("titles")
+    catalog = replace(inputs.data.catalog(*WATCHLIST_PARTS), titles=titles.read())
+    changed = inputs.titles_changed_since(watchlist, catalog.titles)
+    logs = inputs.data.raw(schemas.FILM_LOG), inputs.series_log_of(watchlist)
+    reflected = {TITLES_VERSION: titles.version}
+    return refresh.refresh_titles(watchlist, changed, *logs, catalog, **reflected)
 
 
 def apply_series_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored season log after all edits were merged into it, batch by batch."""
-    data = Dataset.from_parquet(spark, data_dir)
-    log = output_table(spark, output_dir, "season_log")
-    if not log.exists:
-        season_log.store_log(log, data.raw(schemas.SERIES_LOG))
-    season_log.catch_up(log, data.raw(schemas.SERIES_EDITS))
+    log = _inputs(spark, data_dir, output_dir).merge_edits(batches=3)
     return season_log.surviving_entries(log.read())
 
 
@@ -83,13 +86,15 @@ def refresh_watchlist_edits(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = EDITS_CLOSED,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """The stored Watchlist after the edited season entries were redone."""
-    data = Dataset.from_parquet(spark, data_dir)
-    watchlist = _stored_watchlist(data, output_dir, settings)
-    edited = stage(season_log.winning_edits(data.raw(schemas.SERIES_EDITS)))
-    refresh.refresh_edited_viewings(watchlist, edited, data.catalog(*WATCHLIST_PARTS))
+    inputs = _inputs(spark, data_dir, output_dir)
+    watchlist = _stored(inputs, "watchlist", settings, EDITS_CLOSED)
+    log, catalog = inputs.merge_edits(batches=1), inputs.catalog_of(watchlist, *WATCHLIST_PARTS)
+    with Staged(inputs.edited_since(watchlist, log)) as edited:
+        reflected = {LOG_VERSION: log.version}
+        refresh.refresh_edited_viewings(watchlist, edited.rows, catalog, **reflected)
     return watchlist.read()
 
 
@@ -97,16 +102,24 @@ def refresh_crewlist_edits(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = LOGS_CLOSED,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Redo the edited season entries in the stored Crewlist; report credits gained and lost."""
-    data = Dataset.from_parquet(spark, data_dir)
-    catalog = data.catalog("titles", "episodes", *CREDIT_PARTS)
-    crewlist = output_table(spark, output_dir, "crewlist")
-    if not crewlist.exists:
-        crewlist.replace(data.crewlist(settings), **settings.to_record())
-    edited = stage(season_log.winning_edits(data.raw(schemas.SERIES_EDITS)))
-    return refresh.refresh_edited_credits(crewlist, edited, catalog)
+    """Redo the edited season entries in the stored Crewlist; report credits gained and lost.
+
+    If a newer dump was merged into the titles of the same folder, that is carried in first.
+    """
+    inputs = _inputs(spark, data_dir, output_dir)
+    crewlist, titles = _stored(inputs, "crewlist", settings, LOGS_CLOSED), inputs.table("titles")
+    catalog = inputs.catalog_of(crewlist, "titles", "episodes", *CREDIT_PARTS)
+    if titles.version != crewlist.properties.get(TITLES_VERSION, 0):
+        catalog = replace(catalog, titles=titles.read())
+        changed = inputs.titles_changed_since(crewlist, catalog.titles)
+        logs = inputs.data.raw(schemas.FILM_LOG), inputs.series_log_of(crewlist)
+        reflected = {TITLES_VERSION: titles.version}
+        refresh.refresh_credited_titles(crewlist, changed, *logs, catalog, **reflected)
+    log = inputs.merge_edits(batches=1)
+    edited = stage(inputs.edited_since(crewlist, log))
+    return refresh.refresh_edited_credits(crewlist, edited, catalog, **{LOG_VERSION: log.version})
 
 
 def advance_as_of(
@@ -120,10 +133,10 @@ def advance_as_of(
 
     The later date is that of ``settings``. A new Watchlist is first stored as of ``first_as_of``.
     """
-    data = Dataset.from_parquet(spark, data_dir)
-    watchlist = _stored_watchlist(data, output_dir, replace(settings, as_of=first_as_of))
-    catalog = data.catalog(*WATCHLIST_PARTS)
-    return refresh.move_as_of(watchlist, settings.as_of, data.raw(schemas.SERIES_LOG), catalog)
+    inputs = _inputs(spark, data_dir, output_dir)
+    watchlist = _stored(inputs, "watchlist", None, replace(settings, as_of=first_as_of))
+    catalog = inputs.catalog_of(watchlist, *WATCHLIST_PARTS)
+    return refresh.move_as_of(watchlist, settings.as_of, inputs.series_log_of(watchlist), catalog)
 
 
 def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

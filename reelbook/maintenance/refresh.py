@@ -1,7 +1,7 @@
 """Update a stored Watchlist or Crewlist by redoing only the entries that a change can affect.
 
-The settings are those recorded with the table. Each refresh is one commit, so a failure leaves the
-old rows readable, and running it again changes nothing.
+The settings are those recorded with the table. Each refresh is one commit of rows and any further
+``properties``, so a failure leaves the old rows readable, and running it again changes nothing.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from reelbook.operators.skew import skew_safe_join
 from reelbook.operators.viewings import build_watchlist, episode_viewings
 from reelbook.schemas import SERIES, WATCHLIST_COLUMNS
 from reelbook.settings import Settings
-from reelbook.sources.scratch import stage
+from reelbook.sources.scratch import Staged, stage
 from reelbook.sources.store import StoredTable
 
 VIEWING_KEY = ("type", "entry_id", "imdb_id")
@@ -36,23 +36,29 @@ def _edited_viewings(table: StoredTable, edited: DataFrame, catalog: Catalog) ->
     return episode_viewings(series, narrowed_to(catalog, series), settings)
 
 
-def refresh_edited_viewings(watchlist: StoredTable, edited: DataFrame, catalog: Catalog) -> None:
+def refresh_edited_viewings(
+    watchlist: StoredTable, edited: DataFrame, catalog: Catalog, **properties
+) -> None:
     """Replace all Watchlist rows of each edited season entry.
 
     ``edited`` is the entries' current state, from ``winning_edits`` or ``edited_rows``.
     """
-    watchlist.replace_groups(_season_keys(edited), _edited_viewings(watchlist, edited, catalog))
+    viewings = _edited_viewings(watchlist, edited, catalog)
+    watchlist.replace_groups(_season_keys(edited), viewings, **properties)
 
 
-def refresh_edited_credits(crewlist: StoredTable, edited: DataFrame, catalog: Catalog) -> DataFrame:
+def refresh_edited_credits(
+    crewlist: StoredTable, edited: DataFrame, catalog: Catalog, **properties
+) -> DataFrame:
     """Replace all Crewlist rows of each edited season entry, repeats included.
 
     Returns the old and new number of rows for every viewing and role in which they differ.
     """
     keys = _season_keys(edited)
-    viewings = stage(_edited_viewings(crewlist, edited, catalog))
     old = skew_safe_join(crewlist.read(), keys, keys.columns, "left_semi")
-    new = crewlist.replace_groups(keys, build_crewlist(viewings, credited_on(catalog, viewings)))
+    with Staged(_edited_viewings(crewlist, edited, catalog)) as viewings:
+        credits = build_crewlist(viewings.rows, credited_on(catalog, viewings.rows))
+        new = crewlist.replace_groups(keys, credits, **properties)
     is_new = F.col("is_new")
     return (
         old.withColumn("is_new", F.lit(False))
@@ -79,25 +85,50 @@ def _store_changes(
     return moved.select(*VIEWING_KEY, "viewer_id", *values)
 
 
+def _viewings_of(
+    table: StoredTable, ids: DataFrame, film_log: DataFrame, series_log: DataFrame, catalog: Catalog
+) -> DataFrame:
+    settings = Settings.from_record(table.properties)
+    films = in_catalog(clean_films(film_log), ids)
+    series = in_catalog(clean_series(series_log, settings.as_of), ids)
+    return build_watchlist(films, series, narrowed_to(catalog, ids), settings)
+
+
 def refresh_titles(
     watchlist: StoredTable,
     changed: DataFrame,
     film_log: DataFrame,
     series_log: DataFrame,
     catalog: Catalog,
+    **properties,
 ) -> DataFrame:
     """Redo the viewings of the ``changed`` title ids from the updated catalogue.
 
     Returns the viewings whose name, release year, runtime or genres moved.
     """
-    settings = Settings.from_record(watchlist.properties)
+    facts = ["name", "release_year", "runtime", "genres"]
     # Once Spark knows how few the ids are, it filters the large tables without shuffling them.
-    changed = stage(changed)
-    films = in_catalog(clean_films(film_log), changed)
-    series = in_catalog(clean_series(series_log, settings.as_of), changed)
-    new = build_watchlist(films, series, narrowed_to(catalog, changed), settings)
-    old = in_catalog(watchlist.read(), changed)
-    return _store_changes(watchlist, old, new, ["name", "release_year", "runtime", "genres"])
+    with Staged(changed) as ids:
+        new = _viewings_of(watchlist, ids.rows, film_log, series_log, catalog)
+        old = in_catalog(watchlist.read(), ids.rows)
+        return _store_changes(watchlist, old, new, facts, **properties)
+
+
+def refresh_credited_titles(
+    crewlist: StoredTable,
+    changed: DataFrame,
+    film_log: DataFrame,
+    series_log: DataFrame,
+    catalog: Catalog,
+    **properties,
+) -> None:
+    """Replace all Crewlist rows of the ``changed`` title ids from the updated catalogue."""
+    with (
+        Staged(changed) as ids,
+        Staged(_viewings_of(crewlist, ids.rows, film_log, series_log, catalog)) as viewings,
+    ):
+        credits = build_crewlist(viewings.rows, credited_on(catalog, viewings.rows))
+        crewlist.replace_groups(ids.rows, credits, **properties)
 
 
 def move_as_of(

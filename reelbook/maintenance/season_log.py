@@ -6,7 +6,6 @@ any batches, and a batch may be replayed.
 """
 
 from collections.abc import Iterator
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ def store_log(log: StoredTable, series_log: DataFrame) -> None:
     log.replace(series_log.withColumns({"last_edit": unedited, "deleted": F.lit(False)}))
 
 
-def merge_edits(log: StoredTable, edits: DataFrame, **properties) -> None:
+def merge_edits(log: StoredTable, edits: DataFrame) -> None:
     """Merge one batch of inserts, updates and deletes, writing only the entries that change."""
     applied = log.read().select("entry_id", F.col("last_edit").alias("applied")).dropna()
     newer = (
@@ -58,7 +57,7 @@ def merge_edits(log: StoredTable, edits: DataFrame, **properties) -> None:
         .join(applied, "entry_id", "left")
         .where(F.col("applied").isNull() | (F.col("last_edit") > F.col("applied")))
     )
-    log.upsert(newer.drop("applied"), ["entry_id"], **properties)
+    log.upsert(newer.drop("applied"), ["entry_id"])
 
 
 def edited_rows(log: StoredTable, edits: DataFrame) -> DataFrame:
@@ -66,27 +65,23 @@ def edited_rows(log: StoredTable, edits: DataFrame) -> DataFrame:
     return log.read().join(edits.select("entry_id").distinct(), "entry_id", "left_semi")
 
 
-def arrival_batches(
-    edits: DataFrame, batches: int, since: date | None = None
-) -> Iterator[tuple[date, DataFrame]]:
-    """Cut the edits received on or after ``since`` into even spans of days, with their last day."""
-    day = F.col("received_at").cast("date")
-    waiting = edits.where(day >= since) if since else edits
-    first, last = waiting.agg(F.min(day), F.max(day)).first()
-    if first is None:
+def arrival_batches(edits: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut all edits into even spans of the days on which they were received."""
+    day = F.unix_date(F.col("received_at").cast("date"))
+    first, last = edits.agg(F.min(day), F.max(day)).first()
+    if first == last:
+        yield edits
         return
-    span = timedelta((last - first).days // batches + 1)
-    while first <= last:
-        through = min(first + span - timedelta(1), last)
-        yield through, edits.where(day.between(first, through))
-        first += span
+    span = (last - first) // batches + 1
+    for start in range(first, last + 1, span):
+        yield edits.where(F.coalesce(day, F.lit(last)).between(start, start + span - 1))
 
 
 def catch_up(log: StoredTable, edits: DataFrame, batches: int = 3) -> None:
-    """Merge edits in order of arrival, going on from the last batch that an earlier call stored.
+    """Merge every edit that is offered, in order of arrival.
 
-    That batch's last day is taken again, since more edits may have arrived on it afterwards.
+    Those that the log already reflects change nothing, so after a stop, or when edits turn up that
+    were received long ago, they can simply all be offered again.
     """
-    mark = log.properties.get("received_through")
-    for through, batch in arrival_batches(edits, batches, mark and date.fromisoformat(mark)):
-        merge_edits(log, batch, received_through=through.isoformat())
+    for batch in arrival_batches(edits, batches):
+        merge_edits(log, batch)

@@ -106,11 +106,6 @@ def changed_titles(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").isin(*CHANGING_OUTCOMES)).select("imdb_title_id")
 
 
-def merged_titles(outcomes: DataFrame) -> DataFrame:
-    """The titles table as a merge leaves it."""
-    return outcomes.where(F.col("outcome") != "deleted").drop("outcome")
-
-
 def merge_dump(titles: StoredTable, lines: DataFrame) -> DataFrame:
     """Write the changes that a dump brings to the stored titles. Returns every title's outcome."""
     outcomes = stage(compare_with_dump(titles.read(), lines))

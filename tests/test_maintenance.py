@@ -1,17 +1,21 @@
 """What the maintenance jobs leave stored, also when they are repeated or fed out of order."""
 
 import random
+import shutil
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelbook import schemas
 from reelbook.dataset import Dataset
-from reelbook.definitions import definition
+from reelbook.definitions import definition, standalone
 from reelbook.maintenance import queries, ratings, refresh, season_log, title_dump
+from reelbook.plans.history_job import HistoryRun, read_history
 from reelbook.plans.queries import watchlist
-from reelbook.settings import EDITS_CLOSED, Settings
+from reelbook.settings import EDITS_CLOSED, LOGS_CLOSED, Settings
+from reelbook.sources.headers import InputError
 from reelbook.sources.store import StoredTable
 from tests.brute_force import select
 from tests.comparison import assert_matches_sql, assert_rows
@@ -61,7 +65,8 @@ def test_a_newer_dump_reaches_the_watchlist(spark, awkward_dir, tmp_path, stored
 
 def test_the_run_date_moves_with_the_rows(spark, awkward_dir, tmp_path, stored, assert_defined):
     for day in (date(2025, 1, 20), date(2025, 3, 1)):
-        assert queries.advance_as_of(spark, awkward_dir, str(tmp_path), Settings(day)).count() > 0
+        settings = Settings(day, EDITS_CLOSED.exempt_ids)
+        assert queries.advance_as_of(spark, awkward_dir, str(tmp_path), settings).count() > 0
     assert_defined(stored("watchlist").read(), "later_watchlist")
     assert stored("watchlist").properties["as_of"] == "2025-03-01"
 
@@ -81,11 +86,13 @@ def test_edits_in_any_order_give_the_same_log_and_watchlist(
     assert_defined(stored("watchlist").read(), "refresh_watchlist_edits")
 
 
-def test_catching_up_goes_on_after_a_stop(data, stored, assert_defined):
+@pytest.mark.parametrize(
+    "first_offer", ["received_at < '2025-02-10'", "received_at > '2025-02-10'"]
+)
+def test_catching_up_takes_later_and_belated_edits(data, stored, assert_defined, first_offer):
     edits = data.raw(schemas.SERIES_EDITS)
     season_log.store_log(stored("log"), data.raw(schemas.SERIES_LOG))
-    season_log.catch_up(stored("log"), edits.where("received_at < '2025-02-10'"), batches=1)
-    assert stored("log").properties["received_through"] < "2025-02-10"
+    season_log.catch_up(stored("log"), edits.where(first_offer), batches=1)
     season_log.catch_up(stored("log"), edits, batches=2)
     assert_defined(season_log.surviving_entries(stored("log").read()), "apply_series_edits")
 
@@ -97,6 +104,44 @@ def test_refreshing_the_crewlist_twice(spark, awkward_dir, tmp_path, data, store
     assert_defined(stored("crewlist").read(), "edited_crewlist")
 
 
+@pytest.fixture(scope="module")
+def job_output(spark, awkward_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("history")
+    HistoryRun(Dataset.from_parquet(spark, awkward_dir), str(output), **vars(LOGS_CLOSED)).run()
+    return output
+
+
+def rebuilt(name: str) -> str:
+    swaps = "log_date = edit_date, season_log = apply_series_edits, typed_titles = merged_titles"
+    return standalone(f"-- uses: {name}\n-- swaps: {swaps}\nSELECT * FROM {name}")
+
+
+REFRESHES = ("refresh_watchlist_titles", "refresh_watchlist_edits", "advance_as_of")
+
+
+@pytest.mark.parametrize("order", list(permutations(REFRESHES)), ids="-".join)
+def test_refreshes_in_any_order_equal_a_rebuild(spark, awkward_dir, job_output, tmp_path, order):
+    output = str(shutil.copytree(job_output, tmp_path / "out"))
+    for name in order:
+        getattr(queries, name)(spark, awkward_dir, output)
+    history = read_history(spark, output)
+    assert history.settings == EDITS_CLOSED
+    assert_matches_sql(history.watchlist, awkward_dir, rebuilt("watchlist"))
+
+
+def test_the_crewlist_takes_in_what_was_merged_before(spark, awkward_dir, job_output, tmp_path):
+    output = str(shutil.copytree(job_output, tmp_path / "out"))
+    for name in ("merge_title_dump", "apply_series_edits", "refresh_crewlist_edits"):
+        getattr(queries, name)(spark, awkward_dir, output)
+    StoredTable(spark, f"{output}/crewlist").compact()
+    assert_matches_sql(read_history(spark, output).crewlist, awkward_dir, rebuilt("crewlist"))
+
+
+def test_a_refresh_refuses_other_settings_than_the_stored_ones(spark, awkward_dir, job_output):
+    with pytest.raises(InputError, match="2024-12-31"):
+        queries.refresh_watchlist_edits(spark, awkward_dir, str(job_output), EDITS_CLOSED)
+
+
 def test_rating_history_is_the_same_in_any_batches(data, stored, assert_defined):
     snapshots = data.raw(schemas.RATING_SNAPSHOTS)
     assert_defined(ratings.rating_periods(snapshots), "rating_history")
