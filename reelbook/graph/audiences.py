@@ -22,7 +22,7 @@ from reelbook.functions.measures import total
 from reelbook.operators.catalog import in_catalog
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import fan_out_join, skew_safe_join, spread, top_rows
-from reelbook.sources.scratch import stage
+from reelbook.sources.scratch import frees_scratch, stage
 
 MIN_SHARED_VIEWERS = 2
 TILE_FILMS = 256
@@ -157,6 +157,7 @@ def _best(pairs: DataFrame, places: int) -> DataFrame:
     return top_rows(neighbours, ["film"], _most_similar_first(), places)
 
 
+@frees_scratch
 def nearest_audiences(
     seen: DataFrame,
     places: int = 10,

@@ -14,7 +14,7 @@ from reelbook.graph.solver import solve
 from reelbook.operators.catalog import Catalog
 from reelbook.operators.credits import credits_by_work
 from reelbook.operators.skew import skew_safe_join
-from reelbook.sources.scratch import Staged, scratch_folder, stage
+from reelbook.sources.scratch import Staged, frees_scratch, scratch_folder, stage
 
 # The links of one person or work are dealt over lanes of about this many.
 LANE_LINKS = 100_000
@@ -26,6 +26,7 @@ def credit_links(catalog: Catalog) -> DataFrame:
     return stage(credits_by_work(catalog).select("crew_id", "work_id").distinct())
 
 
+@frees_scratch
 def networks(links: DataFrame) -> DataFrame:
     """Each person's connected network: its smallest id, and its number of people and works."""
     anchors = stage(
@@ -106,6 +107,7 @@ def separation(links: DataFrame, lane_links: int = LANE_LINKS) -> DataFrame:
     )
 
 
+@frees_scratch
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each person's PageRank among people and works, averaging 1, within a relative ``tolerance``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.skew import skew_safe_join
-from reelbook.sources.scratch import Staged
+from reelbook.sources.scratch import Staged, frees_scratch
 
 
 def _take_turn(seen: DataFrame, placed: DataFrame, by: str, mover: str, all_links: int) -> Staged:
@@ -83,6 +83,7 @@ def _place_films(seen: DataFrame, all_links: int, min_gain: float) -> DataFrame:
         placed, spent = _merged(films.rows, mergers.rows), [films, mergers]
 
 
+@frees_scratch
 def audience_communities(seen: DataFrame, titles: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """One row per watched film with its community, which is named by its most watched film.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.measures import total
 from reelbook.operators.ordering import sequence_groups
 from reelbook.operators.skew import fan_out_join, skew_safe_join, spread
-from reelbook.sources.scratch import Staged, stage
+from reelbook.sources.scratch import Staged, frees_scratch, stage
 
 MIN_FILMS = 10
 MIN_JACCARD = 0.5
@@ -134,6 +134,7 @@ def _viewer_pairs(list_pairs: DataFrame, viewers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def similar_pairs(
     seen: DataFrame,
     miss_rate: float = 0.005,

@@ -17,7 +17,7 @@ from reelbook.maintenance import ratings, refresh, season_log, title_dump
 from reelbook.maintenance.inputs import LOG_VERSION, TITLES_VERSION, KeptInputs
 from reelbook.settings import EDITS_CLOSED, LOGS_CLOSED, Settings
 from reelbook.sources.headers import InputError
-from reelbook.sources.scratch import Staged, output_or_scratch, output_table, stage
+from reelbook.sources.scratch import Staged, frees_scratch, output_or_scratch, output_table, stage
 from reelbook.sources.store import StoredTable
 
 
@@ -56,6 +56,7 @@ def merge_title_dump(
     return _inputs(spark, data_dir, output_dir).merge_dump()
 
 
+@frees_scratch
 def refresh_watchlist_titles(
     spark: SparkSession,
     data_dir: str,
@@ -98,6 +99,7 @@ def refresh_watchlist_edits(
     return watchlist.read()
 
 
+@frees_scratch
 def refresh_crewlist_edits(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from reelbook.functions.measures import valid_public_rating
 from reelbook.models.fitting import add_group_offsets, clamp, fit_score, with_absence
 from reelbook.operators.catalog import Catalog
 from reelbook.operators.skew import skew_safe_join
-from reelbook.sources.scratch import stage
+from reelbook.sources.scratch import frees_scratch, stage
 
 # The groups whose record refines the log-odds, in turn, and the prior precision of their offsets.
 _DROPOUT_HABITS = {("imdb_title_id",): 10.0, ("viewer_id",): 2.5}
@@ -31,6 +31,7 @@ def _with_catalog_facts(entries: DataFrame, catalog: Catalog) -> DataFrame:
     return skew_safe_join(entries, seasons, ["imdb_title_id", "season"], "left")
 
 
+@frees_scratch
 def predict_dropout(
     series: DataFrame, catalog: Catalog, first_day: date, last_day: date
 ) -> DataFrame:

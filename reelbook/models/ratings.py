@@ -11,13 +11,14 @@ from reelbook.graph.solver import solve
 from reelbook.models.fitting import add_group_offsets, clamp, fit_score, with_absence
 from reelbook.operators.catalog import Catalog, in_catalog
 from reelbook.operators.skew import skew_safe_join
-from reelbook.sources.scratch import Staged, stage
+from reelbook.sources.scratch import Staged, frees_scratch, stage
 
 # The groups whose habits refine a predicted rating, in turn, and the number of ratings at which a
 # group's own evidence counts half.
 _RATING_HABITS = {("viewer_id",): 4, ("imdb_title_id",): 8, ("viewer_id", "first_genre"): 8}
 
 
+@frees_scratch
 def debiased_scores(
     films: DataFrame, titles: DataFrame, penalty: float = 5.0, max_error: float = 5e-4
 ) -> DataFrame:
@@ -61,6 +62,7 @@ def debiased_scores(
     )
 
 
+@frees_scratch
 def predict_ratings(films: DataFrame, catalog: Catalog, cutoff: date) -> DataFrame:
     """Predict the valid ratings of catalogue films watched from ``cutoff`` on, from earlier ones.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.cells import filled_pieces
 from reelbook.models.fitting import add_linear_estimate, clamp, sparse_vectors
 from reelbook.operators.catalog import TELEVISION_TYPES
-from reelbook.sources.scratch import stage
+from reelbook.sources.scratch import frees_scratch, stage
 
 # Films whose id ends in one of these are kept out of training, so that the error can be measured.
 HELD_OUT_DIGITS = ("0", "5")
@@ -18,6 +18,7 @@ _FEATURE_LENGTH_MINUTES = 90
 _PLAUSIBLE_MINUTES = (1, 100_000)
 
 
+@frees_scratch
 def estimate_runtimes(titles: DataFrame) -> DataFrame:
     """An ``estimated_runtime`` for each film without a positive runtime and each held-out one.
 

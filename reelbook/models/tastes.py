@@ -12,7 +12,7 @@ from reelbook.models.fitting import sparse_vectors
 from reelbook.operators.catalog import in_catalog
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import numbered_copies, skew_safe_join, spread, top_rows
-from reelbook.sources.scratch import Staged, stage
+from reelbook.sources.scratch import Staged, frees_scratch, stage
 
 # A viewing counts half as much toward a recommendation after this many days.
 HALF_LIFE_DAYS = 150
@@ -65,6 +65,7 @@ def assign_groups(
         points.unpersist()
 
 
+@frees_scratch
 def taste_clusters(
     entries: DataFrame, titles: DataFrame, groups: int = 8, min_titles: int = 10
 ) -> DataFrame:
@@ -113,6 +114,7 @@ def _group_charts(seen: DataFrame, groups: int) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank") - earlier_charts)
 
 
+@frees_scratch
 def recommendations(
     films: DataFrame, titles: DataFrame, cutoff: date, places: int = 10, groups: int = 12
 ) -> DataFrame:

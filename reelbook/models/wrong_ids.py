@@ -20,7 +20,7 @@ from reelbook.operators.skew import numbered_copies, skew_safe_join
 from reelbook.quality.ids import titles_by_key
 from reelbook.quality.names import CLOSE_SCORE, with_keyed_title
 from reelbook.schemas import FILM
-from reelbook.sources.scratch import stage
+from reelbook.sources.scratch import frees_scratch, stage
 
 # The name clues depend on each other and are judged together; the circumstances one by one.
 NAME_CLUES = ("name_fit", "other_viewers")
@@ -172,6 +172,7 @@ def _verdict(entries: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(verdicts)), by_clues)[F.concat_ws(" ", *_CLUES)]
 
 
+@frees_scratch
 def rank_wrong_ids(entries: DataFrame, catalog: Catalog, entries_per_decoy: int = 100) -> DataFrame:
     """Every entry with a catalogue id, and the ``probability`` that the id is wrong.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbook.dataset import Dataset
 from reelbook.plans.history_job import HistoryRun, read_history, rows_per_viewer
 from reelbook.settings import LOGS_CLOSED, Settings
-from reelbook.sources.scratch import output_or_scratch, output_table
+from reelbook.sources.scratch import frees_scratch, output_or_scratch, output_table
 
 
 def watchlist(
@@ -25,6 +25,7 @@ def watchlist(
     return table.replace(rows, **settings.to_record())
 
 
+@frees_scratch
 def crewlist(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +59,7 @@ def crewlist_sheet(
     return crewlist(spark, data_dir, output_dir, settings, "csv")
 
 
+@frees_scratch
 def resume_viewing_history(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,21 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage, outlives lost executors and tells the optimiser its true size, which
-an estimate made above a join does not. Scratch folders last until the application ends.
+an estimate made above a join does not. Scratch folders last until they are discarded, or until the
+application ends.
 """
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelbook.sources.folders import TemporaryFolder
 from reelbook.sources.store import StoredTable
 
+_staged_folders: ContextVar[list[TemporaryFolder]] = ContextVar("staged_folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The checkpoint folder. A local session that names none uses its SQL warehouse instead."""
@@ -42,6 +49,7 @@ class Staged:
     def __init__(self, frame: DataFrame, **measures: Column):
         spark = frame.sparkSession
         self._folder = scratch_folder(spark, "stage")
+        _staged_folders.get([]).append(self._folder)
         observation = Observation()
         if measures:
             frame = frame.observe(observation, *(m.alias(name) for name, m in measures.items()))
@@ -63,3 +71,25 @@ class Staged:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return a scan of the result."""
     return Staged(frame).rows
+
+
+def frees_scratch(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step discard the tables that it staged, except those that its result scans."""
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        folders: list[TemporaryFolder] = []
+        outer = _staged_folders.set(folders)
+        try:
+            result = step(*args, **kwargs)
+        finally:
+            _staged_folders.reset(outer)
+        scanned = {file.split("/")[-2] for file in result.inputFiles()}
+        for folder in folders:
+            if folder.path.rpartition("/")[2] in scanned:
+                _staged_folders.get([]).append(folder)
+            else:
+                folder.remove()
+        return result
+
+    return run

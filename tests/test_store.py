@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbook.sources.folders import ConcurrentWriteError, Journal
-from reelbook.sources.scratch import Staged
+from reelbook.sources.scratch import Staged, frees_scratch, stage
 from reelbook.sources.store import FORMATS, MAX_PENDING_UPDATES, StoredTable
 from tests.comparison import assert_rows
 from tests.tables import frame
@@ -110,3 +110,18 @@ def test_staged_rows_lie_in_the_checkpoint_folder_until_discarded(spark):
         assert file.exists() and file.is_relative_to(root.removeprefix("file:"))
         assert staged.measures == {"total": 10}
     assert not file.exists()
+
+
+def test_a_step_keeps_only_the_staged_tables_that_its_result_scans(spark):
+    given, made = stage(spark.range(3)), []
+
+    @frees_scratch
+    def doubled(rows):
+        made.append(stage(rows.union(rows)))
+        return made[-1]
+
+    result = frees_scratch(lambda: doubled(doubled(given)))()
+
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (given, *made)]
+    assert [file.exists() for file in files] == [True, False, True]
+    assert result.count() == 12
