@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelbook.llm.documents import WORD, carried, doc_id, staged, text_or_empty
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import skew_safe_join
+from reelbook.sources.scratch import frees_scratch
 
 _QUALITY_RANGE = (1e-9, 1e9)
 _UNIFORM_STEPS = 2**52
@@ -40,6 +41,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
+@frees_scratch
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,

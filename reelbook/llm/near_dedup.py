@@ -22,6 +22,7 @@ from reelbook.graph.components import label_components
 from reelbook.llm.documents import identity, keep_documents, staged, text_or_empty
 from reelbook.llm.minhash import Similarity, confirm_links, count_collisions, sketch
 from reelbook.operators.skew import skew_safe_join
+from reelbook.sources.scratch import frees_scratch
 
 # Each side of a tile holds about this many shingles; a member counts for its signature too.
 BLOCK_SHINGLES = 400_000
@@ -30,6 +31,7 @@ _SIGNATURE_SHINGLES = 250
 _SHORT_KEYS = 2**31
 
 
+@frees_scratch
 def mark_near_copies(
     docs: DataFrame, rule: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
