@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the one before it kept, and the
 tables. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from reelbook.llm.exact_dedup import drop_copies
 from reelbook.llm.minhash import Similarity
 from reelbook.llm.mixing import cyclic_weights, mix_sources
 from reelbook.llm.near_dedup import drop_near_copies
-from reelbook.llm.packing import pack_documents
+from reelbook.llm.packing import assemble_sequences, pack_documents
 from reelbook.llm.quality_rules import drop_low_quality
+from reelbook.session import build_session
+from reelbook.sources.scratch import frees_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +57,29 @@ STAGES = [
 ]
 
 
+@frees_scratch
+def _through(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The output of the last of these stages. Everything written before it is then discarded."""
+    if not stages:
+        return spark.read.parquet(f"{sf_dir}/documents.parquet")
+    *earlier, (_, last) = stages
+    return staged(last(spark, _through(spark, sf_dir, earlier), sf_dir)).rows
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, each written as Parquet and read again by the next."""
-    docs, previous = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
-    for _, stage in STAGES:
-        written = staged(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        docs, previous = written.rows, written
-    return docs
+    return _through(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    """Write the padded training sequences of a corpus to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.data_dir)
+    assemble_sequences(pieces, recipe.SEQUENCE_TOKENS).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
