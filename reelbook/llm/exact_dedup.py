@@ -24,10 +24,8 @@ SHARD_ROWS = 50_000
 
 _WINNER_COLUMNS = ("keep_id", "keep_row", "group_size")
 _WINNER_SCHEMA = ", ".join(f"{name} long" for name in _WINNER_COLUMNS)
-_SHARD_SCHEMA = (
-    f"shard int, bits binary, widths array<long>, digests binary, "
-    f"winners array<struct<{_WINNER_SCHEMA}>>"
-)
+_SLOT = f"struct<digest binary, {_WINNER_SCHEMA}>"
+_SHARD_SCHEMA = f"shard int, bits binary, widths array<long>, slots array<{_SLOT}>"
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,20 @@ class DigestIndex:
     def of(cls, docs: DataFrame, shard_rows: int = SHARD_ROWS) -> "DigestIndex":
         """Index a corpus, to hold later documents against it."""
         with staged(_digests(docs), rows=F.count("*")) as digests:
-            return _build(digests.rows, digests.measures["rows"], shard_rows)
+            return _build(_groups(digests.rows), digests.measures["rows"], shard_rows)
+
+    def extended(self, docs: DataFrame, shard_rows: int = SHARD_ROWS) -> "DigestIndex":
+        """The index with further documents counted in. A known text keeps its earlier winner."""
+        winner = F.struct("is_known", "keep_id", "keep_row")
+        known = self.shards.select(F.inline("slots"), F.lit(True).alias("is_known"))
+        with staged(_digests(docs), rows=F.count("*")) as digests:
+            groups = (
+                known.unionByName(_groups(digests.rows).withColumn("is_known", F.lit(False)))
+                .groupBy("digest")
+                .agg(F.max(winner).alias("winner"), F.sum("group_size").alias("group_size"))
+                .select("digest", "winner.keep_id", "winner.keep_row", "group_size")
+            )
+            return _build(groups, known.count() + digests.measures["rows"], shard_rows)
 
     def save(self, path: str) -> None:
         """Write the index to a new Parquet folder."""
@@ -90,7 +101,7 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def _mark_among(digests: DataFrame, rows: int, shard_rows: int) -> DataFrame:
-    looked_up = _look_up(digests, _build(digests, rows, shard_rows), shard_rows)
+    looked_up = _look_up(digests, _build(_groups(digests), rows, shard_rows), shard_rows)
     return _verdicts(looked_up, kept=F.col("row") == F.col("keep_row"))
 
 
@@ -104,18 +115,23 @@ def _shard(shard_count: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shard_count)).cast("int")
 
 
-def _build(digests: DataFrame, rows: int, shard_rows: int) -> DigestIndex:
-    partitions = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_count = max(partitions, ceil(rows / shard_rows))
+def _groups(digests: DataFrame) -> DataFrame:
     locator = F.struct(F.col("identity.doc_id").alias("keep_id"), F.col("row").alias("keep_row"))
-    shards = (
+    return (
         digests.groupBy("digest")
         .agg(F.max(locator).alias("winner"), F.count("*").alias("group_size"))
-        .select(_shard(shard_count).alias("shard"), "digest", "winner.*", "group_size")
-        .groupBy("shard")
-        .applyInArrow(_build_shard, _SHARD_SCHEMA)
+        .select("digest", "winner.*", "group_size")
     )
-    return DigestIndex(staged(shards).rows, shard_count)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _build(groups: DataFrame, at_most: int, shard_rows: int) -> DigestIndex:
+    shard_count = max(_partitions(groups), ceil(at_most / shard_rows))
+    by_shard = groups.withColumn("shard", _shard(shard_count)).groupBy("shard")
+    return DigestIndex(staged(by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA)).rows, shard_count)
 
 
 def _look_up(digests: DataFrame, index: DigestIndex, shard_rows: int) -> DataFrame:
@@ -141,26 +157,22 @@ def _look_up(digests: DataFrame, index: DigestIndex, shard_rows: int) -> DataFra
     )
 
 
-def _as_integers(digests: pa.ChunkedArray) -> np.ndarray:
-    data, _ = bytes_of(digests.combine_chunks())
+def _as_integers(digests: pa.Array) -> np.ndarray:
+    data, _ = bytes_of(digests)
     return data.view("<u8").reshape(-1, 4)
 
 
 def _build_shard(groups: pa.Table) -> pa.Table:
-    digests = _as_integers(groups["digest"])
+    entries = groups.drop_columns("shard").to_struct_array().combine_chunks()
+    digests = _as_integers(entries.field("digest"))
     function = build_perfect_hash(digests)
-    by_slot = np.argsort(function.slots(digests))
-    winners = groups.select(_WINNER_COLUMNS).take(by_slot)
-    slots = pa.StructArray.from_arrays(
-        [column.combine_chunks() for column in winners.columns], _WINNER_COLUMNS
-    )
+    slots = entries.take(np.argsort(function.slots(digests)))
     return pa.table(
         {
             "shard": groups["shard"][:1],
             "bits": [np.packbits(function.bits).tobytes()],
             "widths": [function.widths],
-            "digests": [digests[by_slot].tobytes()],
-            "winners": pa.ListArray.from_arrays([0, len(slots)], slots),
+            "slots": pa.ListArray.from_arrays([0, len(slots)], slots),
         }
     )
 
@@ -169,9 +181,9 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
     winners = [pa.nulls(len(probes), pa.int64())] * len(_WINNER_COLUMNS)
     if len(shard) and len(probes):
         bits = np.unpackbits(np.frombuffer(shard["bits"][0].as_py(), np.uint8)).view(bool)
-        digests = _as_integers(probes["digest"])
-        slots = PerfectHash(bits, shard["widths"][0].as_py()).slots(digests)
-        differs = (_as_integers(shard["digests"])[slots] != digests).any(axis=1)
-        winners = shard["winners"][0].values.take(pa.array(slots, mask=differs)).flatten()
+        digests, slots = _as_integers(probes["digest"].combine_chunks()), shard["slots"][0].values
+        places = PerfectHash(bits, shard["widths"][0].as_py()).slots(digests)
+        differs = (_as_integers(slots.field("digest"))[places] != digests).any(axis=1)
+        _, *winners = slots.take(pa.array(places, mask=differs)).flatten()
     probes = probes.drop_columns(["probed_shard", "lane"])
     return pa.table([*probes.columns, *winners], [*probes.column_names, *_WINNER_COLUMNS])

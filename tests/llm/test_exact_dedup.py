@@ -65,6 +65,13 @@ def test_a_saved_history_removes_repeats_and_leaves_new_texts_to_themselves(spar
     assert_rows(marked.drop("digest", "identity"), expected)
 
 
+def test_an_extended_history_keeps_its_earlier_winners(spark):
+    history = DigestIndex.of(table(spark, [(1, "a"), (2, "b")]))
+    history = history.extended(table(spark, [(3, "a"), (4, "c"), (5, "c")]))
+    marked = mark_copies(table(spark, [(7, "a"), (8, "b"), (9, "c")]), history)
+    assert_rows(marked.select("doc_id", "keep_id", "group_size"), [(7, 1, 2), (8, 2, 1), (9, 5, 2)])
+
+
 def test_empty_tables_are_fine_on_either_side(spark):
     nothing = table(spark, [])
     assert mark_copies(nothing).collect() == []
