@@ -140,8 +140,10 @@ def _add_heavy_pairs(
     seekers = seekers.select("film", "bits", "bar", F.explode(searched).alias("viewer"))
     offered = _as_others(others.withColumn("viewer", F.explode(smallest_first)))
     offered = offered.withColumnRenamed("other_viewer", "viewer")
+    offers = offered.groupBy("viewer").agg(F.count("*").alias("work"))
+    meetings = skew_safe_join(seekers, offers, "viewer")
     found = (
-        fan_out_join(seekers, offered, ["viewer"], "film")
+        fan_out_join(seekers, offered, ["viewer"], "film", sizes=meetings)
         .withColumn("shared_viewers", _shared_heavy(words))
         .where((score >= F.col("bar")) & (F.col("shared_viewers") >= MIN_SHARED_VIEWERS))
         .where(F.col("film") != F.col("other"))

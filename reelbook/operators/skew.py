@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Some 150 MB as a hash table, for rows of an id and a number.
@@ -15,6 +15,9 @@ _SALTS = 16
 _ROWS_PER_TASK = (20_000, 1_000_000)
 _MAX_TASKS = 100_000
 _COPIES_PER_ARRAY = 10_000
+# About how many episodes a season has, and credits an item.
+_USUAL_FAN_OUT = 10
+_MAX_HOT_KEYS = 1000
 
 
 def skew_safe_join(
@@ -62,27 +65,32 @@ def fan_out_join(
     """An inner join that multiplies rows, with its hot keys counted first and salted.
 
     Adaptive execution judges a partition by the bytes that go in, and overlooks a key whose few
-    bytes fan out. Here a key with more than half a task's share of the work is dealt, by the left
-    rows' ``row_id``, over as many salts as bring it under that, and its right rows are repeated for
-    each. The work is a key's left rows, unless ``sizes`` gives the keys with their ``work``.
+    bytes fan out. Here the number of tasks follows the counted work. A key with over a quarter of a
+    task's share is dealt, by the left rows' ``row_id``, over as many salts as bring it under that,
+    and its right rows are repeated for each. A key's work is taken to follow its left rows, unless
+    ``sizes`` gives the keys with their ``work`` in rows made.
     """
-    shares = 2 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*on)
-    sizes = left.withColumn("work", F.lit(1)) if sizes is None else sizes
+    spark, key_hash = left.sparkSession, F.xxhash64(*on)
+    sizes = left.withColumn("work", F.lit(_USUAL_FAN_OUT)) if sizes is None else sizes
     totals = sizes.rollup(key_hash.alias("key")).agg(F.sum("work").alias("work"))
-    # The grand total comes first, and fewer than ``shares`` keys can each exceed one share of it.
-    largest = totals.orderBy(F.desc("work"), "key").take(shares)
-    needed = {row.key: ceil(shares * row.work / (largest[0].work or 1)) for row in largest[1:]}
-    hot = {key: salts for key, salts in needed.items() if salts > 1}
-    # The left side is shuffled even if small, or its expansion would be left to a few tasks.
-    if not hot:
-        return skew_safe_join(left.hint("merge"), right, on, null_safe=null_safe)
-
-    by_key = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
-    salts = F.coalesce(by_key[key_hash.cast("string")], F.lit(1))
-    left = left.withColumn("_salt", F.pmod(F.hash(row_id), salts)).hint("merge")
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return skew_safe_join(left, right, [*on, "_salt"], null_safe=null_safe).drop("_salt")
+    # The grand total comes first. A key that is not taken has under a thousandth of it.
+    largest = totals.orderBy(F.desc("work"), "key").take(1 + _MAX_HOT_KEYS)
+    work = max([1, *(row.work for row in largest)])
+    tasks = _tasks_for(spark, work)
+    hot = {row.key: n for row in largest[1:] if (n := ceil(4 * tasks * row.work / work)) > 1}
+    salts_by_key = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
+    salts = F.coalesce(salts_by_key[key_hash.cast("string")], F.lit(1))
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        # Nulls inside a struct match each other.
+        for key in set(on) - set(null_safe):
+            rows = rows.dropna(subset=key)
+        keys = {"_lane": F.xxhash64(key_hash, "_salt"), "_key": F.struct(*on, "_salt")}
+        return rows.withColumn("_salt", salt).withColumns(keys).repartition(tasks, *keys)
+
+    left = dealt(left, F.pmod(F.hash(row_id), salts))
+    right = dealt(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*on)
+    return left.join(right, ["_lane", "_key"]).drop("_lane", "_key", "_salt")
 
 
 def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
@@ -135,7 +143,10 @@ def spread(rows: DataFrame, *keys: Column | str, work: float) -> DataFrame:
     Adaptive execution sizes partitions by the bytes that go in, which gives too few where rows are
     multiplied or passed over many times.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(_tasks_for(rows.sparkSession, work), *keys)
+
+
+def _tasks_for(spark: SparkSession, work: float) -> int:
     fewest_rows, most_rows = _ROWS_PER_TASK
-    tasks = max(1, min(cores, work / fewest_rows), work / most_rows)
-    return rows.repartition(min(ceil(tasks), _MAX_TASKS), *keys)
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, work / fewest_rows), work / most_rows)
+    return min(ceil(tasks), _MAX_TASKS)

@@ -97,8 +97,8 @@ def test_a_hot_key_is_split_where_a_plain_join_keeps_it_whole(spark, configure,
 
 
 def test_a_hot_season_and_a_hot_film_are_spread_at_default_skew_settings(spark, configure):
-    configure(AS_IF_HUGE | SPARK_SKEW_DEFAULTS)
-    entries = spark.range(3000).selectExpr(
+    configure(SPARK_SKEW_DEFAULTS)
+    entries = spark.range(900_000).selectExpr(
         "id AS entry_id",
         "id AS viewer_id",
         "string(if(id % 3 = 0, 0, id % 500)) AS imdb_title_id",
@@ -115,15 +115,15 @@ def test_a_hot_season_and_a_hot_film_are_spread_at_default_skew_settings(spark,
         rows.withColumnRenamed("imdb_title_id", "imdb_id") for rows in (entries, episodes)
     )
     for joined in (watched_episodes(entries, episodes), with_credits(films, credits, 100)):
-        assert joined.count() == 30_000 and largest_task_share(joined) < 0.12
+        assert joined.count() == 9_000_000 and largest_task_share(joined) < 0.25
 
 
-def test_an_item_with_a_thousand_on_each_side_is_spread_by_its_counted_work(spark, configure):
-    configure(AS_IF_HUGE | SPARK_SKEW_DEFAULTS)
-    cast = spark.range(200_000).selectExpr("greatest(id, 999) AS item", "id AS person")
+def test_an_item_with_thousands_on_each_side_is_spread_by_its_counted_work(spark, configure):
+    configure(SPARK_SKEW_DEFAULTS)
+    cast = spark.range(3100).selectExpr("greatest(id, 2999) AS item", "id AS person")
     sizes = cast.groupBy("item").agg((F.count("*") ** 2).alias("work"))
     pairs = fan_out_join(cast, cast.toDF("item", "other"), ["item"], "person", sizes=sizes)
-    assert pairs.count() == 1_199_000 and largest_task_share(pairs) < 0.12
+    assert pairs.count() == 9_000_100 and largest_task_share(pairs) < 0.25
 
 
 def test_partners_are_found_from_one_pass_over_the_watchlist(spark, small_dir, written_plans):
