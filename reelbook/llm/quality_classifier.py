@@ -76,23 +76,6 @@ class QualityModel:
     low: Gaussian
     high: Gaussian
 
-    @classmethod
-    def fit(
-        cls, features: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()
-    ) -> "QualityModel":
-        """Fit to the ``document_features`` that have a ``label`` under their ``doc_id``."""
-        labelled = skew_safe_join(features, binary_labels(labels), "doc_id")
-        counts, means, scatters = _moments(labelled)
-        if not counts.all():
-            means, scatters = np.zeros_like(means), np.zeros_like(scatters)
-        priors = (counts + 1) / (counts.sum() + 2)
-        pooled = np.tensordot(priors, scatters, 1)
-        overall = pooled.diagonal() + priors.prod() * (means[1] - means[0]) ** 2
-        blended = (1 - shrinkage.to_pooled) * scatters + shrinkage.to_pooled * pooled
-        diagonal = np.diag(shrinkage.to_diagonal * overall + _LEAST_VARIANCE)
-        covariances = (1 - shrinkage.to_diagonal) * blended + diagonal
-        return cls(*map(Gaussian.of, means, covariances, priors))
-
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         log_odds = self.high.log_density(features) - self.low.log_density(features)
         return np.exp(-np.logaddexp(0, -log_odds))
@@ -119,7 +102,24 @@ def score_quality(
     Repeated rows get the same score, other columns are ignored, and no documents give no rows.
     """
     features = staged(document_features(docs)).rows
-    return QualityModel.fit(features, labels, shrinkage).score(features)
+    return fit_quality_model(features, labels, shrinkage).score(features)
+
+
+def fit_quality_model(
+    features: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()
+) -> QualityModel:
+    """Fit to the ``document_features`` that have a ``label`` under their ``doc_id``."""
+    labelled = skew_safe_join(features, binary_labels(labels), "doc_id")
+    counts, means, scatters = _moments(labelled)
+    if not counts.all():
+        means, scatters = np.zeros_like(means), np.zeros_like(scatters)
+    priors = (counts + 1) / (counts.sum() + 2)
+    pooled = np.tensordot(priors, scatters, 1)
+    overall = pooled.diagonal() + priors.prod() * (means[1] - means[0]) ** 2
+    blended = (1 - shrinkage.to_pooled) * scatters + shrinkage.to_pooled * pooled
+    diagonal = np.diag(shrinkage.to_diagonal * overall + _LEAST_VARIANCE)
+    covariances = (1 - shrinkage.to_diagonal) * blended + diagonal
+    return QualityModel(*map(Gaussian.of, means, covariances, priors))
 
 
 def document_features(docs: DataFrame) -> DataFrame:

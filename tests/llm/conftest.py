@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.cloudpickle import Pickler
 
 from tests.comparison import CROSS_JOINS
 
@@ -7,3 +10,15 @@ from tests.comparison import CROSS_JOINS
 def slow_nodes() -> tuple[str, ...]:
     """Most corpus operators work on Arrow batches in Python, so only cross joins are ruled out."""
     return CROSS_JOINS
+
+
+@pytest.fixture(autouse=True)
+def executors_without_the_library(monkeypatch):
+    """Fails a test whose tasks would have to import a part of the library that does not travel."""
+    reduce = Pickler.reducer_override
+
+    def checked(pickler, value):
+        assert not re.match(r"reelbook(?!\.llm)", str(getattr(value, "__module__", ""))), value
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(Pickler, "reducer_override", checked)

@@ -7,12 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelbook.llm.quality_classifier import (
-    FEATURES,
-    QualityModel,
-    Shrinkage,
-    score_quality,
-)
+from reelbook.llm.quality_classifier import FEATURES, Shrinkage, fit_quality_model, score_quality
 from reelbook.llm.quality_rules import drop_low_quality, fit_label_model, judge_quality
 from reelbook.llm.queries import quality_scores
 from tests.comparison import PYTHON_NODES, assert_rows, plan_of
@@ -89,7 +84,7 @@ def test_the_discriminant_equals_the_textbook_formula(spark):
     features = spark.createDataFrame(rows, ["doc_id", *FEATURES])
     labels = features.selectExpr("doc_id", "int(doc_id >= 60) AS label")
 
-    model = QualityModel.fit(features, labels, Shrinkage(0, 0))
+    model = fit_quality_model(features, labels, Shrinkage(0, 0))
 
     densities = []
     for own in classes:
