@@ -100,7 +100,8 @@ def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.
         normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
         hashes, owners = string_hashes(normalised)[words.codes, 0], words.owners()
 
-        firsts = np.flatnonzero(run_starts(owners) | (breaks > units.paragraphs))
+        after_break = breaks >= (2 if units.paragraphs else 1)
+        firsts = np.flatnonzero(run_starts(owners) | after_break)
         counts = np.diff(firsts, append=len(owners))
         if units.stretch_words:
             chosen = _stretch_starts(words, hashes, units.stretch_words)
