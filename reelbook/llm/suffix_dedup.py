@@ -17,6 +17,7 @@ Hashes only choose the route. Whether two windows are equal is always decided on
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -79,11 +80,13 @@ def remove_repeated_windows(
     sort = _SuffixSort(window, buckets, block_bytes // _BYTES_PER_CROWDING_RUN)
 
     anchor_parcels = "block long, bucket long, anchors binary"
-    shared = (
+    # Staging the few shared anchors frees the shuffle of all of them before the sort begins.
+    shared = staged(
         stored.rows.mapInArrow(sort.list_anchors, anchor_parcels)
         .groupBy("bucket")
         .applyInArrow(_shared_anchors, anchor_parcels)
-    )
+        .where("length(anchors) > 0")
+    ).rows
     verdicts = (
         stored.rows.groupBy("block")
         .cogroup(shared.groupBy("block"))
@@ -187,14 +190,16 @@ class _SuffixSort:
         heads, counts = heads[order], np.diff(heads, append=len(suffixes))[order]
         by_bucket, lengths = run_bounds(routes[heads]), counts + self.window - 1
         text, filled = data[ranges(suffixes[heads], lengths)], len(by_bucket) - 1
+        compress = zstandard.ZstdCompressor(level=1).compress
+        texts = [compress(text[at:end]) for at, end in pairwise(bounds_of(lengths)[by_bucket])]
         # What was settled here rides with the first parcel, and comes back with its answer.
-        riders = [zstandard.compress(settled, 1), *[None] * filled][:filled]
+        riders = [compress(settled), *[None] * filled][:filled]
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], filled),
                 "bucket": routes[heads[by_bucket[:-1]]],
                 "fragments": _wrap(_FRAGMENT, by_bucket, owners[heads], suffixes[heads], counts),
-                "text": strings_of(text, bounds_of(lengths)[by_bucket]),
+                "text": pa.array(texts, pa.binary()),
                 "settled": pa.array(riders, pa.binary()),
             }
         )
@@ -216,7 +221,8 @@ class _SuffixSort:
     def judge(self, parcels: pa.Table) -> pa.Table:
         """Answer each block with the runs of its suffixes that an earlier document has too."""
         fragments, by_block = _unwrap(_FRAGMENT, parcels["fragments"])
-        data, _ = bytes_of(parcels["text"].combine_chunks())
+        texts = map(zstandard.ZstdDecompressor().decompress, parcels["text"].to_pylist())
+        data = np.frombuffer(b"".join(texts), np.uint8)
         counts, by_owner = fragments["suffixes"], np.argsort(fragments["owner"])
         suffixes = ranges(bounds_of(counts + self.window - 1)[by_owner], counts[by_owner])
         owners = np.repeat(fragments["owner"][by_owner], counts[by_owner])
