@@ -87,6 +87,7 @@ def remove_repeated_windows(
         .applyInArrow(_shared_anchors, anchor_parcels)
         .where("length(anchors) > 0")
     ).rows
+    # Spark would take a bound method's ``self`` for a request to pass it the group's key.
     verdicts = (
         stored.rows.groupBy("block")
         .cogroup(shared.groupBy("block"))
@@ -158,6 +159,7 @@ class _SuffixSort:
         return starts, lengths, (anchors % (self.buckets << 32)).astype(np.int64)
 
     def list_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each bucket its share of a block's distinct anchors, with their numbers of runs."""
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             anchors, runs = np.unique(self._runs(*_open_block(block))[2], return_counts=True)
             bounds = run_bounds(anchors >> 32)
@@ -170,6 +172,7 @@ class _SuffixSort:
             )
 
     def send_fragments(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Sort a block's contested suffixes, and send the first of each group to its bucket."""
         data, bounds = _open_block(block)
         suffixes, routes = self._contested(data, bounds, parcels)
         ids = block["ids"][0].values.fill_null(_LAST_ID).to_numpy()
@@ -184,23 +187,28 @@ class _SuffixSort:
         suffixes, routes, owners = suffixes[sent], routes[sent], owners[sent]
         routes[routes < 0] = window_hashes(data, suffixes[routes < 0], self.window) % self.buckets
 
+        mail = self._fragments(data, suffixes, routes, owners)
+        # What was settled here rides with the first parcel, and comes back with its answer.
+        riders = [zstandard.compress(settled, 1), *[None] * len(mail)][: len(mail)]
+        mail = mail.append_column("settled", pa.array(riders, pa.binary()))
+        return mail.add_column(0, "block", pa.repeat(block["block"][0], len(mail)))
+
+    def _fragments(
+        self, data: np.ndarray, suffixes: np.ndarray, routes: np.ndarray, owners: np.ndarray
+    ) -> pa.Table:
+        """A parcel per bucket, in which each run of neighbouring suffixes is one piece of text."""
         breaks = run_starts(suffixes - np.arange(len(suffixes))) | run_starts(owners)
         heads = np.flatnonzero(breaks | run_starts(routes))
         order = np.argsort(routes[heads], kind="stable")
         heads, counts = heads[order], np.diff(heads, append=len(suffixes))[order]
         by_bucket, lengths = run_bounds(routes[heads]), counts + self.window - 1
-        text, filled = data[ranges(suffixes[heads], lengths)], len(by_bucket) - 1
+        text, cuts = data[ranges(suffixes[heads], lengths)], pairwise(bounds_of(lengths)[by_bucket])
         compress = zstandard.ZstdCompressor(level=1).compress
-        texts = [compress(text[at:end]) for at, end in pairwise(bounds_of(lengths)[by_bucket])]
-        # What was settled here rides with the first parcel, and comes back with its answer.
-        riders = [compress(settled), *[None] * filled][:filled]
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], filled),
                 "bucket": routes[heads[by_bucket[:-1]]],
                 "fragments": _wrap(_FRAGMENT, by_bucket, owners[heads], suffixes[heads], counts),
-                "text": pa.array(texts, pa.binary()),
-                "settled": pa.array(riders, pa.binary()),
+                "text": pa.array([compress(text[start:end]) for start, end in cuts], pa.binary()),
             }
         )
 
@@ -237,6 +245,7 @@ class _SuffixSort:
         return pa.table({"block": parcels["block"], "runs": runs, "settled": parcels["settled"]})
 
     def cut(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Turn a block back into documents, without the windows that were found repeated."""
         data, bounds = _open_block(block)
         runs, _ = _unwrap(_RUN, parcels["runs"])
         repeated = np.zeros(len(data), bool)
