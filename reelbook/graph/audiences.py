@@ -106,7 +106,7 @@ def _shared_heavy(words: int) -> Column:
 def _light_pairs(
     seen: DataFrame, films: DataFrame, viewers: DataFrame, tile_films: int
 ) -> DataFrame:
-    """Both ways round, the pairs that these viewers share, as ``light``, if they can qualify."""
+    """Both ways, the pairs that can qualify, with the number of ``light`` viewers they share."""
     meetings = viewers.agg(total(F.col("films") ** 2 / 2)).first()[0]
     coded = skew_safe_join(seen, films.select("imdb_title_id", "film"), "imdb_title_id")
     lists = _seen_together(skew_safe_join(coded, viewers, "viewer_id"), tile_films)
