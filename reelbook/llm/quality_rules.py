@@ -13,7 +13,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.documents import WORD, bind, carried, staged, text_or_empty
+from reelbook.llm.documents import WORD, bind, carried, doc_id, identity, staged, text_or_empty
+from reelbook.operators.skew import skew_safe_join
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -88,17 +89,13 @@ class LabelModel:
 
 
 def judge_quality(
-    docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
-    min_probability: float = 0.5,
-    carry: Sequence[str] | None = ("doc_id",),
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
     """Let the rules vote on every document, and weigh their votes by the fitted accuracies.
 
-    Returns a row for each input row: ``row`` (the ``carry`` columns, or all if that is None), the
-    ``text_statistics``, the ``votes``, the ``probability`` of good quality, ``base_failed`` and
-    ``kept``. A text of under ten words, or with over a fifth of them in repeated phrases, fails
-    whatever the votes say.
+    Returns a row for each input row: ``doc_id``, its ``identity``, the ``text_statistics``, the
+    ``votes``, the ``probability`` of good quality, ``base_failed`` and ``kept``. A text of under
+    ten words, or with over a fifth of them in repeated phrases, fails whatever the votes say.
 
     A null text has no words, and so fails. Repeated rows get the same result, no other column is
     read, and an empty table gives an empty result.
@@ -106,7 +103,7 @@ def judge_quality(
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules")
     statistics = F.inline(F.array(text_statistics(text_or_empty())))
-    measured = docs.select(carried(docs, carry), statistics)
+    measured = docs.select(doc_id(), identity(), statistics)
     voted = staged(measured).rows.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     model = fit_label_model(voted.groupBy("votes").count().collect(), len(rules))
 
@@ -121,7 +118,9 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    return judge_quality(docs, rules, carry=None).where("kept").select("row.*")
+    rejected = judge_quality(docs, rules).where("NOT kept").select("identity")
+    rows = docs.select(identity(), carried(docs, None))
+    return skew_safe_join(rows, rejected, "identity", "left_anti").select("row.*")
 
 
 def fit_label_model(tally: Sequence[tuple[Sequence[int], int]], rule_count: int) -> LabelModel:

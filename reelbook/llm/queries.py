@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the weighed votes of the rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(_table(spark, data_dir))
-    return judged.select("row.doc_id", *counts, "base_failed", "kept", "probability")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
 
 
 def packed_pieces(

@@ -45,7 +45,7 @@ def test_statistics_equal_brute_force(spark):
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     expected = [(at, *base_counts(text)) for at, text in enumerate(texts)]
     expected += [(None, *expected[0][1:]), expected[1]]
-    assert_rows(judged.select("row.doc_id", *counts), expected)
+    assert_rows(judged.select("doc_id", *counts), expected)
     assert judged.where("base_failed AND kept").count() == 0
 
 
