@@ -40,11 +40,14 @@ def carried(docs: DataFrame, names: Sequence[str] | None) -> Column:
 def keep_documents(docs: DataFrame, identities: DataFrame) -> DataFrame:
     """The rows whose ``identity`` is listed; of rows with the same id and text, just one."""
     other_columns = F.col("row").dropFields("text").cast("string")
+    listed = identities.select("identity", F.lit(True).alias("listed"))
+    # One aggregate does the work of a join and of dropping repeats, so the texts are shuffled once.
     return (
         docs.select(identity(), carried(docs, None))
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("identity")
-        .agg(F.min_by("row", other_columns).alias("row"))
-        .join(identities.select("identity"), "identity", "left_semi")
+        .agg(F.min_by("row", other_columns).alias("row"), F.max("listed").alias("listed"))
+        .where("listed")
         .select("row.*")
     )
 
