@@ -83,9 +83,11 @@ def mark_near_copies(
     )
 
 
+@frees_scratch
 def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that ``mark_near_copies`` keeps, each once and with all its columns."""
-    return keep_documents(docs, mark_near_copies(docs, rule).where("kept"))
+    kept = staged(mark_near_copies(docs, rule).where("kept").select("identity"))
+    return keep_documents(docs, kept.rows)
 
 
 def _profiles(signatures: DataFrame, rule: Similarity) -> DataFrame:
