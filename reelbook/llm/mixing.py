@@ -67,14 +67,15 @@ def plan_mix(
         F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
         _log_key(F.lit(1.0) if quality is None else quality, recipe.seed).alias("key"),
     )
-    keyed = staged(sized, rows=F.count("*"), words=F.sum("size"))
+    # Whole rows are read again for the draw, which is cheaper than storing a copy of the corpus.
+    keyed = staged(sized if carry else sized.drop("row"), rows=F.count("*"), words=F.sum("size"))
     # The logarithm of a key has a density of at most 1/e whatever the quality weights are, so a
     # slice's rows and a source's slices both grow only as the square root of the corpus.
-    rows = keyed.rows.withColumn("slice", F.floor(F.col("key") * sqrt(keyed.measures["rows"])))
-    with staged(rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))) as slices:
-        budget = recipe.volume * (keyed.measures["words"] or 0)
-        targets = _targets(slices.rows, weights, budget, recipe.max_epochs)
-        quotas = staged(_last_slices(slices.rows, targets)).rows
+    key_slice = F.floor(F.col("key") * sqrt(keyed.measures["rows"])).alias("slice")
+    slices = staged(keyed.rows.groupBy("source", key_slice).agg(F.sum("size").alias("words"))).rows
+    budget = recipe.volume * (keyed.measures["words"] or 0)
+    quotas = staged(_last_slices(slices, _targets(slices, weights, budget, recipe.max_epochs))).rows
+    rows = (keyed.rows if carry else sized).select("*", key_slice)
     return _draw(skew_safe_join(rows, quotas, "source", null_safe=["source"]))
 
 
