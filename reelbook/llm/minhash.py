@@ -25,6 +25,7 @@ from reelbook.llm.arrays import (
 
 # A power of two: a posting's key is its value, with the coordinate in place of the lowest bits.
 COORDINATES = 128
+_MULTIPLIERS = mix(np.arange(COORDINATES)) | np.uint64(1)
 _SHINGLES_PER_STEP = 512
 
 
@@ -76,33 +77,40 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     starts, ends = ranges(words.bounds[:-1], counts), np.repeat(words.bounds[1:], counts)
     shingles = np.zeros(len(starts), np.uint64)
     for place in range(shingle_words):
-        shingles = mix(shingles + hashes.take(starts + place, mode="clip") * (starts + place < ends))
+        next_words = hashes.take(starts + place, mode="clip") * (starts + place < ends)
+        shingles = mix(shingles + next_words)
     ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(bounds_of(counts)))
     return [values[run_starts(values)] for values in ordered]
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of posting keys per set, from the least value under each of the hash functions."""
-    coordinates = np.arange(COORDINATES)
-    multipliers = mix(coordinates) | np.uint64(1)
-    least = np.full((len(sets), COORDINATES), np.iinfo(np.uint64).max)
-    for row, shingles in zip(least, sets):
-        for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-            values = shingles[start : start + _SHINGLES_PER_STEP, None] * multipliers
-            np.minimum(row, values.min(axis=0), out=row)
-    return least.view(np.int64) & -COORDINATES | coordinates
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """A set's posting keys, from its least value under each of the hash functions."""
+    least = np.full(COORDINATES, np.iinfo(np.uint64).max)
+    for start in range(0, len(shingles), _SHINGLES_PER_STEP):
+        values = shingles[start : start + _SHINGLES_PER_STEP, None] * _MULTIPLIERS
+        np.minimum(least, values.min(axis=0), out=least)
+    return least.view(np.int64) & -COORDINATES | np.arange(COORDINATES)
 
 
 def sketch(batches: Iterable[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
-    """Replace each text by the size, the 128-bit digest and the signature of its shingle set."""
+    """Replace each text by the size and the 128-bit digest of its shingle set.
+
+    A task's first text with each set that is not empty also gets the signature.
+    """
+    signed = set()
     for batch in by_size(batches):
         sets = shingle_sets(batch["text"], rule.shingle_words)
+        digests = [blake2b(shingles, digest_size=16).digest() for shingles in sets]
+        keys = []
+        for shingles, digest in zip(sets, digests):
+            keys.append(signature(shingles) if len(shingles) and digest not in signed else None)
+            signed.add(digest)
         yield pa.record_batch(
             {
                 "identity": batch["identity"],
                 "size": [len(shingles) for shingles in sets],
-                "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
-                "signature": list(signatures(sets)),
+                "digest": digests,
+                "signature": pa.array(keys, pa.list_(pa.int64())),
             }
         )
 

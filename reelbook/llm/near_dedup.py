@@ -61,8 +61,7 @@ def mark_near_copies(
         .select("digest", "least_id", "first.*")
     ).rows
 
-    signatures = sketches.join(nodes.select("node"), "node", "left_semi")
-    with staged(_profiles(signatures, rule).join(nodes, "node")) as profiles:
+    with staged(_profiles(sketches, rule).join(nodes, "node")) as profiles:
         candidates = skew_safe_join(texts, profiles.rows.select("identity", "node"), "identity")
         with staged(candidates.select("node", "text").dropDuplicates(["node"])) as node_texts:
             merger = _ListMerger(profiles.rows, node_texts.rows, rule, block_shingles)
@@ -90,9 +89,13 @@ def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     return keep_documents(docs, kept.rows)
 
 
-def _profiles(signatures: DataFrame, rule: Similarity) -> DataFrame:
-    """The nodes with enough shared postings for a match, and those postings, rarest first."""
-    postings = signatures.select("node", F.explode("signature").alias("key"))
+def _profiles(sketches: DataFrame, rule: Similarity) -> DataFrame:
+    """The rows with enough shared postings for a match, and those postings, rarest first.
+
+    Copies in different tasks are all counted, which is cheaper than shuffling their signatures
+    away. It changes only the order of the lists, and any order finds all pairs.
+    """
+    postings = sketches.select("node", F.explode("signature").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("members", "key")))["key"]
     return (
@@ -106,7 +109,9 @@ def _profiles(signatures: DataFrame, rule: Similarity) -> DataFrame:
 class _ListMerger:
     """Finds the links between the probing members of lists and all their members."""
 
-    def __init__(self, profiles: DataFrame, texts: DataFrame, rule: Similarity, block_shingles: int):
+    def __init__(
+        self, profiles: DataFrame, texts: DataFrame, rule: Similarity, block_shingles: int
+    ):
         short_keys = F.transform("keys", lambda key: F.pmod(key, F.lit(_SHORT_KEYS)).cast("int"))
         self._keys = profiles.select("node", short_keys.alias("keys"))
         self._texts = texts
@@ -202,4 +207,5 @@ def _unconnected(lists: DataFrame) -> DataFrame:
         .where("labels > 1")
     )
     probes = (F.col("label") != F.col("core")).alias("probes")
-    return skew_safe_join(lists, cores, "key").select("key", "rank", "node", "size", "label", probes)
+    mixed = skew_safe_join(lists, cores, "key")
+    return mixed.select("key", "rank", "node", "size", "label", probes)

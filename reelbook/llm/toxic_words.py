@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.arrays import by_size, ranges, split_words
+from reelbook.llm.arrays import by_size, ranges, run_starts, split_words
 from reelbook.llm.crf import word_features
-from reelbook.llm.documents import binary_labels, doc_id, staged, text_or_empty
-from reelbook.llm.minhash import shingle_sets, signatures
+from reelbook.llm.documents import binary_labels, doc_id, text_or_empty
+from reelbook.llm.minhash import shingle_sets, signature
 from reelbook.operators.skew import top_rows
 
 STRETCH_WORDS = 16
@@ -73,8 +73,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, bounds: TrainingBounds)
 
 def _add_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
-        keys = signatures(shingle_sets(batch["text"], 3))[:, :_FAMILY_HASHES]
-        yield batch.append_column("family", pa.array(keys.tolist()))
+        keys = [signature(own)[:_FAMILY_HASHES] for own in shingle_sets(batch["text"], 3)]
+        yield batch.append_column("family", pa.array(keys))
 
 
 def _find_cues(sample: DataFrame, toxic_share: float, most: int) -> np.ndarray:
@@ -101,8 +101,10 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids = word_features(words.vocabulary)
         features, places = np.unique(ids, return_inverse=True)
         _, spelling, form = np.unique(ids[:, 0], return_index=True, return_inverse=True)
-        uses, _ = np.unique(spelling[form[words.codes]] * size + words.owners(), return_counts=True)
-        pairs, forms = np.unique(places[uses // size] * size + uses[:, None] % size, return_counts=True)
+        # Each document's distinct words, then their features, as numbers that end in the document.
+        uses = np.sort(spelling[form[words.codes]] * size + words.owners())
+        entries, owners = np.divmod(uses[run_starts(uses)], size)
+        pairs, forms = np.unique(places[entries] * size + owners[:, None], return_counts=True)
         is_toxic = batch["label"].to_numpy(zero_copy_only=False)[pairs % size]
         counts = {
             "toxic": is_toxic,

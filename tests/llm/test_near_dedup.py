@@ -1,10 +1,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelbook.llm.minhash import COORDINATES, Similarity, shingle_sets, signatures
+from reelbook.llm.minhash import COORDINATES, Similarity, shingle_sets, signature
 from reelbook.llm.near_dedup import drop_near_copies, mark_near_copies
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, edited, some_words, table
@@ -38,7 +39,9 @@ def test_components_equal_brute_force_when_lists_are_cut_into_many_tiles(spark):
     for _ in range(12):
         chain.append(edited(draw, chain[-1], 2))
     texts += chain + [base[:40] + some_words(draw, draw.randint(1, 30)) for _ in range(40)]
-    texts += [long, edited(draw, long, 100), edge, edge[:19], edge[4:], ["a", "b"], ["A", "b"], ["a"]]
+    texts += [
+        long, edited(draw, long, 100), edge, edge[:19], edge[4:], ["a", "b"], ["A", "b"], ["a"]
+    ]
     texts += [["É", "b"], ["é", "b"], *[some_words(draw, 50)] * 30]
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
     draw.shuffle(texts)
@@ -60,10 +63,10 @@ def test_signatures_collide_as_often_as_sets_overlap():
     draw = random.Random(4)
     texts = [some_words(draw, 100) for _ in range(300)]
     whole, most = (
-        signatures(shingle_sets(pa.array([" ".join(words[:count]) for words in texts]), 1))
+        shingle_sets(pa.array([" ".join(words[:count]) for words in texts]), 1)
         for count in (100, 85)
     )
-    matches = (whole == most).sum(axis=1)
+    matches = np.array([(signature(a) == signature(b)).sum() for a, b in zip(whole, most)])
     assert matches.mean() == pytest.approx(0.85 * COORDINATES, abs=1)
     assert matches.std() == pytest.approx((0.85 * 0.15 * COORDINATES) ** 0.5, abs=0.6)
     assert matches.min() >= Similarity(1, 0.85).min_matches
