@@ -19,8 +19,9 @@ from reelbook.llm.documents import identity, keep_documents, staged, text_or_emp
 from reelbook.llm.perfect_hash import PerfectHash, build_perfect_hash
 from reelbook.operators.skew import skew_safe_join
 
-# A shard holds about this many digests, and a task looks up about this many rows at once.
+# A shard holds up to about this many digests, and a task looks up as many rows at once.
 SHARD_ROWS = 50_000
+_LANE_SHARES = 1.5
 
 _WINNER_COLUMNS = ("keep_id", "keep_row", "group_size")
 _WINNER_SCHEMA = ", ".join(f"{name} long" for name in _WINNER_COLUMNS)
@@ -138,10 +139,11 @@ def _look_up(digests: DataFrame, index: DigestIndex, shard_rows: int) -> DataFra
     """Add the winner columns, which are null for a digest that the index does not hold.
 
     A large group of copies sends all its rows to one shard. Such a shard is repeated over as many
-    lanes as its rows need, and the rows are dealt over the lanes.
+    lanes as keep each near a task's even share of the rows, and the rows are dealt over the lanes.
     """
+    lane_rows = min(shard_rows, 1 + _LANE_SHARES * digests.count() / _partitions(digests))
     probes = digests.withColumn("shard", _shard(index.shard_count))
-    lanes = probes.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("lanes"))
+    lanes = probes.groupBy("shard").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
     lanes = staged(lanes).rows
     probes = skew_safe_join(probes, lanes, "shard").select(
         F.col("shard").alias("probed_shard"),
