@@ -1,8 +1,9 @@
 """What the operators share on the DataFrame side: words, row identity and staging."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.sources.scratch import Staged
@@ -52,15 +53,21 @@ def keep_documents(docs: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def staged(frame: DataFrame, **measures: Column) -> Staged:
     """Write a table to shared scratch space, and free the shuffle files that went into it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
         return Staged(frame, **measures)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelbook.llm.arrays import bounds_of, by_size, ranges, strings_of
 from reelbook.llm.cutting_stock import Pattern, cut_stock
-from reelbook.llm.documents import doc_id, staged, text_or_empty
+from reelbook.llm.documents import doc_id, session_setting, staged, text_or_empty
 from reelbook.llm.tokens import Encoder, Vocabulary
 from reelbook.operators.ordering import number_rows
 
@@ -47,11 +47,13 @@ def pack_documents(
     )
     common = gcd(steps, capacity)
     size = F.ceil(F.col("length") * (steps // common) / (capacity // common))
-    pieces = staged(
-        docs.select(doc_id(), text_or_empty())
-        .mapInArrow(cut, _PIECE_SCHEMA)
-        .withColumns({"piece": F.monotonically_increasing_id(), "size": size})
-    ).rows
+    # The default codec does little for token ids, which are the bulk of what packing stores.
+    with session_setting(docs.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        pieces = staged(
+            docs.select(doc_id(), text_or_empty())
+            .mapInArrow(cut, _PIECE_SCHEMA)
+            .withColumns({"piece": F.monotonically_increasing_id(), "size": size})
+        ).rows
 
     histogram = dict(pieces.groupBy("size").count().collect())
     order = ["size", "doc_id", "doc_tokens", "start", "piece"]
