@@ -6,15 +6,19 @@ earliest occurrence of each are cut out.
 A passage pasted into the middle of a line is no line of its own, so stretches of a few words are
 units too. They start at words chosen by their content alone (winnowing), which makes the copies of
 a passage yield the same stretches wherever they stand, and those overlap to cover all but its ends.
+The few words at the ends are compared one by one with those beside the earliest occurrence.
 """
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +36,21 @@ from reelbook.llm.arrays import (
     string_hashes,
     word_offsets,
 )
-from reelbook.llm.documents import identity, staged, text_or_empty
+from reelbook.llm.documents import WORD, bind, identity, staged, text_or_empty
 from reelbook.operators.skew import skew_safe_join
 
+_UNIT_SCHEMA = "start int, end int, is_stretch boolean, digest long"
+_NEXT_WORD, _PREVIOUS_WORD = regex.compile(WORD), regex.compile(WORD, regex.REVERSE)
+
 
 @dataclass(frozen=True)
 class Units:
     """What is hashed, after NFKC normalisation, lower-casing and collapsing white space.
 
     Lines, or ``paragraphs`` between blank lines, and stretches of ``stretch_words`` words (0 for
-    none). Any repeated passage of twice that length is found. Units of under ``min_chars``
-    characters, not counting white space, repeat by chance and are left alone.
+    none). Any repeated passage of twice that length is found, and cut as far as it agrees with its
+    earliest occurrence. Units of under ``min_chars`` characters, not counting white space, repeat
+    by chance and are left alone unless such a passage holds them.
     """
 
     paragraphs: bool = False
@@ -64,17 +72,21 @@ def remove_repeated_units(
     """
     rank = F.lit(0) if rank is None else rank
     texts = docs.select(identity(), text_or_empty(), rank.alias("rank"))
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, start int, end int, digest long"
+    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {_UNIT_SCHEMA}"
     with staged(texts.mapInArrow(partial(_hash_units, units=units), schema)) as occurrences:
         repeats = staged(_later_occurrences(occurrences.rows)).rows
+    # Both joins with the texts stand in one plan, so that they share a single shuffle of them.
+    texts = texts.drop("rank")
+    cuts = repeats.drop("edges").join(_fringes(texts, repeats, units), "identity", "left")
     return (
-        skew_safe_join(texts, repeats, "identity", "left")
-        .select("identity.doc_id", "text", "repeats")
+        skew_safe_join(texts, cuts, "identity", "left")
+        .select("identity.doc_id", "text", "repeats", "fringes")
         .mapInArrow(_cut_units, f"doc_id long, text string, removed {SPANS}")
     )
 
 
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Per document, the spans of its ``repeats`` and the ``edges`` of its repeated passages."""
     nulls_last = [part for name in ("rank", "identity.doc_id") for part in (F.isnull(name), name)]
     place = F.struct(*nulls_last, "identity.text_hash", "start")
     earliest = (
@@ -82,17 +94,57 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
         .agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    is_earliest = F.struct("identity.*", "start") == F.struct(
-        "earliest.doc_id", "earliest.text_hash", "earliest.start"
-    )
+    origin = F.struct("earliest.doc_id", "earliest.text_hash", "earliest.start")
+    repeat = F.struct("start", "end", F.when(F.col("is_stretch"), origin).alias("origin"))
+    spans = F.transform("later", lambda unit: F.array(unit["start"], unit["end"]))
+    stretches = F.filter("later", lambda unit: unit["origin"].isNotNull())
     return (
         skew_safe_join(occurrences, earliest, "digest")
-        .where(~is_earliest)
+        .where(F.struct("identity.*", "start") != origin)
         .groupBy("identity")
-        .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("repeats"))
+        .agg(F.sort_array(F.collect_set(repeat)).alias("later"))
+        .select("identity", spans.alias("repeats"), bind(stretches, _edges).alias("edges"))
+    )
+
+
+def _edges(stretches: Column) -> Column:
+    """Where each run of sorted stretches begins and ends, with the ``origin`` of the one there."""
+
+    def apart(place: Column) -> Column:
+        gap = F.get(stretches, place + 1)["start"] - F.get(stretches, place)["end"]
+        return F.coalesce(gap > 1, F.lit(True))
+
+    def edges(outermost: Column, forward: bool) -> Column:
+        def edge(stretch: Column) -> Column:
+            origin = stretch["origin"].withField("forward", F.lit(forward)).alias("origin")
+            return F.struct(stretch["end" if forward else "start"].alias("offset"), origin)
+
+        return F.transform(outermost, edge)
+
+    return F.concat(
+        edges(F.filter(stretches, lambda _, place: apart(place - 1)), forward=False),
+        edges(F.filter(stretches, lambda _, place: apart(place)), forward=True),
     )
 
 
+def _fringes(texts: DataFrame, repeats: DataFrame, units: Units) -> DataFrame:
+    """Per document, each of its edges with the ``words`` that lie beyond it at the origin.
+
+    An origin is read once, however many documents repeat it.
+    """
+    edges = repeats.select("identity", F.inline("edges"))
+    holder = F.struct("origin.doc_id", "origin.text_hash").alias("identity")
+    wanted = edges.groupBy(holder).agg(F.collect_set("origin").alias("origins"))
+    schema = f"{edges.select('origin').schema.toNullable().toDDL()}, words string"
+    beyond = (
+        skew_safe_join(texts, wanted, "identity")
+        .mapInArrow(partial(_read_beyond, length=units.stretch_words), schema)
+        .distinct()
+    )
+    fringes = F.collect_list(F.struct("offset", "origin.forward", "words")).alias("fringes")
+    return skew_safe_join(edges, beyond, "origin").groupBy("identity").agg(fringes)
+
+
 def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         words = split_words(batch["text"])
@@ -102,7 +154,7 @@ def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.
 
         after_break = breaks >= (2 if units.paragraphs else 1)
         firsts = np.flatnonzero(run_starts(owners) | after_break)
-        counts = np.diff(firsts, append=len(owners))
+        counts, whole_units = np.diff(firsts, append=len(owners)), len(firsts)
         if units.stretch_words:
             chosen = _stretch_starts(words, hashes, units.stretch_words)
             firsts = np.append(firsts, chosen)
@@ -120,6 +172,7 @@ def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.
                 "rank": batch["rank"].take(owners[firsts]),
                 "start": starts[firsts].astype(np.int32),
                 "end": ends[firsts + counts - 1].astype(np.int32),
+                "is_stretch": np.flatnonzero(long_enough) >= whole_units,
                 "digest": digests.view(np.int64),
             }
         )
@@ -135,11 +188,46 @@ def _stretch_starts(words: Words, hashes: np.ndarray, length: int) -> np.ndarray
     return lowest[run_starts(lowest)]
 
 
+def _words_from(text: str, offset: int, forward: bool) -> Iterator:
+    """The words on one side of an offset, nearest first."""
+    if forward:
+        return _NEXT_WORD.finditer(text, pos=offset)
+    return _PREVIOUS_WORD.finditer(text, endpos=offset)
+
+
+def _read_beyond(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """``length`` words are enough: if they all agree, they hold a further chosen stretch."""
+    for batch in by_size(batches):
+        words = []
+        for text, origins in zip(batch["text"].to_pylist(), batch["origins"].to_pylist()):
+            for origin in origins:
+                own = length if origin["forward"] else 0
+                found = _words_from(text, origin["start"], origin["forward"])
+                words.append(" ".join(word[0] for word in islice(found, own, own + length)))
+        yield pa.record_batch({"origin": batch["origins"].flatten(), "words": words})
+
+
+def _agreeing(text: str, offset: int, forward: bool, words: str) -> list[int]:
+    """The span on one side of an offset over which a text has these words."""
+    reached = offset
+    for own, other in zip(_words_from(text, offset, forward), words.split(" ")):
+        if _normalised(own[0]) != _normalised(other):
+            break
+        reached = own.end() if forward else own.start()
+    return sorted((offset, reached))
+
+
+def _normalised(word: str) -> str:
+    return unicodedata.normalize("NFKC", word).lower()
+
+
 def _cut_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         texts, removed = [], []
-        for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
-            spans = [_with_white_space(text, *span) for span in _merged(text, repeats or [])]
+        for text, repeats, fringes in zip(*batch.drop_columns("doc_id").to_pydict().values()):
+            ends = [_agreeing(text, **fringe) for fringe in fringes or []]
+            repeated = _merged(text, sorted((repeats or []) + ends))
+            spans = [_with_white_space(text, *span) for span in repeated]
             edges = [0, *(edge for span in spans for edge in span), len(text)]
             texts.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
             removed.append(spans)

@@ -1,6 +1,7 @@
 import random
 import re
 import unicodedata
+from itertools import count, islice
 
 from pyspark.sql import functions as F
 
@@ -45,10 +46,46 @@ def test_a_passage_inside_lines_is_cut_from_all_but_its_first_document(spark):
     rows = sorted(remove_repeated_units(table(spark, enumerate(texts))).collect())
 
     assert [row.doc_id for row in rows if row.removed] == list(range(1, 20))
-    for text, row in zip(texts, rows):
-        own = [word for word in words_of(text) if word not in passage]
-        assert [word for word in words_of(row.text) if word not in passage] == own
-        assert row.text == text or len(re.findall("quoted", row.text)) <= 30
+    assert rows[0].text == texts[0]
+    for text, row in zip(texts[1:], rows[1:], strict=True):
+        assert words_of(row.text) == [word for word in words_of(text) if word not in passage]
+
+
+def test_passages_go_to_their_last_word_wherever_and_however_they_are_written(spark):
+    draw = random.Random(7)
+    passages = [some_words(draw, draw.randint(31, 90)) for _ in range(12)]
+    fillers = (f"own{number}é" for number in count())
+    texts, expected, seen = [], [], set()
+    for _ in range(60):
+        words, kept = [], []
+        for chosen in draw.choices(range(len(passages)), k=draw.randint(1, 3)):
+            own = list(islice(fillers, draw.choice([bool(words), 1, 5, 40])))
+            passage = [draw.choice([word, word.upper()]) for word in passages[chosen]]
+            words += own + passage
+            kept += own if chosen in seen else own + passage
+            seen.add(chosen)
+        texts.append("".join(word + draw.choice([*" " * 20, "\t ", "\n"]) for word in words))
+        expected.append(kept)
+    rows = [(0, texts[0]), *enumerate(texts), (None, texts[1])]
+
+    result = remove_repeated_units(table(spark, rows)).orderBy(F.asc_nulls_last("doc_id")).collect()
+
+    assert [words_of(row.text) for row in result] == [expected[0], *expected, []]
+    assert all(row.text == without(text, row.removed) for (_, text), row in zip(rows, result))
+
+
+def test_a_text_that_repeats_itself_keeps_one_period(spark):
+    period = " ".join(some_words(random.Random(8), 7))
+    row = remove_repeated_units(table(spark, [(1, " ".join([period] * 5000))])).first()
+    assert row.text == period
+
+
+def test_the_texts_are_shuffled_once(spark, configure, small_dir, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = remove_repeated_units(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    result.collect()
+    result.explain()
+    assert re.search(r"ReusedExchange \[identity#\d+, text#", capsys.readouterr().out)
 
 
 def test_paragraphs_follow_the_rank_with_nulls_last_and_repeated_rows_alike(spark):
