@@ -10,8 +10,6 @@ from reelbook.sources.scratch import stage
 
 # Groups of about this many rows or more are sorted across tasks.
 LARGE_GROUP_ROWS = 200_000
-# Any group outside the thousand largest holds under a thousandth of the rows.
-_MAX_LARGE_GROUPS = 1000
 _SAMPLED_ROWS_PER_LARGE_GROUP = 20
 
 
@@ -46,20 +44,21 @@ def sequence_groups(
 
     Those two are structs of the ``order`` and ``carry`` columns. ``group`` must be non-null and
     ``order`` free of ties. Ordinary groups take one window. Groups that a sample shows to be large
-    are sorted across tasks instead; the sample only picks the route, and both give the same rows.
+    are sorted across tasks instead, however many they are; the sample only picks the route, and
+    both give the same rows.
     """
-    group_hash = F.xxhash64(*group)
+    hashed = rows.withColumn("_group", F.xxhash64(*group))
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / large_group_rows)
-    sampled = rows.select(group_hash.alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    large = sampled.where(F.col("count") >= fraction * large_group_rows).orderBy(F.desc("count"))
-    large_hashes = [row["hash"] for row in large.take(_MAX_LARGE_GROUPS)]
+    sampled = hashed.select("_group").sample(fraction, seed=0).groupBy("_group").count()
+    large = stage(sampled.where(F.col("count") >= fraction * large_group_rows).select("_group"))
 
     summary = F.struct(*order, *carry)
-    if not large_hashes:
+    if large.isEmpty():
         return _sequence_by_window(rows, group, order, summary)
-    is_large = group_hash.isin(large_hashes)
-    return _sequence_by_window(rows.where(~is_large), group, order, summary).unionByName(
-        _sequence_across_tasks(rows.where(is_large), group, order, summary)
+    ordinary = skew_safe_join(hashed, large, "_group", "left_anti").drop("_group")
+    crowded = skew_safe_join(hashed, large, "_group", "left_semi").drop("_group")
+    return _sequence_by_window(ordinary, group, order, summary).unionByName(
+        _sequence_across_tasks(crowded, group, order, summary)
     )
 
 

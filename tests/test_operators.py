@@ -200,6 +200,20 @@ def test_groups_are_sequenced_alike_on_either_route(spark, configure, large_grou
     assert_rows(result.select(*table.columns, "position", "first.n", "previous.*"), expected)
 
 
+def test_any_number_of_large_groups_is_sorted_across_tasks(spark, monkeypatch):
+    sorted_across_tasks = []
+
+    def counting(rows, order, name):
+        sorted_across_tasks.append(rows.count())
+        return number_rows(rows, order, name)
+
+    monkeypatch.setattr("reelbook.operators.ordering.number_rows", counting)
+    table = spark.range(1500 * 4 + 1).selectExpr("id DIV 4 AS g", "id AS n")
+    result = sequence_groups(table, ["g"], ["n"], large_group_rows=4)
+    assert sorted_across_tasks == [1500 * 4]
+    assert_rows(result.select("n", "position"), [(n, n % 4 + 1) for n in range(1500 * 4 + 1)])
+
+
 def test_near_matches_are_exactly_the_pairs_within_two_edits(spark):
     rng = random.Random(3)
     letters = "abé𠮷"
