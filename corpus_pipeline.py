@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the one before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever further ones they have and
+however those are named. Texts of any length are read whole, and no documents give no rows.
 """
 
 import argparse
@@ -22,28 +23,45 @@ from reelbook.sources.scratch import frees_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the quality rules reject."""
+    """Remove the documents that the quality rules reject.
+
+    Null and empty texts go. Only the text is judged, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of those that have the same text."""
+    """Keep the document with the largest id of those that have the same text.
+
+    A null text equals an empty one, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A text without words is near no other, a null id loses to any other, and a repeated row stays
+    once. Different texts that tie for the smallest id all stay.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice has two rows."""
+    """Bring the sources to their target weights; a document taken twice has two rows.
+
+    The null source is weighted last, a null text has no words, and repeated rows count separately.
+    """
     weights = cyclic_weights(docs, recipe.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, recipe.MIX, recipe.sampling_quality())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return its pieces with their ids, checksums and places."""
+    """Tokenise every row, and return its pieces with their ids, checksums and places.
+
+    A null or empty text is the end id alone, a null id is carried along, and a repeated row is
+    packed again.
+    """
     pieces = pack_documents(docs, recipe.vocabulary(), recipe.SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
