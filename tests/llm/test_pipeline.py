@@ -34,5 +34,26 @@ def test_every_stages_decisions_reach_the_packed_sequences(run_on):
     assert Counter(copies.values()) == {1: 20, 2: 20}
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.filter_quality, [1, 1, None, 2]),
+        (corpus_pipeline.remove_copies, [1, 2, 4]),
+        (corpus_pipeline.remove_near_copies, [1, 2, 3, 4]),
+    ],
+)
+def test_each_filter_returns_odd_rows_unchanged_or_not_at_all(spark, stage, expected):
+    draw = random.Random(18)
+    repeated, very_long = prose(draw, 150), prose(draw, 60_000)
+    rows = [(1, repeated, "web"), (1, repeated, "web"), (None, repeated, None)]
+    docs = table(spark, rows + [(2, very_long, None), (3, None, "web"), (4, "", None)], SCHEMA)
+
+    kept = stage(spark, docs, "")
+
+    assert kept.dtypes == docs.dtypes
+    by_id = {row.doc_id: row for row in docs.collect()}
+    assert Counter(kept.collect()) == Counter(by_id[doc_id] for doc_id in expected)
+
+
 def test_an_empty_corpus_gives_no_pieces(run_on):
     assert run_on([]) == []
