@@ -7,7 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelbook.llm.arrays import bounds_of, ranges, split_words
 
@@ -23,6 +24,14 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Latin and Cyrillic letters, which those steps only lower-case, each on its own and to one letter.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, chain(range(0x180), range(0x400, 0x460)))
+    if letter.isalpha() and len(letter.lower()) == 1
+)
+# Punctuation that the split always parts from the letters before it.
+_CLOSING_MARKS = '.,;:!?)"'
 
 # A task forgets the words it has encoded once they number this many.
 _REMEMBERED_WORDS = 800_000
@@ -51,6 +60,7 @@ class Vocabulary:
             and splitter is not None
             and splitter.get("pretokenizers", [splitter])[:1] == [_WORDWISE_SPLIT]
             and all(token.split() == [token] for token in added)
+            and all(token.strip(_LETTERS + _CLOSING_MARKS) for token in added)
             and not parts["model"].get("dropout")
         )
         return added[0] if wordwise and added else None
@@ -59,8 +69,9 @@ class Vocabulary:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without special tokens.
 
-    With a ``separator``, each distinct word is encoded once and texts are put together from their
-    words, which is several times faster.
+    With a ``separator``, texts are put together from their words, and each distinct one is encoded
+    once. Most words are a stem of letters and perhaps closing marks, so ``Word`` and ``word,``
+    share one stem, which needs neither normalising nor splitting. Any other word is encoded whole.
     """
 
     def __init__(self, definition: str, separator: str | None):
@@ -68,47 +79,82 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = separator
+        self._stem_tokenizer = _after_split(self._tokenizer) if separator else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's bounds in them."""
         if self._separator is None:
-            ids, lengths = self._encode_each(texts.to_pylist())
+            ids, lengths = _encode_each(texts.to_pylist(), self._tokenizer)
             return ids, bounds_of(lengths)
+        if len(self._entries) > _REMEMBERED_WORDS:
+            self._forget()
         words = split_words(texts)
-        entries = self._entries_of(words.vocabulary.to_numpy(zero_copy_only=False))
-        starts = self._bounds[entries]
-        lengths = (self._bounds[entries + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        stems, rests = _split_stems(words.vocabulary)
+        entries = np.column_stack(
+            [self._look_up(stems, self._stem_tokenizer), self._look_up(rests, self._tokenizer)]
+        )
+        by_word = _joined(self._ids, self._bounds, entries.ravel(), 2 * np.arange(len(entries) + 1))
+        return _joined(*by_word, words.codes, words.bounds)
 
     def _forget(self) -> None:
-        self._entries: dict[str, int] = {}
-        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _entries_of(self, words: np.ndarray) -> np.ndarray:
-        if len(self._entries) > _REMEMBERED_WORDS:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        if new := words[entries < 0].tolist():
+        self._entries = {"": 0}
+        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(2, np.int64)
+
+    def _look_up(self, words: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+        """Each word's number among the remembered ones, to which the new ones are added."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if new := distinct[entries < 0].tolist():
             numbers = range(len(self._entries), len(self._entries) + len(new))
             entries[entries < 0] = numbers
             self._entries.update(zip(new, numbers))
             calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-            ids, lengths = zip(*map(self._encode_words, calls))
+            ids, lengths = zip(*(self._encode_words(call, tokenizer) for call in calls))
             ends = len(self._ids) + np.cumsum(np.concatenate(lengths))
             self._ids = np.concatenate([self._ids, *ids])
             self._bounds = np.append(self._bounds, ends)
-        return entries
+        return entries[encoded.indices.to_numpy()]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(
+        self, words: list[str], tokenizer: Tokenizer
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words as one text, unless one of them holds the separator itself."""
-        ids, _ = self._encode_each([self._separator.join([*words, ""])])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
+        ids, _ = _encode_each([self._separator.join([*words, ""])], tokenizer)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(self._separator))
         if len(ends) != len(words):
-            return self._encode_each(words)
+            return _encode_each(words, tokenizer)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+def _after_split(tokenizer: Tokenizer) -> Tokenizer:
+    """The steps of a wordwise tokenizer that follow its split, on the same model."""
+    rest = Tokenizer(tokenizer.model)
+    rest.add_special_tokens(list(tokenizer.get_added_tokens_decoder().values()))
+    if isinstance(tokenizer.pre_tokenizer, pre_tokenizers.Sequence):
+        rest.pre_tokenizer = pre_tokenizers.Sequence(list(tokenizer.pre_tokenizer)[1:])
+    return rest
+
+
+def _split_stems(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's lower-cased letters and its closing marks; for any other, nothing and itself."""
+    stems, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LETTERS)
+    both = pc.add(pc.binary_length(stems), pc.binary_length(marks))
+    is_plain = pc.equal(both, pc.binary_length(words))
+    return pc.if_else(is_plain, pc.utf8_lower(stems), ""), pc.if_else(is_plain, marks, words)
+
+
+def _joined(
+    ids: np.ndarray, bounds: np.ndarray, parts: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the numbered ``parts`` in a row, and the bounds in them of ``groups`` of parts."""
+    starts = bounds[parts]
+    lengths = bounds[parts + 1] - starts
+    return ids[ranges(starts, lengths)], bounds_of(lengths)[groups]
+
+
+def _encode_each(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = [encoding.ids for encoding in encodings]
+    return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)

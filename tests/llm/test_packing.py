@@ -31,6 +31,20 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def test_every_letter_keeps_its_ids_before_and_between_punctuation():
+    forms = ["{0}", "a{0}B.", "{0}{0}?!", '{0}",', "{0}'s", ".{0}", "x.{0}", "{0}<|endoftext|>."]
+    texts = [" ".join(forms).format(chr(code)) for code in range(0x530)]
+    ids, bounds = BY_WORD.encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+
+
+def test_forgetting_the_encoded_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("reelbook.llm.tokens._REMEMBERED_WORDS", 100)
+    draw = random.Random(19)
+    for text in [prose(draw, 80) for _ in range(4)] * 2:
+        assert BY_WORD.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_only_a_tokenizer_that_drops_white_space_is_applied_word_by_word():
     keeps_spaces = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert VOCABULARY.word_separator()
