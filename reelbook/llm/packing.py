@@ -7,7 +7,7 @@ the cluster, and a piece's rank alone says which pattern and which sequence it g
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from math import gcd
 
@@ -42,9 +42,8 @@ def pack_documents(
     if capacity < 1 or length_classes < 1:
         raise ValueError("capacity and length_classes must be positive")
     steps = min(capacity, length_classes)
-    cut = partial(
-        _cut_pieces, vocabulary=vocabulary, separator=vocabulary.word_separator(), capacity=capacity
-    )
+    encoder = vocabulary.worker_encoder(docs.sparkSession)
+    cut = partial(_cut_pieces, encoder=encoder, end_id=vocabulary.end_id, capacity=capacity)
     common = gcd(steps, capacity)
     size = F.ceil(F.col("length") * (steps // common) / (capacity // common))
     # The default codec does little for token ids, which are the bulk of what packing stores.
@@ -95,13 +94,11 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 
 def _cut_pieces(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, separator: str | None, capacity: int
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in by_size(batches):
-        encoder = encoder or Encoder(vocabulary.definition, separator)
-        ids, bounds = encoder.encode(batch["text"])
-        ids, totals = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1
+        ids, bounds = encoder().encode(batch["text"])
+        ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-totals // capacity)
         owners = np.repeat(np.arange(len(batch)), counts)
         starts = ranges(np.zeros_like(counts), counts) * capacity

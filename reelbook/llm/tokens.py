@@ -1,13 +1,17 @@
 """Turning texts into token ids inside tasks, with the ``tokenizers`` library."""
 
 import json
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, repeat
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from reelbook.llm.arrays import bounds_of, ranges, split_words
@@ -30,10 +34,8 @@ _LETTERS = "".join(
     for letter in map(chr, chain(range(0x180), range(0x400, 0x460)))
     if letter.isalpha() and len(letter.lower()) == 1
 )
-# Punctuation that the split always parts from the letters before it.
-_CLOSING_MARKS = '.,;:!?)"'
 
-# A task forgets the words it has encoded once they number this many.
+# An encoder forgets the words it has encoded once they number this many.
 _REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 500
 
@@ -60,11 +62,27 @@ class Vocabulary:
             and splitter is not None
             and splitter.get("pretokenizers", [splitter])[:1] == [_WORDWISE_SPLIT]
             and all(token.split() == [token] for token in added)
-            and all(token.strip(_LETTERS + _CLOSING_MARKS) for token in added)
+            and all(token.lstrip(_LETTERS).rstrip(string.punctuation) for token in added)
             and not parts["model"].get("dropout")
         )
         return added[0] if wordwise and added else None
 
+    def worker_encoder(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function that gives a task the one encoder of its Python worker.
+
+        Only the definition is broadcast. A worker holds on to that between its tasks, and so to the
+        words that it has encoded; a new worker gives the same ids, only more slowly at first.
+        """
+        shared = spark.sparkContext.broadcast(SimpleNamespace(definition=self.definition))
+        separator = self.word_separator()
+
+        def encoder() -> Encoder:
+            if not hasattr(shared.value, "encoder"):
+                shared.value.encoder = Encoder(shared.value.definition, separator)
+            return shared.value.encoder
+
+        return encoder
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without special tokens.
@@ -109,12 +127,12 @@ class Encoder:
         if new := distinct[entries < 0].tolist():
             numbers = range(len(self._entries), len(self._entries) + len(new))
             entries[entries < 0] = numbers
-            self._entries.update(zip(new, numbers))
             calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
             ids, lengths = zip(*(self._encode_words(call, tokenizer) for call in calls))
             ends = len(self._ids) + np.cumsum(np.concatenate(lengths))
             self._ids = np.concatenate([self._ids, *ids])
             self._bounds = np.append(self._bounds, ends)
+            self._entries.update(zip(new, numbers))
         return entries[encoded.indices.to_numpy()]
 
     def _encode_words(
@@ -139,7 +157,7 @@ def _after_split(tokenizer: Tokenizer) -> Tokenizer:
 
 def _split_stems(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Each word's lower-cased letters and its closing marks; for any other, nothing and itself."""
-    stems, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LETTERS)
+    stems, marks = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
     both = pc.add(pc.binary_length(stems), pc.binary_length(marks))
     is_plain = pc.equal(both, pc.binary_length(words))
     return pc.if_else(is_plain, pc.utf8_lower(stems), ""), pc.if_else(is_plain, marks, words)

@@ -32,7 +32,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
 
 
 def test_every_letter_keeps_its_ids_before_and_between_punctuation():
-    forms = ["{0}", "a{0}B.", "{0}{0}?!", '{0}",', "{0}'s", ".{0}", "x.{0}", "{0}<|endoftext|>."]
+    forms = ["{0}", "a{0}B.", "{0}{0}'%", "It{0}", "{0}'s", ".{0}", "x.{0}", "{0}<|endoftext|>."]
     texts = [" ".join(forms).format(chr(code)) for code in range(0x530)]
     ids, bounds = BY_WORD.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
