@@ -49,13 +49,11 @@ class Units:
 
     Lines, or ``paragraphs`` between blank lines, and stretches of ``stretch_words`` words (0 for
     none). Any repeated passage of twice that length is found, and cut as far as it agrees with its
-    earliest occurrence. Units of under ``min_chars`` characters, not counting white space, repeat
-    by chance and are left alone unless such a passage holds them.
+    earliest occurrence. Every line or paragraph that has a word counts, however short it is.
     """
 
     paragraphs: bool = False
     stretch_words: int = 16
-    min_chars: int = 25
 
 
 def remove_repeated_units(
@@ -159,9 +157,6 @@ def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.
             chosen = _stretch_starts(words, hashes, units.stretch_words)
             firsts = np.append(firsts, chosen)
             counts = np.append(counts, np.full(len(chosen), units.stretch_words))
-        characters = bounds_of(pc.utf8_length(normalised).to_numpy()[words.codes])
-        long_enough = characters[firsts + counts] - characters[firsts] >= units.min_chars
-        firsts, counts = firsts[long_enough], counts[long_enough]
 
         places = ranges(np.zeros_like(counts), counts).astype(np.uint64)
         placed_words = mix(hashes[ranges(firsts, counts)] + places)
@@ -172,7 +167,7 @@ def _hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.
                 "rank": batch["rank"].take(owners[firsts]),
                 "start": starts[firsts].astype(np.int32),
                 "end": ends[firsts + counts - 1].astype(np.int32),
-                "is_stretch": np.flatnonzero(long_enough) >= whole_units,
+                "is_stretch": np.arange(len(firsts)) >= whole_units,
                 "digest": digests.view(np.int64),
             }
         )

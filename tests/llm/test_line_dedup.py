@@ -30,13 +30,31 @@ def test_lines_go_as_in_a_sequential_pass(spark):
         kept = []
         for line in (text or "").split("\n"):
             unit = tuple(unicodedata.normalize("NFKC", word).lower() for word in words_of(line))
-            if unit and (unit not in seen or len("".join(unit)) < Units.min_chars):
+            if unit and unit not in seen:
                 kept.append(words_of(line))
             seen.add(unit)
         assert list(filter(None, map(words_of, row.text.split("\n")))) == kept
         assert row.text == without(text or "", row.removed)
 
 
+def test_short_lines_go_however_few_their_copies(spark):
+    # The notice and the texts around it are made up for the test.
+    notice = "All rights reserved."
+    texts = [f"one\n{notice}\nx", f"{notice.upper()}\ntwo", f"three\nx\n{notice}\nend\nend"]
+
+    rows = sorted(remove_repeated_units(table(spark, enumerate(texts))).collect())
+
+    assert [row.text for row in rows] == [texts[0], "two", "three\nend"]
+    assert all(row.text == without(text, row.removed) for text, row in zip(texts, rows))
+
+
+def test_a_passage_of_one_letter_words_is_cut(spark):
+    passage = " ".join("abcdefghijklmnopqrstuvwxyz0123456789")
+    texts = [f"first {passage} opening", f"second {passage} ending"]
+    rows = sorted(remove_repeated_units(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == [texts[0], "second ending"]
+
+
 def test_a_passage_inside_lines_is_cut_from_all_but_its_first_document(spark):
     draw = random.Random(6)
     passage = [f"quoted{at}" for at in range(60)]
@@ -98,7 +116,7 @@ def test_paragraphs_follow_the_rank_with_nulls_last_and_repeated_rows_alike(spar
     result = remove_repeated_units(docs, Units(paragraphs=True), rank=F.col("crawl"))
 
     assert [row.text for row in result.orderBy("doc_id").collect()] == [
-        "", "own", "own", shared, shared, rows[-1][1],
+        "", "", "own", shared, shared, rows[-1][1],
     ]
 
 
@@ -106,6 +124,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_units(table(spark, [])).collect() == []
 
 
-def test_texts_without_any_unit_pass_through(spark):
+def test_texts_without_any_repeat_pass_through(spark):
     result = remove_repeated_units(table(spark, enumerate(ODD_TEXTS)))
     assert sorted(result.collect()) == [(at, text or "", []) for at, text in enumerate(ODD_TEXTS)]
+
+
+def test_texts_without_any_unit_pass_through(spark):
+    texts = [None, "", " \n\t ", " \n\t "]
+    result = remove_repeated_units(table(spark, enumerate(texts)))
+    assert sorted(result.collect()) == [(at, text or "", []) for at, text in enumerate(texts)]
