@@ -8,11 +8,11 @@ see the table as it was. An update writes only the changed rows and the keys tha
 
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,9 @@ MAX_PENDING_UPDATES = 16
 # leaves few folders however long it runs, and rewrites each row only a few times.
 APPENDS_PER_MERGE = 32
 
+# Spark's name for the partition of the rows whose partition value is null.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 # In CSV a null is an empty cell and empty text is "". The reader tells them apart only if its own
 # null marker is something that no cell holds.
 _CSV = {
@@ -75,6 +78,10 @@ class StoredTable:
     def properties(self) -> dict:
         return dict(self._record.get("properties", {}))
 
+    @property
+    def schema(self) -> StructType:
+        return self._schema()
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned DataFrame."""
         if not self.exists:
@@ -119,6 +126,23 @@ class StoredTable:
         """Drop the stored rows that match one of ``keys``, add ``rows``, and return those."""
         return self._update(rows, keys.columns, keys, properties)
 
+    def replace_partitions(
+        self, parts: Iterable[int], rows: DataFrame, part: Column, **properties
+    ) -> None:
+        """Drop the partitions ``parts``, and store ``rows`` in a Parquet folder for each ``part``.
+
+        A table that is kept in partitions must be changed in no other way.
+        """
+        kept = sorted(set(self._names()) - set(self._names(parts)))
+        name = uuid4().hex
+        written = Folder(self._folder.spark, self._data_path(name))
+        by_part = rows.withColumn("part", part).hint("rebalance", "part")
+        by_part.write.parquet(written.path, partitionBy="part")
+        added = [f"{name}/{each}" for each in written.names() if each.startswith("part=")]
+        layers = [{"rows": kept + added}]
+        layout = {"format": "parquet", "schema": rows.schema.jsonValue(), "layers": layers}
+        self._commit(layout, self.properties | properties)
+
     def compact(self) -> None:
         """Rewrite the table as one plain folder of files."""
         self._rewrite(self.read(), self._record.get("origin", 0), self.properties)
@@ -129,16 +153,26 @@ class StoredTable:
         updates = bisect(later, self.version, key=lambda n: self._journal.read(n).get("origin", n))
         return StoredTable(self._folder.spark, self._folder.path, version=self.version + updates)
 
-    def folders(self) -> list[str]:
-        """The data folders in force. After ``replace`` or ``compact`` there is just one."""
-        layers = self._record.get("layers", [])
-        names = [name for layer in layers for name in (*layer["rows"], layer.get("replaces"))]
-        return [self._data_path(name) for name in names if name]
+    def folders(self, parts: Iterable[int] | None = None) -> list[str]:
+        """The data folders in force, or those of some partitions.
+
+        After ``replace`` or ``compact`` there is just one.
+        """
+        return [self._data_path(name) for name in self._names(parts)]
 
     def unused_folders(self) -> list[str]:
         """Data of other versions and failed writes. Removing it is left to the table's owner."""
         names = Folder(self._folder.spark, self._data_path("")).names()
-        return sorted({self._data_path(name) for name in names} - set(self.folders()))
+        used = {name.partition("/")[0] for name in self._names()}
+        return [self._data_path(name) for name in names if name not in used]
+
+    def _names(self, parts: Iterable[int] | None = None) -> list[str]:
+        layers = self._record["layers"] if self.exists else []
+        names = [name for layer in layers for name in (*layer["rows"], layer.get("replaces"))]
+        if parts is None:
+            return [name for name in names if name]
+        chosen = {f"part={_NULL_PART if part is None else part}" for part in parts}
+        return [name for name in names if name and name.partition("/")[2] in chosen]
 
     def _rewrite(self, rows: DataFrame, origin: int, properties: dict) -> None:
         """``origin`` is the version of the full replacement from which the rows descend."""

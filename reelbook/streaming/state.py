@@ -1,102 +1,75 @@
-"""Tables that a stream changes, partitioned so that a micro-batch costs what it touches.
+"""Merge micro-batches into a stored table, partitioned so that each costs what it touches.
 
-A change is one ``partitionBy`` write to a new folder, published like that of a ``StoredTable``.
-Each row carries the version that wrote it, and counts until a later version replaces its key.
+The touched partitions are read, merged with the batch by an anti-join and a union, and written
+anew. Their files therefore hold just the current rows, and reading them is a plain scan.
 """
 
 from collections.abc import Iterable, Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelbook.operators.skew import skew_safe_join
-from reelbook.sources.folders import Folder, Journal
-
-# A partition is rewritten, on its own, once it lies in more folders than this.
-MAX_FOLDERS = 16
+from reelbook.sources.scratch import Staged
+from reelbook.sources.store import StoredTable
 
 
 class PartitionedTable:
-    """A Parquet table in numbered partitions, with properties that change along with its rows."""
+    """A ``StoredTable`` that is read and changed by numbered partition.
+
+    ``part`` gives a row's partition from its columns, and must be the same for every change.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._data = Folder(spark, f"{path}/data")
-        self._journal = Journal(spark, f"{path}/_versions")
-        self._version = self._journal.last_number()
-        self._record = self._journal.read(self._version) if self._version else {}
+        self._table = StoredTable(spark, path)
 
     @property
     def exists(self) -> bool:
-        return "parts" in self._record
+        return self._table.exists
 
     @property
     def properties(self) -> dict:
-        return dict(self._record.get("properties", {}))
+        return self._table.properties
 
     def folders(self, parts: Iterable[int] | None = None) -> list[str]:
         """The data folders in force, of all partitions or of some."""
-        stored = self._record.get("parts", {})
-        chosen = stored.keys() if parts is None else stored.keys() & set(map(str, parts))
-        return [self._data.child(f"{name}/part={part}") for part in chosen for name in stored[part]]
+        return self._table.folders(parts)
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of some."""
-        return self._in_force(parts).drop("_part", "_version", "_is_row", "_replaces")
+        if parts is None:
+            return self._table.read()
+        return self._spark.read.load(self.folders(parts), "parquet", self._table.schema)
 
     def append(self, rows: DataFrame, part: Column, **properties) -> None:
         """Add rows, each to the partition that ``part`` gives it."""
-        self._change(_flagged(rows, is_row=True, replaces=False), part, [], properties)
+        with Staged(rows) as new:
+            self._merge(None, new.rows, [], part, properties)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], part: Column, **properties) -> None:
         """Add rows, dropping those of the same partition that have the same ``key``."""
-        self._change(_flagged(rows, is_row=True, replaces=self.exists), part, list(key), properties)
+        with Staged(rows) as new:
+            self._merge(new.rows, new.rows, key, part, properties)
 
     def replace_groups(
         self, old: DataFrame, rows: DataFrame, key: Sequence[str], part: Column, **properties
     ) -> None:
         """Drop the stored rows that have the ``key`` of an ``old`` row, and add ``rows``."""
-        markers = _flagged(old, is_row=False, replaces=True).where(F.lit(self.exists))
-        change = _flagged(rows, is_row=True, replaces=False).unionByName(markers, True)
-        self._change(change, part, list(key), properties)
-
-    def _in_force(self, parts: Iterable | None) -> DataFrame:
-        schema = StructType.fromJson(self._record["schema"])
-        stored = self._spark.read.load(self.folders(parts), "parquet", schema)
-        if not self._record["key"]:
-            return stored
-        key = ["_part", *self._record["key"]]
-        replaced = stored.where("_replaces").select(*key, F.col("_version").alias("_replaced"))
-        rows = stored.where("_is_row")
-        return skew_safe_join(rows, replaced, key, "left_anti", also="_replaced > _version")
-
-    def _change(self, change: DataFrame, part: Column, key: list[str], properties: dict) -> None:
-        change = change.withColumns({"_part": part, "_version": F.lit(self._version + 1)})
-        layout = {"schema": change.schema.jsonValue(), "key": key}
-        parts = self._record.get("parts", {})
-        self._commit(change, parts, layout | {"properties": self.properties | properties})
-
-        parts = self._record["parts"]
-        if crowded := [part for part, names in parts.items() if len(names) > MAX_FOLDERS]:
-            others = {part: names for part, names in parts.items() if part not in crowded}
-            self._commit(self._in_force(crowded).withColumn("_replaces", F.lit(False)), others, {})
-
-    def _commit(self, rows: DataFrame, kept: dict[str, list[str]], changes: dict) -> None:
-        name = uuid4().hex
-        written = Folder(self._spark, self._data.child(name))
-        by_part = rows.withColumn("part", F.col("_part")).hint("rebalance", "part")
-        by_part.write.parquet(written.path, partitionBy="part")
-        touched = [each.removeprefix("part=") for each in written.names() if "=" in each]
-        parts = kept | {part: [*kept.get(part, []), name] for part in touched}
-        record = self._record | changes | {"parts": parts}
-        self._journal.write(self._version + 1, record)
-        self._version, self._record = self._version + 1, record
-
-
-def _flagged(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
-    return rows.withColumns({"_is_row": F.lit(is_row), "_replaces": F.lit(replaces)})
+        with Staged(rows) as new:
+            self._merge(old, new.rows, key, part, properties)
+
+    def _merge(
+        self, old: DataFrame | None, rows: DataFrame, key: Sequence[str], part: Column, marks: dict
+    ) -> None:
+        changed = rows if old is None else rows.unionByName(old, allowMissingColumns=True)
+        touched = parts_of(changed, part) if self.exists else []
+        if touched:
+            kept = self.read(touched).withColumn("_part", part)
+            if old is not None:
+                replaced = old.select(part.alias("_part"), *key)
+                kept = skew_safe_join(kept, replaced, replaced.columns, "left_anti")
+            rows = kept.drop("_part").unionByName(rows)
+        self._table.replace_partitions(touched, rows, part, **marks)
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[int]:

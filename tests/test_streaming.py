@@ -15,6 +15,7 @@ from reelbook.definitions import definition
 from reelbook.schemas import FILM_LOG, SERIES_EDITS, SERIES_LOG
 from reelbook.settings import LOGS_CLOSED
 from reelbook.sources.folders import Journal
+from reelbook.sources.store import StoredTable
 from reelbook.streaming import edits, films
 from reelbook.streaming.runner import StreamOutput, read_arrivals
 from reelbook.streaming.state import PartitionedTable
@@ -193,8 +194,7 @@ def test_one_more_row_touches_few_partitions_of_a_long_history(spark, tmp_path,
     assert 0 < len(read) < len(history) / 6 and 0 < len(written) < len(history) / 6
 
 
-def test_only_a_crowded_partition_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("reelbook.streaming.state.MAX_FOLDERS", 2)
+def test_only_a_touched_partition_is_rewritten(spark, tmp_path):
     table, part = PartitionedTable(spark, str(tmp_path)), F.col("key") % 2
     pairs = partial(frame, spark, "key int, value string")
     table.upsert(pairs([(0, "a"), (1, "b"), (2, "c"), (4, "d")]), ["key"], part)
@@ -206,3 +206,21 @@ def test_only_a_crowded_partition_is_compacted(spark, tmp_path, monkeypatch):
     assert_rows(reopened.read(), [(0, "new"), (1, "b"), (4, "d")])
     assert (len(reopened.folders([0])), reopened.folders([1])) == (1, untouched)
     assert reopened.properties == {"mark": 1} and reopened.read([9]).count() == 0
+
+
+def test_partitions_are_plain_files_of_the_current_rows(spark, tmp_path):
+    table, part = PartitionedTable(spark, str(tmp_path)), F.col("key") % 3
+    pairs = partial(frame, spark, "key int, value string")
+    table.append(pairs([]), part)
+    table.append(pairs([(0, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]), part)
+    table.append(pairs([(None, "f")]), part)
+    table.upsert(pairs([(0, "new")]), ["key"], part)
+    table.replace_groups(pairs([(1, None)]), pairs([]), ["key"], part)
+    table.upsert(pairs([]), ["key"], part)
+
+    expected = [(0, "new"), (2, "c"), (3, "d"), (None, "e"), (None, "f")]
+    stored, files = StoredTable(spark, str(tmp_path)), spark.read.parquet(*table.folders())
+    assert files.columns == ["key", "value"] and len(table.folders()) == 3
+    assert_rows(files, expected)
+    assert_rows(stored.read(), expected)
+    assert not any(each.startswith(tuple(stored.unused_folders())) for each in table.folders())
