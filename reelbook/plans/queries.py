@@ -55,8 +55,8 @@ def crewlist_sheet(
     output_dir: str | None = None,
     settings: Settings = LOGS_CLOSED,
 ) -> DataFrame:
-    """The Crewlist stored as CSV with a header, for a spreadsheet."""
-    return crewlist(spark, data_dir, output_dir, settings, "csv")
+    """The Crewlist stored as CSV with a header, in gzip files, as its rows repeat most text."""
+    return crewlist(spark, data_dir, output_dir, settings, "csv.gz")
 
 
 @frees_scratch

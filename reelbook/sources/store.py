@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.folders import Folder, Journal
 
-FORMATS = ("parquet", "csv")
+FORMATS = ("parquet", "csv", "csv.gz")
 
 # Readers have to apply the pending updates, so the table is rewritten once there are more.
 MAX_PENDING_UPDATES = 16
@@ -30,21 +30,24 @@ APPENDS_PER_MERGE = 32
 # Spark's name for the partition of the rows whose partition value is null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
+_PARQUET = {"format": "parquet"}
 # In CSV a null is an empty cell and empty text is "". The reader tells them apart only if its own
 # null marker is something that no cell holds.
 _CSV = {
+    "format": "csv",
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0null\0"}}
+_CSV_READ = _CSV | {"multiLine": True, "nullValue": "\0null\0"}
+_WRITE_OPTIONS = {"parquet": _PARQUET, "csv": _CSV, "csv.gz": _CSV | {"compression": "gzip"}}
+_READ_OPTIONS = {"parquet": _PARQUET, "csv": _CSV_READ, "csv.gz": _CSV_READ}
 
 
 def export(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows in parallel to a plain folder, which must not exist yet."""
-    rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
+    rows.write.save(path, **_WRITE_OPTIONS[file_format])
 
 
 class StoredTable:
@@ -220,7 +223,7 @@ class StoredTable:
         file_format = self._record["format"]
         paths = [self._data_path(name) for name in names]
         reader = self._folder.spark.read
-        return reader.load(paths, file_format, self._schema(columns), **_READ_OPTIONS[file_format])
+        return reader.load(paths, schema=self._schema(columns), **_READ_OPTIONS[file_format])
 
     def _commit(self, changes: dict, properties: dict) -> None:
         record = self._record | changes | {"properties": properties}
