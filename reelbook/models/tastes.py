@@ -132,12 +132,15 @@ def recommendations(
     members = assign_groups(stage(genre_profiles(seen, titles)), groups)
     # Viewers of nothing but films without a genre form one more group.
     viewers = seen.groupBy("viewer_id").count().join(members, "viewer_id", "left")
-    viewers = stage(viewers.fillna({"cluster_id": groups}))
-    charts = _group_charts(skew_safe_join(seen, viewers, "viewer_id"), groups + 1)
-
-    ranks = numbered_copies(viewers, F.col("count") + places, "rank")
-    offered = skew_safe_join(ranks, charts, ["cluster_id", "rank"])
-    unseen = offered.join(seen, ["viewer_id", "imdb_title_id"], "left_anti")
+    depth = F.col("count") + places
+    viewers = Staged(viewers.fillna({"cluster_id": groups}), deepest=F.max(depth))
+    charts = _group_charts(skew_safe_join(seen, viewers.rows, "viewer_id"), groups + 1)
+
+    ranks = numbered_copies(viewers.rows, depth, "rank")
+    reached = charts.where(F.col("rank") <= (viewers.measures["deepest"] or 0))
+    offered = skew_safe_join(ranks, reached, ["cluster_id", "rank"])
+    # The viewings compress so well that Spark would take millions of them for a small table.
+    unseen = offered.join(seen.hint("merge"), ["viewer_id", "imdb_title_id"], "left_anti")
     return top_rows(unseen, ["viewer_id"], ["rank"], places).select(
         "viewer_id", "place", "imdb_title_id", "score"
     )
