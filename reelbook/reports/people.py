@@ -4,41 +4,94 @@ These reports describe the Crewlist, but join viewings to credits themselves, so
 credits are removed on the small side and names are looked up only for the final rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.cells import filled_pieces
 from reelbook.functions.measures import pooled_rating, rating_subtotals, total
 from reelbook.operators.catalog import Catalog
-from reelbook.operators.credits import credited_on, person_credits, with_credits, with_names
+from reelbook.operators.credits import ROLES, credited_on, person_credits, with_credits, with_names
 from reelbook.operators.ordering import number_rows
-from reelbook.operators.skew import fan_out_join, skew_safe_join, top_rows
+from reelbook.operators.skew import (
+    USUAL_FAN_OUT,
+    fan_out_join,
+    skew_safe_join,
+    tasks_and_salts,
+    top_rows,
+)
 from reelbook.schemas import CAST, DIRECTOR
 from reelbook.sources.scratch import Staged, stage
 
 _PAIR = ("director_id", "cast_id")
+# An item with more credits has several lists.
+_CREDITS_PER_LIST = 1000
+
+
+def _credit_lists(credits: DataFrame, people: DataFrame) -> DataFrame:
+    """Each item's distinct ``credits``, as numbers that stand for a ``person`` in a role."""
+    role = F.array_position(F.lit(list(ROLES)), F.col("crew_type")) - 1
+    position = F.dense_rank().over(Window.partitionBy("imdb_id").orderBy("credit"))
+    return (
+        skew_safe_join(credits, people, "crew_id", "left")
+        .select("imdb_id", (F.col("person") * len(ROLES) + role).alias("credit"))
+        .withColumn("list", F.ceil(position / _CREDITS_PER_LIST))
+        .groupBy("imdb_id", "list")
+        .agg(F.collect_set("credit").alias("credits"))
+        .drop("list")
+    )
+
+
+def _credits_by_viewer(watchlist: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per viewing and ``credit``, partitioned by viewer and ``lane``.
+
+    A viewing travels with its list and is multiplied only after the shuffle. Viewers who are too
+    large for one task have their lists split before it, and dealt over lanes by credit.
+    """
+    facts = ("viewer_id", "imdb_title_id", "runtime", "my_rating")
+    viewings = stage(watchlist.select(*facts, "imdb_id", "entry_id"))
+    tasks, lanes = tasks_and_salts(viewings.withColumn("work", F.lit(USUAL_FAN_OUT)), ["viewer_id"])
+    single, credits = F.col("single"), F.col("credits")
+    return (
+        with_credits(viewings, lists, listed_in="credits")
+        .withColumn("lanes", lanes)
+        .withColumn("single", F.explode_outer(F.when(F.col("lanes") > 1, credits)))
+        .select(
+            *facts,
+            F.pmod(F.xxhash64(single), "lanes").alias("lane"),
+            F.when(single.isNull(), credits).otherwise(F.array(single)).alias("credits"),
+        )
+        .repartition(tasks, "viewer_id", "lane")
+        .select(*facts, "lane", F.explode(credits).alias("credit"))
+    )
 
 
 def most_watched_people(watchlist: DataFrame, catalog: Catalog, places: int = 10) -> DataFrame:
-    """Each viewer's top directors, writers and cast members by minutes, then by viewings."""
-    person = ["viewer_id", "crew_type", "crew_id"]
+    """Each viewer's top directors, writers and cast members by minutes, then by viewings.
+
+    People are numbered in the order of their ids, so the numbers break ties as the ids would.
+    """
+    credits = person_credits(catalog)
+    people = number_rows(credits.select("crew_id").distinct(), ["crew_id"], "person")
+    credited = ["viewer_id", "lane", "credit"]
     totals = (
-        with_credits(watchlist, person_credits(catalog).distinct())
-        .groupBy(*person, "imdb_title_id")
+        _credits_by_viewer(watchlist, _credit_lists(credits, people))
+        .groupBy(*credited, "imdb_title_id")
         .agg(F.count("*").alias("viewings"), total("runtime").alias("minutes"), *rating_subtotals())
-        .groupBy(person)
+        .groupBy(credited)
         .agg(
             F.sum("viewings").alias("viewings"),
             F.count("imdb_title_id").alias("titles"),
             F.sum("minutes").alias("minutes"),
             pooled_rating().alias("mean_rating"),
         )
+        .withColumn("role", (F.col("credit") % len(ROLES)).cast("int"))
+        .withColumn("person", F.expr(f"credit div {len(ROLES)}"))
     )
-    order = [F.desc("minutes"), F.desc("viewings"), "crew_id"]
-    ranked = top_rows(totals, ["viewer_id", "crew_type"], order, places)
-    return with_names(ranked, catalog.names).select(
+    order = [F.desc("minutes"), F.desc("viewings"), "person"]
+    ranked = top_rows(totals, ["viewer_id", "role"], order, places)
+    return skew_safe_join(ranked, with_names(people, catalog.names), "person", "left").select(
         "viewer_id",
-        "crew_type",
+        F.lit(list(ROLES))[F.col("role")].alias("crew_type"),
         "place",
         "crew_id",
         "crew_name",
