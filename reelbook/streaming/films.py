@@ -10,7 +10,7 @@ from reelbook.functions.estimates import whole_quotient
 from reelbook.functions.measures import total, valid_rating
 from reelbook.operators.catalog import in_catalog
 from reelbook.operators.logs import clean_films
-from reelbook.operators.skew import skew_safe_join, stream_lookup, top_rows
+from reelbook.operators.skew import skew_safe_join, spread, stream_lookup, top_rows
 from reelbook.sources.scratch import Staged
 from reelbook.streaming.runner import StreamOutput
 from reelbook.streaming.state import PartitionedTable, parts_of
@@ -66,8 +66,10 @@ def start_trending_chart(
         days = added.select(day).distinct()
         # At most one row per day of the calendar.
         touched_weeks = F.broadcast(days.select(week).distinct())
+        daily = ledger.read(parts_of(days, output.periods(day - reach, day + reach)))
+        # A film has one row per day and batch. Dealt out by film, the weeks add up in small tasks.
         weekly = (
-            ledger.read(parts_of(days, output.periods(day - reach, day + reach)))
+            spread(daily, "imdb_title_id", work=CHART_DAYS * daily.count())
             .select("*", week)
             .join(touched_weeks, "window_start")
             .groupBy("window_start", "imdb_title_id")
