@@ -6,54 +6,34 @@ through viewers. The system is, for every node,
     diagonal * value - sum over its hubs of (weight * sum of the hub's values) = target
 
 A pass sums values per hub and back per node, so it costs as much as the links, not as the pairs of
-nodes that share a hub. The links are laid out by hub once; as long as Spark can broadcast the
-nodes, no pass shuffles them again. Conjugate gradients need about the square root of the number of
-passes that repeated substitution would.
+nodes that share a hub. The links are laid out once by node and once by hub, and a pass shuffles
+only values and partial sums. Conjugate gradients need about the square root of the number of passes
+that repeated substitution would.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.graph.links import Links
 from reelbook.operators.ordering import LARGE_GROUP_ROWS
-from reelbook.operators.skew import skew_safe_join, spread
 from reelbook.sources.scratch import Staged
 
 MAX_PASSES = 1000
 
 
-class _Links:
-    """The links of ordinary hubs, cached hub by hub, and those of hubs too large for one task."""
+def _inflow(state: DataFrame, by_node: Links, by_hub: Links) -> DataFrame:
+    """Per node, the weighted sum of ``direction`` over the nodes of all its hubs."""
+    sent = by_node.carry(state.select("node", "direction"))
+    returned = by_hub.carry(sent.groupBy("hub").agg(F.sum("direction").alias("hub_sum")))
+    return returned.groupBy("node").agg(F.expr("sum(weight * hub_sum)").alias("inflow"))
 
-    def __init__(self, links: DataFrame, large_hub_size: int):
-        is_large = F.col("hub_size") >= large_hub_size
-        ordinary = links.where(~is_large).select("node", "hub", "weight")
-        in_ordinary, in_large = links.agg(F.count_if(~is_large), F.count_if(is_large)).first()
-        ordinary = spread(ordinary, "hub", work=in_ordinary)
-        self._ordinary = ordinary.sortWithinPartitions("hub").persist()
-        self._large = links.where(is_large) if in_large else None
 
-    def inflow(self, state: DataFrame) -> DataFrame:
-        """Per node, the weighted sum of ``direction`` over the nodes of all its hubs."""
-        directions = state.select("node", "direction")
-        hub_sum = F.expr("sum(weight * direction)")
-        sums = skew_safe_join(self._ordinary, directions, "node", "left").select(
-            "node", hub_sum.over(Window.partitionBy("hub")).alias("hub_sum")
-        )
-        if self._large is not None:
-            weighted = skew_safe_join(self._large, directions, "node", "left")
-            large_sums = weighted.groupBy("hub").agg(hub_sum.alias("hub_sum"))
-            sums = sums.union(skew_safe_join(self._large, large_sums, "hub").select(sums.columns))
-        return sums.groupBy("node").agg(F.sum("hub_sum").alias("inflow"))
-
-    def release(self) -> None:
-        self._ordinary.unpersist()
-
-
-def _take_pass(state: DataFrame, links: _Links) -> Staged:
+def _take_pass(state: DataFrame, by_node: Links, by_hub: Links) -> Staged:
     """Add the system's ``image`` of the search ``direction``, and measure the inner products."""
     image = F.expr("diagonal * direction - inflow")
+    reached = _inflow(state, by_node, by_hub).join(state.drop("image"), "node")
     return Staged(
-        links.inflow(state).join(state, "node").withColumn("image", image).drop("inflow"),
+        reached.withColumn("image", image).drop("inflow"),
         unsettled=F.expr("count_if(abs(residual) > allowance)"),
         curvature=F.expr("sum(direction * image)"),
         residual_norm=F.expr("sum(residual * residual / diagonal)"),
@@ -84,17 +64,18 @@ def solve(nodes: DataFrame, links: DataFrame, large_hub_size: int = LARGE_GROUP_
 
     ``nodes`` has ``node``, ``diagonal``, ``allowance``, a starting ``value`` and its ``residual``,
     the target minus the left-hand side; other columns are carried along. ``links`` has ``node``,
-    ``hub``, and the hub's ``weight`` and ``hub_size``. Both should be staged, every node needs a
-    link, and the system must be positive definite.
+    ``hub`` and the hub's ``weight``. Both should be staged, every node needs a link, and the system
+    must be positive definite. Hubs and nodes beyond ``large_hub_size`` are summed across tasks.
     """
-    laid_out = _Links(links, large_hub_size)
-    try:
-        current = _take_pass(nodes.withColumn("direction", F.expr("residual / diagonal")), laid_out)
+    with (
+        Links(links.select("node", "hub"), "node", large_hub_size) as by_node,
+        Links(links.select("node", "hub", "weight"), "hub", large_hub_size) as by_hub,
+    ):
+        state = nodes.withColumn("direction", F.expr("residual / diagonal"))
+        current = _take_pass(state, by_node, by_hub)
         for _ in range(MAX_PASSES):
             if not current.measures["unsettled"]:
                 return current.rows.select(nodes.columns)
             with current:
-                current = _take_pass(_advance(current), laid_out)
-    finally:
-        laid_out.release()
+                current = _take_pass(_advance(current), by_node, by_hub)
     raise RuntimeError(f"no convergence in {MAX_PASSES} passes")
