@@ -19,6 +19,7 @@ from reelbook.operators.ordering import LARGE_GROUP_ROWS
 from reelbook.sources.scratch import Staged
 
 MAX_PASSES = 1000
+_UNSETTLED = "abs(residual) > allowance"
 
 
 def _inflow(state: DataFrame, by_node: Links, by_hub: Links) -> DataFrame:
@@ -34,7 +35,7 @@ def _take_pass(state: DataFrame, by_node: Links, by_hub: Links) -> Staged:
     reached = _inflow(state, by_node, by_hub).join(state.drop("image"), "node")
     return Staged(
         reached.withColumn("image", image).drop("inflow"),
-        unsettled=F.expr("count_if(abs(residual) > allowance)"),
+        unsettled=F.count_if(F.expr(_UNSETTLED)),
         curvature=F.expr("sum(direction * image)"),
         residual_norm=F.expr("sum(residual * residual / diagonal)"),
         mixed=F.expr("sum(residual * image / diagonal)"),
@@ -73,9 +74,12 @@ def solve(nodes: DataFrame, links: DataFrame, large_hub_size: int = LARGE_GROUP_
     ):
         state = nodes.withColumn("direction", F.expr("residual / diagonal"))
         current = _take_pass(state, by_node, by_hub)
+        if not current.measures["unsettled"]:
+            return current.rows.select(nodes.columns)
         for _ in range(MAX_PASSES):
-            if not current.measures["unsettled"]:
-                return current.rows.select(nodes.columns)
+            state = _advance(current)
+            if state.where(_UNSETTLED).isEmpty():
+                return state.select(nodes.columns)
             with current:
-                current = _take_pass(_advance(current), by_node, by_hub)
+                current = _take_pass(state, by_node, by_hub)
     raise RuntimeError(f"no convergence in {MAX_PASSES} passes")

@@ -39,7 +39,6 @@ def debiased_scores(
         overall = observations.measures["overall"] or 0.0
         deviation, weight = F.col("rating") - overall, F.col("weight")
         viewers = observations.rows.groupBy("hub").agg(
-            F.count("*").alias("hub_size"),
             (1 / (F.count("*") + penalty)).alias("weight"),
             F.sum(deviation).alias("leniency"),
         )

@@ -37,3 +37,10 @@ def test_the_links_of_a_hot_key_get_its_value_in_many_tasks(spark):
         assert carried.count() == carried.where(F.col("value") == F.col("hub") + 1).count()
         assert carried.count() == 200_000
         assert largest_task_share(carried.where("hub = 0")) < 0.75
+
+
+def test_the_solver_takes_no_pass_once_it_has_converged(spark, written_plans):
+    links = spark.range(1).selectExpr("id AS node", "id AS hub", "1D AS weight", "1 AS hub_size")
+    nodes = links.selectExpr("node", "3D diagonal", "0D value", "4D residual", "1e-9 allowance")
+    assert solver.solve(stage(nodes), stage(links)).first().value == pytest.approx(2)
+    assert sum("curvature" in plan for plan in written_plans) == 1
