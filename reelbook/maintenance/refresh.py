@@ -15,7 +15,7 @@ from reelbook.maintenance.season_log import surviving_entries
 from reelbook.operators.catalog import Catalog, in_catalog, narrowed_to
 from reelbook.operators.credits import build_crewlist, credited_on
 from reelbook.operators.logs import clean_films, clean_series
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.skew import rows_with_keys
 from reelbook.operators.viewings import build_watchlist, episode_viewings
 from reelbook.schemas import SERIES, WATCHLIST_COLUMNS
 from reelbook.settings import Settings
@@ -55,7 +55,7 @@ def refresh_edited_credits(
     Returns the old and new number of rows for every viewing and role in which they differ.
     """
     keys = _season_keys(edited)
-    old = skew_safe_join(crewlist.read(), keys, keys.columns, "left_semi")
+    old = rows_with_keys(crewlist.read().where(F.col("type") == SERIES), edited.select("entry_id"))
     with Staged(_edited_viewings(crewlist, edited, catalog)) as viewings:
         credits = build_crewlist(viewings.rows, credited_on(catalog, viewings.rows))
         new = crewlist.replace_groups(keys, credits, **properties)
