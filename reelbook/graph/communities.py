@@ -7,54 +7,86 @@ Labels spread only along viewings, so the data alone decides how many communitie
 Discounting size keeps a blockbuster from drawing everything to itself. Films are never paired.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelbook.graph.links import Links
+from reelbook.operators.ordering import number_rows
 from reelbook.operators.skew import skew_safe_join
 from reelbook.sources.scratch import Staged, frees_scratch
 
 
-def _take_turn(seen: DataFrame, placed: DataFrame, by: str, mover: str, all_links: int) -> Staged:
-    """Place every ``mover`` given the communities of the other side, ``placed`` under ``by``."""
-    shares = placed.groupBy("community").agg((F.sum("links") / all_links).alias("share"))
-    offers = skew_safe_join(placed.select(by, "community"), shares, "community")
-    gain = (F.col("inside") - F.col("links") * F.col("share")).alias("gain")
-    moved = (
-        skew_safe_join(seen, offers, by)
-        .groupBy(mover, F.col(f"{mover}_links").alias("links"), "community", "share")
+def _inside(links: Links, placed: DataFrame, by: str, mover: str) -> DataFrame:
+    """Each ``mover``'s links ``inside`` every community of the other side, ``placed`` by ``by``."""
+    sizes = placed.groupBy("community").agg(F.sum("links").alias("size"))
+    offers = skew_safe_join(placed.select(by, "community"), sizes, "community")
+    return (
+        links.carry(offers)
+        .groupBy(mover, F.col(f"{mover}_links").alias("links"), "community", "size")
         .agg(F.count("*").alias("inside"))
-        .groupBy(mover, "links")
-        .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
     )
-    return Staged(moved.select(mover, "links", "best.*"), modularity=F.sum("gain") / all_links)
 
 
-def _mergers(seen: DataFrame, viewers: DataFrame, films: DataFrame, all_links: int) -> Staged:
+def _choice(all_links: int) -> Column:
+    gain = F.col("inside") - F.col("links") * (F.col("size") / all_links)
+    return F.struct(gain.alias("gain"), "community")
+
+
+def _move_viewers(by_film: Links, films: DataFrame, all_links: int) -> Staged:
+    """The best ``community`` for every viewer."""
+    counts = _inside(by_film, films, "imdb_title_id", "viewer_id")
+    best = F.max(_choice(all_links))
+    return Staged(counts.groupBy("viewer_id", "links").agg(best["community"].alias("community")))
+
+
+def _move_films(by_viewer: Links, viewers: DataFrame, all_links: int) -> Staged:
+    """The best ``community`` for every film, beside its viewers ``inside`` each ``audience``.
+
+    These counts also give the ties between communities, which saves going through the links again.
+    """
+    audiences = (
+        _inside(by_viewer, viewers, "viewer_id", "imdb_title_id")
+        .repartition("imdb_title_id")
+        .withColumn("best", F.max(_choice(all_links)).over(Window.partitionBy("imdb_title_id")))
+        .select(
+            "imdb_title_id",
+            "links",
+            "best.community",
+            F.col("community").alias("audience"),
+            "inside",
+            F.when(F.col("community") == F.col("best.community"), F.col("best.gain")).alias("gain"),
+        )
+    )
+    return Staged(audiences, modularity=F.sum("gain") / all_links)
+
+
+def _mergers(audiences: DataFrame, all_links: int) -> Staged:
     """Each community whose best ``partner`` for a merger is larger than itself."""
-    links = skew_safe_join(seen, viewers.select("viewer_id", "community"), "viewer_id")
-    film_sides = films.select("imdb_title_id", F.col("community").alias("partner"))
-    ends = F.expr("stack(2, community, partner, 1, partner, community, 0)")
+    ends = F.expr("stack(2, audience, inside, community, 0L)").alias("community", "as_viewer")
+    size = "struct(double(sum(inside)) AS ends, double(sum(as_viewer)) AS viewers) AS own"
+    sizes = audiences.select(ends, "inside").groupBy("community").agg(F.expr(size))
+    # A merger gains the same from either side, so each pair is joined once and then turned round.
+    pair = ("community", "audience")
     ties = (
-        skew_safe_join(links, film_sides, "imdb_title_id")
-        .select(ends.alias("community", "partner", "as_viewer"))
-        .groupBy("community", "partner")
-        .agg(F.count("*").alias("ties"), F.sum("as_viewer").alias("as_viewer"))
+        audiences.where("community != audience")
+        .groupBy(F.least(*pair).alias("community"), F.greatest(*pair).alias("partner"))
+        .agg(F.sum("inside").alias("ties"))
     )
-    with Staged(ties) as stored:
-        sizes = stored.rows.groupBy("community").agg(
-            F.expr("struct(double(sum(ties)) AS ends, double(sum(as_viewer)) AS viewers) AS own")
-        )
-        pairs = skew_safe_join(stored.rows.where("community != partner"), sizes, "community")
-        by_chance = F.expr(
-            "own.viewers * (other.ends - other.viewers) + other.viewers * (own.ends - own.viewers)"
-        )
-        # Relative to the two sizes, or the largest community would be everyone's best partner.
-        gain = (F.col("ties") - by_chance / all_links) / F.expr("sqrt(own.ends * other.ends)")
+    both_ways = F.expr("stack(2, community, own, partner, other, partner, other, community, own)")
+    by_chance = F.expr(
+        "own.viewers * (other.ends - other.viewers) + other.viewers * (own.ends - own.viewers)"
+    )
+    # Relative to the two sizes, or the largest community would be everyone's best partner.
+    gain = (F.col("ties") - by_chance / all_links) / F.expr("sqrt(own.ends * other.ends)")
+    with Staged(sizes) as stored:
+        pairs = skew_safe_join(ties, stored.rows, "community")
         mergers = (
-            skew_safe_join(pairs, sizes.toDF("partner", "other"), "partner")
-            .where(gain > 0)
+            skew_safe_join(pairs, stored.rows.toDF("partner", "other"), "partner")
+            .withColumn("gain", gain)
+            .where("gain > 0")
+            .select(both_ways.alias("community", "own", "partner", "other"), "gain")
             .groupBy("community", "own")
-            .agg(F.max(F.struct(gain, "other.ends", "partner")).alias("best"))
+            .agg(F.max(F.struct("gain", "other.ends", "partner")).alias("best"))
             .where("best.ends > own.ends OR best.ends = own.ends AND best.partner > community")
         )
         return Staged(mergers.select("community", "best.partner"), count=F.count("*"))
@@ -70,17 +102,24 @@ def _merged(films: DataFrame, mergers: DataFrame) -> DataFrame:
 
 def _place_films(seen: DataFrame, all_links: int, min_gain: float) -> DataFrame:
     placed = seen.groupBy("imdb_title_id").agg(F.count("*").alias("links"))
-    placed, modularity, spent = placed.withColumn("community", F.xxhash64("imdb_title_id")), 0.0, []
-    while True:
-        with _take_turn(seen, placed, "imdb_title_id", "viewer_id", all_links) as viewers:
-            films = _take_turn(seen, viewers.rows, "viewer_id", "imdb_title_id", all_links)
-            mergers = _mergers(seen, viewers.rows, films.rows, all_links)
-        for table in spent:
-            table.discard()
-        previous, modularity = modularity, films.measures["modularity"] or 0.0
-        if not mergers.measures["count"] and modularity - previous < min_gain:
-            return films.rows
-        placed, spent = _merged(films.rows, mergers.rows), [films, mergers]
+    # Communities are numbered in a scattered order, so that ties do not favour any kind of id.
+    placed = number_rows(placed, [F.xxhash64("imdb_title_id"), "imdb_title_id"], "community")
+    modularity, spent = 0.0, []
+    with (
+        Links(seen.drop("imdb_title_id_links"), "imdb_title_id") as by_film,
+        Links(seen.drop("viewer_id_links"), "viewer_id") as by_viewer,
+    ):
+        while True:
+            with _move_viewers(by_film, placed, all_links) as viewers:
+                audiences = _move_films(by_viewer, viewers.rows, all_links)
+            films = audiences.rows.where("audience = community")
+            mergers = _mergers(audiences.rows, all_links)
+            for table in spent:
+                table.discard()
+            previous, modularity = modularity, audiences.measures["modularity"] or 0.0
+            if not mergers.measures["count"] and modularity - previous < min_gain:
+                return films
+            placed, spent = _merged(films, mergers.rows), [audiences, mergers]
 
 
 @frees_scratch

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelbook.graph import solver
+from reelbook.graph import communities, solver
 from reelbook.graph.links import Links
 from reelbook.sources.scratch import stage
 from tests.comparison import largest_task_share
@@ -44,3 +44,13 @@ def test_the_solver_takes_no_pass_once_it_has_converged(spark, written_plans):
     nodes = links.selectExpr("node", "3D diagonal", "0D value", "4D residual", "1e-9 allowance")
     assert solver.solve(stage(nodes), stage(links)).first().value == pytest.approx(2)
     assert sum("curvature" in plan for plan in written_plans) == 1
+
+
+def test_no_turn_of_the_communities_shuffles_the_links(spark, shuffles):
+    seen = spark.range(48_000).selectExpr("id % 12000 viewer_id", "id DIV 12000 AS film")
+    seen = stage(seen.selectExpr("viewer_id", "concat(viewer_id % 3, '-', film) AS imdb_title_id"))
+    titles = stage(seen.selectExpr("imdb_title_id", "'Name' AS imdb_name").distinct())
+    found = communities.audience_communities(seen, titles).collect()
+    assert [(row.community_films, row.loyalty) for row in found] == [(4, 1.0)] * 12
+    # Before the layouts, the links are joined with the sizes of their two sides.
+    assert carrying(shuffles, "viewer_id", "imdb_title_id") <= 2 + LAYOUT_SHUFFLES
