@@ -9,6 +9,7 @@ readers are given only tables of one and the same finished run.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from reelbook import schemas
 from reelbook.dataset import CREDIT_PARTS, Dataset
 from reelbook.functions.measures import total
-from reelbook.operators.credits import build_crewlist, credited_on
+from reelbook.operators.credits import ROLES, build_crewlist, credited_on
 from reelbook.quality.names import audit_names
 from reelbook.schemas import CAST, DIRECTOR, FILM, SERIES, WRITER
 from reelbook.settings import PER_EPISODE_MINISERIES, Settings
@@ -106,7 +107,7 @@ class HistoryRun:
 
     def _table(self, step: str) -> StoredTable:
         path, version = f"{self._output_dir}/{step}", self._record["versions"].get(step)
-        return StoredTable(self._data.spark, path, self._record["format"], version)
+        return StoredTable(self._data.spark, path, self._record["format"], version, repetitive=True)
 
     def _rows(self, step: str) -> DataFrame:
         data = self._data
@@ -163,21 +164,42 @@ def run_history_job(
 
 
 def summarise_outputs(history: History) -> DataFrame:
-    """Rows, viewers, items and minutes in each output, by type and role."""
+    """Rows, viewers, items and minutes in each output, by type and role.
+
+    Each line of the report has a bit, so that one row per viewer tells all the lines they are in.
+    """
     columns = ("type", "viewer_id", "imdb_id", "runtime")
     viewings = history.watchlist.select(
         F.lit("Watchlist").alias("output_name"), F.lit("All").alias("crew_type"), *columns
     )
     credits = history.crewlist.select(F.lit("Crewlist").alias("output_name"), "crew_type", *columns)
+    rows, line = viewings.unionByName(credits), ["output_name", "type", "crew_type"]
+    bits = {1 << n: kind for n, kind in enumerate(product((FILM, SERIES), ("All", *ROLES)))}
+    bit = F.coalesce(
+        *(
+            F.when((F.col("type") == log_type) & (F.col("crew_type") == role), value)
+            for value, (log_type, role) in bits.items()
+        )
+    )
+    audiences = (
+        rows.groupBy("viewer_id")
+        .agg(F.bit_or(bit).alias("bits"))
+        .withColumn("bit", F.explode(F.lit(list(bits))))
+        .where("bits & bit != 0")
+        .groupBy("bit")
+        .agg(F.count("viewer_id").alias("viewers"))
+    )
     return (
-        viewings.unionByName(credits)
-        .groupBy("output_name", "type", "crew_type")
+        rows.groupBy(*line, "imdb_id")
+        .agg(F.count("*").alias("row_count"), total("runtime").alias("minutes"))
+        .groupBy(line)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("viewer_id").alias("viewers"),
-            F.count_distinct("imdb_id").alias("items"),
-            total("runtime").alias("minutes"),
+            F.sum("row_count").alias("row_count"),
+            F.count("imdb_id").alias("items"),
+            F.sum("minutes").alias("minutes"),
         )
+        .join(F.broadcast(audiences), bit == F.col("bit"))
+        .select(*line, "row_count", "viewers", "items", "minutes")
     )
 
 

@@ -31,6 +31,8 @@ APPENDS_PER_MERGE = 32
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 _PARQUET = {"format": "parquet"}
+# Where each row repeats most of the one before, zstd alone is smaller and faster than dictionaries.
+_REPETITIVE_PARQUET = {"compression": "zstd", "parquet.enable.dictionary": False}
 # In CSV a null is an empty cell and empty text is "". The reader tells them apart only if its own
 # null marker is something that no cell holds.
 _CSV = {
@@ -45,9 +47,9 @@ _WRITE_OPTIONS = {"parquet": _PARQUET, "csv": _CSV, "csv.gz": _CSV | {"compressi
 _READ_OPTIONS = {"parquet": _PARQUET, "csv": _CSV_READ, "csv.gz": _CSV_READ}
 
 
-def export(rows: DataFrame, path: str, file_format: str) -> None:
+def export(rows: DataFrame, path: str, file_format: str, **options) -> None:
     """Write rows in parallel to a plain folder, which must not exist yet."""
-    rows.write.save(path, **_WRITE_OPTIONS[file_format])
+    rows.write.save(path, **_WRITE_OPTIONS[file_format], **options)
 
 
 class StoredTable:
@@ -55,7 +57,8 @@ class StoredTable:
 
     The object reads the version that was newest when it was made (or the given ``version``) and
     follows its own changes. One writer at a time may change a table; a writer that finds itself
-    overtaken fails. ``file_format`` applies from the next full replacement.
+    overtaken fails. ``file_format`` applies from the next full replacement. ``repetitive`` suits
+    the Parquet encoding to rows that a join has multiplied.
     """
 
     def __init__(
@@ -64,6 +67,7 @@ class StoredTable:
         path: str,
         file_format: str | None = None,
         version: int | None = None,
+        repetitive: bool = False,
     ):
         if file_format not in (None, *FORMATS):
             raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
@@ -72,6 +76,7 @@ class StoredTable:
         self.version = self._journal.last_number() if version is None else version
         self._record = self._journal.read(self.version) if self.version else {}
         self._file_format = file_format or self._record.get("format", "parquet")
+        self._repetitive = repetitive
 
     @property
     def exists(self) -> bool:
@@ -205,7 +210,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, file_format: str) -> str:
         name = uuid4().hex
-        export(rows, self._data_path(name), file_format)
+        options = _REPETITIVE_PARQUET if self._repetitive and file_format == "parquet" else {}
+        export(rows, self._data_path(name), file_format, **options)
         return name
 
     def _write_like_stored(self, rows: DataFrame, columns: Sequence[str] = ()) -> str:
