@@ -27,7 +27,8 @@ class KeptInputs:
     output_dir: str
 
     def table(self, name: str, version: int | None = None) -> StoredTable:
-        return StoredTable(self.data.spark, f"{self.output_dir}/{name}", version=version)
+        path, repetitive = f"{self.output_dir}/{name}", name == "crewlist"
+        return StoredTable(self.data.spark, path, version=version, repetitive=repetitive)
 
     def merge_dump(self) -> DataFrame:
         """Merge the newer dump into the stored titles. Returns every title's outcome."""

@@ -35,7 +35,7 @@ def crewlist(
 ) -> DataFrame:
     """The directors, writers and cast behind every viewing."""
     rows = Dataset.from_parquet(spark, data_dir).crewlist(settings)
-    table = output_table(spark, output_dir, "crewlist", file_format)
+    table = output_table(spark, output_dir, "crewlist", file_format, repetitive=True)
     return table.replace(rows, **settings.to_record())
 
 
