@@ -1,7 +1,9 @@
 """However many credits there are, joining them costs no needless shuffle or scan."""
 
 from reelbook.dataset import Dataset
+from reelbook.operators.credits import with_credits
 from reelbook.settings import LOGS_CLOSED
+from reelbook.sources.scratch import stage
 from tests.comparison import plan_of
 from tests.scaling.shuffles import carrying, shuffles_of
 
@@ -12,3 +14,12 @@ def test_the_crewlist_shuffles_no_viewing_and_broadcasts_no_credit(spark, small_
     assert "Broadcast" not in plan_of(crewlist)
     assert carrying(shuffles, "entry_id") == 2
     assert not carrying(shuffles, "entry_id", "runtime")
+
+
+def test_stored_viewings_and_their_credits_are_each_shuffled_once(spark, shuffles):
+    viewings = stage(spark.range(30_000).selectExpr("id AS entry_id", "string(id % 99) imdb_id"))
+    credits = spark.range(198).selectExpr("string(id % 99) AS imdb_id", "string(id) AS crew_id")
+    paired = with_credits(viewings, credits, max_broadcast_rows=0)
+    carried = sorted(map(sorted, shuffles_of(paired).values()))
+    assert carried == [["_key", "_lane", "crew_id"], ["_key", "_lane", "entry_id"]]
+    assert (paired.columns, paired.count()) == (["entry_id", "imdb_id", "crew_id"], 60_000)
