@@ -1,10 +1,14 @@
 """However many credits there are, joining them costs no needless shuffle or scan."""
 
+from functools import partial
+
 from reelbook.dataset import Dataset
+from reelbook.definitions import definition
+from reelbook.operators.catalog import narrowed_to
 from reelbook.operators.credits import with_credits
 from reelbook.settings import LOGS_CLOSED
 from reelbook.sources.scratch import stage
-from tests.comparison import plan_of
+from tests.comparison import assert_matches_sql, plan_of
 from tests.scaling.shuffles import carrying, shuffles_of
 
 
@@ -23,3 +27,12 @@ def test_stored_viewings_and_their_credits_are_each_shuffled_once(spark, shuffle
     carried = sorted(map(sorted, shuffles_of(paired).values()))
     assert carried == [["_key", "_lane", "crew_id"], ["_key", "_lane", "entry_id"]]
     assert (paired.columns, paired.count()) == (["entry_id", "imdb_id", "crew_id"], 60_000)
+
+
+def test_a_large_catalogue_is_narrowed_by_ids_that_are_found_once(spark, small_dir, monkeypatch):
+    data = Dataset.from_parquet(spark, small_dir)
+    as_if_large = partial(narrowed_to, max_broadcast_rows=data.part("titles").count() - 1)
+    monkeypatch.setattr("reelbook.dataset.narrowed_to", as_if_large)
+    directors = data.crewlist(LOGS_CLOSED, ["Director"])
+    assert plan_of(directors).count("Union") == 1
+    assert_matches_sql(directors, small_dir, definition("director_credits"))
