@@ -45,8 +45,8 @@ def watchlist_sheet(
     output_dir: str | None = None,
     settings: Settings = LOGS_CLOSED,
 ) -> DataFrame:
-    """The Watchlist stored as CSV with a header, for a spreadsheet."""
-    return watchlist(spark, data_dir, output_dir, settings, "csv")
+    """The Watchlist stored as CSV with a header, in gzip files that each fit a spreadsheet."""
+    return watchlist(spark, data_dir, output_dir, settings, "csv.gz")
 
 
 def crewlist_sheet(

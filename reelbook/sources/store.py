@@ -26,6 +26,8 @@ MAX_PENDING_UPDATES = 16
 # This many appended folders are merged into one, this many of those again, and so on. A stream thus
 # leaves few folders however long it runs, and rewrites each row only a few times.
 APPENDS_PER_MERGE = 32
+# One task reads a whole CSV file, and a spreadsheet opens about a million rows.
+CSV_ROWS_PER_FILE = 500_000
 
 # Spark's name for the partition of the rows whose partition value is null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -43,7 +45,12 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_READ = _CSV | {"multiLine": True, "nullValue": "\0null\0"}
-_WRITE_OPTIONS = {"parquet": _PARQUET, "csv": _CSV, "csv.gz": _CSV | {"compression": "gzip"}}
+_CSV_WRITE = _CSV | {"maxRecordsPerFile": CSV_ROWS_PER_FILE}
+_WRITE_OPTIONS = {
+    "parquet": _PARQUET,
+    "csv": _CSV_WRITE,
+    "csv.gz": _CSV_WRITE | {"compression": "gzip"},
+}
 _READ_OPTIONS = {"parquet": _PARQUET, "csv": _CSV_READ, "csv.gz": _CSV_READ}
 
 

@@ -3,6 +3,7 @@
 import gzip
 
 from reelbook.plans import queries
+from reelbook.sources.store import StoredTable
 
 
 def test_the_crewlist_sheet_takes_a_fraction_of_its_text(spark, small_dir, tmp_path):
@@ -11,3 +12,13 @@ def test_the_crewlist_sheet_takes_a_fraction_of_its_text(spark, small_dir, tmp_p
     texts = [gzip.decompress(content).decode() for content in packed]
     assert all(text.startswith(",".join(stored.columns)) for text in texts)
     assert 5 * sum(map(len, packed)) < sum(map(len, texts))
+
+
+def test_the_watchlist_sheet_is_compressed(spark, small_dir):
+    files = queries.watchlist_sheet(spark, small_dir).inputFiles()
+    assert files and all(file.endswith(".csv.gz") for file in files)
+
+
+def test_a_large_partition_is_stored_as_several_csv_files(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), "csv").replace(spark.range(0, 500_001, 1, 1))
+    assert (len(stored.inputFiles()), stored.count()) == (2, 500_001)
