@@ -36,3 +36,10 @@ def test_a_large_catalogue_is_narrowed_by_ids_that_are_found_once(spark, small_d
     directors = data.crewlist(LOGS_CLOSED, ["Director"])
     assert plan_of(directors).count("Union") == 1
     assert_matches_sql(directors, small_dir, definition("director_credits"))
+
+
+def test_writers_are_credited_without_the_lists_of_directors(spark, small_dir, shuffles):
+    Dataset.from_parquet(spark, small_dir).crewlist(LOGS_CLOSED, ["Writer"])
+    carried = set().union(*shuffles.values())
+    assert carried & {"writers", "writer_ids"}
+    assert not carried & {"directors", "director_ids"}
