@@ -11,7 +11,7 @@ from reelbook.functions.measures import (
     total,
     valid_rating,
 )
-from reelbook.operators.skew import skew_safe_join
+from reelbook.operators.skew import skew_safe_join, spread, tasks_and_salts
 from reelbook.schemas import FILM, SERIES
 
 UNKNOWN_GENRE = "Unknown"
@@ -72,12 +72,11 @@ def decade_mix(watchlist: DataFrame) -> DataFrame:
 
 
 def rating_gaps(films: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each viewer's latest film ratings, doubled to ten points, against the public ones."""
-    latest = (
-        films.where(valid_rating().isNotNull())
-        .groupBy("viewer_id", "imdb_title_id")
-        .agg((2 * F.max_by("my_rating", F.struct("watch_date", "entry_id"))).alias("own"))
-    )
+    """Each viewer's latest film ratings, doubled to ten points, against the public ones.
+
+    The entries are counted and dealt out first, so that a task sorts a bounded number. They are
+    dealt by viewer before the last step, or every task would hold the running sums of all viewers.
+    """
     public_ratings = ratings.where(F.col("imdb_rating").between(*PUBLIC_RATING_SCALE)).select(
         F.col("imdb_id").alias("imdb_title_id"), F.col("imdb_rating").alias("public")
     )
@@ -85,8 +84,16 @@ def rating_gaps(films: DataFrame, ratings: DataFrame) -> DataFrame:
     both_vary = (F.min(own) < F.max(own)) & (F.min(public) < F.max(public))
     pearson = F.try_divide(F.covar_pop(own, public), F.stddev_pop(own) * F.stddev_pop(public))
     correlation = F.when(F.abs(pearson) <= _NO_CORRELATION, 0.0).otherwise(pearson)
+    pair, entries = ("viewer_id", "imdb_title_id"), films.count()
+    latest = (
+        spread(films.where(valid_rating().isNotNull()), *pair, work=entries)
+        .groupBy(*pair)
+        .agg((2 * F.max_by("my_rating", F.struct("watch_date", "entry_id"))).alias("own"))
+    )
+    compared = skew_safe_join(latest, public_ratings, "imdb_title_id")
+    tasks, lanes = tasks_and_salts(films.withColumn("work", F.lit(1)), ["viewer_id"])
     return (
-        skew_safe_join(latest, public_ratings, "imdb_title_id")
+        compared.repartition(tasks, "viewer_id", F.pmod(F.xxhash64("imdb_title_id"), lanes))
         .groupBy("viewer_id")
         .agg(
             F.count("*").alias("films"),

@@ -1,8 +1,10 @@
 """Reports multiply and sum rows only after they were dealt over tasks of bounded size."""
 
+from math import ceil
+
 from reelbook.definitions import definition
 from reelbook.reports import queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from tests.scaling.shuffles import carrying, shuffles_of
 
 
@@ -12,3 +14,11 @@ def test_top_people_shuffles_no_row_per_viewer_title_and_person(spark, small_dir
     for person in ("crew_id", "credit"):
         assert not carrying(shuffles, "viewer_id", "imdb_title_id", person)
     assert_matches_sql(result, small_dir, definition("top_people"))
+
+
+def test_rating_gaps_take_more_tasks_for_more_entries(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("reelbook.operators.skew._ROWS_PER_TASK", (50, 50))
+    tasks = ceil(spark.read.parquet(f"{small_dir}/film_log.parquet").count() / 50)
+    result = queries.rating_gap(spark, small_dir)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(result).partition("partial_max_by")[2]
+    assert_matches_sql(result, small_dir, definition("rating_gap"))
