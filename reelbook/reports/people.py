@@ -16,6 +16,7 @@ from reelbook.operators.skew import (
     USUAL_FAN_OUT,
     fan_out_join,
     skew_safe_join,
+    spread,
     tasks_and_salts,
     top_rows,
 )
@@ -154,8 +155,8 @@ def partnerships(watchlist: DataFrame, catalog: Catalog) -> DataFrame:
 def filmography_coverage(films: DataFrame, catalog: Catalog) -> DataFrame:
     """Per viewer and director with two or more movies seen: the share seen, and the best unseen.
 
-    A director's movies get consecutive slots, best first. The best unseen one is the first slot or
-    follows a seen one, so viewers are never paired with whole filmographies.
+    A director's movies get consecutive slots, best first. The best unseen one follows the unbroken
+    run of seen slots at the top, so viewers are never paired with whole filmographies.
     """
     movies = catalog.titles.where(F.col("title_type") == "movie")
     directed = (
@@ -170,16 +171,17 @@ def filmography_coverage(films: DataFrame, catalog: Catalog) -> DataFrame:
         F.min("slot").alias("first_slot"), F.count("*").alias("films")
     )
 
-    slot, is_seen, no = F.col("slot"), F.col("is_seen"), F.lit(False)
-    marks = F.stack(F.lit(3), slot, F.lit(True), slot + 1, no, "first_slot", no)
-    follower = ["viewer_id", "director_id", "films"]
+    placed = skew_safe_join(slots, oeuvres.where(F.col("films") >= 2), "director_id")
+    follower, entries = ["viewer_id", "director_id"], films.count()
+    pairs = films.select("viewer_id", "imdb_title_id")
+    watched = spread(pairs, *pairs.columns, work=entries).distinct()
+    first_slot = F.col("first_slot")
+    seen_before = F.dense_rank().over(Window.partitionBy(*follower).orderBy("slot")) - 1
     progress = (
-        skew_safe_join(films, skew_safe_join(slots, oeuvres, "director_id"), "imdb_title_id")
-        .select(*follower, marks.alias("slot", "is_seen"))
-        .groupBy(*follower, "slot")
-        .agg(F.bool_or(is_seen).alias("is_seen"))
-        .groupBy(follower)
-        .agg(F.count_if(is_seen).alias("seen"), F.min(F.when(~is_seen, slot)).alias("slot"))
+        spread(skew_safe_join(watched, placed, "imdb_title_id"), *follower, work=entries)
+        .withColumn("in_run", F.col("slot") == first_slot + seen_before)
+        .groupBy(*follower, "films", first_slot)
+        .agg(F.count("*").alias("seen"), (first_slot + F.count_if("in_run")).alias("slot"))
         .where(F.col("seen") >= 2)
     )
     return skew_safe_join(progress, slots, ["director_id", "slot"], "left").select(

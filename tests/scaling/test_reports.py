@@ -22,3 +22,11 @@ def test_rating_gaps_take_more_tasks_for_more_entries(spark, small_dir, monkeypa
     result = queries.rating_gap(spark, small_dir)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(result).partition("partial_max_by")[2]
     assert_matches_sql(result, small_dir, definition("rating_gap"))
+
+
+def test_coverage_takes_more_tasks_for_more_entries(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("reelbook.operators.skew._ROWS_PER_TASK", (50, 50))
+    tasks = ceil(spark.read.parquet(f"{small_dir}/film_log.parquet").count() / 50)
+    result = queries.director_filmography_coverage(spark, small_dir)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(result)
+    assert_matches_sql(result, small_dir, definition("director_filmography_coverage"))
