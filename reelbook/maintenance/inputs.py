@@ -27,7 +27,7 @@ class KeptInputs:
     output_dir: str
 
     def table(self, name: str, version: int | None = None) -> StoredTable:
-        path, repetitive = f"{self.output_dir}/{name}", name == "crewlist"
+        path, repetitive = f"{self.output_dir}/{name}", name in ("watchlist", "crewlist")
         return StoredTable(self.data.spark, path, version=version, repetitive=repetitive)
 
     def merge_dump(self) -> DataFrame:

@@ -73,7 +73,8 @@ def _store_changes(
     watchlist: StoredTable, old: DataFrame, new: DataFrame, facts: Sequence[str], **properties
 ) -> DataFrame:
     """Store the ``new`` viewings whose ``facts`` differ, and return their old and new values."""
-    before = old.select(*VIEWING_KEY, F.struct(*facts).alias("old"))
+    # Stored viewings compress so well that Spark would take millions of them for a small table.
+    before = old.select(*VIEWING_KEY, F.struct(*facts).alias("old")).hint("merge")
     moved = new.join(before, list(VIEWING_KEY)).where(~F.struct(*facts).eqNullSafe(F.col("old")))
     moved = stage(moved)
     watchlist.upsert(moved.select(*WATCHLIST_COLUMNS), VIEWING_KEY, **properties)
@@ -89,8 +90,9 @@ def _viewings_of(
     table: StoredTable, ids: DataFrame, film_log: DataFrame, series_log: DataFrame, catalog: Catalog
 ) -> DataFrame:
     settings = Settings.from_record(table.properties)
-    films = in_catalog(clean_films(film_log), ids)
-    series = in_catalog(clean_series(series_log, settings.as_of), ids)
+    ids = ids.select("imdb_title_id")
+    films = rows_with_keys(clean_films(film_log), ids)
+    series = rows_with_keys(clean_series(series_log, settings.as_of), ids)
     return build_watchlist(films, series, narrowed_to(catalog, ids), settings)
 
 
@@ -107,10 +109,10 @@ def refresh_titles(
     Returns the viewings whose name, release year, runtime or genres moved.
     """
     facts = ["name", "release_year", "runtime", "genres"]
-    # Once Spark knows how few the ids are, it filters the large tables without shuffling them.
+    # Ids that are counted to be few filter the large tables without shuffling them.
     with Staged(changed) as ids:
         new = _viewings_of(watchlist, ids.rows, film_log, series_log, catalog)
-        old = in_catalog(watchlist.read(), ids.rows)
+        old = rows_with_keys(watchlist.read(), ids.rows.select("imdb_title_id"))
         return _store_changes(watchlist, old, new, facts, **properties)
 
 

@@ -19,3 +19,11 @@ def test_the_same_rows_match_few_keys_and_many(spark, max_broadcast_rows):
 def test_only_the_counts_of_edited_credits_are_shuffled(spark, small_dir, shuffles):
     report = shuffles_of(queries.refresh_crewlist_edits(spark, small_dir))
     assert carrying(report, "entry_id", "crew_type") == 1
+
+
+def test_changed_titles_filter_the_logs_and_the_watchlist_in_place(
+    spark, small_dir, shuffles, written_plans
+):
+    queries.refresh_watchlist_titles(spark, small_dir)
+    filters = [line for plan in written_plans for line in plan.splitlines() if "LeftSemi" in line]
+    assert filters and all("BroadcastHashJoin" in line for line in filters)
