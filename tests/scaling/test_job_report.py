@@ -7,7 +7,7 @@ from tests.tables import frame
 
 
 def test_the_report_expands_no_row(spark):
-    columns = "type string, viewer_id long, imdb_id string, runtime int"
+    columns = "type string, viewer_id bigint, imdb_id string, runtime int"
     viewings = [("Film", 1, "a", 90), ("Film", 2, None, None), ("Series", None, "b", 20)]
     credits = [(*viewings[0], "Cast"), (*viewings[0], "Cast"), (*viewings[0], "Writer")]
     watchlist = frame(spark, columns, viewings)
